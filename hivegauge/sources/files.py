@@ -1,0 +1,74 @@
+"""Small files and folder listings on any file system that the Spark session can reach."""
+
+import json
+import re
+from typing import Any
+
+from pyspark.sql import SparkSession
+
+
+def _locate(spark: SparkSession, path: str):
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    system, location = _locate(spark, path)
+    return system.exists(location)
+
+
+def is_file(spark: SparkSession, path: str) -> bool:
+    system, location = _locate(spark, path)
+    return system.isFile(location)
+
+
+def absolute(spark: SparkSession, path: str) -> str:
+    """The path with its scheme and from the root, as it should be recorded for later runs."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toString()
+
+
+def literal_pattern(path: str) -> str:
+    """A glob pattern that matches exactly this path."""
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
+
+
+def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The paths below ``folder`` that match a glob pattern, in ascending order."""
+    system, location = _locate(spark, f"{literal_pattern(folder)}/{pattern}")
+    return sorted(status.getPath().toString() for status in system.globStatus(location) or ())
+
+
+def create_marker(spark: SparkSession, path: str) -> bool:
+    """Create an empty file; false if it was already there."""
+    system, location = _locate(spark, path)
+    return system.createNewFile(location)
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small file, or replace its content."""
+    system, location = _locate(spark, path)
+    stream = system.create(location, True)
+    try:
+        stream.write(text.encode("utf-8"))
+    finally:
+        stream.close()
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    system, location = _locate(spark, path)
+    if not system.exists(location):
+        raise FileNotFoundError(path)
+    stream = system.open(location)
+    try:
+        return bytes(stream.readAllBytes()).decode("utf-8")
+    finally:
+        stream.close()
+
+
+def write_json(spark: SparkSession, path: str, document: Any) -> None:
+    write_text(spark, path, json.dumps(document, indent=2) + "\n")
+
+
+def read_json(spark: SparkSession, path: str) -> Any:
+    return json.loads(read_text(spark, path))

@@ -1,0 +1,133 @@
+"""Parquet tables that can be written again after a failure without doubling or losing rows.
+
+Every write goes to a folder of its own, so nothing is overwritten or deleted, and a write that dies
+half way leaves the earlier content readable.
+"""
+
+import hashlib
+import uuid
+from collections.abc import Sequence
+from dataclasses import dataclass
+from functools import reduce
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from hivegauge.sources import files
+
+APPEND_ID = "append_id"
+
+
+def table_path(data_dir: str, name: str) -> str:
+    return f"{data_dir}/{name}.parquet"
+
+
+def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """The table ``name`` of a data folder; it may be one file or a folder of files."""
+    return spark.read.parquet(table_path(data_dir, name))
+
+
+def _digest(text: str) -> str:
+    return hashlib.sha256(text.encode("utf-8")).hexdigest()[:20]
+
+
+def append(df: DataFrame, path: str, delivery: str = "") -> None:
+    """Add rows to an append-only table as a new partition. Writers do not disturb each other."""
+    df.write.parquet(f"{path}/{APPEND_ID}={_digest(delivery)}_{uuid.uuid4().hex}")
+
+
+def append_missing(df: DataFrame, path: str, keys: Sequence[str], delivery: str = "") -> None:
+    """Append the rows whose keys earlier attempts at the same delivery have not written.
+
+    Only that delivery's partitions are read, so the cost does not grow with the table.
+    """
+    if attempts := _attempts(df.sparkSession, path, delivery):
+        written = df.sparkSession.read.schema(df.select(*keys).schema).parquet(*attempts)
+        df = df.join(written, list(keys), "left_anti").select(*df.columns)
+    append(df, path, delivery)
+
+
+def read_appended(spark: SparkSession, path: str, delivery: str | None = None) -> DataFrame:
+    """An append-only table, or one delivery of it."""
+    if delivery is None:
+        return spark.read.parquet(path).drop(APPEND_ID)
+    return spark.read.parquet(*_attempts(spark, path, delivery))
+
+
+def _attempts(spark: SparkSession, path: str, delivery: str) -> list[str]:
+    return files.matching(spark, path, f"{APPEND_ID}={_digest(delivery)}_*")
+
+
+class _Write(NamedTuple):
+    number: int
+    is_full: bool
+    path: str
+
+
+@dataclass(frozen=True)
+class KeyedTable:
+    """A table with one row per key, maintained by one writer at a time.
+
+    An upsert writes only the changed rows, and reading takes the newest row of each key; columns in
+    ``summed`` add up instead. Once ``max_pending`` upserts have gathered, they are folded into a
+    full copy. A write counts when Spark has left its success marker, and once per ``delivery``.
+    """
+
+    spark: SparkSession
+    path: str
+    keys: Sequence[str]
+    summed: Sequence[str] = ()
+    max_pending: int = 16
+
+    def has(self, delivery: str) -> bool:
+        """Whether this delivery has been written completely."""
+        return bool(files.matching(self.spark, self.path, f"*-{_digest(delivery)}-*/_SUCCESS"))
+
+    def replace(self, rows: DataFrame, delivery: str | None = None) -> None:
+        """Make ``rows`` the table's whole content."""
+        if delivery is None or not self.has(delivery):
+            self._write(rows, "full", delivery or "")
+
+    def upsert(self, changes: DataFrame, delivery: str) -> None:
+        """Insert or replace rows; ``changes`` holds at most one row per key."""
+        if self.has(delivery):
+            return
+        self._write(changes, "changes", delivery)
+        if len(self._current_writes()) > self.max_pending:
+            self.replace(self.read())
+
+    def read(self) -> DataFrame:
+        writes = self._current_writes()
+        if not writes:
+            raise FileNotFoundError(f"No table at {self.path}")
+        newest = self.spark.read.parquet(writes[-1].path)
+        if len(writes) == 1:
+            return newest
+        reader = self.spark.read.schema(newest.schema)
+        parts = [reader.parquet(w.path).withColumn("_write", F.lit(w.number)) for w in writes]
+        replaced = [name for name in newest.columns if name not in (*self.keys, *self.summed)]
+        merged = (
+            reduce(DataFrame.unionByName, parts)
+            .groupBy(*self.keys)
+            .agg(
+                F.max_by(F.struct(*replaced), "_write").alias("_newest"),
+                *[F.sum(name).alias(name) for name in self.summed],
+            )
+        )
+        return merged.select(*self.keys, *self.summed, "_newest.*").select(*newest.columns)
+
+    def _current_writes(self) -> list[_Write]:
+        """The last full copy and the upserts after it, oldest first."""
+        writes: list[_Write] = []
+        for marker in files.matching(self.spark, self.path, "[0-9]*/_SUCCESS"):
+            folder = marker.removesuffix("/_SUCCESS")
+            number, kind, *_ = folder.rpartition("/")[2].split("-")
+            write = _Write(int(number), kind == "full", folder)
+            writes = [write] if write.is_full else [*writes, write]
+        return writes
+
+    def _write(self, rows: DataFrame, kind: str, delivery: str) -> None:
+        number = max((write.number for write in self._current_writes()), default=0) + 1
+        name = f"{number:010d}-{kind}-{_digest(delivery)}-{uuid.uuid4().hex[:12]}"
+        rows.write.parquet(f"{self.path}/{name}")

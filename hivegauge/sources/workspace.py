@@ -1,0 +1,55 @@
+"""Intermediate results, kept on shared storage so that they outlive any executor."""
+
+import tempfile
+import uuid
+from collections.abc import Iterable, Mapping, Sequence
+from typing import Any
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+CHECKPOINT_SETTING = "spark.checkpoint.dir"
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The session's checkpoint folder. Only a local session may fall back to a temporary one."""
+    context = spark.sparkContext
+    folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
+    if not folder:
+        if context.master.split("[")[0] != "local":
+            raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
+        folder = tempfile.mkdtemp(prefix="hivegauge-")
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(folder)
+    return folder.rstrip("/")
+
+
+def fresh_path(spark: SparkSession, purpose: str) -> str:
+    """An unused path in the shared folder."""
+    return f"{shared_folder(spark)}/hivegauge/{purpose}-{uuid.uuid4().hex}"
+
+
+def materialize(
+    df: DataFrame, path: str | None = None, partition_by: Sequence[str] = ()
+) -> DataFrame:
+    """Write a Parquet table and read it back: for wide results whose readers prune columns."""
+    spark = df.sparkSession
+    path = path or fresh_path(spark, "table")
+    df.write.partitionBy(*partition_by).parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
+def checkpoint(df: DataFrame) -> DataFrame:
+    """Compute once into a reliable checkpoint: for narrow results that are read back whole."""
+    shared_folder(df.sparkSession)
+    return df.checkpoint()
+
+
+def small_frame(
+    spark: SparkSession, rows: Iterable[Mapping[str, Any]], schema: StructType | str
+) -> DataFrame:
+    """A frame of a few records, handed to the JVM as Arrow so that no Python worker starts."""
+    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    return spark.createDataFrame(pa.Table.from_pylist(list(rows), to_arrow_schema(schema)), schema)
