@@ -1,7 +1,5 @@
 """Expressions on single measurements and times."""
 
-import math
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -10,9 +8,8 @@ SECONDS_PER_DAY = 86_400
 
 def finite(name: str) -> Column:
     """The column as a double, with NaN and infinities turned into null."""
-    value = F.col(name).cast("double")
     # Spark orders NaN above infinity, so one comparison excludes both.
-    return F.when(F.abs(value) < math.inf, value)
+    return F.expr(f"if(abs(double(`{name}`)) < double('Infinity'), double(`{name}`), NULL)")
 
 
 def without_nan(name: str) -> Column:

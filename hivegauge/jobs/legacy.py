@@ -41,16 +41,16 @@ def run_legacy_training(
     rows = hold_out(table, dataset.ids, seed=settings.random_state, name=TEST)
     examples = weighted_examples(rows, features, LABEL, [SPLIT])
     forest = fit_forest(examples.where(F.col(SPLIT) == TRAIN), features, LABEL, settings)
-    answers = materialize(forest.predict(rows).select(*dataset.ids, LABEL, SPLIT, PREDICTION))
 
-    by_split = scores(outcome_counts(answers, LABEL, [SPLIT]), [SPLIT]).collect()
+    outcomes = outcome_counts(forest.predict(examples), LABEL, [SPLIT], WEIGHT)
+    by_split = scores(outcomes, [SPLIT]).collect()
     metrics = {
         "class_counts": class_counts(examples, LABEL, WEIGHT),
         **{f"{row[SPLIT]}_accuracy": row.accuracy for row in by_split},
-        "feature_importances": forest.importances(),
+        "feature_importances": forest.importances,
     }
     log.info("Legacy model: %s", metrics)
-    for row in preview(answers, dataset.ids).collect():
+    for row in forest.predict(preview(rows, dataset.ids)).collect():
         log.info("Sample row: predicted %s, actual %s", row[PREDICTION], row[LABEL])
 
     store = ModelStore(spark, folder)
@@ -59,7 +59,7 @@ def run_legacy_training(
     store.release(version)
     note = f"Trained at {version} UTC, with test accuracy {metrics['test_accuracy']}, on {features}"
     files.write_text(spark, f"{folder}/model_info.txt", note + "\n")
-    return answers
+    return forest.predict(rows).select(*dataset.ids, LABEL, SPLIT, PREDICTION)
 
 
 def _open_or_backup(spark: SparkSession, source: Source) -> Dataset:

@@ -12,7 +12,7 @@ from hivegauge.config import DEFAULT_METRICS, Config, ForestSettings
 from hivegauge.jobs.ingest import inspect, staged
 from hivegauge.models.forest import WEIGHT, Forest, fit_forest, weighted_examples
 from hivegauge.models.run_log import record_run
-from hivegauge.models.store import ModelStore, Scorer, state_path
+from hivegauge.models.store import ModelStore, Scorer, model_path, state_path
 from hivegauge.operators.features import fit_training_table
 from hivegauge.operators.metrics import confusion_matrix, outcome_counts, scores
 from hivegauge.operators.split import SPLIT, TRAIN, VALIDATION, hold_out
@@ -34,10 +34,12 @@ class TrainingSet:
     rows: DataFrame
     examples: DataFrame
 
-    def fit(self, settings: ForestSettings, features: Sequence[str] | None = None) -> Forest:
+    def fit(
+        self, settings: ForestSettings, features: Sequence[str] = (), path: str | None = None
+    ) -> Forest:
         """Fit a forest on the ``train`` split alone."""
         train = self.examples.where(F.col(SPLIT) == TRAIN)
-        return fit_forest(train, features or self.state.features, self.label, settings)
+        return fit_forest(train, features or self.state.features, self.label, settings, path)
 
     def outcomes(self, forest: Forest, *splits: str) -> DataFrame:
         """The forest's answers on these splits, counted by split and label."""
@@ -85,7 +87,7 @@ def measure(forest: Forest, data: TrainingSet, names: Sequence[str]) -> dict[str
     if "confusion_matrix" in names:
         held_out = outcomes.where(F.col(SPLIT) == VALIDATION)
         metrics[f"{VALIDATION}_confusion_matrix"] = confusion_matrix(held_out, forest.classes)
-    return metrics | {"feature_importances": forest.ranked_importances()}
+    return metrics | {"feature_importances": forest.importances}
 
 
 def train(dataset: Dataset, config: Config, release: bool = True) -> TrainingRun:
@@ -102,7 +104,7 @@ def train(dataset: Dataset, config: Config, release: bool = True) -> TrainingRun
 
     def learn() -> tuple[TrainingSet, Forest]:
         prepared = prepare(dataset, config, state_path(folder))
-        return prepared, prepared.fit(config.forest)
+        return prepared, prepared.fit(config.forest, path=model_path(folder))
 
     report, (data, forest) = concurrently(spark, lambda: inspect(dataset, config.validation), learn)
     metrics = measure(forest, data, config.training.metrics)

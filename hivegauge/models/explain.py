@@ -9,18 +9,14 @@ contributions give exactly the forest's probability.
 from collections.abc import Sequence
 
 import numpy as np
-import pandas as pd
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hivegauge.models.forest import VECTOR, feature_vector
-from hivegauge.models.store import Scorer, model_path
+from hivegauge.models.forest import feature_array
+from hivegauge.models.store import Scorer
+from hivegauge.models.trees import Trees, leaf_sums
 from hivegauge.schema import MODEL_VERSION, PREDICTION, PROBABILITIES
 
-# The table of leaves depends on the forest's size, not on the readings.
-MAX_TABLE_BYTES = 1 << 30
-
 
 def explain(
     readings: DataFrame, scorer: Scorer, carry: Sequence[str], size: str | None = None
@@ -30,71 +26,41 @@ def explain(
     Gives ``explained_size``, its ``probability``, the ``base_probability`` before any split, the
     ``contributions`` by feature, and the ``top_feature``, which speaks most for that class.
     """
-    forest, spark = scorer.forest, readings.sparkSession
+    forest = scorer.forest
     if size is not None and size not in forest.classes:
         raise ValueError(f"{size!r} is not one of the trained classes {forest.classes}")
-    base, first_leaves, leaf_table = _leaf_contributions(spark, scorer)
-    shared_table = spark.sparkContext.broadcast(leaf_table)
+    trees, n_features = forest.trees, len(forest.features)
+    contributions = leaf_sums(readings.sparkSession, trees, _path_contributions(trees, n_features))
+    base = F.lit(trees.votes[trees.roots].sum(axis=0).tolist())
 
-    @F.pandas_udf("array<double>")
-    def add_up_leaves(leaves: pd.Series, class_index: pd.Series) -> pd.Series:
-        rows = np.stack(leaves.to_numpy()).astype(np.int64) + first_leaves
-        classes = class_index.to_numpy()
-        return pd.Series(list(sum(shared_table.value[tree, classes] for tree in rows.T)))
-
-    scored = scorer.score(readings, carry).withColumn(VECTOR, feature_vector(forest.features))
-    with_leaves = forest.model.transform(scored, {forest.model.leafCol: "_leaves"})
     explained = F.col(PREDICTION) if size is None else F.lit(size)
     class_index = (F.array_position(F.lit(list(forest.classes)), explained) - 1).cast("int")
-    parts = add_up_leaves(vector_to_array(F.col("_leaves"), "float32"), class_index)
+    of_all_classes = contributions(feature_array(forest.features))
     names = F.lit(list(forest.features))
     largest = F.array_position("_parts", F.array_max("_parts")).cast("int")
-    return with_leaves.withColumn("_parts", parts).select(
-        *carry,
-        PREDICTION,
-        explained.alias("explained_size"),
-        F.col(PROBABILITIES)[explained].alias("probability"),
-        F.get(F.lit(base.tolist()), class_index).alias("base_probability"),
-        F.map_from_arrays(names, "_parts").alias("contributions"),
-        F.element_at(names, largest).alias("top_feature"),
-        F.element_at(F.array(*forest.features), largest).alias("top_feature_value"),
-        MODEL_VERSION,
-    )
-
-
-def _leaf_contributions(
-    spark: SparkSession, scorer: Scorer
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The root shares, each tree's first row in the table, and the table [leaf, class, feature]."""
-    forest = scorer.forest
-    shape = (forest.model.totalNumNodes, len(forest.classes), len(forest.features))
-    if 8 * np.prod(shape) > MAX_TABLE_BYTES:
-        raise ValueError(f"A forest of {shape[0]} nodes is too large to explain; limit its depth")
-    # Spark saves nodes in pre-order, which lists a tree's leaves in the order of their numbers.
-    nodes = (
-        spark.read.parquet(f"{model_path(scorer.folder)}/data")
-        .select("treeID", "nodeData.*", "nodeData.split.featureIndex")
-        .drop("split")
-        .toArrow()
-        .sort_by([("treeID", "ascending"), ("id", "ascending")])
-    )
-    tree, left, right, feature = (
-        nodes[name].to_numpy() for name in ("treeID", "leftChild", "rightChild", "featureIndex")
+    return (
+        scorer.score(readings, carry)
+        .withColumn("_parts", F.slice(of_all_classes, class_index * n_features + 1, n_features))
+        .select(
+            *carry,
+            PREDICTION,
+            explained.alias("explained_size"),
+            F.col(PROBABILITIES)[explained].alias("probability"),
+            F.get(base, class_index).alias("base_probability"),
+            F.map_from_arrays(names, "_parts").alias("contributions"),
+            F.element_at(names, largest).alias("top_feature"),
+            F.element_at(F.array(*forest.features), largest).alias("top_feature_value"),
+            MODEL_VERSION,
+        )
     )
-    counts = np.stack(nodes["impurityStats"].to_numpy())[:, : shape[1]]
-    shares = counts / np.maximum(counts.sum(axis=1, keepdims=True), 1)
-    roots = np.flatnonzero(nodes["id"].to_numpy() == 0)
-    is_leaf = left < 0
 
-    gathered = np.zeros(shape)
-    level = roots
-    while (parents := level[~is_leaf[level]]).size:
-        level = np.concatenate([roots[tree[parents]] + side[parents] for side in (left, right)])
-        parents = np.tile(parents, 2)
-        gathered[level] = gathered[parents]
-        gathered[level, :, feature[parents]] += shares[level] - shares[parents]
 
-    # A tree whose bootstrap drew no row does not vote.
-    n_voting = np.count_nonzero(counts[roots].sum(axis=1))
-    first_leaves = (np.cumsum(is_leaf) - is_leaf)[roots]
-    return shares[roots].sum(axis=0) / n_voting, first_leaves, gathered[is_leaf] / n_voting
+def _path_contributions(trees: Trees, n_features: int) -> np.ndarray:
+    """Per node, what each feature has added to each class since the root; class by class."""
+    gathered = np.zeros((*trees.votes.shape, n_features))
+    for parents in trees.levels():
+        for children in trees.children[parents].T:
+            gathered[children] = gathered[parents]
+            change = trees.votes[children] - trees.votes[parents]
+            gathered[children, :, trees.feature[parents]] += change
+    return gathered.reshape(len(gathered), -1)

@@ -1,27 +1,30 @@
 """The colony-size classifier: Spark ML's random forest over named features and text labels."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
-from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hivegauge.config import ForestSettings
+from hivegauge.models.trees import Trees, leaf_sums, read_trees
 from hivegauge.operators.features import NoTrainingRowsError
 from hivegauge.operators.split import class_counts
 from hivegauge.operators.state import NotFittedError
 from hivegauge.schema import PREDICTION, PROBABILITIES
 from hivegauge.sources import files
-from hivegauge.sources.workspace import checkpoint
+from hivegauge.sources.workspace import checkpoint, fresh_path
 
 WEIGHT = "weight"
-VECTOR = "_vector"
 
+_SIGNATURE = "signature.json"
 _DEEPEST_TREE = 30
+_FEW_EXAMPLES = 10_000
 _FLOAT_MAX = float(np.finfo(np.float32).max)
 
 
@@ -30,17 +33,41 @@ def _single_precision(name: str) -> Column:
     return F.expr(f"float(least(greatest(`{name}`, -{_FLOAT_MAX}), {_FLOAT_MAX}))").alias(name)
 
 
-def feature_vector(features: Sequence[str]) -> Column:
-    return array_to_vector(F.array(*map(_single_precision, features)))
+def feature_array(features: Sequence[str]) -> Column:
+    return F.array(*map(_single_precision, features))
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class Forest:
-    """A trained forest with the names of its features, and its classes in ascending order."""
+    """A trained forest: a Spark ML model folder, and a signature that names what is in it.
 
-    model: RandomForestClassificationModel
+    ``classes`` are in ascending order. ``importances`` are the features' shares of the decrease in
+    impurity, from the largest down; equal ones stay in feature order.
+    """
+
+    spark: SparkSession
+    path: str
     features: tuple[str, ...]
     classes: tuple[str, ...]
+    importances: Mapping[str, float]
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "Forest":
+        try:
+            signature = files.read_json(spark, f"{path}/{_SIGNATURE}")
+        except FileNotFoundError:
+            raise NotFittedError(f"No trained model at {path}") from None
+        features, classes = tuple(signature["features"]), tuple(signature["classes"])
+        ranked = sorted(zip(features, signature["importances"]), key=lambda entry: -entry[1])
+        return cls(spark, path, features, classes, dict(ranked))
+
+    @cached_property
+    def trees(self) -> Trees:
+        return read_trees(self.spark, self.path, len(self.classes))
+
+    @cached_property
+    def _probabilities(self) -> Callable[[Column], Column]:
+        return leaf_sums(self.spark, self.trees, self.trees.votes)
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add the class probabilities and the most probable class, on a tie the first.
@@ -50,40 +77,19 @@ class Forest:
         if missing := [name for name in self.features if name not in rows.columns]:
             raise ValueError(f"The rows lack trained features: {missing}")
         is_whole = F.expr(" AND ".join(f"`{name}` IS NOT NULL" for name in self.features))
-        shares = F.slice(vector_to_array(F.col("_probability")), 1, len(self.classes))
+        # A unanimous vote can add up to a hair above 1.
+        shares = F.transform(
+            self._probabilities(feature_array(self.features)), lambda p: F.least(p, F.lit(1.0))
+        )
         classes = F.lit(list(self.classes))
-        winner = F.array_position("_shares", F.array_max("_shares")).cast("int")
+        winner = F.array_position("_shares", F.array_max("_shares")).cast("int") - 1
         return (
-            self.model.transform(rows.withColumn(VECTOR, feature_vector(self.features)))
-            .select(*rows.columns, F.when(is_whole, shares).alias("_shares"))
-            .withColumn(PREDICTION, F.element_at(classes, winner))
+            rows.withColumn("_shares", F.when(is_whole, shares))
+            .withColumn(PREDICTION, F.get(classes, winner))
             .withColumn(PROBABILITIES, F.map_from_arrays(classes, "_shares"))
             .drop("_shares")
         )
 
-    def importances(self) -> dict[str, float]:
-        """Each feature's share of the decrease in impurity, in feature order."""
-        return dict(zip(self.features, self.model.featureImportances.toArray().tolist()))
-
-    def ranked_importances(self) -> dict[str, float]:
-        """``importances`` from the largest down; equal ones stay in feature order."""
-        return dict(sorted(self.importances().items(), key=lambda entry: -entry[1]))
-
-    def save(self, spark: SparkSession, path: str) -> None:
-        """Write a Spark ML model folder. Its signature comes last and marks it as complete."""
-        self.model.write().session(spark).save(path)
-        signature = {"features": self.features, "classes": self.classes}
-        files.write_json(spark, f"{path}/signature.json", signature)
-
-    @classmethod
-    def load(cls, spark: SparkSession, path: str) -> "Forest":
-        try:
-            signature = files.read_json(spark, f"{path}/signature.json")
-        except FileNotFoundError:
-            raise NotFittedError(f"No trained model at {path}") from None
-        model = RandomForestClassificationModel.read().session(spark).load(path)
-        return cls(model, tuple(signature["features"]), tuple(signature["classes"]))
-
 
 def weighted_examples(
     rows: DataFrame, features: Sequence[str], label: str, by: Sequence[str] = ()
@@ -98,44 +104,65 @@ def weighted_examples(
 
 
 def fit_forest(
-    examples: DataFrame, features: Sequence[str], label: str, settings: ForestSettings
+    examples: DataFrame,
+    features: Sequence[str],
+    label: str,
+    settings: ForestSettings,
+    path: str | None = None,
 ) -> Forest:
-    """Fit a forest on ``weighted_examples``. The same examples always give the same forest.
+    """Fit a forest on ``weighted_examples`` and save it at a new ``path``, or as scratch.
 
-    Spark seeds its bootstrap per partition, so the examples are laid out by their content and their
-    number alone, not by the cluster or the input files.
+    The same examples always give the same forest: Spark seeds its bootstrap per partition, so they
+    are laid out by their content and their number alone, not by the cluster or the input files.
     """
     classes = class_counts(examples, label, WEIGHT)
     if not classes:
         raise NoTrainingRowsError("There are no rows to fit a forest on")
     n_examples = examples.count()
-    n_partitions = max(min(8, math.ceil(n_examples / 10_000)), math.ceil(n_examples / 250_000))
+    if (n_pieces := _FEW_EXAMPLES // n_examples) > 1:
+        examples = _in_pieces(examples, n_pieces)
+    n_partitions = max(min(8, math.ceil(n_examples / 5_000)), math.ceil(n_examples / 250_000))
 
     class_index = (F.array_position(F.lit(list(classes)), F.col(label)) - 1).cast("double")
     # Spark ML would otherwise scan for these sizes, and it insists on at least two classes.
     class_info = {"ml_attr": {"type": "nominal", "num_vals": max(2, len(classes))}}
     vector_info = {"ml_attr": {"num_attrs": len(features)}}
-    table = (
+    # Fitting executes its input several times, and would repeat the shuffle for each.
+    table = checkpoint(
         examples.repartition(n_partitions, *features, label)
         .sortWithinPartitions(*features, label, WEIGHT)
         .select(
-            feature_vector(features).alias(VECTOR, metadata=vector_info),
-            class_index.alias("_class", metadata=class_info),
+            array_to_vector(feature_array(features)).alias("features", metadata=vector_info),
+            class_index.alias("label", metadata=class_info),
             WEIGHT,
         )
     )
     model = _estimator(settings, n_rows=sum(classes.values())).fit(table)
-    return Forest(model, tuple(features), tuple(classes))
+
+    spark = examples.sparkSession
+    path = path or fresh_path(spark, "model")
+    model.write().session(spark).save(path)
+    importances = model.featureImportances.toArray().tolist()
+    signature = {"features": list(features), "classes": list(classes), "importances": importances}
+    # Written last, the signature also marks the model as complete.
+    files.write_json(spark, f"{path}/{_SIGNATURE}", signature)
+    return Forest.load(spark, path)
+
+
+def _in_pieces(examples: DataFrame, most: int) -> DataFrame:
+    """Share each weight among several examples, down to single rows.
+
+    The bootstrap draws examples. If there are only a few, each tree would miss whole sensors.
+    """
+    weight = F.col(WEIGHT)
+    n_pieces = F.least(weight, F.lit(most)).cast("int")
+    pieces = examples.withColumn("_piece", F.explode(F.sequence(F.lit(0), n_pieces - 1)))
+    return pieces.withColumn(WEIGHT, F.floor((weight + F.col("_piece")) / n_pieces)).drop("_piece")
 
 
 def _estimator(settings: ForestSettings, n_rows: int) -> RandomForestClassifier:
     return RandomForestClassifier(
-        featuresCol=VECTOR,
-        labelCol="_class",
         weightCol=WEIGHT,
-        rawPredictionCol="_votes",
-        probabilityCol="_probability",
-        predictionCol="_prediction",
         numTrees=settings.n_estimators,
         maxDepth=_DEEPEST_TREE if settings.max_depth is None else settings.max_depth,
         # A leaf is measured in rows, which are weights here. Half a row of slack absorbs rounding.

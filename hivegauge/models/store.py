@@ -97,7 +97,7 @@ class ModelStore:
     def save(
         self, version: str, forest: Forest, settings: ForestSettings, **details: Any
     ) -> dict[str, Any]:
-        """Write a reserved version's forest and metadata, and return the metadata."""
+        """Complete a reserved version with its forest and metadata; returns the metadata."""
         metadata = {
             "model_name": "RandomForestClassifier",
             MODEL_VERSION: version,
@@ -108,7 +108,8 @@ class ModelStore:
             "library_versions": {"hivegauge": __version__, "spark": self.spark.version},
             **details,
         }
-        forest.save(self.spark, model_path(self.folder(version)))
+        if forest.path != model_path(self.folder(version)):
+            files.copy_folder(self.spark, forest.path, model_path(self.folder(version)))
         files.write_json(self.spark, f"{self.folder(version)}/metadata.json", metadata)
         return metadata
 

@@ -59,6 +59,8 @@ def fit_sensors(
     again in another order could fall on the other side of it.
     """
     spec = usable_part(spec, readings)
+    if not feature_names(spec):
+        raise ValueError("No feature can be derived from the configured columns")
     clean = keep_finite(readings, spec.measures)
     census = take_census(clean, spec.measures)
     fills = learn_fills(clean, spec.measures, fill_strategy, census)
@@ -110,8 +112,6 @@ def fit_state(
     """
     readings = _needed(readings, settings.features, label, *carry, *settings.outlier_quantiles)
     state, filled, n_input = fit_sensors(readings, settings.features, settings.fill_strategy, path)
-    if not state.features:
-        raise ValueError("No feature can be derived from the configured columns")
     rows = engineer(filled, state, reused=label is not None)
 
     # A column of the input that shadows a statistic is no longer constant per sensor.

@@ -44,9 +44,10 @@ def keep_finite(df: DataFrame, measures: Sequence[str]) -> DataFrame:
 
 
 def take_census(df: DataFrame, columns: Sequence[str]) -> Census:
-    """Count and average all the columns in one scan."""
+    """Count and average all the columns in one scan. NaN and infinities count as missing."""
     numeric = [name for name in columns if name in numeric_columns(df)]
-    n_rows, *rest = df.agg(F.count("*"), *map(F.count, columns), *map(F.avg, numeric)).first()
+    figures = [F.count("*"), *map(F.count, columns), *map(F.avg, numeric)]
+    n_rows, *rest = keep_finite(df, numeric).agg(*figures).first()
     n_missing = {name: n_rows - n_values for name, n_values in zip(columns, rest)}
     return Census(n_rows, n_missing, dict(zip(numeric, rest[len(columns) :])))
 
@@ -56,8 +57,7 @@ def learn_fills(
 ) -> dict[str, Fill]:
     """Learn the mean or exact median of numeric columns, and the mode of text columns.
 
-    Measures are expected to have passed ``keep_finite``. A ``census`` of the same frame saves a
-    scan.
+    A ``census`` of the same frame saves a scan.
     """
     if strategy not in ("mean", "median"):
         log.warning("Unknown fill strategy %r; using the mean", strategy)

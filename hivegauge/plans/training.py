@@ -85,7 +85,7 @@ def feature_importances(spark: SparkSession, data_dir: str) -> DataFrame:
             "importance": importance,
             "importance_rank": rank,
         }
-        for rank, (name, importance) in enumerate(forest.ranked_importances().items(), start=1)
+        for rank, (name, importance) in enumerate(forest.importances.items(), start=1)
     ]
     schema = "feature string, position int, importance double, importance_rank int"
     return small_frame(spark, rows, schema)

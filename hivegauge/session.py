@@ -10,12 +10,7 @@ from pyspark.sql import SparkSession
 
 def start_session(name: str = "hivegauge") -> SparkSession:
     """The session of a command-line run. Master and resources are left to ``spark-submit``."""
-    return (
-        SparkSession.builder.appName(name)
-        .config("spark.ui.enabled", "false")
-        .config("spark.sql.session.timeZone", "UTC")
-        .getOrCreate()
-    )
+    return SparkSession.builder.appName(name).config("spark.ui.enabled", "false").getOrCreate()
 
 
 def concurrently(spark: SparkSession, *steps: Callable[[], Any], at_once: int = 6) -> list[Any]:

@@ -45,6 +45,12 @@ def create_marker(spark: SparkSession, path: str) -> bool:
     return system.createNewFile(location)
 
 
+def copy_folder(spark: SparkSession, source: str, target: str) -> None:
+    """Copy a small folder to a path that does not exist yet."""
+    copy = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").copy
+    copy(*_locate(spark, source), *_locate(spark, target), False, spark._jsc.hadoopConfiguration())
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small file, or replace its content."""
     system, location = _locate(spark, path)

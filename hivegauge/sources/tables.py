@@ -69,7 +69,7 @@ class _Write(NamedTuple):
 class KeyedTable:
     """A table with one row per key, maintained by one writer at a time.
 
-    An upsert writes only the changed rows, and reading takes the newest row of each key; columns in
+    An upsert writes only the changed rows, and reading takes the newest row of each key; counts in
     ``summed`` add up instead. Once ``max_pending`` upserts have gathered, they are folded into a
     full copy. A write counts when Spark has left its success marker, and once per ``delivery``.
     """
@@ -130,4 +130,5 @@ class KeyedTable:
     def _write(self, rows: DataFrame, kind: str, delivery: str) -> None:
         number = max((write.number for write in self._current_writes()), default=0) + 1
         name = f"{number:010d}-{kind}-{_digest(delivery)}-{uuid.uuid4().hex[:12]}"
-        rows.write.parquet(f"{self.path}/{name}")
+        counts = {column: F.col(column).cast("bigint") for column in self.summed}
+        rows.withColumns(counts).write.parquet(f"{self.path}/{name}")

@@ -1,5 +1,7 @@
 """Features and answers for readings and requests as they arrive."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -9,7 +11,11 @@ from hivegauge.operators.features import transform
 from hivegauge.operators.state import load_state
 from hivegauge.schema import MODEL_VERSION, PREDICTION, PROBABILITIES, ROW_ID, SENSOR
 from hivegauge.sources.requests import parse_requests
-from hivegauge.streaming.runtime import append_rows, drop_redeliveries, read_rows
+from hivegauge.sources.tables import append_missing, read_appended
+from hivegauge.sources.workspace import checkpoint
+from hivegauge.streaming.runtime import append_rows, drop_redeliveries, read_rows, start
+
+log = logging.getLogger(__name__)
 
 ANSWERED = 200
 REJECTED = 422
@@ -53,3 +59,31 @@ def read_responses(spark: SparkSession, output: str) -> DataFrame:
 def read_rejections(spark: SparkSession, output: str) -> DataFrame:
     rejected = read_rows(spark, output).where(F.col("status") == REJECTED)
     return rejected.select("request_id", "body", "errors")
+
+
+def stream_responses_following_releases(
+    requests: DataFrame, models: str, output: str, every: str | None = None
+) -> StreamingQuery:
+    """Answer each request once, each batch with the version released in ``models`` by then.
+
+    The stream never pauses for a new model; it goes on with the one it has until the next is whole.
+    """
+    store = ModelStore(requests.sparkSession, models)
+    scorer = store.load()
+
+    def answer(batch: DataFrame, batch_id: int) -> None:
+        nonlocal scorer
+        if store.current_version() != scorer.version:
+            scorer = store.load()
+            log.info("Answering with model %s from batch %d on", scorer.version, batch_id)
+        # The stateful step must run exactly once per batch, however often the rows are read.
+        responses = respond(checkpoint(batch), scorer)
+        append_missing(responses, f"{output}/responses", ["request_id"], f"batch {batch_id}")
+
+    fresh = drop_redeliveries(requests.select("request_id", "body"), ["request_id"])
+    return start(requests.sparkSession, fresh.writeStream.foreachBatch(answer), output, every)
+
+
+def read_followed_responses(spark: SparkSession, output: str) -> DataFrame:
+    """The responses so far, rejected ones with their body and errors."""
+    return read_appended(spark, f"{output}/responses")

@@ -1,5 +1,6 @@
 """Helpers for building small inputs and for comparing results."""
 
+import csv
 import math
 import os
 import random
@@ -12,12 +13,13 @@ from typing import Any
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from hivegauge.operators.skew import TASK_ROWS
-from hivegauge.schema import SIGNAL
+from hivegauge.schema import SIGNAL, export_name
+from hivegauge.sources.workspace import small_frame
 
 START = datetime(2024, 4, 1, tzinfo=timezone.utc)
 
@@ -60,6 +62,17 @@ def write_rows(path: Path, rows: Iterable[Mapping[str, Any]], schema: StructType
     return str(path)
 
 
+def write_csv(path: Path, rows: list[Mapping[str, Any]]) -> str:
+    with path.open("w", newline="") as file:
+        csv.writer(file).writerows([map(export_name, rows[0]), *(row.values() for row in rows)])
+    return str(path)
+
+
+def frame_of(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
+    names = StructType.fromDDL(schema).names
+    return small_frame(spark, [dict(zip(names, row)) for row in rows], schema)
+
+
 def _is_close(a: Any, b: Any) -> bool:
     if isinstance(a, float) and isinstance(b, float):
         return math.isclose(a, b, rel_tol=1e-11, abs_tol=1e-9) or (math.isnan(a) and math.isnan(b))
