@@ -10,13 +10,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from hivegauge.config import Config, Source, load_config
+from hivegauge.jobs.clean import run_outlier_rules
 from hivegauge.jobs.evaluate import run_evaluation
-from hivegauge.jobs.ingest import run_export_load
+from hivegauge.jobs.ingest import merge_export, run_export_load, staged
 from hivegauge.jobs.legacy import run_legacy_scoring, run_legacy_training
+from hivegauge.jobs.migrate import import_state
 from hivegauge.jobs.retrain import run_retraining
 from hivegauge.jobs.score import run_scoring
 from hivegauge.jobs.train import run_training
 from hivegauge.models.store import ModelStore, state_path
+from hivegauge.operators.monitoring import version_scores
 from hivegauge.plans import (
     cleaning,
     features,
@@ -31,7 +34,9 @@ from hivegauge.plans import (
 from hivegauge.schema import READING, REQUEST
 from hivegauge.session import start_session
 from hivegauge.sources.csv_exports import read_lines
+from hivegauge.sources.model_folders import list_files
 from hivegauge.sources.readings import open_source
+from hivegauge.sources.workspace import temporary_scratch
 from hivegauge.streaming import exports, monitors, retraining, scoring
 from hivegauge.streaming.runtime import read_stream
 
@@ -49,7 +54,7 @@ _OPTION_HELP = {
     "output": "where to write the result",
     "cut": "ISO 8601 time, UTC without an offset; later readings only test the models",
     "every": "trigger interval such as '1 minute'; without it, stop when caught up",
-    "name": "which one to run",
+    "name": "name of the query, monitor or export",
     "data": "folder of Parquet tables",
 }
 
@@ -108,6 +113,29 @@ def load_exports(spark: SparkSession, options: Options) -> None:
     run_export_load(read_lines(spark, options.input), options.output, required)
 
 
+def merge(spark: SparkSession, options: Options) -> None:
+    """Upsert a Parquet export into the merged readings; an export's name counts once."""
+    merge_export(spark.read.parquet(options.input), options.name, options.output)
+
+
+def clean(spark: SparkSession, options: Options) -> None:
+    """Apply the outlier rules to the configured source, and keep the remaining rows."""
+    config = _config(options)
+    readings = staged(open_source(spark, config.source, config)).rows
+    run_outlier_rules(readings, config.preprocessing, options.output).show(truncate=False)
+
+
+def served_metrics(spark: SparkSession, options: Options) -> None:
+    """Write the configured metrics of every version in a table of served answers."""
+    answers = spark.read.parquet(options.input)
+    version_scores(answers, _config(options).training.metrics).write.parquet(options.output)
+
+
+def migrate_state(spark: SparkSession, options: Options) -> None:
+    """Convert the preprocessor_state.json of an earlier run into a state folder."""
+    import_state(list_files(spark, options.input), options.output)
+
+
 def legacy_train(spark: SparkSession, options: Options) -> None:
     """Train the first-generation model."""
     run_legacy_training(spark, _source(options), options.models)
@@ -115,7 +143,7 @@ def legacy_train(spark: SparkSession, options: Options) -> None:
 
 def legacy_score(spark: SparkSession, options: Options) -> None:
     """Answer an export with the first-generation model, into a new folder."""
-    readings = open_source(spark, _source(options), Config(), labelled=False).rows
+    readings = staged(open_source(spark, _source(options), Config(), labelled=False)).rows
     run_legacy_scoring(readings, options.models).write.parquet(options.output)
 
 
@@ -188,6 +216,10 @@ _COMMANDS: list[tuple[Callable, list[str], list[str]]] = [
     (release, ["models", "version"], []),
     (status, ["models"], []),
     (load_exports, ["input", "output"], ["config"]),
+    (merge, ["name", "input", "output"], []),
+    (clean, ["config", "output"], []),
+    (served_metrics, ["input", "output"], ["config"]),
+    (migrate_state, ["input", "output"], []),
     (legacy_train, ["input", "models"], ["type"]),
     (legacy_score, ["input", "models", "output"], ["type"]),
     (stream_exports, ["input", "output"], ["every"]),
@@ -218,8 +250,10 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("hivegauge").setLevel(logging.INFO)
     try:
-        if stream := options.run(start_session(f"hivegauge {options.command}"), options):
-            stream.awaitTermination()
+        spark = start_session(f"hivegauge {options.command}")
+        with temporary_scratch(spark):
+            if stream := options.run(spark, options):
+                stream.awaitTermination()
     except Exception:
         log.exception("%s failed", options.command)
         return 1

@@ -3,33 +3,37 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_MEMBERS = "map<string,variant>"
-
 
 def parse_object(text: Column, allow_nan: bool = False) -> Column:
-    """The members of ``text`` as a map of variants; null unless it is exactly one JSON object.
+    """``text`` as a variant; null unless it is exactly one JSON object.
 
     Spark's parser stops after the first value and ignores what follows. The text is therefore put
     into a list, followed by its own hash, and accepted only if the parser finds that hash next.
     """
     seal = F.xxhash64(text).cast("string")
     sealed = F.concat(F.lit("["), text, F.lit(',"'), seal, F.lit('"]'))
+    opens_object = text.rlike(r"\A\s*+\{")
     if allow_nan:
         parsed = F.from_json(sealed, "variant", {"allowSingleQuotes": "false"})
     else:
         parsed = F.try_parse_json(sealed)
 
-    def members(values: Column) -> Column:
+    def unsealed(values: Column) -> Column:
         intact = F.try_variant_get(values, "$[1]", "string") == seal
-        return F.when(intact, F.try_variant_get(values, "$[0]", _MEMBERS))
+        return F.when(intact & opens_object, F.try_variant_get(values, "$[0]", "variant"))
 
     # Binding the parsed value to a lambda variable parses the text once instead of once per use.
-    return F.transform(F.array(parsed), members)[0]
+    return F.transform(F.array(parsed), unsealed)[0]
+
+
+def member(value: Column, path: str) -> Column:
+    """The member of a JSON object at a dotted path, or null if there is none."""
+    return F.try_variant_get(value, f"$.{path}", "variant")
 
 
-def as_object(value: Column) -> Column:
+def as_map(value: Column) -> Column:
     """The members of a JSON object, or null for anything else."""
-    return value.try_cast(_MEMBERS)
+    return value.try_cast("map<string,variant>")
 
 
 def as_list(value: Column) -> Column:
@@ -42,9 +46,13 @@ def as_text(value: Column) -> Column:
     return value.try_cast("string")
 
 
+def is_string(value: Column) -> Column:
+    return F.schema_of_variant(value) == "STRING"
+
+
 def as_string(value: Column) -> Column:
     """A JSON string, or null for anything else."""
-    return F.when(F.schema_of_variant(value) == "STRING", as_text(value))
+    return F.when(is_string(value), as_text(value))
 
 
 def as_number(value: Column) -> Column:

@@ -11,10 +11,14 @@ from pyspark.sql import functions as F
 from hivegauge.functions.values import struct_of
 
 
+def _over(aggregates: list[Column], window: WindowSpec | None) -> list[Column]:
+    return aggregates if window is None else [aggregate.over(window) for aggregate in aggregates]
+
+
 def of_values(value: Column, window: WindowSpec | None = None) -> Column:
     """Summarise the non-null values of a group, or of a window frame."""
     parts = [F.count(value), F.avg(value), F.var_pop(value), F.min(value), F.max(value)]
-    n, average, variance, low, high = parts if window is None else [p.over(window) for p in parts]
+    n, average, variance, low, high = _over(parts, window)
     return struct_of(n=n, mean=average, m2=variance * n, min=low, max=high)
 
 
@@ -33,30 +37,29 @@ def merge(a: Column, b: Column) -> Column:
     return F.when(gap.isNotNull(), both).when(a["n"] > 0, a).otherwise(F.coalesce(b, a))
 
 
-def merge_all(summaries: Column) -> Column:
-    """Combine a short array of summaries."""
-    nothing = F.lit(None).cast("struct<n:bigint,mean:double,m2:double,min:double,max:double>")
-    return F.aggregate(summaries, nothing, merge)
-
+def pool(summary: Column, origin: Column, window: WindowSpec | None = None) -> Column:
+    """Combine the summaries of a group, or of a window frame.
 
-def merge_over(summary: Column, window: WindowSpec) -> Column:
-    """Combine the summaries in a frame that begins at the start of its partition.
-
-    Distances are taken from the first mean, which is part of every such frame.
+    Distances are taken from ``origin``: the mean of any one of them, the same in all their rows.
     """
+    count, gap = summary["n"], summary["mean"] - origin
+    parts = [
+        F.sum(count),
+        F.max(origin),
+        F.sum(count * gap),
+        F.sum(summary["m2"] + count * gap * gap),
+        F.min(summary["min"]),
+        F.max(summary["max"]),
+    ]
+    n, start, gaps, squares, low, high = _over(parts, window)
+    shift = F.try_divide(gaps, n)
+    return struct_of(n=n, mean=start + shift, m2=F.abs(squares - gaps * shift), min=low, max=high)
+
+
+def pool_from_start(summary: Column, window: WindowSpec) -> Column:
+    """``pool`` for frames that begin at the start of their partition, and so share a first mean."""
     so_far = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    origin = F.first(summary["mean"], ignorenulls=True).over(so_far)
-    gap = summary["mean"] - origin
-    n = F.sum(summary["n"]).over(window)
-    shift = F.try_divide(F.sum(summary["n"] * gap).over(window), n)
-    squares = F.sum(summary["m2"] + summary["n"] * gap * gap).over(window)
-    return struct_of(
-        n=n,
-        mean=origin + shift,
-        m2=F.abs(squares - n * shift * shift),
-        min=F.min(summary["min"]).over(window),
-        max=F.max(summary["max"]).over(window),
-    )
+    return pool(summary, F.first(summary["mean"], ignorenulls=True).over(so_far), window)
 
 
 def mean(summary: Column) -> Column:

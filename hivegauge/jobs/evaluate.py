@@ -15,7 +15,7 @@ from hivegauge.schema import PREDICTION
 from hivegauge.session import concurrently
 from hivegauge.sources import files
 from hivegauge.sources.readings import open_source
-from hivegauge.sources.workspace import checkpoint, fresh_path, small_frame
+from hivegauge.sources.workspace import checkpoint, small_frame
 
 log = logging.getLogger(__name__)
 
@@ -75,7 +75,7 @@ def run_evaluation(
     Without ``output`` the file is named after the version. Nothing is written without labels.
     """
     scorer = load_scorer(spark, model)
-    dataset = staged(open_source(spark, source, config, labelled=False), fresh_path(spark, "input"))
+    dataset = staged(open_source(spark, source, config, labelled=False))
     # Opening the source has checked the required columns, except for the label.
     rules = replace(config.validation, required_columns=())
     _, result = concurrently(

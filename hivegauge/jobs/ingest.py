@@ -1,4 +1,4 @@
-"""Getting exports into tables: loading CSV text, checking readings and merging later exports."""
+"""Getting input into tables: loading CSV text, checking readings and requests, merging exports."""
 
 import logging
 from collections.abc import Sequence
@@ -15,7 +15,9 @@ from hivegauge.schema import LINE_ID, MEASURES, ROW_ID, SENSOR, SENSOR_TIME
 from hivegauge.session import concurrently
 from hivegauge.sources.csv_exports import Exports, load_exports
 from hivegauge.sources.readings import Dataset
+from hivegauge.sources.requests import parse_requests
 from hivegauge.sources.tables import KeyedTable, append_missing, read_appended
+from hivegauge.sources.workspace import fresh_path, materialize
 
 log = logging.getLogger(__name__)
 
@@ -57,10 +59,11 @@ def run_export_load(
     return read_appended(lines.sparkSession, f"{output}/readings")
 
 
-def staged(dataset: Dataset, folder: str) -> Dataset:
-    """Parse a CSV data set once, into tables under a new ``folder``; leave others as they are."""
+def staged(dataset: Dataset, folder: str | None = None) -> Dataset:
+    """Parse a CSV data set once, into a new ``folder`` or scratch; leave others as they are."""
     if dataset.exports is None:
         return dataset
+    folder = folder or fresh_path(dataset.rows.sparkSession, "input")
     store_exports(dataset.exports, folder)
     typed = read_appended(dataset.rows.sparkSession, f"{folder}/readings")
     return dataset._replace(rows=typed.select(*dataset.rows.columns), exports=None)
@@ -83,6 +86,16 @@ def inspect(dataset: Dataset, rules: Validation) -> dict[str, Any]:
     return {"path": dataset.path, **identity.asDict(), "findings": [f.asDict() for f in found]}
 
 
+def run_request_check(requests: DataFrame, folder: str) -> DataFrame:
+    """Check each request once and store the outcome in a new ``folder``; returns the table.
+
+    Rejected requests keep their ``body`` beside their ``errors``, in the partition ``valid=false``.
+    """
+    parsed = parse_requests(requests.select("request_id", "body").distinct())
+    checked = parsed.withColumn("body", F.when(~F.col("valid"), F.col("body")))
+    return materialize(checked, folder, partition_by=["valid"]).select(*checked.columns)
+
+
 def merged_readings(spark: SparkSession, folder: str) -> KeyedTable:
     """The table that ``merge_export`` maintains: the newest version of every reading."""
     return KeyedTable(spark, f"{folder}/readings", READING_IDENTITY, summed=["n_versions"])

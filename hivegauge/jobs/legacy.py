@@ -19,7 +19,7 @@ from hivegauge.operators.split import SPLIT, TRAIN, class_counts, hold_out
 from hivegauge.schema import LABEL, PREDICTION
 from hivegauge.sources import files
 from hivegauge.sources.readings import Dataset, backup_path, open_source
-from hivegauge.sources.workspace import fresh_path, materialize
+from hivegauge.sources.workspace import materialize
 
 log = logging.getLogger(__name__)
 
@@ -34,7 +34,7 @@ def run_legacy_training(
 
     The model takes the place of the one in ``folder``, and ``model_info.txt`` there describes it.
     """
-    dataset = staged(_open_or_backup(spark, source), fresh_path(spark, "input"))
+    dataset = staged(_open_or_backup(spark, source))
     complete = with_legacy_features(dataset.rows).where(COMPLETE)
     features = [name for name in LEGACY_FEATURES if name in complete.columns]
     table = materialize(complete.select(*dataset.ids, LABEL, *features))

@@ -14,7 +14,7 @@ from hivegauge.models.store import ModelStore
 from hivegauge.schema import SENSOR_TIME
 from hivegauge.session import concurrently
 from hivegauge.sources.readings import Dataset
-from hivegauge.sources.workspace import fresh_path, small_frame
+from hivegauge.sources.workspace import small_frame
 
 log = logging.getLogger(__name__)
 
@@ -39,7 +39,7 @@ def run_retraining(history: Dataset, recent: Dataset, cut: datetime, config: Con
     spark = history.rows.sparkSession
     store = ModelStore(spark, config.outputs.models)
     current = store.load()
-    history, recent = (staged(part, fresh_path(spark, "input")) for part in (history, recent))
+    history, recent = staged(history), staged(recent)
     before_cut = recent._replace(rows=recent.rows.where(F.col(SENSOR_TIME) < cut))
     test_rows = recent.rows.where(F.col(SENSOR_TIME) >= cut)
 

@@ -9,7 +9,6 @@ from hivegauge.models.store import ModelStore
 from hivegauge.schema import SENSOR, SENSOR_TIME
 from hivegauge.sources.readings import open_source
 from hivegauge.sources.tables import append_missing, read_appended
-from hivegauge.sources.workspace import fresh_path
 
 
 def run_scoring(
@@ -21,8 +20,7 @@ def run_scoring(
     however often the job runs. Returns this source's answers by this version.
     """
     scorer = ModelStore(spark, models).load()
-    dataset = open_source(spark, source, config or Config(), labelled=False)
-    dataset = staged(dataset, fresh_path(spark, "input"))
+    dataset = staged(open_source(spark, source, config or Config(), labelled=False))
     context = [name for name in (SENSOR, SENSOR_TIME) if name in dataset.rows.columns]
     answers = (
         scorer.score(dataset.rows, [*dataset.ids, *context])

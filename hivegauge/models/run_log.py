@@ -81,6 +81,13 @@ def latest_runs(log: DataFrame) -> DataFrame:
     )
 
 
+def publish_latest_runs(log: DataFrame, path: str) -> DataFrame:
+    """Make ``latest_runs`` the whole content of the table at ``path``, and return that table."""
+    table = tables.KeyedTable(log.sparkSession, path, ["config_path"])
+    table.replace(latest_runs(log))
+    return table.read()
+
+
 def validation_baselines(log: DataFrame, config_path: str) -> DataFrame:
     """The validation accuracy, as ``baseline``, of each model version of one configuration."""
     return distinct_runs(log.where(F.col("config_path") == config_path)).select(

@@ -24,6 +24,7 @@ from hivegauge.operators.sensor_stats import (
     derive_features,
     feature_names,
     sensor_statistics,
+    statistic_names,
     usable_part,
 )
 from hivegauge.operators.skew import fits_broadcast
@@ -84,8 +85,7 @@ def engineer(filled: DataFrame, state: FeatureState, reused: bool = False) -> Da
     """
     if state.spec.key is None:
         return derive_features(filled, state.spec)
-    wanted = [name for name in feature_names(state.spec) if name in state.sensors.columns]
-    sensors = state.sensors.select(state.spec.key, N_ROWS, *wanted)
+    sensors = state.sensors.select(state.spec.key, N_ROWS, *statistic_names(state.spec))
     rows = attach_statistics(filled, sensors, state.spec.key, n_sensors=state.n_sensors)
     if reused and not fits_broadcast(sensors, state.n_sensors):
         rows = materialize(rows)

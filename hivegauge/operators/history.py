@@ -15,7 +15,7 @@ from hivegauge.operators.sensor_stats import (
     summary_name,
     to_statistics,
 )
-from hivegauge.operators.skew import find_hot_groups, lookup_join
+from hivegauge.operators.skew import find_hot_groups, salted_join
 
 N_EARLIER = "n_earlier"
 
@@ -33,7 +33,7 @@ def features_from_history(
     rows = _history_by_window(ordinary, spec, time)
     if hot:
         rows = rows.unionByName(_history_in_blocks(crowded, spec, time, row_id))
-    return derive_features(to_statistics(rows, spec), spec)
+    return derive_features(rows, spec)
 
 
 def _history_by_window(readings: DataFrame, spec: FeatureSpec, time: str) -> DataFrame:
@@ -43,17 +43,19 @@ def _history_by_window(readings: DataFrame, spec: FeatureSpec, time: str) -> Dat
         .rangeBetween(Window.unboundedPreceding, -1)
     )
     summaries = {summary_name(m): moments.of_values(F.col(m), earlier) for m in spec.measures}
-    return readings.withColumns({N_EARLIER: F.count("*").over(earlier), **summaries})
+    rows = readings.withColumns({N_EARLIER: F.count("*").over(earlier), **summaries})
+    return to_statistics(rows, spec)
 
 
 def _history_in_blocks(readings: DataFrame, spec: FeatureSpec, time: str, row_id: str) -> DataFrame:
     """Summarise each instant first, as a stuck clock can put most of a sensor's rows on one."""
     names = [summary_name(measure) for measure in spec.measures]
     instants = summarise(readings, spec, [time]).withColumnsRenamed({n: f"own_{n}" for n in names})
-    folds = {name: Fold(F.col(f"own_{name}"), moments.merge_over, moments.merge) for name in names}
+    folds = {n: Fold(F.col(f"own_{n}"), moments.pool_from_start, moments.merge) for n in names}
     folds[N_EARLIER] = total(F.col(N_ROWS))
     history = scan_in_blocks(instants, [spec.key], [time], folds).select(spec.key, time, *folds)
-    return lookup_join(readings, history, [spec.key, time], [row_id], "inner")
+    hot_instants = find_hot_groups(readings, [spec.key, time])
+    return salted_join(readings, to_statistics(history, spec), hot_instants, [row_id], "inner")
 
 
 def trailing_statistics(
@@ -71,8 +73,15 @@ def trailing_statistics(
         .rangeBetween(1 - n_days, Window.currentRow)
     )
     names = [summary_name(measure) for measure in spec.measures]
-    gathered = days.withColumns(
-        {N_ROWS: F.sum(N_ROWS).over(span), **{n: F.collect_list(n).over(span) for n in names}}
+    origins = [F.array_min(f"days.{name}.mean").alias(f"{name}_origin") for name in names]
+    merged = (
+        days.withColumn("days", F.collect_list(F.struct(N_ROWS, *names)).over(span))
+        .select(spec.key, "reading_day", "days", *origins)
+        .select("*", F.inline("days"))
+        .groupBy(spec.key, "reading_day")
+        .agg(
+            F.sum(N_ROWS).alias(N_ROWS),
+            *[moments.pool(F.col(name), F.col(f"{name}_origin")).alias(name) for name in names],
+        )
     )
-    merged = gathered.withColumns({name: moments.merge_all(F.col(name)) for name in names})
     return to_statistics(merged, spec)

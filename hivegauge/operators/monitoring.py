@@ -3,11 +3,15 @@
 The log may hold exact copies of an answer; each call and model version counts once.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hivegauge.config import DEFAULT_METRICS
 from hivegauge.functions.values import clip, struct_of, utc_day, without_nan
 from hivegauge.operators.labels import label_histories
+from hivegauge.operators.metrics import outcome_counts, scores
 from hivegauge.operators.ordered import total, with_preceding
 from hivegauge.schema import LABEL, MODEL_VERSION, PREDICTION, PROBABILITIES, SENSOR, SIZES
 from hivegauge.sources.workspace import checkpoint
@@ -20,6 +24,17 @@ def distinct_answers(log: DataFrame, *columns: str | Column) -> DataFrame:
     return log.select(*ANSWER_ID, *columns).distinct()
 
 
+def version_outcomes(log: DataFrame) -> DataFrame:
+    """Answers counted per version, label and prediction."""
+    return outcome_counts(distinct_answers(log, LABEL, PREDICTION), LABEL, [MODEL_VERSION])
+
+
+def version_scores(log: DataFrame, metrics: Sequence[str] = DEFAULT_METRICS) -> DataFrame:
+    """Per version, its calls, its labelled calls, its classes and the named metrics."""
+    found = scores(version_outcomes(log), [MODEL_VERSION], metrics)
+    return found.withColumnRenamed("n_rows", "n_calls").drop("n_correct")
+
+
 def _labelled(log: DataFrame) -> DataFrame:
     return log.where(F.col(LABEL).isNotNull())
 

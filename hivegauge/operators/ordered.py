@@ -67,24 +67,20 @@ def scan_in_blocks(
     """``with_preceding`` for a frame that holds hot groups only."""
     block_keys = [*keys, "_block"]
     blocks = df.repartitionByRange(shuffle_partitions(df.sparkSession), *keys, *order)
+    blocks = blocks.withColumn("_block", F.spark_partition_id())
+    is_last = F.lead("_block").over(Window.partitionBy(*block_keys).orderBy(*order)).isNull()
     # Range borders differ from one execution to the next, so both readers need the same copy.
-    scanned = materialize(
-        _scan(blocks.withColumn("_block", F.spark_partition_id()), block_keys, order, folds)
-    )
-    block_totals = scanned.groupBy(*block_keys).agg(
-        *[
-            F.max_by(fold.merge(F.col(name), fold.value), F.struct(*order)).alias(name)
-            for name, fold in folds.items()
-        ]
+    scanned = materialize(_scan(blocks, block_keys, order, folds).withColumn("_is_last", is_last))
+    block_totals = scanned.where("_is_last").select(
+        *block_keys, *[fold.merge(F.col(n), fold.value).alias(n) for n, fold in folds.items()]
     )
     carried = {f"_before_{name}": fold._replace(value=F.col(name)) for name, fold in folds.items()}
     carries = _scan(block_totals, keys, ["_block"], carried).drop(*folds)
     combined = {
         name: fold.merge(F.col(f"_before_{name}"), F.col(name)) for name, fold in folds.items()
     }
-    return join_hot_summary(scanned, carries, block_keys).withColumns(combined).drop(
-        "_block", *carried
-    )
+    joined = join_hot_summary(scanned, carries, block_keys)
+    return joined.withColumns(combined).drop("_block", "_is_last", *carried)
 
 
 def _scan(

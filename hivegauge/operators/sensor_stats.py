@@ -32,6 +32,12 @@ def feature_names(spec: FeatureSpec) -> list[str]:
     return names + [f"{spec.signal}_{suffix}" for suffix in SIGNAL_FEATURES if spec.signal]
 
 
+def statistic_names(spec: FeatureSpec) -> list[str]:
+    """The features that are looked up per sensor; the others are derived from these."""
+    derived = ("_range", "_high_signal", "_deviation_from_sensor_mean")
+    return [name for name in feature_names(spec) if not name.endswith(derived)]
+
+
 def usable_part(spec: FeatureSpec, df: DataFrame) -> FeatureSpec:
     """``spec`` without the columns that ``df`` lacks, or holds as text instead of numbers."""
     numeric = numeric_columns(df)

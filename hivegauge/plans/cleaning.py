@@ -1,12 +1,11 @@
 """Queries that fill missing values and deal with outliers."""
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession
 
-from hivegauge.config import OUTLIER_QUANTILES, FeatureSpec
+from hivegauge.config import OUTLIER_QUANTILES, FeatureSpec, Preprocessing
+from hivegauge.jobs.clean import run_outlier_rules
 from hivegauge.operators import outliers
-from hivegauge.operators.features import engineer, fit_sensors
+from hivegauge.operators.features import fit_sensors
 from hivegauge.operators.impute import (
     choose_fills,
     fill_nulls,
@@ -77,10 +76,7 @@ def clip_new_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sequential_outlier_rules(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What a chain of five quantile rules does, two of which cannot apply to these readings.
-
-    The bounds are saved as a state, with the remaining rows beside it.
-    """
+    """What a chain of five quantile rules does, two of which cannot apply to these readings."""
     columns = [
         f"{HIVE_TEMPERATURE}_mean",
         "humidity",
@@ -88,14 +84,9 @@ def sequential_outlier_rules(spark: SparkSession, data_dir: str) -> DataFrame:
         GATEWAY,
         HIVE_TEMPERATURE,
     ]
-    rules = dict.fromkeys(columns, OUTLIER_QUANTILES)
-    readings, folder = read_table(spark, data_dir, "readings"), fresh_path(spark, "outliers")
-    state, filled, _ = fit_sensors(readings, FeatureSpec(), path=folder)
-    rows = engineer(filled, state, reused=True)
-    bounds = outliers.learn_bounds_in_order(rows, rules, state.sensors, state.n_sensors)
-    save_state(spark, replace(state, bounds=bounds), folder)
-    outliers.drop_outliers(rows, bounds).write.parquet(f"{folder}/remaining")
-    return outliers.rule_report(rows, rules, bounds)
+    settings = Preprocessing(outlier_quantiles=dict.fromkeys(columns, OUTLIER_QUANTILES))
+    readings = read_table(spark, data_dir, "readings")
+    return run_outlier_rules(readings, settings, fresh_path(spark, "outliers"))
 
 
 def outlier_sensors(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,12 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hivegauge.jobs.ingest import merge_export, merged_readings, run_export_load
+from hivegauge.jobs.ingest import merge_export, merged_readings, run_export_load, run_request_check
 from hivegauge.operators.fingerprint import file_fingerprints, table_fingerprint
 from hivegauge.sources.csv_exports import infer_types, load_exports, resolve_sources
-from hivegauge.sources.requests import parse_requests
 from hivegauge.sources.tables import read_table
-from hivegauge.sources.workspace import fresh_path, materialize
+from hivegauge.sources.workspace import fresh_path
 
 
 def load_csv_exports(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,14 +45,9 @@ def dataset_fingerprint(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def validate_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each scoring request once, typed if it is valid and else with its faulty fields.
-
-    The stored table's partition ``valid=false`` keeps the rejected requests with their bodies.
-    """
-    requests = read_table(spark, data_dir, "score_requests").select("request_id", "body").distinct()
-    parsed = parse_requests(requests).withColumn("body", F.when(~F.col("valid"), F.col("body")))
-    stored = materialize(parsed, fresh_path(spark, "requests"), partition_by=["valid"])
-    return stored.select(*parsed.columns).drop("body")
+    """Each scoring request once, typed if it is valid and else with its faulty fields."""
+    requests = read_table(spark, data_dir, "score_requests")
+    return run_request_check(requests, fresh_path(spark, "requests")).drop("body")
 
 
 def merge_reading_exports(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,14 +1,12 @@
 """Queries on how the served models have done."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 
-from hivegauge.config import DEFAULT_METRICS
+from hivegauge.config import Config
 from hivegauge.models.run_log import validation_baselines
 from hivegauge.operators import monitoring
-from hivegauge.operators.metrics import confusion_cells, outcome_counts, scores
-from hivegauge.schema import LABEL, MODEL_VERSION, PREDICTION, SIZES
+from hivegauge.operators.metrics import confusion_cells
+from hivegauge.schema import MODEL_VERSION, SIZES
 from hivegauge.sources.tables import read_table
 
 # The configuration whose models are served.
@@ -19,22 +17,15 @@ def _served(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "past_predictions")
 
 
-def _outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
-    answers = monitoring.distinct_answers(_served(spark, data_dir), LABEL, PREDICTION)
-    return outcome_counts(answers, LABEL, [MODEL_VERSION])
-
-
 def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """True against predicted colony size for every served version, with all nine cells."""
-    return confusion_cells(_outcomes(spark, data_dir), SIZES, [MODEL_VERSION])
+    outcomes = monitoring.version_outcomes(_served(spark, data_dir))
+    return confusion_cells(outcomes, SIZES, [MODEL_VERSION])
 
 
-def model_metrics(
-    spark: SparkSession, data_dir: str, metrics: Sequence[str] = DEFAULT_METRICS
-) -> DataFrame:
-    """Accuracy and macro F1 of every served version, or only the ``metrics`` that are named."""
-    per_version = scores(_outcomes(spark, data_dir), [MODEL_VERSION], metrics)
-    return per_version.withColumnRenamed("n_rows", "n_calls").drop("n_correct")
+def model_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The configured metrics, accuracy and macro F1, of every served version."""
+    return monitoring.version_scores(_served(spark, data_dir), Config().training.metrics)
 
 
 def class_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,16 +1,15 @@
 """Queries on the run log and the model folders of earlier training runs."""
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hivegauge.jobs.migrate import import_state, latest_usable_state, read_states
 from hivegauge.models import run_log
+from hivegauge.operators.features import transform
+from hivegauge.schema import ROW_ID, SENSOR
 from hivegauge.sources import model_folders
-from hivegauge.sources.tables import KeyedTable, append, read_table
-from hivegauge.sources.workspace import fresh_path, materialize
-
-log = logging.getLogger(__name__)
+from hivegauge.sources.tables import append, read_table
+from hivegauge.sources.workspace import fresh_path
 
 
 def latest_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,16 +36,18 @@ def append_run_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def latest_run_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish each configuration's latest scores, next to those of the run before."""
-    published = KeyedTable(spark, fresh_path(spark, "latest-metrics"), ["config_path"])
-    published.replace(run_log.latest_runs(read_table(spark, data_dir, "training_runs")))
-    return published.read()
+    log = read_table(spark, data_dir, "training_runs")
+    return run_log.publish_latest_runs(log, fresh_path(spark, "latest-metrics"))
 
 
 def read_saved_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """All fitted values that earlier runs saved as JSON, each statistic with its sensor again."""
-    states = model_folders.state_files(read_table(spark, data_dir, "model_files"))
-    report = fresh_path(spark, "unreadable-states")
-    unreadable = materialize(states.where(F.isnull("members")).select("file_path"), report)
-    if first := unreadable.first():
-        log.warning("Cannot read %s; all such files are listed in %s", first.file_path, report)
-    return model_folders.state_values(states)
+    return read_states(read_table(spark, data_dir, "model_files"), fresh_path(spark, "unreadable"))
+
+
+def transform_with_imported_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The later export's features from the JSON state of the latest logged run, without refitting."""
+    listing = read_table(spark, data_dir, "model_files")
+    state_file = latest_usable_state(listing, read_table(spark, data_dir, "training_runs"))
+    state = import_state(state_file, fresh_path(spark, "state"))
+    return transform(read_table(spark, data_dir, "new_readings"), state, [ROW_ID, SENSOR])

@@ -1,7 +1,14 @@
 """The results of the queries on earlier runs, stated in SQL."""
 
-from hivegauge.plans.common_sql import each
-from hivegauge.schema import RUN_SCORES
+from hivegauge.plans.common_sql import (
+    FEATURES,
+    SIGNAL_MEAN,
+    SIGNAL_STD,
+    cleaned,
+    each,
+    with_features,
+)
+from hivegauge.schema import MEASURES, RUN_SCORES, TEMPERATURES
 
 _NUMBER_TYPES = "('BIGINT', 'UBIGINT', 'DOUBLE')"
 
@@ -78,3 +85,29 @@ found AS (
 SELECT file_path, name, sensor::BIGINT AS sensor_id, nullif(number::DOUBLE, 'NaN'::DOUBLE) AS value
 FROM found
 """
+
+_SAVED = "(SELECT value FROM saved WHERE name = '@')"
+_FILL = f"r.@, {each(_SAVED, ['@_fill_value'])}, avg(r.@) OVER ()"
+_OF_SENSOR = "max(value) FILTER (name = '@') AS @"
+_STORED = [f"{name}_{part}" for name in TEMPERATURES for part in ("mean", "std", "min", "max")]
+
+TRANSFORM_WITH_IMPORTED_STATE = f"""
+WITH saved AS MATERIALIZED (
+    SELECT * FROM ({READ_SAVED_STATE})
+    JOIN (SELECT preprocessor_state_path AS file_path, max(run_timestamp) AS last_run
+          FROM training_runs GROUP BY ALL) USING (file_path)
+    QUALIFY rank() OVER (ORDER BY last_run DESC, file_path DESC) = 1),
+sensors AS (
+    SELECT sensor_id, {each(_OF_SENSOR, [*_STORED, SIGNAL_MEAN, SIGNAL_STD])},
+        {each("@_max - @_min AS @_range", TEMPERATURES)}
+    FROM saved GROUP BY sensor_id),
+filled AS (
+    SELECT row_id, sensor_id, {each(f"coalesce({_FILL}) AS @", MEASURES)}
+    FROM {cleaned("new_readings")} r),
+clipped AS (
+    SELECT * REPLACE (if(temperature_sensor_mean IS NULL, NULL, least(
+        greatest(temperature_sensor_mean, {each(_SAVED, ["temperature_sensor_mean_lower_bound"])}),
+        {each(_SAVED, ["temperature_sensor_mean_upper_bound"])})) AS temperature_sensor_mean)
+    FROM {with_features("filled", "sensors")})
+SELECT row_id, sensor_id, {each(f"coalesce({_FILL}, 0) AS @", FEATURES)} FROM clipped r
+"""

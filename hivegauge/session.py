@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -10,7 +11,12 @@ from pyspark.sql import SparkSession
 
 def start_session(name: str = "hivegauge") -> SparkSession:
     """The session of a command-line run. Master and resources are left to ``spark-submit``."""
-    return SparkSession.builder.appName(name).config("spark.ui.enabled", "false").getOrCreate()
+    return SparkSession.getActiveSession() or (
+        SparkSession.builder.appName(name)
+        .config("spark.ui.enabled", "false")
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
+        .getOrCreate()
+    )
 
 
 def concurrently(spark: SparkSession, *steps: Callable[[], Any], at_once: int = 6) -> list[Any]:
@@ -18,6 +24,7 @@ def concurrently(spark: SparkSession, *steps: Callable[[], Any], at_once: int =
 
     Returns their results in order, or raises the first step's error once all have ended.
     """
+    targets = [inheritable_thread_target(spark)(step) for step in steps]
     with ThreadPoolExecutor(at_once) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        running = [pool.submit(copy_context().run, target) for target in targets]
     return [step.result() for step in running]

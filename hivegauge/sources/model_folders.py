@@ -4,7 +4,7 @@ Such a folder holds ``NAME.model`` binaries, a ``NAME_metadata.json`` beside eac
 ``preprocessor_state.json`` with everything that was fitted.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hivegauge.functions import json_values as json
@@ -17,34 +17,43 @@ METADATA_ENDING = "_metadata.json"
 STATE_NAME = "preprocessor_state.json"
 
 
+def list_files(spark: SparkSession, path: str) -> DataFrame:
+    """The listing of a file, or of all files below a folder. Only JSON files are opened."""
+    found = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+    file_path, is_json = F.col("path").alias("file_path"), F.col("path").endswith(".json")
+    opened = found.where(is_json).select(file_path, F.col("content").cast("string"))
+    return opened.unionByName(found.where(~is_json).select(file_path), allowMissingColumns=True)
+
+
 def saved_models(listing: DataFrame) -> DataFrame:
     """One row per model file with what its metadata tells; absent or mistyped items are null."""
-    path, members = F.col("file_path"), F.col("members")
+    path, document = F.col("file_path"), F.col("document")
     stem = F.left(path, F.length(path) - len(METADATA_ENDING))
-    features = F.transform(json.as_list(members["trained_features"]), json.as_string)
+    features = F.transform(json.as_list(json.member(document, "trained_features")), json.as_string)
     metadata = (
         listing.where(path.endswith(METADATA_ENDING))
-        .withColumn("members", once(json.parse_object(F.col("content"))))
+        .withColumn("document", once(json.parse_object(F.col("content"))))
         .select(
             F.concat(stem, F.lit(MODEL_ENDING)).alias("model_path"),
-            F.when(members.isNull(), "unreadable").otherwise("ok").alias("metadata_status"),
-            json.as_string(members["model_version"]).alias("model_version"),
+            F.when(document.isNull(), "unreadable").otherwise("ok").alias("metadata_status"),
+            json.as_string(json.member(document, "model_version")).alias("model_version"),
             features.alias("features"),
-            _metrics(json.as_object(members["metrics"])).alias("metrics"),
+            _metrics(json.member(document, "metrics")).alias("metrics"),
         )
     )
     models = listing.where(path.endswith(MODEL_ENDING)).select(path.alias("model_path"))
     return models.join(metadata, "model_path", "left").fillna({"metadata_status": "absent"})
 
 
-def _metrics(members: Column) -> Column:
+def _metrics(document: Column) -> Column:
+    matrix = json.member(document, "val_confusion_matrix")
     importances = F.transform(
-        F.map_entries(json.as_object(members["feature_importances"])),
+        F.map_entries(json.as_map(json.member(document, "feature_importances"))),
         lambda entry: struct_of(feature=entry["key"], importance=json.as_number(entry["value"])),
     )
     return struct_of(
-        **{name: json.as_number(members[name]) for name in RUN_SCORES},
-        val_confusion_matrix=members["val_confusion_matrix"].try_cast("array<array<bigint>>"),
+        **{name: json.as_number(json.member(document, name)) for name in RUN_SCORES},
+        val_confusion_matrix=matrix.try_cast("array<array<bigint>>"),
         feature_importances=importances,
     )
 
@@ -75,9 +84,9 @@ def latest_models(listing: DataFrame) -> DataFrame:
 
 
 def state_files(listing: DataFrame) -> DataFrame:
-    """The state files with their parsed ``members``, which are null where a file is unreadable."""
+    """The state files with their parsed ``document``, which is null where a file is unreadable."""
     return listing.where(file_name(F.col("file_path")) == STATE_NAME).select(
-        "file_path", once(json.parse_object(F.col("content"), allow_nan=True)).alias("members")
+        "file_path", once(json.parse_object(F.col("content"), allow_nan=True)).alias("document")
     )
 
 
@@ -87,12 +96,13 @@ def state_values(states: DataFrame) -> DataFrame:
     A fitted parameter is either a number, which gets no sensor, or a frame whose ``data[i][j]``
     is statistic ``columns[j]`` of sensor ``index[i]``.
     """
-    parameters, entry = json.as_object(F.col("members")["fit_params"]), F.col("entry")
+    entry = F.col("entry")
+    parameters = json.as_map(json.member(F.col("document"), "fit_params"))
     entries = states.select("file_path", F.explode(parameters).alias("name", "entry"))
     numbers = entries.select(
         "file_path", "name", F.lit(None).alias(SENSOR), json.as_number(entry).alias("value")
     ).where(F.col("value").isNotNull())
-    parts = {p: json.as_list(json.as_object(entry)[p]) for p in ("index", "columns", "data")}
+    parts = {p: json.as_list(json.member(entry, p)) for p in ("index", "columns", "data")}
     cells = (
         entries.withColumns(parts)
         .select("file_path", "columns", F.inline(F.arrays_zip("index", "data")))

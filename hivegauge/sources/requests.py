@@ -27,32 +27,30 @@ def parse_requests(requests: DataFrame) -> DataFrame:
     object. Numbers may be sent as strings, but strings not as numbers. Unknown fields are ignored,
     and times are passed on as text.
     """
-    members = F.col("members")
-    values = {
-        SENSOR: parse_whole(json.as_text(members[SENSOR])),
-        "timestamp": json.as_string(members["timestamp"]),
-    }
+    names = [*REQUIRED_FIELDS, *MEASURES, *OPTIONAL_TEXT_FIELDS]
+    sent = {name: json.member(F.col("document"), name) for name in names}
+    texts = {name: F.col(f"{name}_as_text") for name in names}
+    values = {name: F.when(json.is_string(sent[name]), texts[name]) for name in names}
+    values[SENSOR] = parse_whole(texts[SENSOR])
     for name in MEASURES:
-        written = parse_decimal(json.as_text(members[name]))
-        values[name] = F.coalesce(written, json.as_number(members[name]))
-    values |= {name: json.as_string(members[name]) for name in OPTIONAL_TEXT_FIELDS}
+        values[name] = F.coalesce(parse_decimal(texts[name]), json.as_number(sent[name]))
 
-    offenders = []
-    for name in sorted(values):
-        is_due = F.lit(True) if name in REQUIRED_FIELDS else json.as_text(members[name]).isNotNull()
-        offenders.append(F.when(F.col(name).isNull() & is_due, name))
-    faulty_fields = F.array_compact(F.array(*offenders))
-    errors = F.when(members.isNull(), F.lit(["body"])).otherwise(faulty_fields)
-    valid = F.array_size("errors") == 0
+    offenders = [
+        F.when(F.isnull(name) & (texts[name].isNotNull() | (name in REQUIRED_FIELDS)), name)
+        for name in sorted(names)
+    ]
+    faults = F.when(F.isnull("document"), "body").otherwise(F.concat_ws(",", *offenders))
+    valid = F.col("faults") == ""
     return (
-        requests.withColumn("members", once(json.parse_object(F.col("body"))))
+        requests.withColumn("document", once(json.parse_object(F.col("body"))))
+        .withColumns({f"{name}_as_text": json.as_text(sent[name]) for name in names})
         .withColumns(values)
-        .withColumn("errors", once(errors))
+        .withColumn("faults", once(faults))
         .select(
             *requests.columns,
             valid.alias("valid"),
-            "errors",
-            *[F.when(valid, F.col(name)).alias(name) for name in values],
+            F.array_remove(F.split("faults", ","), "").alias("errors"),
+            *[F.when(valid, F.col(name)).alias(name) for name in names],
         )
         .withColumnRenamed("timestamp", "timestamp_text")
     )

@@ -2,7 +2,9 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 
 import pyarrow as pa
@@ -10,8 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from hivegauge.sources import files
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_scope: ContextVar[str | None] = ContextVar("scratch folder", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a local session may fall back to a temporary one."""
@@ -28,7 +34,22 @@ def shared_folder(spark: SparkSession) -> str:
 
 def fresh_path(spark: SparkSession, purpose: str) -> str:
     """An unused path in the shared folder."""
-    return f"{shared_folder(spark)}/hivegauge/{purpose}-{uuid.uuid4().hex}"
+    parent = _scope.get() or f"{shared_folder(spark)}/hivegauge"
+    return f"{parent}/{purpose}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def temporary_scratch(spark: SparkSession) -> Iterator[None]:
+    """Put the fresh paths of a job or micro-batch into one new folder, and remove that at the end.
+
+    Frames made inside must not be used afterwards.
+    """
+    with files.temporary_folder(spark, f"{shared_folder(spark)}/hivegauge") as folder:
+        token = _scope.set(folder)
+        try:
+            yield
+        finally:
+            _scope.reset(token)
 
 
 def materialize(

@@ -14,7 +14,7 @@ from hivegauge.sources.csv_exports import (
     with_origin,
 )
 from hivegauge.sources.tables import read_appended
-from hivegauge.streaming.runtime import start
+from hivegauge.streaming.runtime import for_each_batch
 
 
 def watch_folder(spark: SparkSession, folder: str, files_per_batch: int = 10_000) -> DataFrame:
@@ -34,8 +34,7 @@ def stream_exports(lines: DataFrame, output: str, every: str | None = None) -> S
         numbered = batch if "line_no" in batch.columns else number_lines(batch)
         store_exports(load_exports(numbered), output, f"batch {batch_id}")
 
-    originals = lines.where(~is_backup(F.col("file_path")))
-    return start(lines.sparkSession, originals.writeStream.foreachBatch(load), output, every)
+    return for_each_batch(lines.where(~is_backup(F.col("file_path"))), load, output, every)
 
 
 def account_for_files(spark: SparkSession, output: str) -> DataFrame:

@@ -8,7 +8,7 @@ Their state is kept in RocksDB, unless the session names another store, and so i
 executors' heap.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +18,7 @@ from pyspark.sql.types import StructType
 
 from hivegauge.sources import files
 from hivegauge.sources.tables import KeyedTable
+from hivegauge.sources.workspace import temporary_scratch
 
 _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -39,7 +40,7 @@ def read_stream(
     return reader.parquet(f"{folder}{slash}{{{name}}}" if files.is_file(spark, path) else path)
 
 
-def start(
+def _start(
     spark: SparkSession, writer: DataStreamWriter, output: str, every: str | None = None
 ) -> StreamingQuery:
     """Start or resume a query whose checkpoint belongs to the folder ``output``."""
@@ -55,10 +56,26 @@ def start(
             spark.conf.unset(name)
 
 
+def for_each_batch(
+    stream: DataFrame,
+    handle: Callable[[DataFrame, int], None],
+    output: str,
+    every: str | None = None,
+) -> StreamingQuery:
+    """Run a batch job on each micro-batch; its scratch tables are removed when it is done."""
+
+    def handle_and_tidy(batch: DataFrame, batch_id: int) -> None:
+        with temporary_scratch(batch.sparkSession):
+            handle(batch, batch_id)
+
+    writer = stream.writeStream.foreachBatch(handle_and_tidy)
+    return _start(stream.sparkSession, writer, output, every)
+
+
 def append_rows(stream: DataFrame, output: str, every: str | None = None) -> StreamingQuery:
     """Append a stream, exactly once, to the Parquet table ``rows`` under ``output``."""
     writer = stream.writeStream.format("parquet").option("path", f"{output}/rows")
-    return start(stream.sparkSession, writer, output, every)
+    return _start(stream.sparkSession, writer, output, every)
 
 
 def read_rows(spark: SparkSession, output: str) -> DataFrame:
@@ -84,7 +101,7 @@ def upsert_rows(
         table.upsert(changed, delivery)
 
     writer = aggregates.writeStream.outputMode("update").foreachBatch(upsert)
-    return start(aggregates.sparkSession, writer, output, every)
+    return _start(aggregates.sparkSession, writer, output, every)
 
 
 def drop_redeliveries(stream: DataFrame, keys: Sequence[str]) -> DataFrame:

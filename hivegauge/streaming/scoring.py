@@ -13,7 +13,7 @@ from hivegauge.schema import MODEL_VERSION, PREDICTION, PROBABILITIES, ROW_ID, S
 from hivegauge.sources.requests import parse_requests
 from hivegauge.sources.tables import append_missing, read_appended
 from hivegauge.sources.workspace import checkpoint
-from hivegauge.streaming.runtime import append_rows, drop_redeliveries, read_rows, start
+from hivegauge.streaming.runtime import append_rows, drop_redeliveries, for_each_batch, read_rows
 
 log = logging.getLogger(__name__)
 
@@ -81,7 +81,7 @@ def stream_responses_following_releases(
         append_missing(responses, f"{output}/responses", ["request_id"], f"batch {batch_id}")
 
     fresh = drop_redeliveries(requests.select("request_id", "body"), ["request_id"])
-    return start(requests.sparkSession, fresh.writeStream.foreachBatch(answer), output, every)
+    return for_each_batch(fresh, answer, output, every)
 
 
 def read_followed_responses(spark: SparkSession, output: str) -> DataFrame:

@@ -13,8 +13,9 @@ import yaml
 from pyspark.sql import functions as F
 
 from hivegauge.cli import main
-from hivegauge.config import Source
+from hivegauge.config import Preprocessing, Source
 from hivegauge.jobs import experiments
+from hivegauge.jobs.clean import run_outlier_rules
 from hivegauge.jobs.evaluate import run_evaluation
 from hivegauge.jobs.legacy import run_legacy_scoring, run_legacy_training
 from hivegauge.jobs.retrain import run_retraining
@@ -22,8 +23,8 @@ from hivegauge.jobs.score import run_scoring
 from hivegauge.jobs.train import prepare, train
 from hivegauge.models.run_log import read_log
 from hivegauge.models.store import ModelStore, load_scorer, model_path, state_path
-from hivegauge.operators.features import NoTrainingRowsError
-from hivegauge.operators.state import NotFittedError, save_state
+from hivegauge.operators.features import NoTrainingRowsError, transform
+from hivegauge.operators.state import NotFittedError, load_state, save_state
 from hivegauge.schema import LABEL, READING
 from hivegauge.sources import files
 from hivegauge.sources.readings import Dataset
@@ -213,3 +214,35 @@ def test_the_legacy_model_is_replaced_by_the_next(spark, config, tmp_path):
 
     assert {a.predicted_strength for a in run_legacy_scoring(readings, folder).collect()} == {"S"}
     assert "test accuracy 1.0" in Path(folder, "model_info.txt").read_text()
+
+
+def test_cleaning_keeps_the_rows_and_bounds_that_it_reports(spark, tmp_path):
+    settings = Preprocessing(outlier_quantiles={"temperature_gateway": (0.1, 0.9)})
+    readings = dataset(spark, hive_readings()).rows
+    (rule,) = run_outlier_rules(readings, settings, str(tmp_path)).collect()
+    assert (rule.rows_in, rule.rows_removed) == (360, 72)
+    assert spark.read.parquet(f"{tmp_path}/remaining").count() == 288
+    bounds = load_state(spark, f"{tmp_path}/state").bounds
+    assert bounds == {"temperature_gateway": (rule.lower_bound, rule.upper_bound)}
+
+
+def test_a_json_state_on_disk_is_taken_over(spark, tmp_path):
+    mean = "temperature_sensor_mean"
+    parameters = {
+        "statistics": {"index": [0, 1], "columns": [mean], "data": [[31.5], [80]]},
+        f"{mean}_fill_value": 29,
+        f"{mean}_lower_bound": 20,
+        f"{mean}_upper_bound": 36,
+    }
+    old = tmp_path / "old"
+    old.mkdir()
+    (old / "forest.model").write_bytes(b"\x00")
+    command = ["migrate-state", "--input", str(old), "--output", f"{tmp_path}/state"]
+    assert main(command) == 1
+    document = {"base_features": [mean], "fit_params": parameters}
+    (old / "preprocessor_state.json").write_text(json.dumps(document))
+    assert main(command) == 0
+
+    state = load_state(spark, f"{tmp_path}/state")
+    features = transform(dataset(spark, hive_readings(3, 1)).rows, state, ["sensor_id"])
+    assert sorted(features.collect()) == [(0, 31.5), (1, 36), (2, 29)]

@@ -8,9 +8,17 @@ from hivegauge.jobs import refresh
 from hivegauge.jobs.ingest import merge_export, merged_readings
 from hivegauge.models import run_log
 from hivegauge.schema import READING, SIGNAL
+from hivegauge.session import concurrently
+from hivegauge.sources import files
 from hivegauge.sources.model_folders import saved_models
 from hivegauge.sources.tables import KeyedTable, append_missing, read_appended, read_table
-from hivegauge.sources.workspace import fresh_path, shared_folder, small_frame
+from hivegauge.sources.workspace import (
+    fresh_path,
+    materialize,
+    shared_folder,
+    small_frame,
+    temporary_scratch,
+)
 from tests.support import assert_same_rows, data_dir, hive_readings
 
 
@@ -24,6 +32,16 @@ def test_scratch_goes_to_the_folder_that_the_session_names(spark):
     assert fresh_path(spark, "x") != fresh_path(spark, "x")
 
 
+def test_temporary_scratch_removes_its_own_tables_and_no_others(spark, tmp_path):
+    earlier = materialize(spark.range(3))
+    with temporary_scratch(spark):
+        named = materialize(spark.range(3), str(tmp_path / "named"))
+        (scratch,) = concurrently(spark, lambda: materialize(spark.range(3)).inputFiles()[0])
+        assert files.exists(spark, scratch)
+    assert not files.exists(spark, scratch)
+    assert earlier.count() == named.count() == 3
+
+
 def test_a_cluster_never_falls_back_to_a_local_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
@@ -94,3 +112,9 @@ def test_restoring_starts_a_log_and_then_adds_nothing(spark, tmp_path):
     for _ in range(2):
         run_log.restore_lost_records(models, path)
         assert run_log.read_log(spark, path).count() == n_readable
+
+
+def test_publishing_replaces_the_latest_metrics(spark, tmp_path):
+    log = read_table(spark, data_dir("sf0.001"), "training_runs")
+    assert run_log.publish_latest_runs(log, str(tmp_path)).count() > 1
+    assert run_log.publish_latest_runs(log.limit(1), str(tmp_path)).count() == 1
