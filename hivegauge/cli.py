@@ -149,8 +149,9 @@ def legacy_score(spark: SparkSession, options: Options) -> None:
 
 def stream_exports(spark: SparkSession, options: Options) -> StreamingQuery:
     """Load CSV exports as they land in a folder."""
+    required = _config(options).validation.required_columns
     lines = exports.watch_folder(spark, options.input)
-    return exports.stream_exports(lines, options.output, options.every)
+    return exports.stream_exports(lines, options.output, options.every, required)
 
 
 def stream_features(spark: SparkSession, options: Options) -> StreamingQuery:
@@ -164,8 +165,8 @@ def stream_features(spark: SparkSession, options: Options) -> StreamingQuery:
 def stream_responses(spark: SparkSession, options: Options) -> StreamingQuery:
     """Answer a growing table of requests, switching to each newly released model."""
     requests = read_stream(spark, options.input, REQUEST)
-    return scoring.stream_responses_following_releases(
-        requests, options.models, options.output, options.every
+    return scoring.stream_responses(
+        requests, options.models, options.output, options.every, follow_releases=True
     )
 
 
@@ -222,7 +223,7 @@ _COMMANDS: list[tuple[Callable, list[str], list[str]]] = [
     (migrate_state, ["input", "output"], []),
     (legacy_train, ["input", "models"], ["type"]),
     (legacy_score, ["input", "models", "output"], ["type"]),
-    (stream_exports, ["input", "output"], ["every"]),
+    (stream_exports, ["input", "output"], ["config", "every"]),
     (stream_features, ["input", "models", "output"], ["every"]),
     (stream_responses, ["input", "models", "output"], ["every"]),
     (stream_retrain, ["config", "input", "output"], ["every"]),

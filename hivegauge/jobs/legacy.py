@@ -19,7 +19,7 @@ from hivegauge.operators.split import SPLIT, TRAIN, class_counts, hold_out
 from hivegauge.schema import LABEL, PREDICTION
 from hivegauge.sources import files
 from hivegauge.sources.readings import Dataset, backup_path, open_source
-from hivegauge.sources.workspace import materialize
+from hivegauge.sources.workspace import checkpoint, materialize
 
 log = logging.getLogger(__name__)
 
@@ -50,7 +50,7 @@ def run_legacy_training(
         "feature_importances": forest.importances,
     }
     log.info("Legacy model: %s", metrics)
-    for row in forest.predict(preview(rows, dataset.ids)).collect():
+    for row in forest.predict(checkpoint(preview(rows, dataset.ids))).collect():
         log.info("Sample row: predicted %s, actual %s", row[PREDICTION], row[LABEL])
 
     store = ModelStore(spark, folder)

@@ -9,7 +9,7 @@ from hivegauge.config import FeatureSpec
 from hivegauge.functions import json_values as json
 from hivegauge.operators.impute import Fill
 from hivegauge.operators.outliers import Bounds
-from hivegauge.operators.sensor_stats import N_ROWS, statistic_names
+from hivegauge.operators.sensor_stats import statistic_names
 from hivegauge.operators.state import FeatureState, NotFittedError, save_state, sensors_path
 from hivegauge.schema import SENSOR, SIGNAL
 from hivegauge.sources.model_folders import state_files, state_values
@@ -43,7 +43,7 @@ def latest_usable_state(listing: DataFrame, runs: DataFrame) -> DataFrame:
 def import_state(listing: DataFrame, folder: str) -> FeatureState:
     """Turn the listing of a single state file into a state that is saved in a new ``folder``.
 
-    Those runs stored a fill only for a column that had nulls, and did not count a sensor's rows.
+    Those runs stored a fill only for a column that had nulls.
     """
     state_file = state_files(listing)
     names = json.member(F.col("document"), "base_features").try_cast("array<string>")
@@ -57,7 +57,7 @@ def import_state(listing: DataFrame, folder: str) -> FeatureState:
     scalars = dict(values.where(F.isnull(SENSOR)).select("name", "value").collect())
     sensors = (
         values.where(F.isnotnull(SENSOR))
-        .groupBy(SENSOR, F.lit(1).cast("bigint").alias(N_ROWS))
+        .groupBy(SENSOR)
         .pivot("name", statistic_names(spec))
         .agg(F.max("value"))
     )

@@ -72,7 +72,7 @@ class Forest:
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add the class probabilities and the most probable class, on a tie the first.
 
-        Works on streams too. Other columns are ignored; a row with a null feature gets no answer.
+        Other columns are ignored; a row with a null feature gets no answer.
         """
         if missing := [name for name in self.features if name not in rows.columns]:
             raise ValueError(f"The rows lack trained features: {missing}")
@@ -121,7 +121,6 @@ def fit_forest(
     n_examples = examples.count()
     if (n_pieces := _FEW_EXAMPLES // n_examples) > 1:
         examples = _in_pieces(examples, n_pieces)
-    n_partitions = max(min(8, math.ceil(n_examples / 5_000)), math.ceil(n_examples / 250_000))
 
     class_index = (F.array_position(F.lit(list(classes)), F.col(label)) - 1).cast("double")
     # Spark ML would otherwise scan for these sizes, and it insists on at least two classes.
@@ -129,7 +128,7 @@ def fit_forest(
     vector_info = {"ml_attr": {"num_attrs": len(features)}}
     # Fitting executes its input several times, and would repeat the shuffle for each.
     table = checkpoint(
-        examples.repartition(n_partitions, *features, label)
+        examples.repartition(_partitions_for(n_examples), *features, label)
         .sortWithinPartitions(*features, label, WEIGHT)
         .select(
             array_to_vector(feature_array(features)).alias("features", metadata=vector_info),
@@ -149,6 +148,15 @@ def fit_forest(
     return Forest.load(spark, path)
 
 
+def _partitions_for(n_examples: int) -> int:
+    """Balance parallelism against the histogram that each partition sends for every tree node.
+
+    The count grows with the square root of the examples, until partitions get too large to cache.
+    """
+    balanced = 2 ** round(math.log2(max(1, n_examples / 500)) / 2)
+    return max(balanced, math.ceil(n_examples / 2_000_000))
+
+
 def _in_pieces(examples: DataFrame, most: int) -> DataFrame:
     """Share each weight among several examples, down to single rows.
 

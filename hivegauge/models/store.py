@@ -53,7 +53,7 @@ class Scorer:
     def score(
         self, readings: DataFrame, carry: Sequence[str] = (), stored_only: bool = False
     ) -> DataFrame:
-        """``transform`` a batch or stream, and add answer, probabilities and model version."""
+        """``transform`` raw readings, and add answer, probabilities and model version."""
         answers = self.forest.predict(transform(readings, self.state, carry, stored_only))
         return answers.withColumn(MODEL_VERSION, F.lit(self.version))
 

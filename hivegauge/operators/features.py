@@ -19,7 +19,6 @@ from hivegauge.operators.impute import (
 )
 from hivegauge.operators.outliers import clip_outliers, drop_outliers, learn_bounds_in_order
 from hivegauge.operators.sensor_stats import (
-    N_ROWS,
     attach_statistics,
     derive_features,
     feature_names,
@@ -85,7 +84,7 @@ def engineer(filled: DataFrame, state: FeatureState, reused: bool = False) -> Da
     """
     if state.spec.key is None:
         return derive_features(filled, state.spec)
-    sensors = state.sensors.select(state.spec.key, N_ROWS, *statistic_names(state.spec))
+    sensors = state.sensors.select(state.spec.key, *statistic_names(state.spec))
     rows = attach_statistics(filled, sensors, state.spec.key, n_sensors=state.n_sensors)
     if reused and not fits_broadcast(sensors, state.n_sensors):
         rows = materialize(rows)
@@ -157,12 +156,11 @@ def transform(
     """For every reading, the columns in ``carry`` and then the features in their fitted order.
 
     What the state lacks is taken from the readings themselves, with a warning: fills of columns
-    that were complete in training, and lost sensor statistics. With ``stored_only``, and always on
-    a stream, each row depends on itself and the state alone.
+    that were complete in training, and lost sensor statistics. With ``stored_only`` each row
+    depends on itself and the state alone, as the batches of a stream need.
     """
     if not state.features:
         raise NotFittedError("The state has no fitted features")
-    stored_only = stored_only or readings.isStreaming
     state = replace(state, spec=usable_part(state.spec, readings))
     measures = state.spec.measures
     shadowed = [name for name in state.features if name in readings.columns]

@@ -12,7 +12,7 @@ from hivegauge.config import FeatureSpec
 from hivegauge.functions import moments
 from hivegauge.functions.values import exceeds
 from hivegauge.operators.impute import numeric_columns
-from hivegauge.operators.skew import find_hot_groups, fits_broadcast, lookup_join, salted_join
+from hivegauge.operators.skew import lookup_join
 from hivegauge.schema import ROW_NUMBERS
 
 log = logging.getLogger(__name__)
@@ -121,18 +121,12 @@ def attach_statistics(
     how: str = "left",
     n_sensors: int | None = None,
 ) -> DataFrame:
-    """Join stored statistics to readings. A column that the readings already have is kept.
-
-    A stream cannot be counted ahead, so its hot sensors are taken to be those of the statistics.
-    """
+    """Join stored statistics to readings. A column that the readings already have is kept."""
     wanted = [name for name in statistics.columns if name not in (*readings.columns, N_ROWS)]
     lookup = statistics.select(key, *wanted)
     spread_by = [name for name in ROW_NUMBERS if name in readings.columns] or [
         field.name for field in readings.schema if isinstance(field.dataType, AtomicType)
     ]
-    if readings.isStreaming and not fits_broadcast(lookup, n_sensors):
-        hot = find_hot_groups(statistics, [key], weight=N_ROWS)
-        return salted_join(readings, lookup, hot, spread_by, how)
     return lookup_join(readings, lookup, [key], spread_by, how, n_sensors)
 
 

@@ -48,7 +48,7 @@ def fits_broadcast(df: DataFrame, n_rows: int | None = None) -> bool:
             varying.append(F.octet_length(field.name))
         elif isinstance(field.dataType, (ArrayType, MapType, StructType)):
             varying.append(_FIELD_BYTES * F.octet_length(F.to_json(field.name)))
-    if n_rows is not None and not varying:
+    if n_rows is not None and (not varying or n_rows * fixed > limit):
         return n_rows * fixed <= limit
     row_bytes = sum((F.coalesce(size, F.lit(0)) for size in varying), F.lit(fixed))
     return (df.agg(F.sum(row_bytes)).first()[0] or 0) <= limit
@@ -84,23 +84,18 @@ class HotGroups:
         return tagged.where(~is_hot).drop("_pieces"), tagged.where(is_hot).drop("_pieces")
 
 
-def find_hot_groups(
-    df: DataFrame, keys: Sequence[str], n_rows: int | None = None, weight: str | None = None
-) -> HotGroups:
+def find_hot_groups(df: DataFrame, keys: Sequence[str], n_rows: int | None = None) -> HotGroups:
     """Find the groups that would fill more than half of an average shuffle partition.
 
     There are fewer than twice as many of them as partitions, which bounds what is collected here
-    and broadcast later. ``n_rows``, the row count or an upper bound of it, saves a count. With
-    ``weight``, each row stands for that many.
+    and broadcast later. ``n_rows``, the row count or an upper bound of it, saves a count.
     """
     spark = df.sparkSession
-    size = F.sum(weight) if weight else F.count("*")
-    if n_rows is None:
-        n_rows = df.agg(size).first()[0] or 0
+    n_rows = df.count() if n_rows is None else n_rows
     limit = max(task_rows(spark), n_rows / (2 * shuffle_partitions(spark)))
     if n_rows <= limit:
         return HotGroups(spark, tuple(keys), {})
-    sizes = df.groupBy(F.xxhash64(*keys)).agg(size.alias("n")).where(F.col("n") > limit)
+    sizes = df.groupBy(F.xxhash64(*keys)).count().where(F.col("count") > limit)
     # Pieces are hashed to partitions; small ones even out the partitions that get several.
     pieces = {group: math.ceil(4 * n / limit) for group, n in sizes.collect()}
     return HotGroups(spark, tuple(keys), pieces)
@@ -114,14 +109,18 @@ def lookup_join(
     how: str = "left",
     lookup_rows: int | None = None,
 ) -> DataFrame:
-    """Left or inner join of many rows to a stored table with one row per key.
+    """Left or inner join of rows to a stored table with one row per key.
 
     The lookup is broadcast if its measured size allows. Otherwise both sides are shuffled, with the
-    rows of hot keys, null included, spread by a hash of the ``spread_by`` columns.
+    rows of hot keys, null included, spread by a hash of the ``spread_by`` columns. Few rows, as
+    in a micro-batch, first cut the lookup down to their own keys, so that the rest does not move.
     """
     if fits_broadcast(lookup, lookup_rows):
         return rows.join(F.broadcast(lookup), list(keys), how)
-    return salted_join(rows, lookup, find_hot_groups(rows, keys), spread_by, how)
+    wanted, n_rows = rows.select(*keys), rows.count()
+    if fits_broadcast(wanted, n_rows):
+        lookup = lookup.join(F.broadcast(wanted), list(keys), "left_semi")
+    return salted_join(rows, lookup, find_hot_groups(rows, keys, n_rows), spread_by, how)
 
 
 def salted_join(

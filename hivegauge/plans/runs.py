@@ -46,7 +46,7 @@ def read_saved_state(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def transform_with_imported_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The later export's features from the JSON state of the latest logged run, without refitting."""
+    """The later export's features from the latest run's JSON state, without refitting."""
     listing = read_table(spark, data_dir, "model_files")
     state_file = latest_usable_state(listing, read_table(spark, data_dir, "training_runs"))
     state = import_state(state_file, fresh_path(spark, "state"))

@@ -14,6 +14,7 @@ from hivegauge.operators.sensor_stats import feature_names
 from hivegauge.schema import LINE_ID, READING_VALUES, ROW_ID, export_name, record
 from hivegauge.sources import files
 from hivegauge.sources.csv_exports import BACKUP_PREFIX, Exports, load_exports, read_lines
+from hivegauge.sources.tables import APPEND_ID
 
 log = logging.getLogger(__name__)
 
@@ -55,7 +56,7 @@ def open_source(
     path = resolve_path(spark, source.path)
     if source.type == "csv":
         return from_lines(read_lines(spark, path), path, config, labelled)
-    rows = spark.read.parquet(path)
+    rows = spark.read.parquet(path).drop(APPEND_ID)
     require_columns(rows, _required(config, labelled))
     if ROW_ID in rows.columns:
         return Dataset(rows, (ROW_ID,), path)

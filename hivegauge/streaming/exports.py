@@ -1,9 +1,12 @@
 """Loading CSV exports as they land in a folder."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from hivegauge.config import REQUIRED_COLUMNS
 from hivegauge.jobs.ingest import store_exports
 from hivegauge.schema import SENSOR, SENSOR_TIME
 from hivegauge.sources.csv_exports import (
@@ -23,7 +26,12 @@ def watch_folder(spark: SparkSession, folder: str, files_per_batch: int = 10_000
     return with_origin(reader.text(folder))
 
 
-def stream_exports(lines: DataFrame, output: str, every: str | None = None) -> StreamingQuery:
+def stream_exports(
+    lines: DataFrame,
+    output: str,
+    every: str | None = None,
+    required: Sequence[str] = REQUIRED_COLUMNS,
+) -> StreamingQuery:
     """Load each arriving file once into the tables ``readings``, ``quarantine`` and ``files``.
 
     ``lines`` comes from ``watch_folder``, or is a stream of numbered lines in which each file
@@ -32,7 +40,7 @@ def stream_exports(lines: DataFrame, output: str, every: str | None = None) -> S
 
     def load(batch: DataFrame, batch_id: int) -> None:
         numbered = batch if "line_no" in batch.columns else number_lines(batch)
-        store_exports(load_exports(numbered), output, f"batch {batch_id}")
+        store_exports(load_exports(numbered, required), output, f"batch {batch_id}")
 
     return for_each_batch(lines.where(~is_backup(F.col("file_path"))), load, output, every)
 

@@ -17,7 +17,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from hivegauge.sources import files
-from hivegauge.sources.tables import KeyedTable
+from hivegauge.sources.tables import KeyedTable, append_missing, read_appended
 from hivegauge.sources.workspace import temporary_scratch
 
 _STATE_DEFAULTS = {
@@ -72,15 +72,34 @@ def for_each_batch(
     return _start(stream.sparkSession, writer, output, every)
 
 
-def append_rows(stream: DataFrame, output: str, every: str | None = None) -> StreamingQuery:
-    """Append a stream, exactly once, to the Parquet table ``rows`` under ``output``."""
-    writer = stream.writeStream.format("parquet").option("path", f"{output}/rows")
-    return _start(stream.sparkSession, writer, output, every)
+def append_rows(
+    stream: DataFrame,
+    derive: Callable[[DataFrame], DataFrame],
+    keys: Sequence[str],
+    output: str,
+    every: str | None = None,
+) -> StreamingQuery:
+    """Append what ``derive`` makes of each batch to the Parquet table ``rows`` under ``output``.
+
+    A batch that is replayed adds only the ``keys`` that its earlier attempts did not write.
+    """
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        append_missing(derive(batch), f"{output}/rows", keys, f"batch {batch_id}")
+
+    return for_each_batch(stream, append, output, every)
 
 
 def read_rows(spark: SparkSession, output: str) -> DataFrame:
-    """What ``append_rows`` has committed."""
-    return spark.read.parquet(f"{output}/rows")
+    """The table that ``append_rows`` writes."""
+    return read_appended(spark, f"{output}/rows")
+
+
+def catch_up(query: StreamingQuery) -> None:
+    """Wait until a running query has processed everything that had arrived before this call."""
+    # The first wait may end with a trigger that listed its source just before the last arrival.
+    query.processAllAvailable()
+    query.processAllAvailable()
 
 
 def keyed_rows(spark: SparkSession, output: str, keys: Sequence[str]) -> KeyedTable:

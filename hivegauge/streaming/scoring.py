@@ -1,4 +1,8 @@
-"""Features and answers for readings and requests as they arrive."""
+"""Features and answers for readings and requests as they arrive.
+
+Each micro-batch is handled as a batch frame, so that its join to the sensor statistics can be
+planned from that batch's own size and hot sensors.
+"""
 
 import logging
 
@@ -11,9 +15,8 @@ from hivegauge.operators.features import transform
 from hivegauge.operators.state import load_state
 from hivegauge.schema import MODEL_VERSION, PREDICTION, PROBABILITIES, ROW_ID, SENSOR
 from hivegauge.sources.requests import parse_requests
-from hivegauge.sources.tables import append_missing, read_appended
 from hivegauge.sources.workspace import checkpoint
-from hivegauge.streaming.runtime import append_rows, drop_redeliveries, for_each_batch, read_rows
+from hivegauge.streaming.runtime import append_rows, drop_redeliveries, read_rows
 
 log = logging.getLogger(__name__)
 
@@ -28,62 +31,61 @@ def stream_features(
 ) -> StreamingQuery:
     """Append each reading's fitted features; they depend on the reading and the state alone."""
     state = load_state(readings.sparkSession, state_folder)
-    return append_rows(transform(readings, state, [ROW_ID, SENSOR]), output, every)
+
+    def features(batch: DataFrame) -> DataFrame:
+        return transform(batch, state, [ROW_ID, SENSOR], stored_only=True)
+
+    return append_rows(readings, features, [ROW_ID], output, every)
 
 
 def respond(requests: DataFrame, scorer: Scorer) -> DataFrame:
     """Answer valid requests. A rejected one keeps its ``body`` and ``errors`` instead."""
     valid = F.col("valid")
     carry = ["request_id", "body", "valid", "errors", SENSOR]
-    return scorer.score(parse_requests(requests), carry, stored_only=True).select(
+    parsed = parse_requests(requests).withColumn("body", F.when(~valid, F.col("body")))
+    # Planning the join may read the requests again. They are parsed, and on a stream deduplicated,
+    # only once.
+    return scorer.score(checkpoint(parsed), carry, stored_only=True).select(
         "request_id",
         F.when(valid, ANSWERED).otherwise(REJECTED).alias("status"),
         *[F.when(valid, F.col(name)).alias(name) for name in RESPONSE_COLUMNS[2:]],
-        *[F.when(~valid, F.col(name)).alias(name) for name in ("body", "errors")],
+        "body",
+        "errors",
     )
 
 
 def stream_responses(
-    requests: DataFrame, models: str, output: str, every: str | None = None
+    requests: DataFrame,
+    models: str,
+    output: str,
+    every: str | None = None,
+    follow_releases: bool = False,
 ) -> StreamingQuery:
-    """Answer each request once with the model that is released in ``models`` at the start."""
-    scorer = ModelStore(requests.sparkSession, models).load()
-    fresh = drop_redeliveries(requests.select("request_id", "body"), ["request_id"])
-    return append_rows(respond(fresh, scorer), output, every)
-
-
-def read_responses(spark: SparkSession, output: str) -> DataFrame:
-    return read_rows(spark, output).select(*RESPONSE_COLUMNS)
-
+    """Answer each request once with the model released in ``models``; fails if there is none.
 
-def read_rejections(spark: SparkSession, output: str) -> DataFrame:
-    rejected = read_rows(spark, output).where(F.col("status") == REJECTED)
-    return rejected.select("request_id", "body", "errors")
-
-
-def stream_responses_following_releases(
-    requests: DataFrame, models: str, output: str, every: str | None = None
-) -> StreamingQuery:
-    """Answer each request once, each batch with the version released in ``models`` by then.
-
-    The stream never pauses for a new model; it goes on with the one it has until the next is whole.
+    With ``follow_releases`` the stream looks for a new release before each batch. It never pauses
+    for one, but goes on with the model it has until the next is complete.
     """
     store = ModelStore(requests.sparkSession, models)
     scorer = store.load()
 
-    def answer(batch: DataFrame, batch_id: int) -> None:
+    def responses(batch: DataFrame) -> DataFrame:
         nonlocal scorer
-        if store.current_version() != scorer.version:
+        if follow_releases and store.current_version() != scorer.version:
             scorer = store.load()
-            log.info("Answering with model %s from batch %d on", scorer.version, batch_id)
-        # The stateful step must run exactly once per batch, however often the rows are read.
-        responses = respond(checkpoint(batch), scorer)
-        append_missing(responses, f"{output}/responses", ["request_id"], f"batch {batch_id}")
+            log.info("Answering with model %s from now on", scorer.version)
+        return respond(batch, scorer)
 
     fresh = drop_redeliveries(requests.select("request_id", "body"), ["request_id"])
-    return for_each_batch(fresh, answer, output, every)
+    return append_rows(fresh, responses, ["request_id"], output, every)
 
 
-def read_followed_responses(spark: SparkSession, output: str) -> DataFrame:
-    """The responses so far, rejected ones with their body and errors."""
-    return read_appended(spark, f"{output}/responses")
+def read_responses(spark: SparkSession, output: str) -> DataFrame:
+    """One row per request so far, answered or rejected."""
+    return read_rows(spark, output).select(*RESPONSE_COLUMNS)
+
+
+def read_rejections(spark: SparkSession, output: str) -> DataFrame:
+    """The rejected requests with their bodies and faulty fields."""
+    rejected = read_rows(spark, output).where(F.col("status") == REJECTED)
+    return rejected.select("request_id", "body", "errors")

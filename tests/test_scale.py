@@ -56,6 +56,15 @@ def test_a_salted_join_equals_a_plain_one_and_is_balanced(spark, as_if_huge, ske
     assert len(loads) == 8 and max(loads) < sum(loads) / 4
 
 
+def test_a_few_rows_cut_a_large_lookup_down_to_their_keys(spark, skewed, capsys):
+    few = skewed.where("id < 30")
+    lookup = spark.range(5, 100_000).selectExpr("id AS key", "-id AS x")
+    with session_settings(spark, {skew.BROADCAST_BYTES: "10000"}):
+        joined = skew.lookup_join(few, lookup, ["key"], ["id"])
+    assert "LeftSemi" in plan_of(joined, capsys)
+    assert_same_rows(joined.toArrow(), few.join(lookup, "key", "left").toArrow())
+
+
 def test_running_values_equal_a_plain_window(any_scale, skewed):
     in_order = Window.partitionBy("key").orderBy("id")
     expected = skewed.withColumns(

@@ -15,7 +15,7 @@ from hivegauge.plans.features import save_fitted_state
 from hivegauge.schema import LABEL, READING, REQUEST
 from hivegauge.streaming import monitors, retraining, scoring
 from hivegauge.streaming.exports import account_for_files
-from hivegauge.streaming.runtime import read_rows, read_stream
+from hivegauge.streaming.runtime import catch_up, read_rows, read_stream
 from tests.odd_tables import HEADER
 from tests.support import START, assert_same_rows, hive_readings, run_sql, write_rows
 
@@ -142,17 +142,17 @@ def test_the_running_scorer_switches_to_each_retrained_model(spark, config, tmp_
     first = retrain_with("april.parquet", hive_readings())
     send("early.parquet", requests_of([0, 100]))
     requests = read_stream(spark, f"{tmp_path}/requests", REQUEST)
-    query = scoring.stream_responses_following_releases(requests, store.path, output, "1 second")
+    query = scoring.stream_responses(requests, store.path, output, "1 second", follow_releases=True)
     try:
-        query.processAllAvailable()
+        catch_up(query)
         assert retrain_with("unlabelled.parquet", [hive_readings()[0] | {LABEL: None}]) == first
         new_hive = {"sensor_id": 100, "temperature_sensor": 39.0, LABEL: "XL"}
         second = retrain_with("may.parquet", [row | new_hive for row in hive_readings(1, 40)])
         send("late.parquet", requests_of([100, 100], first_id=1))
-        query.processAllAvailable()
+        catch_up(query)
     finally:
         query.stop()
 
-    responses = sorted(scoring.read_followed_responses(spark, output).collect())
+    responses = sorted(scoring.read_responses(spark, output).collect())
     assert [row.model_version for row in responses] == [first, first, second] and first < second
     assert [row.predicted_strength == "XL" for row in responses] == [False, False, True]
