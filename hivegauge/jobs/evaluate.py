@@ -75,7 +75,8 @@ def run_evaluation(
     Without ``output`` the file is named after the version. Nothing is written without labels.
     """
     scorer = load_scorer(spark, model)
-    dataset = staged(open_source(spark, source, config, labelled=False))
+    opened = open_source(spark, source, config, labelled=False)
+    dataset = staged(opened, reports=f"{config.outputs.evaluations}/input")
     # Opening the source has checked the required columns, except for the label.
     rules = replace(config.validation, required_columns=())
     _, result = concurrently(

@@ -32,13 +32,19 @@ def store_exports(exports: Exports, output: str, delivery: str = "") -> None:
     concurrently(
         exports.files.sparkSession,
         lambda: append_missing(exports.readings, f"{output}/readings", LINE_ID, delivery),
-        lambda: append_missing(exports.quarantine, f"{output}/quarantine", LINE_ID, delivery),
-        lambda: append_missing(exports.files, f"{output}/files", ["file_path", "status"], delivery),
-        lambda: _log_unusual_files(exports.files, f"{output}/files"),
+        lambda: _store_quarantine(exports.quarantine, f"{output}/quarantine", delivery),
+        lambda: _store_files(exports.files, f"{output}/files", delivery),
     )
 
 
-def _log_unusual_files(files: DataFrame, table: str) -> None:
+def _store_quarantine(lines: DataFrame, table: str, delivery: str) -> None:
+    append_missing(lines, table, LINE_ID, delivery)
+    if n_lines := read_appended(lines.sparkSession, table, delivery).count():
+        log.warning("%d broken lines are quarantined in %s", n_lines, table)
+
+
+def _store_files(files: DataFrame, table: str, delivery: str) -> None:
+    append_missing(files, table, ["file_path", "status"], delivery)
     is_rejected = F.col("status") == "rejected"
     is_stand_in = (F.col("status") == "loaded") & F.col("is_backup")
     unusual = files.where(is_rejected | is_stand_in).orderBy("file_path").take(_FILES_IN_LOG + 1)
@@ -59,14 +65,22 @@ def run_export_load(
     return read_appended(lines.sparkSession, f"{output}/readings")
 
 
-def staged(dataset: Dataset, folder: str | None = None) -> Dataset:
-    """Parse a CSV data set once, into a new ``folder`` or scratch; leave others as they are."""
-    if dataset.exports is None:
+def staged(dataset: Dataset, reports: str | None = None) -> Dataset:
+    """Parse a CSV data set once, into scratch; other data sets are left as they are.
+
+    What was not loaded is appended to the tables ``quarantine`` and ``files`` under ``reports``.
+    """
+    spark, exports = dataset.rows.sparkSession, dataset.exports
+    if exports is None:
         return dataset
-    folder = folder or fresh_path(dataset.rows.sparkSession, "input")
-    store_exports(dataset.exports, folder)
-    typed = read_appended(dataset.rows.sparkSession, f"{folder}/readings")
-    return dataset._replace(rows=typed.select(*dataset.rows.columns), exports=None)
+    reports = reports or fresh_path(spark, "input")
+    typed, _, _ = concurrently(
+        spark,
+        lambda: materialize(dataset.rows),
+        lambda: _store_quarantine(exports.quarantine, f"{reports}/quarantine", dataset.path),
+        lambda: _store_files(exports.files, f"{reports}/files", dataset.path),
+    )
+    return dataset._replace(rows=typed, exports=None)
 
 
 def inspect(dataset: Dataset, rules: Validation) -> dict[str, Any]:
@@ -74,7 +88,8 @@ def inspect(dataset: Dataset, rules: Validation) -> dict[str, Any]:
     rows = dataset.rows
     identity, found = concurrently(
         rows.sparkSession,
-        lambda: table_fingerprint(rows).first(),
+        # A file's name is not part of its content.
+        lambda: table_fingerprint(rows.drop("file_path")).first(),
         lambda: sorted(findings(rows, rules, dataset.ids).collect()),
     )
     log.info("%s has %d rows and the content hash %s", dataset.path, *identity)

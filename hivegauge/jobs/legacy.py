@@ -34,7 +34,7 @@ def run_legacy_training(
 
     The model takes the place of the one in ``folder``, and ``model_info.txt`` there describes it.
     """
-    dataset = staged(_open_or_backup(spark, source))
+    dataset = staged(_open_or_backup(spark, source), reports=f"{folder}/input")
     complete = with_legacy_features(dataset.rows).where(COMPLETE)
     features = [name for name in LEGACY_FEATURES if name in complete.columns]
     table = materialize(complete.select(*dataset.ids, LABEL, *features))

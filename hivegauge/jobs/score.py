@@ -17,10 +17,12 @@ def run_scoring(
     """Answer every reading of ``source`` with the model released in ``models``.
 
     The answers are appended to the table ``output``, once per reading, source and model version
-    however often the job runs. Returns this source's answers by this version.
+    however often the job runs. Returns this source's answers by this version. CSV lines and files
+    that could not be loaded are listed under ``_input``, which readers of the table do not see.
     """
     scorer = ModelStore(spark, models).load()
-    dataset = staged(open_source(spark, source, config or Config(), labelled=False))
+    opened = open_source(spark, source, config or Config(), labelled=False)
+    dataset = staged(opened, reports=f"{output}/_input")
     context = [name for name in (SENSOR, SENSOR_TIME) if name in dataset.rows.columns]
     answers = (
         scorer.score(dataset.rows, [*dataset.ids, *context])

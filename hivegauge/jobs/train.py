@@ -100,7 +100,7 @@ def train(dataset: Dataset, config: Config, release: bool = True) -> TrainingRun
     store = ModelStore(spark, config.outputs.models)
     version = store.reserve_version()
     folder = store.folder(version)
-    dataset = staged(dataset, f"{folder}/input")
+    dataset = staged(dataset, reports=f"{folder}/input")
 
     def learn() -> tuple[TrainingSet, Forest]:
         prepared = prepare(dataset, config, state_path(folder))

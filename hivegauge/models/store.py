@@ -3,6 +3,7 @@
     VERSION/state/           the fitted feature state
     VERSION/model/           the forest
     VERSION/metadata.json    settings, metrics and the data that was used
+    VERSION/input/           for a CSV source, its files and quarantined lines
     releases/NUMBER-VERSION  empty markers; the last one names the version that scoring loads
 
 A version is released only when it is complete, so a reader never meets half a model, and going back

@@ -3,6 +3,7 @@
 import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -49,14 +50,21 @@ class Fit:
     n_unlabelled: int
 
 
+class SensorFit(NamedTuple):
+    """A state without outlier bounds and feature fills, and the filled readings behind it."""
+
+    state: FeatureState
+    filled: DataFrame
+    n_input: int
+
+
 def fit_sensors(
     readings: DataFrame, spec: FeatureSpec, fill_strategy: str = "mean", path: str | None = None
-) -> tuple[FeatureState, DataFrame, int]:
+) -> SensorFit:
     """The first half of fitting: measure fills, and statistics over the filled readings.
 
-    Returns that state, the filled readings and their number. The statistics are written before
-    anything uses them: a quantile bound is usually exactly some sensor's mean, and a mean summed
-    again in another order could fall on the other side of it.
+    The statistics are written before anything uses them: a quantile bound is usually exactly some
+    sensor's mean, and a mean summed again in another order could fall on the other side of it.
     """
     spec = usable_part(spec, readings)
     if not feature_names(spec):
@@ -68,7 +76,7 @@ def fit_sensors(
     state = FeatureState(spec, tuple(feature_names(spec)), fills)
     if spec.key:
         state = _with_statistics_of(filled, state, path and sensors_path(path))
-    return state, filled, census.n_rows
+    return SensorFit(state, filled, census.n_rows)
 
 
 def _with_statistics_of(filled: DataFrame, state: FeatureState, path: str | None) -> FeatureState:

@@ -130,8 +130,7 @@ def missing_patterns(df: DataFrame, label: str, classes: Sequence[str]) -> DataF
     per_class = {f"n_{value.lower()}": F.count_if(F.col(label) == value) for value in classes}
     flags = [is_missing(df, name).alias(f"lacks_{name}") for name in names]
     pattern = F.concat_ws(",", *[F.when(F.col(f"lacks_{name}"), name) for name in names])
-    # The number of patterns depends on the columns, not on the rows.
-    n_all = F.sum("n_rows").over(Window.partitionBy())
+    n_all = df.agg(F.count("*")).scalar()
     return (
         df.groupBy(*flags)
         .agg(F.count("*").alias("n_rows"), *[n.alias(name) for name, n in per_class.items()])

@@ -92,7 +92,7 @@ def sequential_outlier_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 def outlier_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sensors left out of training as dead colonies or faulty devices, and by which rule."""
     spec = FeatureSpec(temperatures=(HIVE_TEMPERATURE,), signal=None)
-    state, _, _ = fit_sensors(read_table(spark, data_dir, "readings"), spec)
+    state = fit_sensors(read_table(spark, data_dir, "readings"), spec).state
     mean = f"{HIVE_TEMPERATURE}_mean"
     sensors = state.sensors.select(SENSOR, N_ROWS, mean)
     bounds = outliers.learn_bounds(sensors, [mean], OUTLIER_QUANTILES, N_ROWS, state.n_sensors)

@@ -63,7 +63,7 @@ def transform_without_stored_stats(spark: SparkSession, data_dir: str) -> DataFr
 def fitted_sensor_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The per-sensor half of the fitted state, as read back after saving."""
     path = _new_state_path(spark)
-    state, _, _ = fit_sensors(read_table(spark, data_dir, "readings"), FeatureSpec(), path=path)
+    state = fit_sensors(read_table(spark, data_dir, "readings"), FeatureSpec(), path=path).state
     save_state(spark, state, path)
     return load_state(spark, path).sensors
 

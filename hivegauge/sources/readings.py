@@ -4,7 +4,7 @@ import logging
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructType
 
@@ -55,17 +55,24 @@ def open_source(
         raise NotImplementedError(f"Sources of type {source.type!r} are not supported")
     path = resolve_path(spark, source.path)
     if source.type == "csv":
-        return from_lines(read_lines(spark, path), path, config, labelled)
+        lines = read_lines(spark, path).withColumn("file_path", _within(path, "file_path"))
+        return from_lines(lines, path, config, labelled)
     rows = spark.read.parquet(path).drop(APPEND_ID)
     require_columns(rows, _required(config, labelled))
     if ROW_ID in rows.columns:
         return Dataset(rows, (ROW_ID,), path)
     if not set(LINE_ID) <= set(rows.columns):
-        position = (F.col("_metadata.file_path"), F.col("_metadata.row_index"))
+        position = (_within(path, "_metadata.file_path"), F.col("_metadata.row_index"))
         rows = rows.withColumns(dict(zip(LINE_ID, position)))
     return Dataset(rows, LINE_ID, path)
 
 
+def _within(source: str, file_path: str) -> Column:
+    """A file's path from the source's own name on. Moving a source must not change its split."""
+    n_above = len([part for part in source.split("/") if part]) - 1
+    return F.regexp_replace(file_path, rf"\A(?:[^/]++/++){{{n_above}}}", "")
+
+
 def from_lines(lines: DataFrame, path: str, config: Config, labelled: bool = True) -> Dataset:
     """Load CSV lines as readings; fails if no file has all required columns.
 

@@ -29,7 +29,10 @@ RESPONSE_COLUMNS = ("request_id", "status", SENSOR, PREDICTION, PROBABILITIES, M
 def stream_features(
     readings: DataFrame, state_folder: str, output: str, every: str | None = None
 ) -> StreamingQuery:
-    """Append each reading's fitted features; they depend on the reading and the state alone."""
+    """Append each reading's fitted features; they depend on the reading and the state alone.
+
+    ``row_id`` must identify a reading within the stream.
+    """
     state = load_state(readings.sparkSession, state_folder)
 
     def features(batch: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from hivegauge.config import Config, FeatureSpec, Preprocessing, Source
 from hivegauge.functions import text
 from hivegauge.functions.json_values import parse_object
-from hivegauge.jobs.ingest import run_export_load
+from hivegauge.jobs.ingest import inspect, run_export_load
 from hivegauge.schema import READING_VALUES, SIGNAL
 from hivegauge.sources.csv_exports import read_lines
 from hivegauge.sources.readings import open_source
@@ -116,6 +116,18 @@ def test_the_backup_stands_in_for_an_absent_source(spark, tmp_path, caplog):
     assert dataset.path.endswith("backup_hives.csv") and "reading its backup" in caplog.text
 
 
+def test_moving_a_source_changes_neither_its_row_ids_nor_its_hash(spark, tmp_path):
+    seen = []
+    for place in ("here", "over/there now"):
+        site = tmp_path / place / "exports" / "site"
+        site.mkdir(parents=True)
+        (site / "hives.csv").write_text(EXPORT)
+        dataset = open_source(spark, Source(str(site.parent)), Config())
+        ids = sorted(dataset.rows.select(*dataset.ids).collect())
+        seen.append((ids, inspect(dataset, Config().validation)["fingerprint"]))
+    assert seen[0] == seen[1] and ids[0] == ("exports/site/hives.csv", 2)
+
+
 def test_parquet_rows_without_an_id_are_identified_by_their_place(spark, tmp_path):
     path = write_rows(tmp_path / "hives.parquet", hive_readings()[:1] * 3, READING_VALUES)
     dataset = open_source(spark, Source(path, "parquet"), Config())
@@ -141,7 +153,7 @@ def test_loading_again_adds_only_what_is_new(spark, tmp_path, caplog):
     (exports / "b.csv").write_text("sensor_id,timestamp\n1,\n")
     assert run_export_load(read_lines(spark, str(exports)), output).count() == 2
     assert "b.csv: it lacks ['temperature_sensor'" in caplog.text
-    assert "backup_a.csv in place of" in caplog.text
+    assert "backup_a.csv in place of" in caplog.text and "1 broken lines" in caplog.text
 
     (exports / "c.csv").write_text(EXPORT)
     assert run_export_load(read_lines(spark, str(exports)), output).count() == 4
