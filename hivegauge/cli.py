@@ -20,6 +20,7 @@ from hivegauge.jobs.score import run_scoring
 from hivegauge.jobs.train import run_training
 from hivegauge.models.store import ModelStore, state_path
 from hivegauge.operators.monitoring import version_scores
+from hivegauge.persistence.workspace import temporary_scratch
 from hivegauge.plans import (
     cleaning,
     features,
@@ -36,7 +37,6 @@ from hivegauge.session import start_session
 from hivegauge.sources.csv_exports import read_lines
 from hivegauge.sources.model_folders import list_files
 from hivegauge.sources.readings import open_source
-from hivegauge.sources.workspace import temporary_scratch
 from hivegauge.streaming import exports, monitors, retraining, scoring
 from hivegauge.streaming.runtime import read_stream
 

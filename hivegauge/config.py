@@ -89,6 +89,7 @@ class ForestSettings:
     criterion: str = "gini"
     max_features: str | int | float | None = "sqrt"
     bootstrap: bool = True
+    max_samples: float = 1.0
     max_bins: int = 32
     random_state: int = 42
 

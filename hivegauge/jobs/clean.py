@@ -5,7 +5,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 
 from hivegauge.config import Preprocessing
-from hivegauge.operators.features import engineer, fit_sensors
+from hivegauge.operators.features import fit_sensors
 from hivegauge.operators.outliers import drop_outliers, learn_bounds_in_order, rule_report
 from hivegauge.operators.state import save_state
 
@@ -16,8 +16,8 @@ def run_outlier_rules(readings: DataFrame, settings: Preprocessing, folder: str)
     The new ``folder`` receives the ``state`` with the learned bounds, and the ``remaining`` rows.
     """
     path, rules = f"{folder}/state", settings.outlier_quantiles
-    state, filled, _ = fit_sensors(readings, settings.features, settings.fill_strategy, path)
-    rows = engineer(filled, state)
+    fit = fit_sensors(readings, settings.features, settings.fill_strategy, path)
+    state, rows = fit.state, fit.engineered()
     bounds = learn_bounds_in_order(rows, rules, state.sensors, state.n_sensors)
     save_state(readings.sparkSession, replace(state, bounds=bounds), path)
     drop_outliers(rows, bounds).write.parquet(f"{folder}/remaining")

@@ -11,11 +11,11 @@ from hivegauge.config import DEFAULT_METRICS, Config, Source
 from hivegauge.jobs.ingest import inspect, staged
 from hivegauge.models.store import Scorer, load_scorer
 from hivegauge.operators.metrics import confusion_matrix, outcome_counts, scores
+from hivegauge.persistence import files
+from hivegauge.persistence.workspace import checkpoint, small_frame
 from hivegauge.schema import PREDICTION
 from hivegauge.session import concurrently
-from hivegauge.sources import files
 from hivegauge.sources.readings import open_source
-from hivegauge.sources.workspace import checkpoint, small_frame
 
 log = logging.getLogger(__name__)
 

@@ -11,13 +11,13 @@ from hivegauge.config import REQUIRED_COLUMNS, Validation
 from hivegauge.functions.values import without_nan
 from hivegauge.operators.fingerprint import table_fingerprint
 from hivegauge.operators.quality import findings
+from hivegauge.persistence.tables import KeyedTable, append_missing, read_appended
+from hivegauge.persistence.workspace import fresh_path, materialize
 from hivegauge.schema import LINE_ID, MEASURES, ROW_ID, SENSOR, SENSOR_TIME
 from hivegauge.session import concurrently
 from hivegauge.sources.csv_exports import Exports, load_exports
 from hivegauge.sources.readings import Dataset
 from hivegauge.sources.requests import parse_requests
-from hivegauge.sources.tables import KeyedTable, append_missing, read_appended
-from hivegauge.sources.workspace import fresh_path, materialize
 
 log = logging.getLogger(__name__)
 

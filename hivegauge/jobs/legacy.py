@@ -16,10 +16,10 @@ from hivegauge.operators.legacy_features import COMPLETE, LEGACY_FEATURES, with_
 from hivegauge.operators.metrics import outcome_counts, scores
 from hivegauge.operators.quality import MissingColumnsError
 from hivegauge.operators.split import SPLIT, TRAIN, class_counts, hold_out
+from hivegauge.persistence import files
+from hivegauge.persistence.workspace import checkpoint, materialize
 from hivegauge.schema import LABEL, PREDICTION
-from hivegauge.sources import files
 from hivegauge.sources.readings import Dataset, backup_path, open_source
-from hivegauge.sources.workspace import checkpoint, materialize
 
 log = logging.getLogger(__name__)
 

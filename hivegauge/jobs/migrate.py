@@ -11,9 +11,9 @@ from hivegauge.operators.impute import Fill
 from hivegauge.operators.outliers import Bounds
 from hivegauge.operators.sensor_stats import statistic_names
 from hivegauge.operators.state import FeatureState, NotFittedError, save_state, sensors_path
+from hivegauge.persistence.workspace import checkpoint, materialize
 from hivegauge.schema import SENSOR, SIGNAL
 from hivegauge.sources.model_folders import state_files, state_values
-from hivegauge.sources.workspace import checkpoint, materialize
 
 log = logging.getLogger(__name__)
 

@@ -7,7 +7,7 @@ from hivegauge.config import Preprocessing
 from hivegauge.operators.impute import fill_nulls, fill_values, keep_finite, learn_fills
 from hivegauge.operators.sensor_stats import merge_summaries, summarise, to_statistics, usable_part
 from hivegauge.operators.state import FeatureState, load_state, save_state
-from hivegauge.sources.tables import KeyedTable
+from hivegauge.persistence.tables import KeyedTable
 
 
 def start_statistics(readings: DataFrame, name: str, folder: str, settings: Preprocessing) -> None:

@@ -11,10 +11,10 @@ from hivegauge.jobs.evaluate import evaluate
 from hivegauge.jobs.ingest import staged
 from hivegauge.jobs.train import train
 from hivegauge.models.store import ModelStore
+from hivegauge.persistence.workspace import small_frame
 from hivegauge.schema import SENSOR_TIME
 from hivegauge.session import concurrently
 from hivegauge.sources.readings import Dataset
-from hivegauge.sources.workspace import small_frame
 
 log = logging.getLogger(__name__)
 

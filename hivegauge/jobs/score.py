@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from hivegauge.config import Config, Source
 from hivegauge.jobs.ingest import staged
 from hivegauge.models.store import ModelStore
+from hivegauge.persistence.tables import append_missing, read_appended
 from hivegauge.schema import SENSOR, SENSOR_TIME
 from hivegauge.sources.readings import open_source
-from hivegauge.sources.tables import append_missing, read_appended
 
 
 def run_scoring(

@@ -2,7 +2,7 @@
 
 import logging
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,10 +17,10 @@ from hivegauge.operators.features import fit_training_table
 from hivegauge.operators.metrics import confusion_matrix, outcome_counts, scores
 from hivegauge.operators.split import SPLIT, TRAIN, VALIDATION, hold_out
 from hivegauge.operators.state import FeatureState
+from hivegauge.persistence import files
+from hivegauge.persistence.workspace import checkpoint
 from hivegauge.session import concurrently
-from hivegauge.sources import files
 from hivegauge.sources.readings import Dataset, open_source
-from hivegauge.sources.workspace import checkpoint
 
 log = logging.getLogger(__name__)
 
@@ -34,12 +34,17 @@ class TrainingSet:
     rows: DataFrame
     examples: DataFrame
 
-    def fit(
-        self, settings: ForestSettings, features: Sequence[str] = (), path: str | None = None
-    ) -> Forest:
+    def narrowed_to(self, features: Sequence[str]) -> "TrainingSet":
+        """The same rows with fewer features; examples that have become equal are merged."""
+        equal = self.examples.groupBy(SPLIT, *features, self.label)
+        merged = equal.agg(F.sum(WEIGHT).alias(WEIGHT))
+        state = replace(self.state, features=tuple(features))
+        return replace(self, state=state, examples=checkpoint(merged))
+
+    def fit(self, settings: ForestSettings, path: str | None = None) -> Forest:
         """Fit a forest on the ``train`` split alone."""
         train = self.examples.where(F.col(SPLIT) == TRAIN)
-        return fit_forest(train, features or self.state.features, self.label, settings, path)
+        return fit_forest(train, self.state.features, self.label, settings, path)
 
     def outcomes(self, forest: Forest, *splits: str) -> DataFrame:
         """The forest's answers on these splits, counted by split and label."""

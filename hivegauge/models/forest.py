@@ -16,9 +16,9 @@ from hivegauge.models.trees import Trees, leaf_sums, read_trees
 from hivegauge.operators.features import NoTrainingRowsError
 from hivegauge.operators.split import class_counts
 from hivegauge.operators.state import NotFittedError
+from hivegauge.persistence import files
+from hivegauge.persistence.workspace import checkpoint, fresh_path
 from hivegauge.schema import PREDICTION, PROBABILITIES
-from hivegauge.sources import files
-from hivegauge.sources.workspace import checkpoint, fresh_path
 
 WEIGHT = "weight"
 
@@ -34,6 +34,7 @@ def _single_precision(name: str) -> Column:
 
 
 def feature_array(features: Sequence[str]) -> Column:
+    """The features of a row, as the trees take them."""
     return F.array(*map(_single_precision, features))
 
 
@@ -126,7 +127,7 @@ def fit_forest(
     # Spark ML would otherwise scan for these sizes, and it insists on at least two classes.
     class_info = {"ml_attr": {"type": "nominal", "num_vals": max(2, len(classes))}}
     vector_info = {"ml_attr": {"num_attrs": len(features)}}
-    # Fitting executes its input several times, and would repeat the shuffle for each.
+    # Fitting executes its input twice, and would repeat the shuffle for each.
     table = checkpoint(
         examples.repartition(_partitions_for(n_examples), *features, label)
         .sortWithinPartitions(*features, label, WEIGHT)
@@ -178,6 +179,7 @@ def _estimator(settings: ForestSettings, n_rows: int) -> RandomForestClassifier:
         impurity=settings.criterion,
         featureSubsetStrategy=str(settings.max_features or "all"),
         bootstrap=settings.bootstrap,
+        subsamplingRate=settings.max_samples or 1.0,
         maxBins=settings.max_bins,
         seed=settings.random_state,
         # Each example remembers its node instead of walking every tree again at each level.

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 
 from hivegauge.functions.values import without_nan
 from hivegauge.models.store import state_path
+from hivegauge.persistence import files, tables
+from hivegauge.persistence.workspace import small_frame
 from hivegauge.schema import MODEL_VERSION, RUN_RECORD, RUN_SCORES
-from hivegauge.sources import files, tables
-from hivegauge.sources.workspace import small_frame
 
 
 def read_log(spark: SparkSession, path: str) -> DataFrame:

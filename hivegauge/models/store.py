@@ -25,8 +25,8 @@ from hivegauge.config import ForestSettings
 from hivegauge.models.forest import Forest
 from hivegauge.operators.features import transform
 from hivegauge.operators.state import FeatureState, NotFittedError, load_state
+from hivegauge.persistence import files
 from hivegauge.schema import MODEL_VERSION
-from hivegauge.sources import files
 
 log = logging.getLogger(__name__)
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hivegauge.operators.skew import lookup_join, with_group_aggregates
-from hivegauge.sources.workspace import checkpoint
+from hivegauge.persistence.workspace import checkpoint
 
 
 def component_roots(edges: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from hivegauge.functions.values import finite
 from hivegauge.operators.ordered import total, with_preceding
 from hivegauge.operators.sensor_stats import N_ROWS
-from hivegauge.sources.workspace import checkpoint, small_frame
+from hivegauge.persistence.workspace import checkpoint, small_frame
 
 # A stored standard deviation below this is a stuck sensor, not a scale to measure a shift by.
 MIN_SPREAD = 0.001

@@ -1,14 +1,14 @@
 """Descriptions of a feature table, for choosing features before training."""
 
 from collections.abc import Sequence
-from itertools import combinations, combinations_with_replacement
+from itertools import combinations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hivegauge.functions.values import struct_of
 from hivegauge.operators.quantiles import quantiles_of_counts, value_counts
-from hivegauge.sources.workspace import small_frame
+from hivegauge.persistence.workspace import small_frame
 
 # A feature whose values differ by less than this is constant but for rounding.
 CONSTANT_WITHIN = 1e-9
@@ -48,29 +48,25 @@ def profile_by_class(rows: DataFrame, features: Sequence[str], label: str) -> Da
 def correlations(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     """The Pearson coefficient of each pair of non-null features; null if either is constant.
 
-    One scan finds the means, and a second adds up the products of the distances from them.
+    One scan finds the means and spreads, and a second adds up the products of standardised values.
     """
-    n_rows, means, spans = rows.agg(
+    n_rows, means, spreads, spans = rows.agg(
         F.count("*"),
         F.array(*map(F.avg, features)),
+        F.array(*map(F.stddev_pop, features)),
         F.array(*[F.max(name) - F.min(name) for name in features]),
     ).first()
-    centred = {
-        name: F.col(name) - mean
-        for name, mean, span in zip(features, means, spans)
+    standardised = {
+        name: (F.col(name) - mean) / spread
+        for name, mean, spread, span in zip(features, means, spreads, spans)
         if n_rows > 1 and span >= CONSTANT_WITHIN
     }
-    pairs = list(combinations_with_replacement(centred, 2))
-    sums = F.expr("array({})".format(", ".join(f"sum(`{a}` * `{b}`)" for a, b in pairs)))
-    products = dict(zip(pairs, rows.withColumns(centred).agg(sums).first()[0]))
-
-    def coefficient(a: str, b: str) -> float | None:
-        if (a, b) not in products:
-            return None
-        return max(-1.0, min(1.0, products[a, b] / (products[a, a] * products[b, b]) ** 0.5))
-
+    pairs = list(combinations(standardised, 2))
+    products = F.array(*[F.expr(f"sum(`{a}` * `{b}`)") for a, b in pairs])
+    (sums,) = rows.withColumns(standardised).agg(products).first()
+    found = {pair: max(-1.0, min(1.0, total / n_rows)) for pair, total in zip(pairs, sums)}
     table = [
-        {"feature_a": a, "feature_b": b, "n_rows": n_rows, "correlation": coefficient(a, b)}
+        {"feature_a": a, "feature_b": b, "n_rows": n_rows, "correlation": found.get((a, b))}
         for a, b in combinations(features, 2)
     ]
     schema = "feature_a string, feature_b string, n_rows bigint, correlation double"

@@ -20,6 +20,7 @@ from hivegauge.operators.impute import (
 )
 from hivegauge.operators.outliers import clip_outliers, drop_outliers, learn_bounds_in_order
 from hivegauge.operators.sensor_stats import (
+    N_ROWS,
     attach_statistics,
     derive_features,
     feature_names,
@@ -29,8 +30,8 @@ from hivegauge.operators.sensor_stats import (
 )
 from hivegauge.operators.skew import fits_broadcast
 from hivegauge.operators.state import FeatureState, NotFittedError, save_state, sensors_path
+from hivegauge.persistence.workspace import materialize
 from hivegauge.schema import ROW_NUMBERS
-from hivegauge.sources.workspace import materialize
 
 log = logging.getLogger(__name__)
 
@@ -57,6 +58,15 @@ class SensorFit(NamedTuple):
     filled: DataFrame
     n_input: int
 
+    def engineered(self, reused: bool = False) -> DataFrame:
+        """``engineer`` for these readings, whose hot sensors the statistics already tell."""
+        sizes = None
+        if key := self.state.spec.key:
+            known = self.state.sensors.select(key, F.col(N_ROWS).alias("count"))
+            without_sensor = known.agg((self.n_input - F.zeroifnull(F.sum("count"))).alias("count"))
+            sizes = known.unionByName(without_sensor, allowMissingColumns=True)
+        return engineer(self.filled, self.state, reused, sizes)
+
 
 def fit_sensors(
     readings: DataFrame, spec: FeatureSpec, fill_strategy: str = "mean", path: str | None = None
@@ -84,7 +94,9 @@ def _with_statistics_of(filled: DataFrame, state: FeatureState, path: str | None
     return replace(state, sensors=sensors, n_sensors=sensors.count())
 
 
-def engineer(filled: DataFrame, state: FeatureState, reused: bool = False) -> DataFrame:
+def engineer(
+    filled: DataFrame, state: FeatureState, reused: bool = False, sizes: DataFrame | None = None
+) -> DataFrame:
     """Give filled readings the state's statistics and the features derived from them.
 
     If the result will be ``reused`` and the join has to shuffle the readings, it is written once.
@@ -93,7 +105,7 @@ def engineer(filled: DataFrame, state: FeatureState, reused: bool = False) -> Da
     if state.spec.key is None:
         return derive_features(filled, state.spec)
     sensors = state.sensors.select(state.spec.key, *statistic_names(state.spec))
-    rows = attach_statistics(filled, sensors, state.spec.key, n_sensors=state.n_sensors)
+    rows = attach_statistics(filled, sensors, state.spec.key, "left", state.n_sensors, sizes)
     if reused and not fits_broadcast(sensors, state.n_sensors):
         rows = materialize(rows)
     return derive_features(rows, state.spec)
@@ -118,8 +130,9 @@ def fit_state(
     ``label`` and the columns in ``carry`` beside their features.
     """
     readings = _needed(readings, settings.features, label, *carry, *settings.outlier_quantiles)
-    state, filled, n_input = fit_sensors(readings, settings.features, settings.fill_strategy, path)
-    rows = engineer(filled, state, reused=label is not None)
+    first_half = fit_sensors(readings, settings.features, settings.fill_strategy, path)
+    state, n_input = first_half.state, first_half.n_input
+    rows = first_half.engineered(reused=label is not None)
 
     # A column of the input that shadows a statistic is no longer constant per sensor.
     shadowed = set(state.features) & set(readings.columns)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from hivegauge.operators.ordered import total, with_preceding
 from hivegauge.operators.skew import with_group_aggregates
-from hivegauge.sources.workspace import checkpoint
+from hivegauge.persistence.workspace import checkpoint
 
 _LANES = ("low", "high")
 

@@ -17,8 +17,8 @@ from hivegauge.operators.sensor_stats import (
     sensor_statistics,
     usable_part,
 )
+from hivegauge.persistence.workspace import materialize
 from hivegauge.schema import HIVE_TEMPERATURE, OUTSIDE_TEMPERATURE, SIGNAL
-from hivegauge.sources.workspace import materialize
 
 COMPLETE = "complete"
 

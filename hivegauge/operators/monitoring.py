@@ -13,8 +13,8 @@ from hivegauge.functions.values import clip, struct_of, utc_day, without_nan
 from hivegauge.operators.labels import label_histories
 from hivegauge.operators.metrics import outcome_counts, scores
 from hivegauge.operators.ordered import total, with_preceding
+from hivegauge.persistence.workspace import checkpoint
 from hivegauge.schema import LABEL, MODEL_VERSION, PREDICTION, PROBABILITIES, SENSOR, SIZES
-from hivegauge.sources.workspace import checkpoint
 
 ANSWER_ID = ("call_id", MODEL_VERSION)
 

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from hivegauge.operators.skew import find_hot_groups, join_hot_summary, shuffle_partitions
-from hivegauge.sources.workspace import materialize
+from hivegauge.persistence.workspace import materialize
 
 
 class Fold(NamedTuple):

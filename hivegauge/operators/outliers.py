@@ -15,7 +15,7 @@ from hivegauge.operators.impute import numeric_columns
 from hivegauge.operators.quantiles import exact_quantiles
 from hivegauge.operators.sensor_stats import N_ROWS
 from hivegauge.operators.skew import aggregates_by_broadcast, aggregates_by_window, find_hot_groups
-from hivegauge.sources.workspace import materialize
+from hivegauge.persistence.workspace import materialize
 
 log = logging.getLogger(__name__)
 

@@ -27,6 +27,7 @@ class MissingColumnsError(ValueError):
 
 
 def require_columns(df: DataFrame, required: Sequence[str]) -> None:
+    """Fail, naming them all, if any required column is absent."""
     if missing := [name for name in required if name not in df.columns]:
         raise MissingColumnsError(missing)
 

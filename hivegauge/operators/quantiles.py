@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from hivegauge.functions.values import finite, struct_of
 from hivegauge.operators.ordered import total, with_preceding
 from hivegauge.operators.skew import lookup_join, task_rows
-from hivegauge.sources.workspace import checkpoint
+from hivegauge.persistence.workspace import checkpoint
 
 
 def value_counts(

@@ -120,6 +120,7 @@ def attach_statistics(
     key: str,
     how: str = "left",
     n_sensors: int | None = None,
+    sizes: DataFrame | None = None,
 ) -> DataFrame:
     """Join stored statistics to readings. A column that the readings already have is kept."""
     wanted = [name for name in statistics.columns if name not in (*readings.columns, N_ROWS)]
@@ -127,7 +128,7 @@ def attach_statistics(
     spread_by = [name for name in ROW_NUMBERS if name in readings.columns] or [
         field.name for field in readings.schema if isinstance(field.dataType, AtomicType)
     ]
-    return lookup_join(readings, lookup, [key], spread_by, how, n_sensors)
+    return lookup_join(readings, lookup, [key], spread_by, how, n_sensors, sizes)
 
 
 def derive_features(attached: DataFrame, spec: FeatureSpec) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
-from hivegauge.sources.workspace import checkpoint, small_frame
+from hivegauge.persistence.workspace import checkpoint, small_frame
 
 BROADCAST_BYTES = "spark.hivegauge.broadcastBytes"
 TASK_ROWS = "spark.hivegauge.taskRows"
@@ -84,21 +84,25 @@ class HotGroups:
         return tagged.where(~is_hot).drop("_pieces"), tagged.where(is_hot).drop("_pieces")
 
 
-def find_hot_groups(df: DataFrame, keys: Sequence[str], n_rows: int | None = None) -> HotGroups:
+def find_hot_groups(
+    df: DataFrame, keys: Sequence[str], n_rows: int | None = None, sizes: DataFrame | None = None
+) -> HotGroups:
     """Find the groups that would fill more than half of an average shuffle partition.
 
     There are fewer than twice as many of them as partitions, which bounds what is collected here
-    and broadcast later. ``n_rows``, the row count or an upper bound of it, saves a count.
+    and broadcast later. ``n_rows``, the row count or an upper bound of it, saves a count, and
+    ``sizes``, a stored ``df.groupBy(keys).count()``, saves a shuffle.
     """
     spark = df.sparkSession
     n_rows = df.count() if n_rows is None else n_rows
     limit = max(task_rows(spark), n_rows / (2 * shuffle_partitions(spark)))
     if n_rows <= limit:
         return HotGroups(spark, tuple(keys), {})
-    sizes = df.groupBy(F.xxhash64(*keys)).count().where(F.col("count") > limit)
+    group = F.xxhash64(*keys)
+    sizes = df.groupBy(group).count() if sizes is None else sizes.select(group, "count")
+    hot = sizes.where(F.col("count") > limit).collect()
     # Pieces are hashed to partitions; small ones even out the partitions that get several.
-    pieces = {group: math.ceil(4 * n / limit) for group, n in sizes.collect()}
-    return HotGroups(spark, tuple(keys), pieces)
+    return HotGroups(spark, tuple(keys), {hashed: math.ceil(4 * n / limit) for hashed, n in hot})
 
 
 def lookup_join(
@@ -108,19 +112,21 @@ def lookup_join(
     spread_by: Sequence[str],
     how: str = "left",
     lookup_rows: int | None = None,
+    sizes: DataFrame | None = None,
 ) -> DataFrame:
     """Left or inner join of rows to a stored table with one row per key.
 
     The lookup is broadcast if its measured size allows. Otherwise both sides are shuffled, with the
     rows of hot keys, null included, spread by a hash of the ``spread_by`` columns. Few rows, as
     in a micro-batch, first cut the lookup down to their own keys, so that the rest does not move.
+    ``lookup_rows`` and the ``sizes`` of the rows' groups are counted here unless they are given.
     """
     if fits_broadcast(lookup, lookup_rows):
         return rows.join(F.broadcast(lookup), list(keys), how)
     wanted, n_rows = rows.select(*keys), rows.count()
     if fits_broadcast(wanted, n_rows):
         lookup = lookup.join(F.broadcast(wanted), list(keys), "left_semi")
-    return salted_join(rows, lookup, find_hot_groups(rows, keys, n_rows), spread_by, how)
+    return salted_join(rows, lookup, find_hot_groups(rows, keys, n_rows, sizes), spread_by, how)
 
 
 def salted_join(

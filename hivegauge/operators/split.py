@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from hivegauge.operators.labels import majority
 from hivegauge.operators.ordered import total, with_preceding
-from hivegauge.sources.workspace import checkpoint
+from hivegauge.persistence.workspace import checkpoint
 
 log = logging.getLogger(__name__)
 

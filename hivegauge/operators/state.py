@@ -13,8 +13,8 @@ from pyspark.sql.types import StructType
 from hivegauge.config import FeatureSpec
 from hivegauge.operators.impute import Fill
 from hivegauge.operators.outliers import Bounds
-from hivegauge.sources import files
-from hivegauge.sources.workspace import small_frame
+from hivegauge.persistence import files
+from hivegauge.persistence.workspace import small_frame
 
 
 class NotFittedError(FileNotFoundError):

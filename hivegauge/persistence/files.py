@@ -36,10 +36,16 @@ def literal_pattern(path: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
+def matching_backwards(spark: SparkSession, folder: str, pattern: str) -> Iterator[str]:
+    """``matching`` from the greatest path down, fetched from the JVM only as far as needed."""
+    system, location = _locate(spark, f"{literal_pattern(folder)}/{pattern}")
+    for status in reversed(system.globStatus(location) or ()):
+        yield status.getPath().toString()
+
+
 def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The paths below ``folder`` that match a glob pattern, in ascending order."""
-    system, location = _locate(spark, f"{literal_pattern(folder)}/{pattern}")
-    return sorted(status.getPath().toString() for status in system.globStatus(location) or ())
+    return sorted(matching_backwards(spark, folder, pattern))
 
 
 def create_marker(spark: SparkSession, path: str) -> bool:

@@ -14,7 +14,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hivegauge.sources import files
+from hivegauge.persistence import files
 
 APPEND_ID = "append_id"
 
@@ -61,7 +61,6 @@ def _attempts(spark: SparkSession, path: str, delivery: str) -> list[str]:
 
 class _Write(NamedTuple):
     number: int
-    is_full: bool
     path: str
 
 
@@ -120,11 +119,12 @@ class KeyedTable:
     def _current_writes(self) -> list[_Write]:
         """The last full copy and the upserts after it, oldest first."""
         writes: list[_Write] = []
-        for marker in files.matching(self.spark, self.path, "[0-9]*/_SUCCESS"):
-            folder = marker.removesuffix("/_SUCCESS")
-            number, kind, *_ = folder.rpartition("/")[2].split("-")
-            write = _Write(int(number), kind == "full", folder)
-            writes = [write] if write.is_full else [*writes, write]
+        for folder in files.matching_backwards(self.spark, self.path, "[0-9]*"):
+            if files.exists(self.spark, f"{folder}/_SUCCESS"):
+                number, kind, *_ = folder.rpartition("/")[2].split("-")
+                writes.insert(0, _Write(int(number), folder))
+                if kind == "full":
+                    break
         return writes
 
     def _write(self, rows: DataFrame, kind: str, delivery: str) -> None:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from hivegauge.sources import files
+from hivegauge.persistence import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 

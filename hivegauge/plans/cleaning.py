@@ -16,6 +16,8 @@ from hivegauge.operators.impute import (
 from hivegauge.operators.quality import is_complete
 from hivegauge.operators.sensor_stats import N_ROWS
 from hivegauge.operators.state import FeatureState, load_state, save_state
+from hivegauge.persistence.tables import read_table
+from hivegauge.persistence.workspace import fresh_path
 from hivegauge.schema import (
     GATEWAY,
     HIVE_TEMPERATURE,
@@ -25,8 +27,6 @@ from hivegauge.schema import (
     SENSOR,
     TEXT_COLUMNS,
 )
-from hivegauge.sources.tables import read_table
-from hivegauge.sources.workspace import fresh_path
 
 
 def _stored(spark: SparkSession, state: FeatureState) -> FeatureState:

@@ -15,9 +15,9 @@ from hivegauge.operators.impute import fill_nulls, fill_values, keep_finite, lea
 from hivegauge.operators.legacy_features import COMPLETE, LEGACY_FEATURES, with_legacy_features
 from hivegauge.operators.sensor_stats import feature_names, sensor_statistics
 from hivegauge.operators.state import FeatureState, load_state, save_state, scalar_table
+from hivegauge.persistence.tables import read_table
+from hivegauge.persistence.workspace import fresh_path
 from hivegauge.schema import HIVE_TEMPERATURE, LABEL, ROW_ID, SENSOR, SENSOR_TIME
-from hivegauge.sources.tables import read_table
-from hivegauge.sources.workspace import fresh_path
 
 
 def _new_state_path(spark: SparkSession) -> str:

@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from hivegauge.jobs.ingest import merge_export, merged_readings, run_export_load, run_request_check
 from hivegauge.operators.fingerprint import file_fingerprints, table_fingerprint
+from hivegauge.persistence.tables import read_table
+from hivegauge.persistence.workspace import fresh_path
 from hivegauge.sources.csv_exports import infer_types, load_exports, resolve_sources
-from hivegauge.sources.tables import read_table
-from hivegauge.sources.workspace import fresh_path
 
 
 def load_csv_exports(spark: SparkSession, data_dir: str) -> DataFrame:

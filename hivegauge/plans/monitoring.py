@@ -6,8 +6,8 @@ from hivegauge.config import Config
 from hivegauge.models.run_log import validation_baselines
 from hivegauge.operators import monitoring
 from hivegauge.operators.metrics import confusion_cells
+from hivegauge.persistence.tables import read_table
 from hivegauge.schema import MODEL_VERSION, SIZES
-from hivegauge.sources.tables import read_table
 
 # The configuration whose models are served.
 SERVING_CONFIG = "configs/main.yaml"

@@ -13,6 +13,7 @@ from hivegauge.operators.quality import (
     sketched_profile,
 )
 from hivegauge.operators.quantiles import sketched_quantiles
+from hivegauge.persistence.tables import read_table
 from hivegauge.schema import (
     GATEWAY,
     GATEWAY_FIRMWARE,
@@ -25,7 +26,6 @@ from hivegauge.schema import (
     SIZES,
     TEXT_COLUMNS,
 )
-from hivegauge.sources.tables import read_table
 
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 from hivegauge.jobs.migrate import import_state, latest_usable_state, read_states
 from hivegauge.models import run_log
 from hivegauge.operators.features import transform
+from hivegauge.persistence.tables import append, read_table
+from hivegauge.persistence.workspace import fresh_path
 from hivegauge.schema import ROW_ID, SENSOR
 from hivegauge.sources import model_folders
-from hivegauge.sources.tables import append, read_table
-from hivegauge.sources.workspace import fresh_path
 
 
 def latest_model(spark: SparkSession, data_dir: str) -> DataFrame:

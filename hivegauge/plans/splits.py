@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hivegauge.operators.components import linked_groups
 from hivegauge.operators.split import assign_folds, hold_out
+from hivegauge.persistence.tables import read_table
 from hivegauge.schema import GATEWAY, LABEL, ROW_ID, SENSOR
-from hivegauge.sources.tables import read_table
 
 
 def _labelled(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from hivegauge.jobs.train import run_training
+from hivegauge.persistence.tables import table_path
+from hivegauge.persistence.workspace import fresh_path
 from hivegauge.plans.features import save_fitted_state
 from hivegauge.plans.training import standard_config
 from hivegauge.schema import CSV_LINE, READING, REQUEST
-from hivegauge.sources.tables import table_path
-from hivegauge.sources.workspace import fresh_path
 from hivegauge.streaming import monitors
 from hivegauge.streaming.exports import account_for_files, stream_exports
 from hivegauge.streaming.runtime import read_rows, read_stream

@@ -14,10 +14,10 @@ from hivegauge.jobs.score import run_scoring
 from hivegauge.jobs.train import prepare, run_training, train
 from hivegauge.models.explain import explain
 from hivegauge.operators.split import SPLIT
+from hivegauge.persistence.tables import read_table, table_path
+from hivegauge.persistence.workspace import fresh_path, small_frame
 from hivegauge.schema import HIVE_TEMPERATURE, LABEL, LINE_ID, PREDICTION, ROW_ID, SENSOR
 from hivegauge.sources.readings import Dataset, from_lines, open_source
-from hivegauge.sources.tables import read_table, table_path
-from hivegauge.sources.workspace import fresh_path, small_frame
 
 BACKTEST_WEEKS = (date(2024, 4, 8), date(2024, 4, 15), date(2024, 4, 22))
 PROMOTION_CUT = datetime(2024, 5, 3, tzinfo=timezone.utc)

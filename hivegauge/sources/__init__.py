@@ -1 +1 @@
-"""Reading and writing: shared storage, tables, CSV exports, requests and model folders."""
+"""Raw input turned into typed rows: CSV exports, scoring requests and model folders."""

@@ -16,9 +16,9 @@ from hivegauge.config import REQUIRED_COLUMNS
 from hivegauge.functions import text
 from hivegauge.functions.values import once
 from hivegauge.operators.skew import lookup_join
+from hivegauge.persistence import files
+from hivegauge.persistence.workspace import checkpoint, materialize
 from hivegauge.schema import LINE_ID, READING_VALUES, SIGNAL, export_name
-from hivegauge.sources import files
-from hivegauge.sources.workspace import checkpoint, materialize
 
 BACKUP_PREFIX = "backup_"
 FOLDER_OPTIONS = {"recursiveFileLookup": "true", "pathGlobFilter": "*.{csv,csv.gz,csv.bz2}"}

@@ -11,10 +11,10 @@ from pyspark.sql.types import DoubleType, StringType, StructType
 from hivegauge.config import Config, Source
 from hivegauge.operators.quality import MissingColumnsError, require_columns
 from hivegauge.operators.sensor_stats import feature_names
+from hivegauge.persistence import files
+from hivegauge.persistence.tables import APPEND_ID
 from hivegauge.schema import LINE_ID, READING_VALUES, ROW_ID, export_name, record
-from hivegauge.sources import files
 from hivegauge.sources.csv_exports import BACKUP_PREFIX, Exports, load_exports, read_lines
-from hivegauge.sources.tables import APPEND_ID
 
 log = logging.getLogger(__name__)
 

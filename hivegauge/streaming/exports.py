@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from hivegauge.config import REQUIRED_COLUMNS
 from hivegauge.jobs.ingest import store_exports
+from hivegauge.persistence.tables import read_appended
 from hivegauge.schema import SENSOR, SENSOR_TIME
 from hivegauge.sources.csv_exports import (
     FOLDER_OPTIONS,
@@ -16,7 +17,6 @@ from hivegauge.sources.csv_exports import (
     number_lines,
     with_origin,
 )
-from hivegauge.sources.tables import read_appended
 from hivegauge.streaming.runtime import for_each_batch
 
 

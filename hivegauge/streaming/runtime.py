@@ -16,9 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from hivegauge.sources import files
-from hivegauge.sources.tables import KeyedTable, append_missing, read_appended
-from hivegauge.sources.workspace import temporary_scratch
+from hivegauge.persistence import files
+from hivegauge.persistence.tables import KeyedTable, append_missing, read_appended
+from hivegauge.persistence.workspace import temporary_scratch
 
 _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (

@@ -13,9 +13,9 @@ from pyspark.sql.streaming import StreamingQuery
 from hivegauge.models.store import ModelStore, Scorer
 from hivegauge.operators.features import transform
 from hivegauge.operators.state import load_state
+from hivegauge.persistence.workspace import checkpoint
 from hivegauge.schema import MODEL_VERSION, PREDICTION, PROBABILITIES, ROW_ID, SENSOR
 from hivegauge.sources.requests import parse_requests
-from hivegauge.sources.workspace import checkpoint
 from hivegauge.streaming.runtime import append_rows, drop_redeliveries, read_rows
 
 log = logging.getLogger(__name__)

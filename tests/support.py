@@ -18,8 +18,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from hivegauge.operators.skew import TASK_ROWS
+from hivegauge.persistence.workspace import small_frame
 from hivegauge.schema import SIGNAL, export_name
-from hivegauge.sources.workspace import small_frame
 
 START = datetime(2024, 4, 1, tzinfo=timezone.utc)
 

@@ -10,8 +10,8 @@ from hivegauge.models.forest import Forest, feature_array, fit_forest, weighted_
 from hivegauge.operators.features import NoTrainingRowsError
 from hivegauge.operators.metrics import confusion_matrix, scores
 from hivegauge.operators.state import NotFittedError
+from hivegauge.persistence.workspace import small_frame
 from hivegauge.schema import READING
-from hivegauge.sources.workspace import small_frame
 from tests.support import frame_of, hive_readings, session_settings
 
 FEATURES = ["x", "noise", "constant"]

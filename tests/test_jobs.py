@@ -25,10 +25,10 @@ from hivegauge.models.run_log import read_log
 from hivegauge.models.store import ModelStore, load_scorer, model_path, state_path
 from hivegauge.operators.features import NoTrainingRowsError, transform
 from hivegauge.operators.state import NotFittedError, load_state, save_state
+from hivegauge.persistence import files
+from hivegauge.persistence.workspace import small_frame
 from hivegauge.schema import LABEL, READING
-from hivegauge.sources import files
 from hivegauge.sources.readings import Dataset
-from hivegauge.sources.workspace import small_frame
 from tests.support import START, hive_readings, write_csv, write_rows
 
 

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 from hivegauge.config import Validation
 from hivegauge.operators.fingerprint import table_fingerprint
 from hivegauge.operators.quality import MissingColumnsError, findings, sketched_profile
+from hivegauge.persistence.tables import read_table
 from hivegauge.plans import intake, quality
-from hivegauge.sources.tables import read_table
 from tests.support import data_dir, frame_of
 
 

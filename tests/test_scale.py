@@ -10,13 +10,14 @@ from pyspark.sql import functions as F
 from hivegauge.config import FeatureSpec
 from hivegauge.operators import skew
 from hivegauge.operators.components import component_roots
+from hivegauge.operators.features import fit_sensors
 from hivegauge.operators.ordered import latest, total, with_preceding
 from hivegauge.operators.quantiles import exact_quantiles
 from hivegauge.operators.sensor_stats import sensor_statistics
+from hivegauge.persistence.tables import read_table
+from hivegauge.persistence.workspace import small_frame
 from hivegauge.plans.features import fit_features
 from hivegauge.plans.splits import stratified_split
-from hivegauge.sources.tables import read_table
-from hivegauge.sources.workspace import small_frame
 from tests.support import assert_same_rows, data_dir, session_settings
 
 N_ROWS = 6000
@@ -56,6 +57,17 @@ def test_a_salted_join_equals_a_plain_one_and_is_balanced(spark, as_if_huge, ske
     assert len(loads) == 8 and max(loads) < sum(loads) / 4
 
 
+def test_fitting_spreads_the_hot_sensor_and_the_rows_without_one(spark, as_if_huge, skewed):
+    readings = skewed.selectExpr("id AS row_id", "key AS sensor_id", "30D AS temperature_sensor")
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        rows = fit_sensors(readings, FeatureSpec()).engineered()
+        per_task = rows.groupBy(F.spark_partition_id()).agg(
+            F.count("*").alias("n"), F.max("temperature_sensor_mean")
+        )
+        loads = [task.n for task in per_task.collect()]
+    assert len(loads) == 8 and sum(loads) == N_ROWS and max(loads) < N_ROWS / 4
+
+
 def test_a_few_rows_cut_a_large_lookup_down_to_their_keys(spark, skewed, capsys):
     few = skewed.where("id < 30")
     lookup = spark.range(5, 100_000).selectExpr("id AS key", "-id AS x")

@@ -11,12 +11,12 @@ from hivegauge.config import Config, FeatureSpec, Preprocessing, Source
 from hivegauge.functions import text
 from hivegauge.functions.json_values import parse_object
 from hivegauge.jobs.ingest import inspect, run_export_load
+from hivegauge.persistence.tables import read_appended
+from hivegauge.persistence.workspace import small_frame
 from hivegauge.schema import READING_VALUES, SIGNAL
 from hivegauge.sources.csv_exports import read_lines
 from hivegauge.sources.readings import open_source
 from hivegauge.sources.requests import parse_requests
-from hivegauge.sources.tables import read_appended
-from hivegauge.sources.workspace import small_frame
 from tests.odd_tables import HEADER
 from tests.support import hive_readings, session_settings, write_rows
 

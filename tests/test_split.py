@@ -6,8 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from hivegauge.operators.split import _last_tickets, hold_out, hold_out_quotas
+from hivegauge.persistence.tables import read_table
 from hivegauge.plans import splits
-from hivegauge.sources.tables import read_table
 from tests.support import data_dir
 
 

@@ -7,18 +7,18 @@ from hivegauge.config import Preprocessing
 from hivegauge.jobs import refresh
 from hivegauge.jobs.ingest import merge_export, merged_readings
 from hivegauge.models import run_log
-from hivegauge.schema import READING, SIGNAL
-from hivegauge.session import concurrently
-from hivegauge.sources import files
-from hivegauge.sources.model_folders import saved_models
-from hivegauge.sources.tables import KeyedTable, append_missing, read_appended, read_table
-from hivegauge.sources.workspace import (
+from hivegauge.persistence import files
+from hivegauge.persistence.tables import KeyedTable, append_missing, read_appended, read_table
+from hivegauge.persistence.workspace import (
     fresh_path,
     materialize,
     shared_folder,
     small_frame,
     temporary_scratch,
 )
+from hivegauge.schema import READING, SIGNAL
+from hivegauge.session import concurrently
+from hivegauge.sources.model_folders import saved_models
 from tests.support import assert_same_rows, data_dir, hive_readings
 
 
