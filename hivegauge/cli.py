@@ -4,20 +4,23 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
-from datetime import datetime, timezone
+from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from hivegauge.config import Config, Source, load_config
+from hivegauge.jobs import experiments
 from hivegauge.jobs.clean import run_outlier_rules
 from hivegauge.jobs.evaluate import run_evaluation
-from hivegauge.jobs.ingest import merge_export, run_export_load, staged
+from hivegauge.jobs.ingest import merge_export, run_export_load, run_request_check, staged
 from hivegauge.jobs.legacy import run_legacy_scoring, run_legacy_training
 from hivegauge.jobs.migrate import import_state
+from hivegauge.jobs.refresh import fold_in_export
 from hivegauge.jobs.retrain import run_retraining
 from hivegauge.jobs.score import run_scoring
 from hivegauge.jobs.train import run_training
+from hivegauge.models.explain import explain_answers
 from hivegauge.models.store import ModelStore, state_path
 from hivegauge.operators.monitoring import version_scores
 from hivegauge.persistence.workspace import temporary_scratch
@@ -32,11 +35,11 @@ from hivegauge.plans import (
     streams,
     training,
 )
-from hivegauge.schema import READING, REQUEST
+from hivegauge.schema import READING, REQUEST, SENSOR
 from hivegauge.session import start_session
 from hivegauge.sources.csv_exports import read_lines
 from hivegauge.sources.model_folders import list_files
-from hivegauge.sources.readings import open_source
+from hivegauge.sources.readings import Dataset, open_source
 from hivegauge.streaming import exports, monitors, retraining, scoring
 from hivegauge.streaming.runtime import read_stream
 
@@ -55,6 +58,10 @@ _OPTION_HELP = {
     "cut": "ISO 8601 time, UTC without an offset; later readings only test the models",
     "every": "trigger interval such as '1 minute'; without it, stop when caught up",
     "name": "name of the query, monitor or export",
+    "size": "the class to explain; by default the predicted one",
+    "depths": "tree depths to try, separated by commas",
+    "trees": "numbers of trees to try, separated by commas",
+    "weeks": "first days of the weeks, YYYY-MM-DD, separated by commas",
     "data": "folder of Parquet tables",
 }
 
@@ -75,6 +82,23 @@ def _source(options: Options) -> Source:
     return Source(options.input, options.type or "csv")
 
 
+def _training_input(spark: SparkSession, options: Options) -> tuple[Dataset, Config]:
+    config = _config(options)
+    return staged(open_source(spark, config.source, config)), config
+
+
+def _scoring_input(spark: SparkSession, options: Options) -> Dataset:
+    return staged(open_source(spark, _source(options), _config(options), labelled=False))
+
+
+def _deliver(result: DataFrame, options: Options) -> None:
+    """Write all rows to a new folder, or show the first ones."""
+    if options.output:
+        result.write.parquet(options.output)
+    else:
+        result.show(truncate=40)
+
+
 def train(spark: SparkSession, options: Options) -> None:
     """Train on the configured source and release the model."""
     print(run_training(spark, _config(options)).scorer.folder)
@@ -90,6 +114,34 @@ def score(spark: SparkSession, options: Options) -> None:
     run_scoring(spark, _source(options), options.models, options.output, _config(options))
 
 
+def explain(spark: SparkSession, options: Options) -> None:
+    """Tell what each feature adds to the released model's answer for every reading."""
+    scorer, dataset = ModelStore(spark, options.models).load(), _scoring_input(spark, options)
+    _deliver(explain_answers(dataset.rows, scorer, [*dataset.ids, SENSOR], options.size), options)
+
+
+def search(spark: SparkSession, options: Options) -> None:
+    """Compare forest depths and sizes on one split, and save the best model unreleased."""
+    depths, trees = ([int(n) for n in text.split(",")] for text in (options.depths, options.trees))
+    _deliver(experiments.search_settings(*_training_input(spark, options), depths, trees), options)
+
+
+def eliminate_features(spark: SparkSession, options: Options) -> None:
+    """Refit with ever fewer features, to see how few the forest needs."""
+    _deliver(experiments.eliminate_features(*_training_input(spark, options)), options)
+
+
+def cross_validate(spark: SparkSession, options: Options) -> None:
+    """Estimate the accuracy on hives that the model has never seen."""
+    _deliver(experiments.cross_validate_by_sensor(*_training_input(spark, options)), options)
+
+
+def backtest(spark: SparkSession, options: Options) -> None:
+    """Replay weekly retraining: answer each week from the readings before it."""
+    weeks = [date.fromisoformat(day) for day in options.weeks.split(",")]
+    _deliver(experiments.backtest_weeks(*_training_input(spark, options), weeks), options)
+
+
 def retrain(spark: SparkSession, options: Options) -> None:
     """Retrain with a recent export, and release the result if it beats the current model."""
     config, cut = _config(options), datetime.fromisoformat(options.cut)
@@ -118,17 +170,27 @@ def merge(spark: SparkSession, options: Options) -> None:
     merge_export(spark.read.parquet(options.input), options.name, options.output)
 
 
+def refresh_stats(spark: SparkSession, options: Options) -> None:
+    """Fold an export into stored per-sensor statistics; an export's name counts once."""
+    export = _scoring_input(spark, options).rows
+    fold_in_export(export, options.name, options.output, _config(options).preprocessing)
+
+
+def check_requests(spark: SparkSession, options: Options) -> None:
+    """Check a table of scoring requests against the request schema, keeping the rejected ones."""
+    run_request_check(spark.read.parquet(options.input), options.output)
+
+
 def clean(spark: SparkSession, options: Options) -> None:
     """Apply the outlier rules to the configured source, and keep the remaining rows."""
-    config = _config(options)
-    readings = staged(open_source(spark, config.source, config)).rows
-    run_outlier_rules(readings, config.preprocessing, options.output).show(truncate=False)
+    dataset, config = _training_input(spark, options)
+    run_outlier_rules(dataset.rows, config.preprocessing, options.output).show(truncate=False)
 
 
 def served_metrics(spark: SparkSession, options: Options) -> None:
-    """Write the configured metrics of every version in a table of served answers."""
+    """Give the configured metrics of every version in a table of served answers."""
     answers = spark.read.parquet(options.input)
-    version_scores(answers, _config(options).training.metrics).write.parquet(options.output)
+    _deliver(version_scores(answers, _config(options).training.metrics), options)
 
 
 def migrate_state(spark: SparkSession, options: Options) -> None:
@@ -142,9 +204,8 @@ def legacy_train(spark: SparkSession, options: Options) -> None:
 
 
 def legacy_score(spark: SparkSession, options: Options) -> None:
-    """Answer an export with the first-generation model, into a new folder."""
-    readings = staged(open_source(spark, _source(options), Config(), labelled=False)).rows
-    run_legacy_scoring(readings, options.models).write.parquet(options.output)
+    """Answer an export with the first-generation model."""
+    _deliver(run_legacy_scoring(_scoring_input(spark, options).rows, options.models), options)
 
 
 def stream_exports(spark: SparkSession, options: Options) -> StreamingQuery:
@@ -201,11 +262,7 @@ def query(spark: SparkSession, options: Options) -> None:
     known = named_queries()
     if options.name not in known:
         raise ValueError(f"Unknown query {options.name!r}; choose from {sorted(known)}")
-    result = known[options.name](spark, options.data)
-    if options.output:
-        result.write.parquet(options.output)
-    else:
-        result.show(truncate=40)
+    _deliver(known[options.name](spark, options.data), options)
 
 
 # Each command with its required and its optional options.
@@ -213,16 +270,23 @@ _COMMANDS: list[tuple[Callable, list[str], list[str]]] = [
     (train, ["config"], []),
     (evaluate, ["config", "model", "input"], ["type", "output"]),
     (score, ["input", "models", "output"], ["type", "config"]),
+    (explain, ["input", "models"], ["type", "config", "size", "output"]),
+    (search, ["config", "depths", "trees"], ["output"]),
+    (eliminate_features, ["config"], ["output"]),
+    (cross_validate, ["config"], ["output"]),
+    (backtest, ["config", "weeks"], ["output"]),
     (retrain, ["config", "input", "cut"], ["type"]),
     (release, ["models", "version"], []),
     (status, ["models"], []),
     (load_exports, ["input", "output"], ["config"]),
     (merge, ["name", "input", "output"], []),
+    (refresh_stats, ["name", "input", "output"], ["type", "config"]),
+    (check_requests, ["input", "output"], []),
     (clean, ["config", "output"], []),
-    (served_metrics, ["input", "output"], ["config"]),
+    (served_metrics, ["input"], ["config", "output"]),
     (migrate_state, ["input", "output"], []),
     (legacy_train, ["input", "models"], ["type"]),
-    (legacy_score, ["input", "models", "output"], ["type"]),
+    (legacy_score, ["input", "models"], ["type", "config", "output"]),
     (stream_exports, ["input", "output"], ["config", "every"]),
     (stream_features, ["input", "models", "output"], ["every"]),
     (stream_responses, ["input", "models", "output"], ["every"]),

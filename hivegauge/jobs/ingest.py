@@ -60,7 +60,10 @@ def _store_files(files: DataFrame, table: str, delivery: str) -> None:
 def run_export_load(
     lines: DataFrame, output: str, required: Sequence[str] = REQUIRED_COLUMNS
 ) -> DataFrame:
-    """Load CSV lines into the tables under ``output``, and return all readings stored there."""
+    """Load CSV lines into the tables under ``output``, and return all readings stored there.
+
+    A line is loaded once per path and line number: files may be added or grow, but not be edited.
+    """
     store_exports(load_exports(lines, required), output)
     return read_appended(lines.sparkSession, f"{output}/readings")
 

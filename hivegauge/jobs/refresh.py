@@ -1,31 +1,30 @@
 """Keeping per-sensor statistics current from new exports, without reading old readings again."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from hivegauge.config import Preprocessing
 from hivegauge.operators.impute import fill_nulls, fill_values, keep_finite, learn_fills
 from hivegauge.operators.sensor_stats import merge_summaries, summarise, to_statistics, usable_part
-from hivegauge.operators.state import FeatureState, load_state, save_state
+from hivegauge.operators.state import FeatureState, NotFittedError, load_state, save_state
 from hivegauge.persistence.tables import KeyedTable
 
 
-def start_statistics(readings: DataFrame, name: str, folder: str, settings: Preprocessing) -> None:
-    """Learn the fills from the export ``name``, and store its sensors' summaries in ``folder``."""
-    spark = readings.sparkSession
-    spec = usable_part(settings.features, readings)
-    fills = learn_fills(keep_finite(readings, spec.measures), spec.measures, settings.fill_strategy)
-    state = FeatureState(spec, fills=fills)
-    save_state(spark, state, folder)
-    first = _summaries(readings, state).withColumn("change_kind", F.lit("inserted"))
-    _table(spark, folder, state).replace(first, name)
+def fold_in_export(export: DataFrame, name: str, folder: str, settings: Preprocessing) -> None:
+    """Add an export to the statistics in ``folder``. An export of the same name counts once.
 
-
-def fold_in_export(export: DataFrame, name: str, folder: str) -> None:
-    """Add an export, filled as the first one was. An export of the same name counts once."""
-    state = load_state(export.sparkSession, folder)
-    table = _table(export.sparkSession, folder, state)
-    table.replace(merge_summaries(table.read(), _summaries(export, state), state.spec), name)
+    The first export fixes the measures and their fills, by ``settings``, for all later ones.
+    """
+    spark = export.sparkSession
+    try:
+        state = load_state(spark, folder)
+    except NotFittedError:
+        spec = usable_part(settings.features, export)
+        state = FeatureState(spec, fills=learn_fills(export, spec.measures, settings.fill_strategy))
+        save_state(spark, state, folder)
+    filled = fill_nulls(keep_finite(export, state.spec.measures), fill_values(state.fills))
+    new, table = summarise(filled, state.spec), _table(spark, folder, state)
+    stored = table.read() if table.exists() else new.limit(0)
+    table.replace(merge_summaries(stored, new, state.spec), name)
 
 
 def read_statistics(spark: SparkSession, folder: str) -> DataFrame:
@@ -35,10 +34,5 @@ def read_statistics(spark: SparkSession, folder: str) -> DataFrame:
     return statistics.select(*statistics.drop("change_kind").columns, "change_kind")
 
 
-def _summaries(readings: DataFrame, state: FeatureState) -> DataFrame:
-    clean = keep_finite(readings, state.spec.measures)
-    return summarise(fill_nulls(clean, fill_values(state.fills)), state.spec)
-
-
 def _table(spark: SparkSession, folder: str, state: FeatureState) -> KeyedTable:
     return KeyedTable(spark, f"{folder}/summaries", [state.spec.key])

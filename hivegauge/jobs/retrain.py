@@ -2,6 +2,7 @@
 
 import logging
 from datetime import datetime
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,14 +20,14 @@ from hivegauge.sources.readings import Dataset
 log = logging.getLogger(__name__)
 
 
-def combine(history: Dataset, recent: Dataset) -> Dataset:
-    """Both data sets as one. Each numbers its rows on its own, so ``part`` joins the identity."""
-    if history.ids != recent.ids:
-        raise ValueError(f"Rows are identified by {history.ids} and by {recent.ids}")
-    rows = history.rows.withColumn("part", F.lit(0)).unionByName(
-        recent.rows.withColumn("part", F.lit(1)), allowMissingColumns=True
-    )
-    return Dataset(rows, ("part", *history.ids), f"{history.path},{recent.path}")
+def combine(*parts: Dataset) -> Dataset:
+    """The data sets as one. Each identifies its rows in its own way, so they get a common id."""
+    identified = [
+        part.rows.withColumn("origin", F.concat_ws(":", F.lit(number), *part.ids))
+        for number, part in enumerate(parts)
+    ]
+    rows = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), identified)
+    return Dataset(rows, ("origin",), ",".join(part.path for part in parts))
 
 
 def run_retraining(history: Dataset, recent: Dataset, cut: datetime, config: Config) -> DataFrame:

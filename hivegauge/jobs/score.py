@@ -23,12 +23,15 @@ def run_scoring(
     scorer = ModelStore(spark, models).load()
     opened = open_source(spark, source, config or Config(), labelled=False)
     dataset = staged(opened, reports=f"{output}/_input")
-    context = [name for name in (SENSOR, SENSOR_TIME) if name in dataset.rows.columns]
+    context = [name for name in (*dataset.ids, SENSOR, SENSOR_TIME) if name in dataset.rows.columns]
+    measures = [name for name in scorer.state.spec.measures if name in dataset.rows.columns]
+    # A new export under an old name reuses the old row ids, so the content is part of the key.
+    readings = dataset.rows.withColumn("reading_hash", F.xxhash64(*context, *measures))
     answers = (
-        scorer.score(dataset.rows, [*dataset.ids, *context])
+        scorer.score(readings, [*context, "reading_hash"])
         .drop(*scorer.state.features)
         .withColumn("source", F.lit(dataset.path))
     )
     delivery = f"{scorer.version} {dataset.path}"
-    append_missing(answers, output, dataset.ids, delivery)
+    append_missing(answers, output, [*dataset.ids, "reading_hash"], delivery)
     return read_appended(spark, output, delivery)

@@ -18,7 +18,7 @@ from hivegauge.models.trees import Trees, leaf_sums
 from hivegauge.schema import MODEL_VERSION, PREDICTION, PROBABILITIES
 
 
-def explain(
+def explain_answers(
     readings: DataFrame, scorer: Scorer, carry: Sequence[str], size: str | None = None
 ) -> DataFrame:
     """Score readings and take the probability of one class apart, by default the predicted one.

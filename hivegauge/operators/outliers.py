@@ -10,12 +10,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hivegauge.config import Intervals
-from hivegauge.functions.values import clip, finite, struct_of
+from hivegauge.functions.values import clip, finite
 from hivegauge.operators.impute import numeric_columns
 from hivegauge.operators.quantiles import exact_quantiles
 from hivegauge.operators.sensor_stats import N_ROWS
 from hivegauge.operators.skew import aggregates_by_broadcast, aggregates_by_window, find_hot_groups
-from hivegauge.persistence.workspace import materialize
+from hivegauge.persistence.workspace import materialize, small_frame
 
 log = logging.getLogger(__name__)
 
@@ -102,22 +102,24 @@ def clip_outliers(rows: DataFrame, bounds: Mapping[str, Bounds]) -> DataFrame:
 def rule_report(rows: DataFrame, rules: Intervals, bounds: Mapping[str, Bounds]) -> DataFrame:
     """One row per rule with its bounds and the rows that it met and removed, from one scan."""
     passes = [bounds[c].admit(c) if c in bounds else F.lit(True) for c in rules]
-    left = [F.count_if(alive) for alive in accumulate(passes, and_, initial=F.lit(True))]
-    entries = []
+    left = rows.agg(*map(F.count_if, accumulate(passes, and_, initial=F.lit(True)))).first()
+    report = []
     for index, column in enumerate(rules):
         lower, upper = bounds.get(column, (None, None))
-        entries.append(
-            struct_of(
-                rule_no=F.lit(index + 1),
-                column_name=F.lit(column),
-                status=F.lit(rule_status(rows, column)),
-                lower_bound=F.lit(lower).cast("double"),
-                upper_bound=F.lit(upper).cast("double"),
-                rows_in=left[index],
-                rows_removed=left[index] - left[index + 1],
-            )
+        report.append(
+            {
+                "rule_no": index + 1,
+                "column_name": column,
+                "status": rule_status(rows, column),
+                "lower_bound": lower,
+                "upper_bound": upper,
+                "rows_in": left[index],
+                "rows_removed": left[index] - left[index + 1],
+            }
         )
-    return rows.agg(F.array(*entries).alias("rules")).select(F.inline("rules"))
+    schema = """rule_no int, column_name string, status string, lower_bound double,
+        upper_bound double, rows_in bigint, rows_removed bigint"""
+    return small_frame(rows.sparkSession, report, schema)
 
 
 def temperature_alert(mean: Column) -> Column:

@@ -79,6 +79,10 @@ class KeyedTable:
     summed: Sequence[str] = ()
     max_pending: int = 16
 
+    def exists(self) -> bool:
+        """Whether anything has been written completely."""
+        return bool(self._current_writes())
+
     def has(self, delivery: str) -> bool:
         """Whether this delivery has been written completely."""
         return bool(files.matching(self.spark, self.path, f"*-{_digest(delivery)}-*/_SUCCESS"))
@@ -97,6 +101,7 @@ class KeyedTable:
             self.replace(self.read())
 
     def read(self) -> DataFrame:
+        """The table as it is now; later writes do not change the returned frame."""
         writes = self._current_writes()
         if not writes:
             raise FileNotFoundError(f"No table at {self.path}")

@@ -76,9 +76,8 @@ def fitted_scalars(spark: SparkSession, data_dir: str) -> DataFrame:
 def upsert_sensor_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored sensor statistics after the later export alone has been folded into them."""
     folder = fresh_path(spark, "statistics")
-    readings = read_table(spark, data_dir, "readings")
-    refresh.start_statistics(readings, "readings", folder, Preprocessing())
-    refresh.fold_in_export(read_table(spark, data_dir, "new_readings"), "new_readings", folder)
+    for name in ("readings", "new_readings"):
+        refresh.fold_in_export(read_table(spark, data_dir, name), name, folder, Preprocessing())
     return refresh.read_statistics(spark, folder)
 
 

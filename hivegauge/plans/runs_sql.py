@@ -77,7 +77,8 @@ entries AS (
 frame_rows AS (
     SELECT file_path, entry ->> '$.columns[*]' AS names,
         unnest(entry ->> '$.index[*]') AS sensor, unnest(json_extract(entry, '$.data[*]')) AS cells
-    FROM entries),
+    FROM entries
+    WHERE {each("json_type(entry, '$.@') = 'ARRAY'", ["index", "columns", "data"], " AND ")}),
 found AS (
     SELECT file_path, name, NULL AS sensor, entry ->> '$' AS number
     FROM entries WHERE json_type(entry) IN {_NUMBER_TYPES}

@@ -12,7 +12,7 @@ from hivegauge.jobs.legacy import run_legacy_scoring, run_legacy_training
 from hivegauge.jobs.retrain import run_retraining
 from hivegauge.jobs.score import run_scoring
 from hivegauge.jobs.train import prepare, run_training, train
-from hivegauge.models.explain import explain
+from hivegauge.models.explain import explain_answers
 from hivegauge.operators.split import SPLIT
 from hivegauge.persistence.tables import read_table, table_path
 from hivegauge.persistence.workspace import fresh_path, small_frame
@@ -65,13 +65,14 @@ def score_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     config = standard_config(spark, data_dir)
     run_training(spark, config)
     source, output = _source(data_dir, "new_readings"), fresh_path(spark, "predictions")
-    return run_scoring(spark, source, config.outputs.models, output, config).drop("source")
+    answers = run_scoring(spark, source, config.outputs.models, output, config)
+    return answers.drop("source", "reading_hash")
 
 
 def explain_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each reading of the later export, what every feature adds to its answer's probability."""
     scorer = run_training(spark, standard_config(spark, data_dir)).scorer
-    return explain(read_table(spark, data_dir, "new_readings"), scorer, [ROW_ID, SENSOR])
+    return explain_answers(read_table(spark, data_dir, "new_readings"), scorer, [ROW_ID, SENSOR])
 
 
 def feature_importances(spark: SparkSession, data_dir: str) -> DataFrame:

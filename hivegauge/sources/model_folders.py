@@ -105,6 +105,7 @@ def state_values(states: DataFrame) -> DataFrame:
     parts = {p: json.as_list(json.member(entry, p)) for p in ("index", "columns", "data")}
     cells = (
         entries.withColumns(parts)
+        .dropna(subset=list(parts))
         .select("file_path", "columns", F.inline(F.arrays_zip("index", "data")))
         .withColumns({SENSOR: parse_whole(json.as_text(F.col("index")))})
         .select("*", F.posexplode(json.as_list(F.col("data"))).alias("position", "cell"))

@@ -8,6 +8,7 @@ Their state is kept in RocksDB, unless the session names another store, and so i
 executors' heap.
 """
 
+import threading
 from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
@@ -26,6 +27,7 @@ _STATE_DEFAULTS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+_STARTING = threading.Lock()
 
 
 def read_stream(
@@ -45,15 +47,16 @@ def _start(
 ) -> StreamingQuery:
     """Start or resume a query whose checkpoint belongs to the folder ``output``."""
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    unset = [name for name in _STATE_DEFAULTS if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, _STATE_DEFAULTS[name])
-    try:
-        # A query copies the session's settings as it starts.
-        return writer.trigger(**trigger).start(checkpointLocation=f"{output}/checkpoint")
-    finally:
+    # A query copies the session's settings as it starts, so they need to hold only for that moment.
+    with _STARTING:
+        unset = [name for name in _STATE_DEFAULTS if spark.conf.get(name, None) is None]
         for name in unset:
-            spark.conf.unset(name)
+            spark.conf.set(name, _STATE_DEFAULTS[name])
+        try:
+            return writer.trigger(**trigger).start(checkpointLocation=f"{output}/checkpoint")
+        finally:
+            for name in unset:
+                spark.conf.unset(name)
 
 
 def for_each_batch(

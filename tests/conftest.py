@@ -1,3 +1,6 @@
+from concurrent.futures import ThreadPoolExecutor
+from functools import cache
+
 import pytest
 from pyspark.sql import SparkSession
 
@@ -41,6 +44,17 @@ def as_if_huge(spark):
         yield
 
 
+@pytest.fixture(scope="module")
+def in_background(spark):
+    """Starts a query on a data folder, once, and returns the future of its rows.
+
+    Small queries leave most cores idle, so a module starts those of its selected tests together.
+    """
+    pool = ThreadPoolExecutor(4)
+    yield cache(lambda query, folder: pool.submit(lambda: query(spark, folder).toArrow()))
+    pool.shutdown(cancel_futures=True)
+
+
 def _small_config(folder):
     source = Source(write_rows(folder / "readings.parquet", hive_readings(), READING), "parquet")
     forest = ForestSettings(n_estimators=12, max_depth=4)

@@ -148,6 +148,7 @@ def _model_files() -> list[dict]:
     # Deliberately corrupted metadata and state.
     frame = {"index": [1, 2], "columns": ["a", "a"], "data": [[1, None], [math.nan, 2.5]]}
     parameters = {"n": 1, "gap": math.nan, "text": "3", "list": [1], "other": {}, "frame": frame}
+    parameters["no columns"] = {"index": [1], "data": [[1]]}
     mistyped = {"model_version": 7, "trained_features": "x", "metrics": {"val_accuracy": "0.9"}}
     contents = {
         "top.model": None,

@@ -5,7 +5,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
 from hivegauge.config import ForestSettings
-from hivegauge.models.explain import explain
+from hivegauge.models.explain import explain_answers
 from hivegauge.models.forest import Forest, feature_array, fit_forest, weighted_examples
 from hivegauge.operators.features import NoTrainingRowsError
 from hivegauge.operators.metrics import confusion_matrix, scores
@@ -91,7 +91,7 @@ def test_misuse_is_refused(spark, rows, forest, tmp_path):
 def test_contributions_add_up_to_the_probability(spark, trained, size):
     scorer = trained[1].scorer
     readings = small_frame(spark, hive_readings(32, 2, seed=9), READING)
-    explained = explain(readings, scorer, ["row_id"], size).collect()
+    explained = explain_answers(readings, scorer, ["row_id"], size).collect()
     assert len(explained) == 64
     for row in explained:
         assert row.explained_size == (size or row.predicted_strength)

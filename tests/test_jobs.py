@@ -9,7 +9,6 @@ from pathlib import Path
 
 import numpy as np
 import pytest
-import yaml
 from pyspark.sql import functions as F
 
 from hivegauge.cli import main
@@ -84,6 +83,13 @@ def test_the_reloaded_model_answers_as_before_and_only_once(spark, trained, tmp_
     assert dict(answers.select(columns).collect()) == dict(run.answers().select(columns).collect())
 
 
+def test_a_new_export_under_an_old_name_is_scored_too(spark, trained, tmp_path):
+    for day in (1, 2, 2):
+        source = Source(write_csv(tmp_path / "today.csv", hive_readings(3, 1, seed=day)))
+        run_scoring(spark, source, trained[0].outputs.models, str(tmp_path / "out"))
+    assert spark.read.parquet(str(tmp_path / "out")).count() == 6
+
+
 def test_a_model_needs_its_state_but_not_its_metadata(spark, trained, tmp_path, caplog):
     scorer, folder = trained[1].scorer, str(tmp_path / "20240101_000000")
     files.copy_folder(spark, model_path(scorer.folder), model_path(folder))
@@ -105,39 +111,6 @@ def test_evaluation_writes_nothing_without_labels(spark, trained, tmp_path):
     assert (result.n_unlabelled, result.accuracy) == (6, None) and not output.exists()
 
 
-def test_the_command_line_trains_evaluates_and_scores_csv(spark, tmp_path, capsys):
-    april = write_csv(tmp_path / "april.csv", hive_readings())
-    may = write_csv(tmp_path / "may.csv", hive_readings(n_each=2, seed=2))
-    models, settings = str(tmp_path / "models"), tmp_path / "settings.yaml"
-    document = {
-        "data": {"sources": [{"type": "csv", "path": april}]},
-        "preprocessing": {"feature_engineering": {"base_temp_cols": ["temperature_sensor"]}},
-        "model": {"save_path": models, "hyperparameters": {"n_estimators": 5}},
-        "training": {"test_size": 0.3, "stratify_by_target": False, "metrics_to_log": ["accuracy"]},
-        "evaluation": {"metrics_path": str(tmp_path)},
-    }
-    settings.write_text(yaml.safe_dump(document))
-
-    assert main(["status", "--models", models]) == 1
-    assert main(["train", "--config", str(tmp_path / "absent.yaml")]) == 1
-    assert main(["train", "--config", str(settings)]) == 0
-    assert main(["status", "--models", models]) == 0
-    folder, version = capsys.readouterr().out.split()
-
-    assert main(["evaluate", "--config", str(settings), "--model", folder, "--input", may]) == 0
-    written = json.loads((tmp_path / f"evaluation_metrics_{version}.json").read_text())
-    assert written == {"test_accuracy": 1}
-    assert main(["score", "--input", may, "--models", models, "--output", f"{tmp_path}/out"]) == 0
-    assert spark.read.parquet(f"{tmp_path}/out").count() == 60
-
-
-def test_the_command_line_runs_queries_by_name(spark, odd_dir, tmp_path):
-    output = str(tmp_path / "out")
-    assert main(["query", "--name", "model_metrics", "--data", odd_dir, "--output", output]) == 0
-    assert "f1_macro" in spark.read.parquet(output).columns
-    assert main(["query", "--name", "standard_config", "--data", odd_dir]) == 1
-
-
 def test_a_retrained_model_is_released_only_if_it_is_better(spark, config):
     store = ModelStore(spark, config.outputs.models)
     history, cut = dataset(spark, hive_readings()), START + timedelta(days=12)

@@ -1,18 +1,23 @@
 """The model queries with their full settings: whole results, and accuracy on unseen rows."""
 
 import math
-from functools import cache
 
 import pandas as pd
 import pytest
 
+from hivegauge.cli import named_queries
 from hivegauge.plans import features_sql, intake_sql, streams, training
 from tests.support import data_dir, run_sql
 
 
 @pytest.fixture(scope="module")
-def result(spark):
-    return cache(lambda query: query(spark, data_dir("sf0.01")).toArrow().to_pandas())
+def result(request, in_background):
+    """The rows of a query. A test that is named after a query has it started ahead."""
+    folder, queries = data_dir("sf0.01"), named_queries()
+    for test in request.session.items:
+        if test.module is request.module and (name := test.name.removeprefix("test_")) in queries:
+            in_background(queries[name], folder)
+    return lambda query: in_background(query, folder).result().to_pandas()
 
 
 def sql(statement):
@@ -67,7 +72,8 @@ def test_score_batch(result):
     assert list(probabilities.idxmax(axis=1)) == list(rows.predicted_strength)
 
 
-def test_evaluate_model_agrees_with_a_separately_trained_scoring_run(result):
+def test_evaluate_model(result):
+    """The two queries train separately, so this also shows that training is repeatable."""
     cells, rows = result(training.evaluate_model), with_later_labels(result(training.score_batch))
     labelled = rows.dropna(subset="colony_size")
     counts = labelled.groupby(["colony_size", "predicted_strength"]).size()

@@ -35,21 +35,24 @@ SCALE_SENSITIVE = (
 )
 
 
-def check(spark, name, folder):
-    query, sql = STATED[name]
-    assert_same_rows(query(spark, folder).toArrow(), run_sql(sql, folder))
+@pytest.fixture(scope="module")
+def folders(request, in_background, odd_dir):
+    places = {"supplied": data_dir("sf0.01"), "with_odd_rows": odd_dir}
+    for test in request.session.items:
+        if test.originalname == "test_query_equals_sql":
+            chosen = test.callspec.params
+            in_background(STATED[chosen["name"]][0], places[chosen["tables"]])
+    return places
 
 
+@pytest.mark.parametrize("tables", ["supplied", "with_odd_rows"])
 @pytest.mark.parametrize("name", STATED)
-def test_on_the_supplied_tables(spark, name):
-    check(spark, name, data_dir("sf0.01"))
-
-
-@pytest.mark.parametrize("name", STATED)
-def test_with_odd_rows(spark, odd_dir, name):
-    check(spark, name, odd_dir)
+def test_query_equals_sql(in_background, folders, name, tables):
+    (query, sql), folder = STATED[name], folders[tables]
+    assert_same_rows(in_background(query, folder).result(), run_sql(sql, folder))
 
 
 @pytest.mark.parametrize("name", SCALE_SENSITIVE)
-def test_with_odd_rows_as_if_huge(spark, as_if_huge, odd_dir, name):
-    check(spark, name, odd_dir)
+def test_query_equals_sql_as_if_huge(spark, as_if_huge, odd_dir, name):
+    query, sql = STATED[name]
+    assert_same_rows(query(spark, odd_dir).toArrow(), run_sql(sql, odd_dir))

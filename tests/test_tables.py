@@ -95,9 +95,9 @@ def test_merging_an_export_again_changes_nothing(spark, odd_dir, tmp_path):
 def test_an_export_is_folded_into_the_statistics_once(spark, tmp_path):
     export = small_frame(spark, hive_readings(3, 4), READING)
     without_signal = export.withColumn(SIGNAL, F.lit(None).cast("double"))
-    refresh.start_statistics(without_signal, "april", str(tmp_path), Preprocessing())
+    refresh.fold_in_export(without_signal, "april", str(tmp_path), Preprocessing())
     for _ in range(2):
-        refresh.fold_in_export(export, "may", str(tmp_path))
+        refresh.fold_in_export(export, "may", str(tmp_path), Preprocessing())
 
     signal_means = dict(export.groupBy("sensor_id").avg(SIGNAL).collect())
     for row in refresh.read_statistics(spark, str(tmp_path)).collect():
