@@ -60,6 +60,7 @@ class TrainingRun:
     rows: DataFrame
 
     def answers(self) -> DataFrame:
+        """The rows of both splits with the forest's answer for each."""
         return self.scorer.forest.predict(self.rows)
 
 

@@ -1,7 +1,7 @@
 """A saved Spark ML forest as flat arrays, for scoring Arrow batches.
 
 Spark ML walks linked node objects one row at a time. Moving a whole batch down each tree with array
-lookups gives the same probabilities about ten times faster, and scoring is the costliest thing that
+lookups gives the same probabilities several times faster, and scoring is the costliest thing that
 happens to a reading.
 """
 

@@ -101,25 +101,32 @@ class KeyedTable:
             self.replace(self.read())
 
     def read(self) -> DataFrame:
-        """The table as it is now; later writes do not change the returned frame."""
+        """The table as it is now; later writes do not change the returned frame.
+
+        The oldest write is only joined to the changed keys, so it is not shuffled if they are few.
+        """
         writes = self._current_writes()
         if not writes:
             raise FileNotFoundError(f"No table at {self.path}")
-        newest = self.spark.read.parquet(writes[-1].path)
+        base = self.spark.read.parquet(writes[0].path)
         if len(writes) == 1:
-            return newest
-        reader = self.spark.read.schema(newest.schema)
-        parts = [reader.parquet(w.path).withColumn("_write", F.lit(w.number)) for w in writes]
-        replaced = [name for name in newest.columns if name not in (*self.keys, *self.summed)]
-        merged = (
-            reduce(DataFrame.unionByName, parts)
-            .groupBy(*self.keys)
-            .agg(
-                F.max_by(F.struct(*replaced), "_write").alias("_newest"),
-                *[F.sum(name).alias(name) for name in self.summed],
-            )
+            return base
+        reader = self.spark.read.schema(base.schema)
+        later = [reader.parquet(w.path).withColumn("_write", F.lit(w.number)) for w in writes[1:]]
+        changes = reduce(DataFrame.unionByName, later)
+        changed_keys = changes.select(*[F.col(key).alias(f"_{key}") for key in self.keys])
+        is_changed = [F.col(key).eqNullSafe(F.col(f"_{key}")) for key in self.keys]
+        if self.summed:
+            counts = base.select(*self.keys, *self.summed).join(changed_keys, is_changed, "semi")
+            changes = changes.unionByName(counts, allowMissingColumns=True)
+
+        replaced = [name for name in base.columns if name not in (*self.keys, *self.summed)]
+        merged = changes.groupBy(*self.keys).agg(
+            F.max_by(F.struct(*replaced), "_write").alias("_newest"),
+            *[F.sum(name).alias(name) for name in self.summed],
         )
-        return merged.select(*self.keys, *self.summed, "_newest.*").select(*newest.columns)
+        unchanged = base.join(changed_keys, is_changed, "anti")
+        return unchanged.unionByName(merged.select(*self.keys, *self.summed, "_newest.*"))
 
     def _current_writes(self) -> list[_Write]:
         """The last full copy and the upserts after it, oldest first."""

@@ -47,7 +47,7 @@ def _readings(first_sensor: int) -> list[dict]:
 
 
 def _csv_lines() -> list[dict]:
-    # Deliberately corrupted exports.
+    # Corrupted exports, made up for the tests.
     values = [
         "7.0,2024-04-01 10:00:00,1e1, .5 ,L",
         '"8","2024-04-01T10:00:00+02:00","NA",+5.,"a ""b"", c"',
@@ -67,7 +67,7 @@ def _csv_lines() -> list[dict]:
     files = {
         "odd/values.csv": [HEADER, *values],
         "odd/backup_values.csv": [HEADER, *reversed(values)],
-        "odd/backup_alone.csv": ["﻿" + HEADER + ",size", "1,,2,3,S,M"],
+        "odd/backup_alone.csv": ["\ufeff" + HEADER + ",size", "1,,2,3,S,M"],
         "odd/backup_backup_alone.csv": [HEADER, "2,,2,3,S"],
         "backup_odd/rootless.csv": [HEADER],
         "backup_top.csv": [HEADER],
@@ -84,7 +84,7 @@ def _csv_lines() -> list[dict]:
 
 
 def _requests() -> list[dict]:
-    # Deliberately corrupted bodies.
+    # Corrupted bodies, made up for the tests.
     good = '{"sensor_id": 1, "timestamp": ""}'
     bodies = [
         *[good] * 2,
@@ -145,7 +145,7 @@ def _runs() -> list[dict]:
 
 
 def _model_files() -> list[dict]:
-    # Deliberately corrupted metadata and state.
+    # Corrupted metadata and state, made up for the tests.
     frame = {"index": [1, 2], "columns": ["a", "a"], "data": [[1, None], [math.nan, 2.5]]}
     parameters = {"n": 1, "gap": math.nan, "text": "3", "list": [1], "other": {}, "frame": frame}
     parameters["no columns"] = {"index": [1], "data": [[1]]}

@@ -178,7 +178,7 @@ def test_the_legacy_model_is_replaced_by_the_next(spark, config, tmp_path):
         run_legacy_scoring(readings, folder)
     run_legacy_training(spark, config.source, folder, config.forest)
 
-    # A deliberately corrupted source, whose backup knows only small colonies.
+    # A corrupted source, made up for the test, whose backup knows only small colonies.
     (tmp_path / "later.parquet").write_text("not Parquet")
     small_colonies = [row | {LABEL: "S"} for row in hive_readings()]
     write_rows(tmp_path / "backup_later.parquet", small_colonies, READING)

@@ -20,6 +20,7 @@ from hivegauge.sources.requests import parse_requests
 from tests.odd_tables import HEADER
 from tests.support import hive_readings, session_settings, write_rows
 
+# Made up for the tests, as are the corrupted lines and bodies below.
 EXPORT = f"{HEADER}\n1,2024-04-01T00:00:00Z,30.5,NA,L\n\n2,,31,12,M\n"
 
 

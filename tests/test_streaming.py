@@ -108,7 +108,7 @@ def test_each_request_is_answered_once_as_in_a_batch(spark, trained, odd_dir, tm
 def test_csv_files_are_loaded_once_as_they_land(spark, tmp_path):
     inbox, output = tmp_path / "in", f"{tmp_path}/out"
     inbox.mkdir()
-    # Deliberately corrupted exports.
+    # Corrupted exports, made up for the test.
     arrivals = [
         {"a.csv": f'{HEADER}\n1,,30,9,L\n\nx,,30,9,L\n2,"open\n', "backup_b.csv": f"{HEADER}\n1\n"},
         {"b.csv": f"{HEADER}\n1\n1\n", "c.csv": "sensor_id\n1\n"},
