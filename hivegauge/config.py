@@ -86,6 +86,7 @@ class ForestSettings:
     n_estimators: int = 100
     max_depth: int | None = 10
     min_samples_leaf: int = 2
+    min_samples_split: int = 5
     criterion: str = "gini"
     max_features: str | int | float | None = "sqrt"
     bootstrap: bool = True
@@ -198,5 +199,5 @@ def _forest_settings(given: Mapping[str, Any]) -> ForestSettings:
     known = {entry.name for entry in fields(ForestSettings)}
     if ignored := sorted(given.keys() - known):
         log.warning("Spark's random forest has no setting for %s; ignored", ignored)
-    unlimited = ForestSettings(max_depth=None, min_samples_leaf=1)
+    unlimited = ForestSettings(max_depth=None, min_samples_leaf=1, min_samples_split=2)
     return replace(unlimited, **{name: given[name] for name in given.keys() & known})

@@ -1,7 +1,7 @@
 """The colony-size classifier: Spark ML's random forest over named features and text labels."""
 
 import math
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -42,15 +42,14 @@ def feature_array(features: Sequence[str]) -> Column:
 class Forest:
     """A trained forest: a Spark ML model folder, and a signature that names what is in it.
 
-    ``classes`` are in ascending order. ``importances`` are the features' shares of the decrease in
-    impurity, from the largest down; equal ones stay in feature order.
+    ``classes`` are in ascending order.
     """
 
     spark: SparkSession
     path: str
     features: tuple[str, ...]
     classes: tuple[str, ...]
-    importances: Mapping[str, float]
+    min_samples_split: int
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "Forest":
@@ -59,12 +58,17 @@ class Forest:
         except FileNotFoundError:
             raise NotFittedError(f"No trained model at {path}") from None
         features, classes = tuple(signature["features"]), tuple(signature["classes"])
-        ranked = sorted(zip(features, signature["importances"]), key=lambda entry: -entry[1])
-        return cls(spark, path, features, classes, dict(ranked))
+        return cls(spark, path, features, classes, signature["min_samples_split"])
 
     @cached_property
     def trees(self) -> Trees:
-        return read_trees(self.spark, self.path, len(self.classes))
+        return read_trees(self.spark, self.path, len(self.classes), self.min_samples_split)
+
+    @cached_property
+    def importances(self) -> dict[str, float]:
+        """The features' importances from the largest down; equal ones stay in feature order."""
+        shares = self.trees.importances(len(self.features)).tolist()
+        return dict(sorted(zip(self.features, shares), key=lambda entry: -entry[1]))
 
     @cached_property
     def _probabilities(self) -> Callable[[Column], Column]:
@@ -142,8 +146,11 @@ def fit_forest(
     spark = examples.sparkSession
     path = path or fresh_path(spark, "model")
     model.write().session(spark).save(path)
-    importances = model.featureImportances.toArray().tolist()
-    signature = {"features": list(features), "classes": list(classes), "importances": importances}
+    signature = {
+        "features": list(features),
+        "classes": list(classes),
+        "min_samples_split": settings.min_samples_split,
+    }
     # Written last, the signature also marks the model as complete.
     files.write_json(spark, f"{path}/{_SIGNATURE}", signature)
     return Forest.load(spark, path)

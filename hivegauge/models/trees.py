@@ -25,6 +25,16 @@ class Trees(NamedTuple):
     feature: np.ndarray
     threshold: np.ndarray
     votes: np.ndarray
+    decrease: np.ndarray
+
+    def importances(self, n_features: int) -> np.ndarray:
+        """Each feature's share of a tree's ``decrease`` in impurity, averaged over the trees."""
+        tree = np.searchsorted(self.roots, np.arange(len(self.feature)), side="right") - 1
+        per_tree = np.zeros((len(self.roots), n_features))
+        np.add.at(per_tree, (tree, self.feature), self.decrease)
+        splitting = per_tree[per_tree.any(axis=1)]
+        shares = splitting / splitting.sum(axis=1, keepdims=True)
+        return shares.sum(axis=0) / max(len(shares), 1)
 
     def levels(self) -> list[np.ndarray]:
         """The nodes that split, level by level from the roots down."""
@@ -35,8 +45,12 @@ class Trees(NamedTuple):
         return levels
 
 
-def read_trees(spark: SparkSession, model_folder: str, n_classes: int) -> Trees:
-    """Read the node table of a saved model. The ``votes`` of one leaf per tree add up to 1."""
+def read_trees(spark: SparkSession, model_folder: str, n_classes: int, min_split: int) -> Trees:
+    """Read the node table of a saved model. The ``votes`` of one leaf per tree add up to 1.
+
+    Spark has no minimum size for a node to be split, so nodes of fewer than ``min_split`` rows are
+    made leaves here. Trees grow from the top down, so that is the same as not having split them.
+    """
     nodes = (
         spark.read.parquet(f"{model_folder}/data")
         .select("treeID", "nodeData.*")
@@ -46,6 +60,7 @@ def read_trees(spark: SparkSession, model_folder: str, n_classes: int) -> Trees:
             F.array("leftChild", "rightChild").alias("children"),
             F.greatest("split.featureIndex", F.lit(0)).alias("feature"),
             F.zeroifnull(F.get("split.leftCategoriesOrThreshold", 0)).alias("threshold"),
+            "gain",
             F.slice("impurityStats", 1, n_classes).alias("counts"),
         )
         .toArrow()
@@ -59,13 +74,15 @@ def read_trees(spark: SparkSession, model_folder: str, n_classes: int) -> Trees:
     position, node_id = np.arange(len(nodes))[:, None], nodes["id"].to_numpy()[:, None]
     roots = np.flatnonzero(node_id == 0)
     totals = counts.sum(axis=1, keepdims=True)
+    is_leaf = (children[:, :1] < 0) | (totals < min_split)
     return Trees(
         roots,
-        np.where(children < 0, position, position - node_id + children),
+        np.where(is_leaf, position, position - node_id + children),
         nodes["feature"].to_numpy().astype(np.intp),
         nodes["threshold"].to_numpy(),
         # A tree whose bootstrap drew no row does not vote.
         counts / np.maximum(totals, 1) / max(np.count_nonzero(totals[roots]), 1),
+        np.where(is_leaf[:, 0], 0, totals[:, 0] * nodes["gain"].to_numpy()),
     )
 
 

@@ -15,7 +15,8 @@ from hivegauge.schema import READING
 from tests.support import frame_of, hive_readings, session_settings
 
 FEATURES = ["x", "noise", "constant"]
-SMALL = ForestSettings(n_estimators=7, max_depth=5)
+# Without a minimum split size, as in Spark ML itself.
+SMALL = ForestSettings(n_estimators=7, max_depth=5, min_samples_split=2)
 
 
 @pytest.fixture(scope="module")
@@ -56,6 +57,20 @@ def test_importances_are_ranked_shares(forest):
     assert list(forest.importances) == FEATURES
     assert sum(forest.importances.values()) == pytest.approx(1)
     assert forest.importances["constant"] == 0
+    of_spark_ml = RandomForestClassificationModel.load(forest.path).featureImportances
+    assert list(forest.importances.values()) == pytest.approx(of_spark_ml.toArray(), abs=1e-12)
+
+
+@pytest.mark.parametrize(("n_rows", "share", "said"), [(4, 0.5, "L"), (5, 1, "S")])
+def test_a_node_needs_five_rows_to_be_split(spark, n_rows, share, said):
+    given = [(1, 0, 0, "S")] * 2 + [(0, 0, 0, "L")] * (n_rows - 2)
+    rows = frame_of(spark, given, "x double, noise double, constant double, label string")
+    forest = fitted(rows, ForestSettings(n_estimators=2, bootstrap=False, max_features=None))
+    answer = forest.predict(rows).first()
+    assert answer.prediction_probabilities["S"] == share
+    # A tie goes to the first class.
+    assert answer.predicted_strength == said
+    assert forest.importances["x"] == n_rows - 4
 
 
 @pytest.mark.parametrize(("n_rare", "answer"), [(1, "L"), (2, "S")])
