@@ -32,10 +32,14 @@ def shared_folder(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
+def unused_name(purpose: str) -> str:
+    return f"{purpose}-{uuid.uuid4().hex}"
+
+
 def fresh_path(spark: SparkSession, purpose: str) -> str:
     """An unused path in the shared folder."""
     parent = _scope.get() or f"{shared_folder(spark)}/hivegauge"
-    return f"{parent}/{purpose}-{uuid.uuid4().hex}"
+    return f"{parent}/{unused_name(purpose)}"
 
 
 @contextmanager
@@ -53,12 +57,15 @@ def temporary_scratch(spark: SparkSession) -> Iterator[None]:
 
 
 def materialize(
-    df: DataFrame, path: str | None = None, partition_by: Sequence[str] = ()
+    df: DataFrame,
+    path: str | None = None,
+    partition_by: Sequence[str] = (),
+    compression: str | None = None,
 ) -> DataFrame:
     """Write a Parquet table and read it back: for wide results whose readers prune columns."""
     spark = df.sparkSession
     path = path or fresh_path(spark, "table")
-    df.write.partitionBy(*partition_by).parquet(path)
+    df.write.partitionBy(*partition_by).parquet(path, compression=compression)
     return spark.read.schema(df.schema).parquet(path)
 
 
