@@ -30,7 +30,7 @@ def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of near copies, keep one row of the smallest ``doc_id``. Texts without words are no copies."""
+    """Of near copies, keep one row of the smallest ``doc_id``. Wordless texts are no copies."""
     return drop_near_duplicates(docs, NearDuplicates(shingle_words=5, threshold=0.8))
 
 

@@ -1,8 +1,8 @@
 """Finding benchmark items in a corpus, also where their numbers, names or units were changed.
 
 The template windows of the benchmark are the build side of a hash join that runs where the texts
-are, so no window of the corpus is shuffled. A benchmark is measured first, and one that is too large
-for a single index is joined in several passes.
+are, so no window of the corpus is shuffled. A benchmark is measured first, and one that is too
+large for a single index is joined in several passes.
 """
 
 import math

@@ -20,7 +20,8 @@ def labelled_examples(
     """
     texts = docs.select("doc_id", whole_text()).withColumn("hash", F.xxhash64("text"))
     sizes = texts.select("doc_id", "hash", F.octet_length("text").alias("size")).where("size > 0")
-    offered = materialize(sizes.join(known_labels(labels, label), "doc_id").drop("doc_id").distinct())
+    labelled = sizes.join(known_labels(labels, label), "doc_id")
+    offered = materialize(labelled.drop("doc_id").distinct())
     chosen = []
     for value in (0, 1):
         remaining = max_bytes
@@ -35,7 +36,7 @@ def labelled_examples(
 
 
 def known_labels(labels: DataFrame, label: str) -> DataFrame:
-    """One ``label`` per ``doc_id``. Values other than 0 and 1, and contradicted ones, are unknown."""
+    """One ``label`` per ``doc_id``. Only uncontradicted values of 0 or 1 count."""
     value = F.col(label).try_cast("double")
     given = labels.where(value.isin(0, 1)).select("doc_id", value.cast("int").alias("label"))
     ends = given.groupBy("doc_id").agg(F.min("label").alias("label"), F.max("label").alias("most"))

@@ -47,9 +47,9 @@ def extract_main_text(
     joined by line feeds in page order. See ``induce_wrappers`` for the parameters.
 
     Null, empty and textless pages give the empty text, and pages of any length or depth are read
-    whole. Rows without a URL form one host. A host's only page is judged by its markup alone. Copies
-    of a page count once and each get their text. Of equally good regions the first is taken. Other
-    columns are ignored, and an empty table gives no rows.
+    whole. Rows without a URL form one host. A host's only page is judged by its markup alone.
+    Copies of a page count once and each get their text. Of equally good regions the first is taken.
+    Other columns are ignored, and an empty table gives no rows.
     """
     aligned = materialize(align_pages(pages), compression="zstd")
     wrappers = materialize(induce_wrappers(aligned, constant_share, min_pages, rotation))
@@ -88,7 +88,7 @@ def align_pages(pages: DataFrame) -> DataFrame:
     def align(batch: pa.RecordBatch) -> pa.RecordBatch:
         samples = map(json.loads, strings_of(batch["sample"]))
         columns = zip(*map(lay_out, strings_of(batch["text"]), samples))
-        layout = {field.name: pa.array(values, field.type) for field, values in zip(fields, columns)}
+        layout = {field.name: pa.array(rows, field.type) for field, rows in zip(fields, columns)}
         return pa.record_batch({name: batch[name] for name in ("page_id", "url", "host")} | layout)
 
     paired = lookup_join(pages, _sample_shapes(pages), ["host"], ["page_id", "url"], "inner")
@@ -105,10 +105,12 @@ def _sample_shapes(pages: DataFrame) -> DataFrame:
 
     pages = pages.select("host", "text", F.xxhash64("text").alias("page"))
     layout = F.xxhash64(F.regexp_extract_all("text", F.lit(_CONTAINER_TAG)))
-    layouts = pages.groupBy("host", layout).agg(F.count("*").alias("n"), F.min("page").alias("page"))
+    layouts = pages.groupBy("host", layout).agg(
+        F.count("*").alias("n"), F.min("page").alias("page")
+    )
     chosen = layouts.groupBy("host").agg(F.max(F.struct("n", "page")).page.alias("page"))
-    samples = lookup_join(pages, materialize(chosen), ["host", "page"], ["text"], "inner").distinct()
-    return materialize(map_texts(samples, shapes, "host string, sample string"))
+    samples = lookup_join(pages, materialize(chosen), ["host", "page"], ["text"], "inner")
+    return materialize(map_texts(samples.distinct(), shapes, "host string, sample string"))
 
 
 def induce_wrappers(

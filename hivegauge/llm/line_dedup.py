@@ -43,8 +43,8 @@ def drop_boilerplate_lines(
 
     Blank lines always stay. Null and empty texts stay as they are but count as pages, and so does
     each repeated row. A text of nothing but boilerplate becomes empty. Rows without an address form
-    one host, and a line exactly at ``max_share`` stays. The work is linear in a text's length. Other
-    columns pass through, and an empty table gives no rows.
+    one host, and a line exactly at ``max_share`` stays. The work is linear in a text's length.
+    Other columns pass through, and an empty table gives no rows.
     """
     boilerplate = boilerplate_lines(docs, address, max_share, min_pages).select("host", "line")
     key = content_key("doc_id", address, "text")

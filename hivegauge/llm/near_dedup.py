@@ -47,7 +47,8 @@ class NearDuplicates:
     half_rows: int = 3
 
     def __post_init__(self) -> None:
-        if not 0 < self.threshold <= 1 or min(self.shingle_words, self.half_keys, self.half_rows) < 1:
+        counts = self.shingle_words, self.half_keys, self.half_rows
+        if not 0 < self.threshold <= 1 or min(counts) < 1:
             raise ValueError("The threshold must be in (0, 1], and the counts at least 1")
 
     @property
@@ -264,6 +265,7 @@ def _verified(pairs: DataFrame, texts: DataFrame, rule: NearDuplicates) -> DataF
         shuffle_partitions(pairs.sparkSession), "member"
     )
     paired = paired.join(texts, "member").where(F.col("doc_id") != F.col("other_id"))
-    ends = F.greatest("doc_id", "other_id").alias("node"), F.least("doc_id", "other_id").alias("root")
+    ids = "doc_id", "other_id"
+    ends = F.greatest(*ids).alias("node"), F.least(*ids).alias("root")
     contents = [F.col(name).cast("binary") for name in ("text", "other_text")]
     return map_texts(paired.select(*ends, *contents), links, "node long, root long")

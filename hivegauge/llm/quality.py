@@ -81,7 +81,8 @@ def drop_low_quality(
     docs: DataFrame, labels: DataFrame, address: Column | str = "source", threshold: float = 0.5
 ) -> DataFrame:
     """The rows that ``score_quality`` keeps, with their columns unchanged."""
-    nested = docs.select("doc_id", "text", address, whole_row()).toDF("doc_id", "text", "url", "row")
+    nested = docs.select("doc_id", "text", address, whole_row())
+    nested = nested.toDF("doc_id", "text", "url", "row")
     return score_quality(nested, labels, "url", threshold).where("kept").select("row.*")
 
 

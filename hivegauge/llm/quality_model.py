@@ -77,7 +77,7 @@ class QualityModel(NamedTuple):
 
 
 def fit_quality_model(texts: Sequence[str], labels: np.ndarray) -> QualityModel | None:
-    """Fit with both classes weighing the same, which leaves the prior out. None if one is absent."""
+    """Weigh both classes the same, which leaves the prior out. None if one class is absent."""
     if len(np.unique(labels)) < 2:
         return None
     parts = bounded_slices([len(text) + 1 for text in texts], _CHARACTERS_AT_ONCE)

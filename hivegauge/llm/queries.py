@@ -94,7 +94,8 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's toxicity. The labels of a fifth are held out, to measure the model on."""
     docs, labels = (corpus_table(spark, data_dir, name) for name in ("documents", "labels"))
     held_out = (F.crc32(F.col("doc_id").cast("string")) % 5).eqNullSafe(0)
-    scored = score_toxicity(docs.select("doc_id", "text"), fit_toxicity(docs, labels.where(~held_out)))
+    model = fit_toxicity(docs, labels.where(~held_out))
+    scored = score_toxicity(docs.select("doc_id", "text"), model)
     score = F.col("toxicity")
     predicted = (score >= 0.5).cast("int").alias("predicted")
     return scored.select("doc_id", held_out.alias("held_out"), score.alias("score"), predicted)

@@ -30,8 +30,8 @@ def annotate(
 ) -> DataFrame:
     """Every row of ``docs`` with ``results`` that are computed from its findings.
 
-    ``key`` is a ``content_key``, and ``findings`` a stored table with at most one row for each.
-    The results see the findings, null where there are none, the ``helpers``, and the struct ``row``.
+    ``key`` is a ``content_key``, and ``findings`` a stored table with at most one row for each. The
+    results see the findings, null where there are none, the ``helpers``, and the struct ``row``.
     """
     joined = lookup_join(docs.select(whole_row(), *key), findings, KEY, ["row.doc_id"])
     return unpack_rows(joined.withColumns(helpers), results)

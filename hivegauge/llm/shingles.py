@@ -52,7 +52,8 @@ def shingle_hashes(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]
 def half_keys(hashes: np.ndarray, sizes: np.ndarray, n_keys: int, rows: int) -> np.ndarray:
     """A matrix of ``n_keys`` keys per set, each the hash of ``rows`` minhashes of its own.
 
-    Two sets of similarity ``s`` agree in a key with probability ``s ** rows``. Empty sets get zeros.
+    Two sets of similarity ``s`` agree in a key with probability ``s ** rows``. Empty sets get
+    zeros.
     """
     seeds = mix(np.arange(1, n_keys * rows + 1, dtype=np.uint64) * GOLDEN)
     multipliers, offsets = seeds.astype(np.uint32) | 1, (seeds >> 32).astype(np.uint32)

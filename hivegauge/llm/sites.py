@@ -3,8 +3,11 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Optional scheme, optional user, the host, optional port, and the first folder of the path.
-_ADDRESS = r"^\s*(?:(?:[A-Za-z][\w+.-]*:)?//)?(?:[^/?#@]*@)?(\[[^\]]*\]|[^/?#:]*)[^/?#]*(?:/([^/?#]*)/)?"
+_ADDRESS = (
+    r"^\s*(?:(?:[A-Za-z][\w+.-]*:)?//)?(?:[^/?#@]*@)?"  # scheme and user, both optional
+    r"(\[[^\]]*\]|[^/?#:]*)[^/?#]*"  # host and port
+    r"(?:/([^/?#]*)/)?"  # first folder
+)
 
 
 def host_of(address: Column | str) -> Column:

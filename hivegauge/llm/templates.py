@@ -102,7 +102,8 @@ def _word_list() -> tuple[HashTable, np.ndarray]:
 
 def _tokens_by_shape(texts: Sequence[str]) -> Tokens:
     # The sharp s is spelt out, because upper case does so and cannot be undone.
-    points, borders = code_points([characters.normalized(text).replace("ß", "ss") for text in texts])
+    spelt_out = [characters.normalized(text).replace("ß", "ss") for text in texts]
+    points, borders = code_points(spelt_out)
     classes = characters.classes_of(points)
     shape = np.minimum(classes, characters.LOWER) * (classes >= characters.DIGIT)
     is_digit = classes == characters.DIGIT
@@ -207,7 +208,7 @@ class TemplateIndex:
 
 
 def slot_consistency(old: Sequence[int], new: Sequence[int]) -> float:
-    """The share of slots that agree with a one-to-one substitution, built from the commonest pairs."""
+    """The share of slots that follow the one-to-one substitution of the commonest pairs."""
     n_agreeing, used_old, used_new = 0, set(), set()
     for (before, after), count in Counter(zip(old, new)).most_common():
         if before not in used_old and after not in used_new:

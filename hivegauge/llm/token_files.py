@@ -153,10 +153,10 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
             with system.open_input_file(f"{path}/{entry['file']}") as file:
                 shard = ShardReader(file)
                 documents, ids = shard.documents, shard.read(0, shard.n_tokens)
-            n_tokens = documents["n_tokens"].copy()
+            doc_id, n_tokens, is_null = (documents[name].copy() for name in _DOCUMENT.names)
             yield pa.record_batch(
                 {
-                    "doc_id": pa.array(documents["doc_id"].copy(), mask=documents["is_null"].copy()),
+                    "doc_id": pa.array(doc_id, mask=is_null),
                     "start": entry["start"] + borders_of(n_tokens)[:-1],
                     "n_tokens": n_tokens,
                     "ids": binary_column(ids, n_tokens),

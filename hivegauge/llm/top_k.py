@@ -121,4 +121,5 @@ def _search_block(meeting: pa.StructScalar, k: int) -> Iterator[pa.RecordBatch]:
         query_ids = some.field("vec_id").to_numpy()
         weights = _matrix(some.field("vector"), len(minimum))[:, : len(minimum)]
         query, row, score = top_rows(index, weights, query_ids[:, None] != vec_ids, k)
-        yield pa.record_batch({"query_id": query_ids[query], "vec_id": vec_ids[row], "score": score})
+        found = {"query_id": query_ids[query], "vec_id": vec_ids[row], "score": score}
+        yield pa.record_batch(found)

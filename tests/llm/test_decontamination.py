@@ -31,7 +31,8 @@ def test_copies_are_found_in_any_case_and_spacing(copy):
 
 
 def test_other_values_are_found_only_if_they_are_substituted_consistently():
-    found = leaks(VARIANT, INCONSISTENT, f"{INCONSISTENT} {VARIANT}", QUESTION.replace("12 km", "9km"))
+    other_number = QUESTION.replace("12 km", "9km")
+    found = leaks(VARIANT, INCONSISTENT, f"{INCONSISTENT} {VARIANT}", other_number)
     assert {key: leak[2:] for key, leak in found.items()} == {
         (0, 0): (1.0, 9),
         (2, 0): (1.0, 9),

@@ -17,7 +17,7 @@ from tests.llm.corpus import bag, prose, supplied, table
 from tests.support import data_dir
 
 PAGE = "page_id long, url string, html string"
-MARKUP = "<p> </p> <div> </div> <a href=x> </a> <li> <td> <h1> <script> <svg> <![x <!-- & < x".split()
+MARKUP = "<p> </p> <div> </div> <a href=x> </a> <li> <td> <h1> <script> <svg> <![x <!-- & <".split()
 
 
 def shape(page):
@@ -31,7 +31,7 @@ def shape(page):
         ("<p>a &amp;\n <b>b</b>c&nbsp;&#233;&lt;p&gt;<p>d<br>e", ["a & bc é<p>", "d", "e"]),
         ('<title>t</title><script>x="</p>"</script><style>p{}</style><!-- c -->a', ["a"]),
         ("<div>a<div>b</div>c</span></div><ul><li>d<li>e</ul>", ["a", "b", "c", "d", "e"]),
-        ('<p hidden>a<p>b<span class="ad">c</span><button>d</button>e<i style="display:none">f', ["be"]),
+        ('<p hidden>a<p>b<b class=ad>c</b><button>d</button>e<i style="display:none">f', ["be"]),
         ("<p>a<![CDATA[b]]><![if x]>c<a href='cut off", ["ac"]),
     ],
 )
@@ -76,8 +76,9 @@ def unmarked_page(i):
 
 def marked_page(i):
     title, *paragraphs = story(i)
-    return f"""<form><div class="page with-sidebar"><header><h1>Site</h1></header><nav>Menu {i}</nav>
-        <div class=cookieNotice>Accept</div><main><article><header><h1>{title}</h1><p>By me</header>
+    return f"""<form><div class="page with-sidebar"><header><h1>Site</h1></header>
+        <nav>Menu {i}</nav><div class=cookieNotice>Accept</div>
+        <main><article><header><h1>{title}</h1><p>By me</header>
         {"".join(f"<section><p>{text}</section><div class=ad>Ad {i}</div>" for text in paragraphs)}
         </article><section id=comments><article><p>{prose(-i - 1, 300)}</article></section></main>
         <aside><p>{prose(i + 500, 90)}</aside><footer>Page {i}</footer></div></form>"""

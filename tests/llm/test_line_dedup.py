@@ -10,7 +10,7 @@ from tests.support import assert_same_rows, data_dir, frame_of, run_sql
 def test_lines_are_judged_against_their_own_host(spark, any_scale):
     long_text = "\n".join(f"line {i}" for i in range(50_000))
     # Each case is a row, followed by the text that must remain and the number of lines dropped.
-    cases = [(i, f"Menu\n\nown {i}\n Menu\r", f"https://A.test/{i}", f"\nown {i}", 2) for i in range(60)]
+    cases = [(i, f"Menu\n\n{i}\n Menu\r", f"https://A.test/{i}", f"\n{i}", 2) for i in range(60)]
     cases += [(60, "Menu", "a.test", "", 1), (None, "x\nMenu", "a.test", "x", 1)] * 2
     cases += [(61, long_text.replace("\n", "\nMenu\n"), "a.test", long_text, 49_999)]
     cases += [(62, "again\n" * 99, "a.test", "again\n" * 99, 0)]

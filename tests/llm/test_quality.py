@@ -19,12 +19,15 @@ def priors_of(spark, sites):
         for belief in [0.5] + [1.0] * n_good + [0.0] * n_bad
     ]
     found = with_site_priors(frame_of(spark, [(i, i, *x) for i, x in enumerate(pages)], PAGE))
-    return {(row.host, row.section): row.site_prior for row in found.where("belief = 0.5").collect()}
+    undecided = found.where("belief = 0.5").collect()
+    return {(row.host, row.section): row.site_prior for row in undecided}
 
 
 def test_sparse_sites_shrink_toward_the_level_above(spark, any_scale):
-    sites = {(f"good{i}", s): (45 - 8 * (s == "b"), 5 + 8 * (s == "b")) for i in range(6) for s in "ab"}
-    sites |= {(f"bad{i}", s): (5 + 8 * (s == "b"), 45 - 8 * (s == "b")) for i in range(6) for s in "ab"}
+    sites = {}
+    for i in range(6):
+        sites |= {(f"good{i}", "a"): (45, 5), (f"good{i}", "b"): (37, 13)}
+        sites |= {(f"bad{i}", "a"): (5, 45), (f"bad{i}", "b"): (13, 37)}
     sites |= {("good0", "new"): (0, 0), ("bad0", "new"): (0, 0), ("good1", "spam"): (0, 60)}
     sites |= {("sparse", "a"): (0, 1), ("unseen", "a"): (0, 0)}
     prior = priors_of(spark, sites)
@@ -45,7 +48,7 @@ def test_sites_that_differ_only_by_chance_get_the_same_prior(spark):
 
 
 def test_the_site_decides_where_the_text_cannot(spark):
-    rows = [(i, prose(0, 50), f"http://{'good' if i % 2 else 'bad'}{i % 6}.test/") for i in range(120)]
+    rows = [(i, prose(0, 50), f"http://host{i % 6}.test/") for i in range(120)]
     labels = table(spark, [(i, i % 2) for i in range(100)], LABEL)
     kept = drop_low_quality(table(spark, rows, SOURCED), labels).collect()
     assert sorted(row.doc_id for row in kept) == list(range(1, 120, 2))
@@ -54,9 +57,9 @@ def test_the_site_decides_where_the_text_cannot(spark):
 
 def test_odd_rows(spark):
     # The junk is made up for the test.
-    rows = [(i, prose(i, 40 + i) if i % 4 else "BUY NOW!!! " * (9 + i), "a.test") for i in range(80)]
+    rows = [(i, prose(i, 40 + i) if i % 4 else "BUY NOW!!! " * (9 + i), "a") for i in range(80)]
     good = [(None, prose(1, 70), None), *[(90, prose(2, 70), "b")] * 2, (91, prose(3, 30_000), "")]
-    bad = [(90, "WIN $$$ " * 30, None), (92, None, "a.test"), (93, "", None), (94, " \n", "b")]
+    bad = [(90, "WIN $$$ " * 30, None), (92, None, "a"), (93, "", None), (94, " \n", "b")]
     labels = [(i, int(i % 4 > 0)) for i in range(80)] + [(1, 1), (None, 0), (90, None)]
     found = score_quality(table(spark, rows + good + bad, SOURCED), table(spark, labels, LABEL))
     found = found.collect()
@@ -73,7 +76,8 @@ def test_empty_tables(spark):
 
 
 def test_held_out_accuracy_on_the_supplied_documents(spark):
-    docs, labels = (queries.corpus_table(spark, data_dir("sf0.1"), t) for t in ("documents", "labels"))
+    folder = data_dir("sf0.1")
+    docs, labels = (queries.corpus_table(spark, folder, name) for name in ("documents", "labels"))
     scored = score_quality(docs, labels.where("doc_id % 3 > 0"), queries.document_address())
     kept = dict(scored.select("doc_id", "kept").collect())
     held_out = [row for row in supplied("labels", "sf0.1") if row["doc_id"] % 3 == 0]

@@ -53,8 +53,9 @@ def test_columns_build_the_sorted_suffixes(tmp_path_factory, strings, memory_row
     pages = list(sorted_suffixes(data, borders, Storage(f"file:{folder}", memory_rows, page_rows)))
     starts, symbols, common = map(np.concatenate, zip(*pages))
 
-    ends = borders[np.searchsorted(borders, starts[len(strings) :], "right")]
-    suffixes = [b""] * len(strings) + [bytes(data[a:b]) for a, b in zip(starts[len(strings) :], ends)]
+    filled = starts[len(strings) :]
+    ends = borders[np.searchsorted(borders, filled, "right")]
+    suffixes = [b""] * len(strings) + [bytes(data[a:b]) for a, b in zip(filled, ends)]
     assert suffixes == sorted(text[at:] for text in strings for at in range(len(text) + 1))
     prefixes = map(os.path.commonprefix, zip(suffixes, suffixes[1:]))
     assert common.tolist() == [0, *map(len, prefixes)]

@@ -47,7 +47,8 @@ def test_ties_and_odd_vectors_across_many_blocks(spark):
 
 def test_few_rows_and_none(spark):
     two, none = table(spark, [(1, [1.0]), (2, [-1.0])], VECTOR), table(spark, [], VECTOR)
-    assert sorted(top_inner_products(two, two).collect()) == [(1, 1, 2, -(2**20)), (2, 1, 1, -(2**20))]
+    found = sorted(top_inner_products(two, two).collect())
+    assert found == [(1, 1, 2, -(2**20)), (2, 1, 1, -(2**20))]
     assert top_inner_products(two, none).count() == top_inner_products(none, two).count() == 0
 
 

@@ -71,5 +71,5 @@ def test_held_out_labels_do_not_reach_the_model(spark, tmp_path):
         row["toxic"] ^= zlib.crc32(str(row["doc_id"]).encode()) % 5 == 0
     for name, rows in [("labels", labels), ("documents", supplied("documents", "sf0.001"))]:
         pq.write_table(pa.Table.from_pylist(rows), tmp_path / f"{name}.parquet")
-    flipped, given = (queries.toxicity_scores(spark, str(x)) for x in (tmp_path, data_dir("sf0.001")))
-    assert flipped.collect() == given.collect()
+    flipped = queries.toxicity_scores(spark, str(tmp_path))
+    assert flipped.collect() == queries.toxicity_scores(spark, data_dir("sf0.001")).collect()
