@@ -128,9 +128,10 @@ def write_token_files(
             yield pa.RecordBatch.from_pylist([row])
 
     # Texts are sorted before they are tokenised, because choosing the ranges reads the input twice.
+    # The keys that are sampled for that must be short, so only the sort sees whole texts.
     written = materialize(
         docs.select(F.col("doc_id").cast("long"), whole_text())
-        .repartitionByRange(shuffle_partitions(spark), "doc_id", "text")
+        .repartitionByRange(shuffle_partitions(spark), "doc_id", F.left("text", F.lit(32)))
         .sortWithinPartitions("doc_id", "text")
         .mapInArrow(write, "file string, n_documents long, n_tokens long")
     )
