@@ -13,6 +13,8 @@ _MENU_LINK_SHARE = 0.7
 # How much more text counts in an article or main element, and again right after the headline.
 _MARKED_WEIGHT = 4
 
+_FLOWING = PROSE | PROSE_GROUPS
+
 
 class SlottedBlock(NamedTuple):
     """A block with its slot, its region's slot, and how much it speaks for that region.
@@ -39,38 +41,43 @@ class Region(NamedTuple):
 
 
 def lay_out(html: str, sample: Shape) -> tuple[list[SlottedBlock], list[Region]]:
-    """The blocks outside menus and marked furniture, and the regions that they form."""
+    """The blocks outside menus and marked furniture, and a region for each container of some."""
     root, blocks = parse_page(html)
     slots, region_of = slots_of(root, sample), _regions(root, blocks)
     places = [place for place, block in enumerate(blocks) if block.node in region_of]
     blocks = [blocks[place] for place in places]
     headlines = [place for place, block in enumerate(blocks) if block.node.tag == "h1"]
-    after_headline = (block for first in headlines[:1] for block in blocks[first:])
+    after_headline = (block for first in headlines[-1:] for block in blocks[first:])
     leading = next((region_of[b.node] for b in after_headline if b.node.tag == "p"), None)
 
-    slotted, weights, seen = [], Counter(), set()
-    for text, node, link_chars, _ in blocks:
-        region = region_of[node]
-        marks = (region.tag in ("article", "main")) + (region is leading or node.tag == "h1")
+    slotted, weights, own_ends, seen = [], Counter(), {}, set()
+    for place, (text, node, link_chars, _) in enumerate(blocks):
+        region = leading if leading and node.tag == "h1" else region_of[node]
+        marks = (region.tag in ("article", "main")) + (region is leading)
         weight = (len(text) - link_chars) * _MARKED_WEIGHT**marks
         key = text, slots[node]
         slotted.append(SlottedBlock(*key, node.tag in PROSE, key in seen, slots[region], weight))
         seen.add(key)
         weights[region] += weight
+        own_ends[region] = place + 1
+
     regions = []
-    for region, weight in weights.items():
-        first, end = bisect_left(places, region.first), bisect_left(places, region.end)
-        n_headlines = bisect_left(headlines, end)
-        headline = headlines[n_headlines - 1] if n_headlines else -1
-        regions.append(Region(slots[region], weight, first, end, headline))
+    for node in region_of:
+        # Containers after a region's own text hold what follows an article, such as comments.
+        first, end = bisect_left(places, node.first), own_ends.get(node)
+        end = min(end or len(blocks), bisect_left(places, node.end))
+        if node.tag not in PROSE and first < end:
+            n_headlines = bisect_left(headlines, end)
+            headline = headlines[n_headlines - 1] if n_headlines else -1
+            regions.append(Region(slots[node], weights[node], first, end, headline))
     return slotted, regions
 
 
 def _regions(root: Node, blocks: list[Block]) -> dict[Node, Node]:
     """For each node that is not furniture, the element that would be its article.
 
-    That is the enclosing article element, or else the nearest container that is neither a list of
-    prose nor one of several parts with the same label.
+    That is the enclosing article element, or else the nearest container. Lists, tables amid prose,
+    bare runs of text and parts that repeat under one label are no containers.
     """
     chars, link_chars, n_links, n_headlines = (
         list(accumulate(values, initial=0))
@@ -95,7 +102,7 @@ def _regions(root: Node, blocks: list[Block]) -> dict[Node, Node]:
 
     region_of = {root: root}
 
-    def visit(node: Node, region: Node) -> None:
+    def visit(node: Node, region: Node, in_table: bool = False) -> None:
         in_article = region.tag == "article"
         only_headings = in_article and node.tag == "header"
         n_alike = Counter(child.label for child in node.children)
@@ -103,9 +110,11 @@ def _regions(root: Node, blocks: list[Block]) -> dict[Node, Node]:
             if is_furniture(child, in_article) or only_headings and child.tag not in HEADINGS:
                 continue
             is_part = n_alike[child.label] > 1 and (child.tag == "section" or "." in child.label)
-            joins = child.tag in PROSE or child.tag in PROSE_GROUPS or is_part
+            is_bare = child.tag == "div" and not child.children and child.end - child.first == 1
+            is_table = in_table or child.tag == "table" and "p" in n_alike
+            joins = child.tag in _FLOWING or is_part or is_bare or is_table
             region_of[child] = region if in_article or joins and child.tag != "article" else child
-            visit(child, region_of[child])
+            visit(child, region_of[child], is_table)
 
     visit(root, root)
     return region_of

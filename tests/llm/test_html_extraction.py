@@ -84,9 +84,25 @@ def marked_page(i):
         <aside><p>{prose(i + 500, 90)}</aside><footer>Page {i}</footer></div></form>"""
 
 
+def table_page(i):
+    title, *paragraphs = story(i)
+    remarks = "".join(f"<div><b>Reader {n}</b><p>{prose(-9 * i - n, 30)}</div>" for n in range(3))
+    return f"""<table><tr><td><a href=/a>A</a><br><a href=/b>B</a><td><h1>{title}</h1>
+        <p>{paragraphs[0]}<table>{"".join(f"<tr><td>{text}" for text in paragraphs[1:])}</table>
+        <div>{remarks}</div><td><p>{prose(700 + i, 40)}</table>"""
+
+
+def page_without_paragraphs(i):
+    title, *paragraphs = story(i)
+    return f"""<div>Seen {i} times</div><div><div><h1>{title}</h1></div>
+        <div>{"".join(f"<div>{text}</div>" for text in paragraphs)}</div></div>"""
+
+
 def test_templates_are_learnt_for_each_host(spark, any_scale):
     cases = [(i, f"http://a.test/{i}", unmarked_page(i), story(i)) for i in range(40)]
     cases += [(i, f"http://b{i % 2}.test/", marked_page(i), story(i)) for i in range(40, 43)]
+    for layout in (table_page, page_without_paragraphs):
+        cases += [(i, f"http://{layout.__name__}.test/", layout(i), story(i)) for i in range(8)]
     cases += [(50, "http://copies.test/", marked_page(1), story(1))] * 6
     cases += [(None, None, None, []), (60, "?", "", []), (61, None, "<nav>a</nav>", [])]
     cases += [(62, "http://plain.test", "No  markup 😀", ["No markup 😀"])]
