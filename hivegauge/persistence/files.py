@@ -48,6 +48,20 @@ def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return sorted(matching_backwards(spark, folder, pattern))
 
 
+def walk(spark: SparkSession, path: str) -> Iterator[tuple[str, list[str], int]]:
+    """Every file at or below a path, hidden ones too: its URI, its names from there, its size."""
+    system, location = _locate(spark, path)
+
+    def visit(status, names: list[str]) -> Iterator[tuple[str, list[str], int]]:
+        if status.isDirectory():
+            for child in system.listStatus(status.getPath()):
+                yield from visit(child, [*names, child.getPath().getName()])
+        else:
+            yield status.getPath().toUri().toString(), names, status.getLen()
+
+    return visit(system.getFileStatus(location), [])
+
+
 def create_marker(spark: SparkSession, path: str) -> bool:
     """Create an empty file; false if it was already there."""
     system, location = _locate(spark, path)

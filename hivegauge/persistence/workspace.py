@@ -5,7 +5,7 @@ import uuid
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
-from typing import Any
+from typing import Any, NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +16,13 @@ from hivegauge.persistence import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-_scope: ContextVar[str | None] = ContextVar("scratch folder", default=None)
+
+class _Scope(NamedTuple):
+    folder: str
+    checkpoints: list[DataFrame]
+
+
+_scope: ContextVar[_Scope | None] = ContextVar("temporary scratch", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -38,22 +44,33 @@ def unused_name(purpose: str) -> str:
 
 def fresh_path(spark: SparkSession, purpose: str) -> str:
     """An unused path in the shared folder."""
-    parent = _scope.get() or f"{shared_folder(spark)}/hivegauge"
+    scope = _scope.get()
+    parent = scope.folder if scope else f"{shared_folder(spark)}/hivegauge"
     return f"{parent}/{unused_name(purpose)}"
 
 
 @contextmanager
 def temporary_scratch(spark: SparkSession) -> Iterator[None]:
-    """Put the fresh paths of a job or micro-batch into one new folder, and remove that at the end.
+    """Remove the fresh paths and the checkpoints that a job or micro-batch makes when it ends.
 
     Frames made inside must not be used afterwards.
     """
     with files.temporary_folder(spark, f"{shared_folder(spark)}/hivegauge") as folder:
-        token = _scope.set(folder)
+        scope = _Scope(folder, [])
+        token = _scope.set(scope)
         try:
             yield
         finally:
             _scope.reset(token)
+            _discard(spark, scope.checkpoints)
+
+
+def _discard(spark: SparkSession, checkpoints: Iterable[DataFrame]) -> None:
+    """Have Spark's cleaner do now what it does after a garbage collection, and only if told to."""
+    cleaner = spark.sparkContext._jsc.sc().cleaner()
+    if cleaner.isDefined():
+        for df in checkpoints:
+            cleaner.get().doCleanCheckpoint(df._jdf.logicalPlan().rdd().id())
 
 
 def materialize(
@@ -72,7 +89,10 @@ def materialize(
 def checkpoint(df: DataFrame) -> DataFrame:
     """Compute once into a reliable checkpoint: for narrow results that are read back whole."""
     shared_folder(df.sparkSession)
-    return df.checkpoint()
+    stored = df.checkpoint()
+    if scope := _scope.get():
+        scope.checkpoints.append(stored)
+    return stored
 
 
 def small_frame(

@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from hivegauge.models.store import ModelStore, Scorer
 from hivegauge.operators.features import transform
 from hivegauge.operators.state import load_state
-from hivegauge.persistence.workspace import checkpoint
+from hivegauge.persistence.workspace import materialize
 from hivegauge.schema import MODEL_VERSION, PREDICTION, PROBABILITIES, ROW_ID, SENSOR
 from hivegauge.sources.requests import parse_requests
 from hivegauge.streaming.runtime import append_rows, drop_redeliveries, read_rows
@@ -48,7 +48,7 @@ def respond(requests: DataFrame, scorer: Scorer) -> DataFrame:
     parsed = parse_requests(requests).withColumn("body", F.when(~valid, F.col("body")))
     # Planning the join may read the requests again. They are parsed, and on a stream deduplicated,
     # only once.
-    return scorer.score(checkpoint(parsed), carry, stored_only=True).select(
+    return scorer.score(materialize(parsed), carry, stored_only=True).select(
         "request_id",
         F.when(valid, ANSWERED).otherwise(REJECTED).alias("status"),
         *[F.when(valid, F.col(name)).alias(name) for name in RESPONSE_COLUMNS[2:]],

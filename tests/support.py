@@ -18,7 +18,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from hivegauge.operators.skew import TASK_ROWS
-from hivegauge.persistence.workspace import small_frame
+from hivegauge.persistence.workspace import shared_folder, small_frame
 from hivegauge.schema import SIGNAL, export_name
 
 START = datetime(2024, 4, 1, tzinfo=timezone.utc)
@@ -46,6 +46,11 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.set(name, value)
 
 
+def scratch_files(spark: SparkSession) -> set[Path]:
+    folder = Path(shared_folder(spark).removeprefix("file:"))
+    return {path for path in folder.rglob("*") if path.is_file()}
+
+
 def run_sql(sql: str, folder: str) -> pa.Table:
     """Run DuckDB SQL over the Parquet tables of a data folder."""
     with duckdb.connect() as connection:
