@@ -81,19 +81,62 @@ class Preprocessing:
 
 @dataclass(frozen=True)
 class ForestSettings:
-    """Hyperparameters of the random forest. ``max_depth=None`` means as deep as Spark grows."""
+    """Hyperparameters of the random forest, with the names and meanings of scikit-learn.
+
+    A number of rows may also be given as a float, which is then a share of the fitted rows.
+    ``max_depth=None`` means as deep as Spark grows. ``class_weight`` is ``balanced`` or a weight
+    per label. If there are more training rows than ``max_fit_rows``, the trees are grown on about
+    that many, drawn evenly from each class; statistics, split, metrics and answers still cover all
+    rows.
+    """
 
     n_estimators: int = 100
     max_depth: int | None = 10
-    min_samples_leaf: int = 2
-    min_samples_split: int = 5
+    min_samples_leaf: int | float = 2
+    min_samples_split: int | float = 5
+    min_impurity_decrease: float = 0.0
     criterion: str = "gini"
     max_features: str | int | float | None = "sqrt"
     bootstrap: bool = True
-    max_samples: float = 1.0
+    max_samples: int | float | None = 1.0
+    class_weight: str | Mapping[str, float] | None = None
     max_bins: int = 32
+    max_fit_rows: int = 50_000
     random_state: int = 42
 
+    def __post_init__(self) -> None:
+        weights = self.class_weight
+        is_valid = {
+            "n_estimators": _is_count(self.n_estimators),
+            "max_depth": self.max_depth is None or _is_count(self.max_depth, least=0),
+            "min_samples_leaf": _is_amount(self.min_samples_leaf),
+            "min_samples_split": _is_amount(self.min_samples_split),
+            "min_impurity_decrease": _is_weight(self.min_impurity_decrease),
+            "criterion": self.criterion in ("gini", "entropy", "log_loss"),
+            "max_features": self.max_features in ("sqrt", "log2", None)
+            or _is_amount(self.max_features),
+            "max_samples": self.max_samples is None or _is_amount(self.max_samples),
+            "class_weight": weights in ("balanced", "balanced_subsample", None)
+            or (isinstance(weights, Mapping) and all(map(_is_weight, weights.values()))),
+            "max_bins": _is_count(self.max_bins, least=2),
+            "max_fit_rows": _is_count(self.max_fit_rows),
+            "random_state": isinstance(self.random_state, int),
+        }
+        if faults := {name: getattr(self, name) for name, valid in is_valid.items() if not valid}:
+            raise ValueError(f"Invalid forest settings: {faults}")
+
+
+def _is_count(value: Any, least: int = 1) -> bool:
+    return isinstance(value, int) and value >= least
+
+
+def _is_amount(value: Any) -> bool:
+    return _is_count(value) or (isinstance(value, float) and 0 < value <= 1)
+
+
+def _is_weight(value: Any) -> bool:
+    return isinstance(value, (int, float)) and value >= 0
+
 
 @dataclass(frozen=True)
 class Training:

@@ -9,13 +9,27 @@ from pyspark.sql import functions as F
 
 from hivegauge.config import REQUIRED_COLUMNS, Validation
 from hivegauge.functions.values import without_nan
-from hivegauge.operators.fingerprint import table_fingerprint
-from hivegauge.operators.quality import findings
-from hivegauge.persistence.tables import KeyedTable, append_missing, read_appended
+from hivegauge.operators.fingerprint import content_hash
+from hivegauge.operators.impute import census_figures, read_census
+from hivegauge.operators.quality import (
+    applicable_ranges,
+    fault_counts,
+    range_examples,
+    require_columns,
+)
+from hivegauge.persistence.tables import KeyedTable, append_missing, by_day, read_appended
 from hivegauge.persistence.workspace import fresh_path, materialize
-from hivegauge.schema import LINE_ID, MEASURES, ROW_ID, SENSOR, SENSOR_TIME
+from hivegauge.schema import (
+    EXTRA_FIELDS,
+    LINE_ID,
+    MEASURES,
+    ROW_ID,
+    SENSOR,
+    SENSOR_TIME,
+    export_name,
+)
 from hivegauge.session import concurrently
-from hivegauge.sources.csv_exports import Exports, load_exports
+from hivegauge.sources.csv_exports import Exports, load_exports, profile_exports
 from hivegauge.sources.readings import Dataset
 from hivegauge.sources.requests import parse_requests
 
@@ -23,8 +37,9 @@ log = logging.getLogger(__name__)
 
 READING_IDENTITY = (SENSOR, SENSOR_TIME)
 
-# The log names this many unusual files; the table ``files`` has them all.
+# The log names this many unusual files and columns; the tables of files and profiles have them all.
 _FILES_IN_LOG = 10
+_COLUMNS_IN_LOG = 100
 
 
 def store_exports(exports: Exports, output: str, delivery: str = "") -> None:
@@ -45,12 +60,14 @@ def _store_quarantine(lines: DataFrame, table: str, delivery: str) -> None:
 
 def _store_files(files: DataFrame, table: str, delivery: str) -> None:
     append_missing(files, table, ["file_path", "status"], delivery)
-    is_rejected = F.col("status") == "rejected"
+    is_skipped = ~F.col("status").isin("loaded", "superseded")
     is_stand_in = (F.col("status") == "loaded") & F.col("is_backup")
-    unusual = files.where(is_rejected | is_stand_in).orderBy("file_path").take(_FILES_IN_LOG + 1)
+    unusual = files.where(is_skipped | is_stand_in).orderBy("file_path").take(_FILES_IN_LOG + 1)
     for file in unusual[:_FILES_IN_LOG]:
         if file.status == "rejected":
             log.warning("Skipped %s: it lacks %s", file.file_path, file.missing_columns)
+        elif file.status != "loaded":
+            log.warning("Skipped %s: it is %s", file.file_path, file.status.replace("_", " "))
         else:
             log.warning("Loaded the backup %s in place of its absent original", file.file_path)
     if len(unusual) > _FILES_IN_LOG:
@@ -68,6 +85,36 @@ def run_export_load(
     return read_appended(lines.sparkSession, f"{output}/readings")
 
 
+def run_export_check(lines: DataFrame, output: str, rules: Validation) -> DataFrame:
+    """Load CSV lines as ``run_export_load`` does, and check every column of every loaded file.
+
+    Returns the files' profiles. The table ``profiles`` keeps one for each content that a file has
+    had. Findings are only warned of; no row is removed for them.
+    """
+    exports = load_exports(lines, rules.required_columns)
+    profiles, _ = concurrently(
+        lines.sparkSession,
+        lambda: materialize(profile_exports(lines, exports.files, rules.ranges)),
+        lambda: store_exports(exports, output),
+    )
+    append_missing(profiles, f"{output}/profiles", ["file_path", "content_hash"])
+
+    entries = F.arrays_zip("column_names", "null_counts", "range_counts")
+    columns = profiles.select(F.inline(entries)).toDF("name", "n_null", "n_outside")
+    is_unchecked = F.col("name").isin(*map(export_name, rules.ranges)) & F.isnull("n_outside")
+    totals = F.sum("n_null"), F.sum("n_outside"), F.count_if(is_unchecked)
+    by_name = columns.groupBy("name").agg(F.count("*").alias("n_files"), *totals)
+    commonest = by_name.orderBy(F.desc("n_files"), "name").take(_COLUMNS_IN_LOG)
+    for name, _, n_null, n_outside, n_unchecked in commonest:
+        if n_null and rules.check_nulls:
+            log.warning("%s has %d null values", name, n_null)
+        if n_outside:
+            log.warning("%s has %d values out of range", name, n_outside)
+        if n_unchecked:
+            log.warning("Skipped the range check of %s in %d files: not numeric", name, n_unchecked)
+    return profiles
+
+
 def staged(dataset: Dataset, reports: str | None = None) -> Dataset:
     """Parse a CSV data set once, into scratch; other data sets are left as they are.
 
@@ -86,22 +133,55 @@ def staged(dataset: Dataset, reports: str | None = None) -> Dataset:
     return dataset._replace(rows=typed, exports=None)
 
 
+class Inspection:
+    """A data set's hash, its fault counts and the ``census`` of some measures, from one scan."""
+
+    def __init__(self, dataset: Dataset, rules: Validation, measures: Sequence[str] = ()):
+        rows = dataset.rows
+        require_columns(rows, rules.required_columns)
+        self._dataset, self._check_nulls = dataset, rules.check_nulls
+        self._ranges = applicable_ranges(rows, rules.ranges)
+        measures = [name for name in measures if name in rows.columns]
+        self._figures = rows.agg(
+            # A file's name is not part of its content.
+            content_hash(rows.drop("file_path")).alias("fingerprint"),
+            fault_counts(rows.drop(EXTRA_FIELDS), rules.check_nulls, self._ranges).alias("faults"),
+            *census_figures(rows, measures),
+        ).first()
+        self.census = read_census(self._figures, measures)
+
+    def report(self) -> dict[str, Any]:
+        """Warn about nulls and out-of-range values; returns the record of the data set."""
+        rows, ids, path, _ = self._dataset
+        n_all, fingerprint = self.census.n_rows, self._figures.fingerprint
+        log.info("%s has %d rows and the content hash %s", path, n_all, fingerprint)
+        faults = [fault for fault in self._figures.faults if fault.n_rows]
+        if self._check_nulls and EXTRA_FIELDS in rows.columns:
+            faults += _nulls_in_extra_fields(rows).collect()
+        broken = {name: self._ranges[name] for name, check, _ in faults if check == "range"}
+        found = range_examples(rows, broken, ids).collect() if broken else []
+        examples = {(row.column_name, row.check_name): row.examples for row in found}
+
+        findings = []
+        for fault in sorted(faults):
+            (column, check, n_rows), some = fault, examples.get(fault[:2], [])
+            if check == "null":
+                log.warning("%s has %d null values", column, n_rows)
+            else:
+                log.warning("%s has %d values out of range, such as %s", column, n_rows, some)
+            findings.append(fault.asDict() | {"share": n_rows / n_all, "examples": some})
+        return {"path": path, "n_rows": n_all, "fingerprint": fingerprint, "findings": findings}
+
+
+def _nulls_in_extra_fields(rows: DataFrame) -> DataFrame:
+    """A row for each name in a CSV header that is outside the schema and has nulls."""
+    nulls = rows.select(F.inline(EXTRA_FIELDS)).where(F.isnull("value")).groupBy("name").count()
+    return nulls.selectExpr("name AS column_name", "'null' AS check_name", "count AS n_rows")
+
+
 def inspect(dataset: Dataset, rules: Validation) -> dict[str, Any]:
     """Hash a data set and warn about its nulls and out-of-range values; returns the record."""
-    rows = dataset.rows
-    identity, found = concurrently(
-        rows.sparkSession,
-        # A file's name is not part of its content.
-        lambda: table_fingerprint(rows.drop("file_path")).first(),
-        lambda: sorted(findings(rows, rules, dataset.ids).collect()),
-    )
-    log.info("%s has %d rows and the content hash %s", dataset.path, *identity)
-    for column, check, n_rows, _, examples in found:
-        if check == "null":
-            log.warning("%s has %d null values", column, n_rows)
-        else:
-            log.warning("%s has %d values out of range, such as %s", column, n_rows, examples)
-    return {"path": dataset.path, **identity.asDict(), "findings": [f.asDict() for f in found]}
+    return Inspection(dataset, rules).report()
 
 
 def run_request_check(requests: DataFrame, folder: str) -> DataFrame:
@@ -116,7 +196,8 @@ def run_request_check(requests: DataFrame, folder: str) -> DataFrame:
 
 def merged_readings(spark: SparkSession, folder: str) -> KeyedTable:
     """The table that ``merge_export`` maintains: the newest version of every reading."""
-    return KeyedTable(spark, f"{folder}/readings", READING_IDENTITY, summed=["n_versions"])
+    path, days = f"{folder}/readings", by_day(SENSOR_TIME)
+    return KeyedTable(spark, path, READING_IDENTITY, summed=["n_versions"], part=days)
 
 
 def merge_export(export: DataFrame, name: str, folder: str) -> None:

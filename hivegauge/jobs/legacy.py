@@ -10,12 +10,12 @@ from pyspark.sql import functions as F
 
 from hivegauge.config import Config, ForestSettings, Source
 from hivegauge.jobs.ingest import staged
-from hivegauge.models.forest import WEIGHT, Forest, fit_forest, weighted_examples
+from hivegauge.models.forest import WEIGHT, Forest, class_counts, fit_forest, weighted_examples
 from hivegauge.models.store import ModelStore, model_path
 from hivegauge.operators.legacy_features import COMPLETE, LEGACY_FEATURES, with_legacy_features
 from hivegauge.operators.metrics import outcome_counts, scores
 from hivegauge.operators.quality import MissingColumnsError
-from hivegauge.operators.split import SPLIT, TRAIN, class_counts, hold_out
+from hivegauge.operators.split import SPLIT, TRAIN, hold_out
 from hivegauge.persistence import files
 from hivegauge.persistence.workspace import checkpoint, materialize
 from hivegauge.schema import LABEL, PREDICTION
@@ -45,7 +45,7 @@ def run_legacy_training(
     outcomes = outcome_counts(forest.predict(examples), LABEL, [SPLIT], WEIGHT)
     by_split = scores(outcomes, [SPLIT]).collect()
     metrics = {
-        "class_counts": class_counts(examples, LABEL, WEIGHT),
+        "class_counts": class_counts(examples, LABEL, settings.max_fit_rows),
         **{f"{row[SPLIT]}_accuracy": row.accuracy for row in by_split},
         "feature_importances": forest.importances,
     }

@@ -1,18 +1,21 @@
 """Keeping per-sensor statistics current from new exports, without reading old readings again."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hivegauge.config import Preprocessing
 from hivegauge.operators.impute import fill_nulls, fill_values, keep_finite, learn_fills
 from hivegauge.operators.sensor_stats import merge_summaries, summarise, to_statistics, usable_part
 from hivegauge.operators.state import FeatureState, NotFittedError, load_state, save_state
-from hivegauge.persistence.tables import KeyedTable
+from hivegauge.persistence.tables import KeyedTable, by_bucket
+from hivegauge.persistence.workspace import materialize
 
 
 def fold_in_export(export: DataFrame, name: str, folder: str, settings: Preprocessing) -> None:
     """Add an export to the statistics in ``folder``. An export of the same name counts once.
 
-    The first export fixes the measures and their fills, by ``settings``, for all later ones.
+    The first export fixes the measures and their fills, by ``settings``, for all later ones. Only
+    the export's own sensors are written.
     """
     spark = export.sparkSession
     try:
@@ -21,18 +24,28 @@ def fold_in_export(export: DataFrame, name: str, folder: str, settings: Preproce
         spec = usable_part(settings.features, export)
         state = FeatureState(spec, fills=learn_fills(export, spec.measures, settings.fill_strategy))
         save_state(spark, state, folder)
+    table = _table(spark, folder, state)
+    if table.has(name):
+        return
     filled = fill_nulls(keep_finite(export, state.spec.measures), fill_values(state.fills))
-    new, table = summarise(filled, state.spec), _table(spark, folder, state)
-    stored = table.read() if table.exists() else new.limit(0)
-    table.replace(merge_summaries(stored, new, state.spec), name)
+    new = summarise(filled, state.spec)
+    stored = new.limit(0)
+    if table.exists():
+        new = materialize(new)
+        stored = table.read(near=new)
+    table.upsert(merge_summaries(stored, new, state.spec).withColumn("export", F.lit(name)), name)
 
 
 def read_statistics(spark: SparkSession, folder: str) -> DataFrame:
     """The statistics over all exports so far, with what the last one did to each sensor."""
     state = load_state(spark, folder)
-    statistics = to_statistics(_table(spark, folder, state).read(), state.spec)
-    return statistics.select(*statistics.drop("change_kind").columns, "change_kind")
+    table = _table(spark, folder, state)
+    statistics = to_statistics(table.read(), state.spec)
+    in_last = F.col("export") == table.last_delivery()
+    change_kind = F.when(in_last, F.col("change_kind")).otherwise("unchanged").alias("change_kind")
+    return statistics.select(*statistics.drop("change_kind", "export").columns, change_kind)
 
 
 def _table(spark: SparkSession, folder: str, state: FeatureState) -> KeyedTable:
-    return KeyedTable(spark, f"{folder}/summaries", [state.spec.key])
+    key = state.spec.key
+    return KeyedTable(spark, f"{folder}/summaries", [key], part=by_bucket(key))

@@ -9,11 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hivegauge.config import DEFAULT_METRICS, Config, ForestSettings
-from hivegauge.jobs.ingest import inspect, staged
+from hivegauge.jobs.ingest import Inspection, staged
 from hivegauge.models.forest import WEIGHT, Forest, fit_forest, weighted_examples
 from hivegauge.models.run_log import record_run
 from hivegauge.models.store import ModelStore, Scorer, model_path, state_path
 from hivegauge.operators.features import fit_training_table
+from hivegauge.operators.impute import Census
 from hivegauge.operators.metrics import confusion_matrix, outcome_counts, scores
 from hivegauge.operators.split import SPLIT, TRAIN, VALIDATION, hold_out
 from hivegauge.operators.state import FeatureState
@@ -64,16 +65,19 @@ class TrainingRun:
         return self.scorer.forest.predict(self.rows)
 
 
-def prepare(dataset: Dataset, config: Config, path: str) -> TrainingSet:
+def prepare(
+    dataset: Dataset, config: Config, path: str, census: Census | None = None
+) -> TrainingSet:
     """Fit the feature state, saving it at ``path``, and split the labelled rows."""
     label, training = config.label, config.training
-    fit = fit_training_table(dataset.rows, config.preprocessing, path, label, dataset.ids)
+    fit = fit_training_table(dataset.rows, config.preprocessing, path, label, dataset.ids, census)
     rows = hold_out(
         fit.rows.select(*dataset.ids, *fit.state.features, label),
         dataset.ids,
         training.test_size,
         config.forest.random_state,
         stratify_by=label if training.stratify else None,
+        sizes=fit.class_sizes,
     )
     examples = weighted_examples(rows, fit.state.features, label, [SPLIT])
     return TrainingSet(fit.state, label, rows, examples)
@@ -107,12 +111,13 @@ def train(dataset: Dataset, config: Config, release: bool = True) -> TrainingRun
     version = store.reserve_version()
     folder = store.folder(version)
     dataset = staged(dataset, reports=f"{folder}/input")
+    inspection = Inspection(dataset, config.validation, config.preprocessing.features.measures)
 
     def learn() -> tuple[TrainingSet, Forest]:
-        prepared = prepare(dataset, config, state_path(folder))
+        prepared = prepare(dataset, config, state_path(folder), inspection.census)
         return prepared, prepared.fit(config.forest, path=model_path(folder))
 
-    report, (data, forest) = concurrently(spark, lambda: inspect(dataset, config.validation), learn)
+    report, (data, forest) = concurrently(spark, inspection.report, learn)
     metrics = measure(forest, data, config.training.metrics)
     metadata = store.save(
         version, forest, config.forest, metrics=metrics, config_path=config.origin, data=report

@@ -1,7 +1,8 @@
 """The colony-size classifier: Spark ML's random forest over named features and text labels."""
 
+import logging
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -12,19 +13,19 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hivegauge.config import ForestSettings
-from hivegauge.models.trees import Trees, leaf_sums, read_trees
+from hivegauge.models.trees import Pruning, Trees, leaf_sums, read_trees
 from hivegauge.operators.features import NoTrainingRowsError
-from hivegauge.operators.split import class_counts
 from hivegauge.operators.state import NotFittedError
 from hivegauge.persistence import files
 from hivegauge.persistence.workspace import checkpoint, fresh_path
 from hivegauge.schema import PREDICTION, PROBABILITIES
 
+log = logging.getLogger(__name__)
+
 WEIGHT = "weight"
 
 _SIGNATURE = "signature.json"
 _DEEPEST_TREE = 30
-_FEW_EXAMPLES = 10_000
 _FLOAT_MAX = float(np.finfo(np.float32).max)
 
 
@@ -49,7 +50,7 @@ class Forest:
     path: str
     features: tuple[str, ...]
     classes: tuple[str, ...]
-    min_samples_split: int
+    pruning: Pruning
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "Forest":
@@ -58,11 +59,12 @@ class Forest:
         except FileNotFoundError:
             raise NotFittedError(f"No trained model at {path}") from None
         features, classes = tuple(signature["features"]), tuple(signature["classes"])
-        return cls(spark, path, features, classes, signature["min_samples_split"])
+        pruning = Pruning(signature["min_samples_split"], signature.get("min_impurity_decrease", 0))
+        return cls(spark, path, features, classes, pruning)
 
     @cached_property
     def trees(self) -> Trees:
-        return read_trees(self.spark, self.path, len(self.classes), self.min_samples_split)
+        return read_trees(self.spark, self.path, len(self.classes), self.pruning)
 
     @cached_property
     def importances(self) -> dict[str, float]:
@@ -108,6 +110,23 @@ def weighted_examples(
     return checkpoint(rows.groupBy(*keys).agg(F.count("*").alias(WEIGHT)))
 
 
+def class_counts(examples: DataFrame, label: str, most: int) -> dict[str, int]:
+    """The rows behind ``weighted_examples`` per class, ascending; there may be ``most`` classes."""
+    counts = examples.groupBy(label).agg(F.sum(WEIGHT)).take(min(most + 1, 1 << 30))
+    if len(counts) > most:
+        raise ValueError(f"{label} has more classes than the {most} rows that may be fitted")
+    return dict(sorted(counts))
+
+
+def class_weights(settings: ForestSettings, counts: Mapping[str, int]) -> dict[str, float]:
+    """What a row of each class weighs in the fit. Balanced classes weigh the same in total."""
+    if isinstance(settings.class_weight, str):
+        per_class = sum(counts.values()) / len(counts)
+        return {name: per_class / n_rows for name, n_rows in counts.items()}
+    given = {str(name): weight for name, weight in (settings.class_weight or {}).items()}
+    return {name: float(given.get(name, 1)) for name in counts}
+
+
 def fit_forest(
     examples: DataFrame,
     features: Sequence[str],
@@ -115,80 +134,104 @@ def fit_forest(
     settings: ForestSettings,
     path: str | None = None,
 ) -> Forest:
-    """Fit a forest on ``weighted_examples`` and save it at a new ``path``, or as scratch.
+    """Fit a forest on the rows behind ``weighted_examples``; save it at ``path``, or as scratch.
 
-    The same examples always give the same forest: Spark seeds its bootstrap per partition, so they
-    are laid out by their content and their number alone, not by the cluster or the input files.
+    The bootstrap draws single rows at every size. The same rows always give the same forest: Spark
+    seeds its bootstrap per partition, so they are laid out by their content and their number alone,
+    not by the cluster or the input files.
     """
-    classes = class_counts(examples, label, WEIGHT)
-    if not classes:
+    counts = class_counts(examples, label, settings.max_fit_rows)
+    if not counts:
         raise NoTrainingRowsError("There are no rows to fit a forest on")
-    n_examples = examples.count()
-    if (n_pieces := _FEW_EXAMPLES // n_examples) > 1:
-        examples = _in_pieces(examples, n_pieces)
+    n_fitted = min(sum(counts.values()), settings.max_fit_rows)
+    log.info("Fitting the forest on %d of %d rows", n_fitted, sum(counts.values()))
 
-    class_index = (F.array_position(F.lit(list(classes)), F.col(label)) - 1).cast("double")
     # Spark ML would otherwise scan for these sizes, and it insists on at least two classes.
-    class_info = {"ml_attr": {"type": "nominal", "num_vals": max(2, len(classes))}}
+    class_info = {"ml_attr": {"type": "nominal", "num_vals": max(2, len(counts))}}
     vector_info = {"ml_attr": {"num_attrs": len(features)}}
+    weights = F.lit(list(class_weights(settings, counts).values()))
     # Fitting executes its input twice, and would repeat the shuffle for each.
     table = checkpoint(
-        examples.repartition(_partitions_for(n_examples), *features, label)
-        .sortWithinPartitions(*features, label, WEIGHT)
+        _drawn_rows(examples, features, label, counts, settings)
+        .repartition(_partitions_for(n_fitted), *features, "_class", "_copy")
+        .sortWithinPartitions(*features, "_class")
         .select(
             array_to_vector(feature_array(features)).alias("features", metadata=vector_info),
-            class_index.alias("label", metadata=class_info),
-            WEIGHT,
+            F.col("_class").cast("double").alias("label", metadata=class_info),
+            F.get(weights, "_class").alias(WEIGHT),
         )
     )
-    model = _estimator(settings, n_rows=sum(classes.values())).fit(table)
+    model = _estimator(settings, n_fitted).fit(table)
 
     spark = examples.sparkSession
     path = path or fresh_path(spark, "model")
     model.write().session(spark).save(path)
     signature = {
         "features": list(features),
-        "classes": list(classes),
-        "min_samples_split": settings.min_samples_split,
+        "classes": list(counts),
+        "min_samples_split": _in_rows(settings.min_samples_split, n_fitted),
+        "min_impurity_decrease": settings.min_impurity_decrease,
     }
     # Written last, the signature also marks the model as complete.
     files.write_json(spark, f"{path}/{_SIGNATURE}", signature)
     return Forest.load(spark, path)
 
 
-def _partitions_for(n_examples: int) -> int:
-    """Balance parallelism against the histogram that each partition sends for every tree node.
+def _drawn_rows(
+    examples: DataFrame,
+    features: Sequence[str],
+    label: str,
+    counts: Mapping[str, int],
+    settings: ForestSettings,
+) -> DataFrame:
+    """Each class's share of ``max_fit_rows``, rounded up, as rows with the index of their class.
 
-    The count grows with the square root of the examples, until partitions get too large to cache.
+    An example gives its share of its rows, rounded up or down by a seeded hash. So every row of a
+    class has the same chance, and the rows that are not drawn are never spelt out.
     """
-    balanced = 2 ** round(math.log2(max(1, n_examples / 500)) / 2)
-    return max(balanced, math.ceil(n_examples / 2_000_000))
+    share = min(1, settings.max_fit_rows / sum(counts.values()))
+    rate = F.get(F.lit([math.ceil(n * share) / n for n in counts.values()]), "_class")
+    seeded = F.xxhash64(F.lit(settings.random_state), *features, "_class")
+    n_copies = F.floor(F.col(WEIGHT) * rate + F.pmod(seeded, F.lit(1 << 30)) / (1 << 30))
+    index = (F.array_position(F.lit(list(counts)), F.col(label)) - 1).cast("int")
+    return (
+        examples.withColumn("_class", index)
+        .where(n_copies > 0)
+        .select(*features, "_class", F.explode(F.sequence(F.lit(1), n_copies)).alias("_copy"))
+    )
 
 
-def _in_pieces(examples: DataFrame, most: int) -> DataFrame:
-    """Share each weight among several examples, down to single rows.
+def _partitions_for(n_rows: int) -> int:
+    """Balance parallelism against the histogram that each partition sends for every tree node.
 
-    The bootstrap draws examples. If there are only a few, each tree would miss whole sensors.
+    The count grows with the square root of the rows, until partitions get too large to cache.
     """
-    weight = F.col(WEIGHT)
-    n_pieces = F.least(weight, F.lit(most)).cast("int")
-    pieces = examples.withColumn("_piece", F.explode(F.sequence(F.lit(0), n_pieces - 1)))
-    return pieces.withColumn(WEIGHT, F.floor((weight + F.col("_piece")) / n_pieces)).drop("_piece")
+    balanced = 2 ** round(math.log2(max(1, n_rows / 500)) / 2)
+    return max(balanced, math.ceil(n_rows / 100_000))
+
+
+def _in_rows(amount: int | float, n_rows: int) -> int:
+    return math.ceil(amount * n_rows) if isinstance(amount, float) else amount
 
 
 def _estimator(settings: ForestSettings, n_rows: int) -> RandomForestClassifier:
+    depth = settings.max_depth
+    if depth is None or depth > _DEEPEST_TREE:
+        log.warning("max_depth is %s, but Spark grows trees only %d deep", depth, _DEEPEST_TREE)
+        depth = _DEEPEST_TREE
     return RandomForestClassifier(
         weightCol=WEIGHT,
         numTrees=settings.n_estimators,
-        maxDepth=_DEEPEST_TREE if settings.max_depth is None else settings.max_depth,
-        # A leaf is measured in rows, which are weights here. Half a row of slack absorbs rounding.
-        minWeightFractionPerNode=min(0.499, (settings.min_samples_leaf - 0.5) / n_rows),
-        impurity=settings.criterion,
+        maxDepth=depth,
+        minInstancesPerNode=_in_rows(settings.min_samples_leaf, n_rows),
+        # Spark does not weigh the gain by the node's size, so ``Pruning`` completes this rule.
+        minInfoGain=settings.min_impurity_decrease,
+        impurity="gini" if settings.criterion == "gini" else "entropy",
         featureSubsetStrategy=str(settings.max_features or "all"),
         bootstrap=settings.bootstrap,
-        subsamplingRate=settings.max_samples or 1.0,
+        subsamplingRate=min(1.0, _in_rows(settings.max_samples or 1.0, n_rows) / n_rows),
         maxBins=settings.max_bins,
         seed=settings.random_state,
-        # Each example remembers its node instead of walking every tree again at each level.
+        # Each row remembers its node instead of walking every tree again at each level.
         cacheNodeIds=True,
     )

@@ -17,6 +17,13 @@ from pyspark.sql import functions as F
 MAX_BROADCAST_BYTES = 2 << 30
 
 
+class Pruning(NamedTuple):
+    """A node is split only if it has ``min_rows``, and its gain times its share is large enough."""
+
+    min_rows: int
+    min_decrease: float
+
+
 class Trees(NamedTuple):
     """All nodes of a forest. Both children of a leaf are the leaf itself."""
 
@@ -36,6 +43,9 @@ class Trees(NamedTuple):
         shares = splitting / splitting.sum(axis=1, keepdims=True)
         return shares.sum(axis=0) / max(len(shares), 1)
 
+    def mean_leaves(self) -> float:
+        return 1 + sum(map(len, self.levels())) / len(self.roots)
+
     def levels(self) -> list[np.ndarray]:
         """The nodes that split, level by level from the roots down."""
         levels, nodes = [], self.roots
@@ -45,15 +55,17 @@ class Trees(NamedTuple):
         return levels
 
 
-def read_trees(spark: SparkSession, model_folder: str, n_classes: int, min_split: int) -> Trees:
+def read_trees(spark: SparkSession, model_folder: str, n_classes: int, pruning: Pruning) -> Trees:
     """Read the node table of a saved model. The ``votes`` of one leaf per tree add up to 1.
 
-    Spark has no minimum size for a node to be split, so nodes of fewer than ``min_split`` rows are
-    made leaves here. Trees grow from the top down, so that is the same as not having split them.
+    Spark has neither rule of ``pruning``, so nodes that break one are made leaves here. Trees grow
+    from the top down, so that is the same as not having split them.
     """
+    saved = spark.read.parquet(f"{model_folder}/data")
+    if (n_nodes := saved.count()) * 8 * (n_classes + 4) > MAX_BROADCAST_BYTES:
+        raise ValueError(f"A forest of {n_nodes} nodes is too large; limit its depth")
     nodes = (
-        spark.read.parquet(f"{model_folder}/data")
-        .select("treeID", "nodeData.*")
+        saved.select("treeID", "nodeData.*")
         .select(
             "treeID",
             "id",
@@ -61,6 +73,7 @@ def read_trees(spark: SparkSession, model_folder: str, n_classes: int, min_split
             F.greatest("split.featureIndex", F.lit(0)).alias("feature"),
             F.zeroifnull(F.get("split.leftCategoriesOrThreshold", 0)).alias("threshold"),
             "gain",
+            "rawCount",
             F.slice("impurityStats", 1, n_classes).alias("counts"),
         )
         .toArrow()
@@ -74,15 +87,20 @@ def read_trees(spark: SparkSession, model_folder: str, n_classes: int, min_split
     position, node_id = np.arange(len(nodes))[:, None], nodes["id"].to_numpy()[:, None]
     roots = np.flatnonzero(node_id == 0)
     totals = counts.sum(axis=1, keepdims=True)
-    is_leaf = (children[:, :1] < 0) | (totals < min_split)
+    decrease = totals * nodes["gain"].to_numpy()[:, None]
+    is_leaf = (
+        (children[:, :1] < 0)
+        | (nodes["rawCount"].to_numpy()[:, None] < pruning.min_rows)
+        | (decrease < pruning.min_decrease * totals[position - node_id, 0])
+    )
     return Trees(
         roots,
         np.where(is_leaf, position, position - node_id + children),
         nodes["feature"].to_numpy().astype(np.intp),
         nodes["threshold"].to_numpy(),
         # A tree whose bootstrap drew no row does not vote.
-        counts / np.maximum(totals, 1) / max(np.count_nonzero(totals[roots]), 1),
-        np.where(is_leaf[:, 0], 0, totals[:, 0] * nodes["gain"].to_numpy()),
+        counts / np.where(totals > 0, totals, 1) / max(np.count_nonzero(totals[roots]), 1),
+        np.where(is_leaf, 0, decrease)[:, 0],
     )
 
 

@@ -10,12 +10,15 @@ from pyspark.sql import functions as F
 
 from hivegauge.config import FeatureSpec, Preprocessing
 from hivegauge.operators.impute import (
+    Census,
     FillValue,
+    census_figures,
     choose_fills,
     fill_nulls,
     fill_values,
     keep_finite,
     learn_fills,
+    read_census,
     take_census,
 )
 from hivegauge.operators.outliers import clip_outliers, drop_outliers, learn_bounds_in_order
@@ -30,7 +33,7 @@ from hivegauge.operators.sensor_stats import (
 )
 from hivegauge.operators.skew import fits_broadcast
 from hivegauge.operators.state import FeatureState, NotFittedError, save_state, sensors_path
-from hivegauge.persistence.workspace import materialize
+from hivegauge.persistence.workspace import checkpoint, materialize
 from hivegauge.schema import ROW_NUMBERS
 
 log = logging.getLogger(__name__)
@@ -42,13 +45,17 @@ class NoTrainingRowsError(ValueError):
 
 @dataclass(frozen=True)
 class Fit:
-    """A fitted state, and the rows that passed its outlier rules, with their features."""
+    """A fitted state, and the rows that passed its outlier rules, with their features.
+
+    If there is a label, ``class_sizes`` has the ``count`` of those rows for each of its values.
+    """
 
     state: FeatureState
     rows: DataFrame
     n_input: int
     n_outliers: int
     n_unlabelled: int
+    class_sizes: DataFrame | None
 
 
 class SensorFit(NamedTuple):
@@ -69,18 +76,23 @@ class SensorFit(NamedTuple):
 
 
 def fit_sensors(
-    readings: DataFrame, spec: FeatureSpec, fill_strategy: str = "mean", path: str | None = None
+    readings: DataFrame,
+    spec: FeatureSpec,
+    fill_strategy: str = "mean",
+    path: str | None = None,
+    census: Census | None = None,
 ) -> SensorFit:
     """The first half of fitting: measure fills, and statistics over the filled readings.
 
     The statistics are written before anything uses them: a quantile bound is usually exactly some
     sensor's mean, and a mean summed again in another order could fall on the other side of it.
+    A ``census`` of the readings' measures saves a scan.
     """
     spec = usable_part(spec, readings)
     if not feature_names(spec):
         raise ValueError("No feature can be derived from the configured columns")
     clean = keep_finite(readings, spec.measures)
-    census = take_census(clean, spec.measures)
+    census = census or take_census(clean, spec.measures)
     fills = learn_fills(clean, spec.measures, fill_strategy, census)
     filled = fill_nulls(clean, fill_values(fills))
     state = FeatureState(spec, tuple(feature_names(spec)), fills)
@@ -123,6 +135,7 @@ def fit_state(
     path: str,
     label: str | None = None,
     carry: Sequence[str] = (),
+    census: Census | None = None,
 ) -> Fit:
     """Learn fills, sensor statistics and outlier bounds, and save them at a new ``path``.
 
@@ -130,7 +143,7 @@ def fit_state(
     ``label`` and the columns in ``carry`` beside their features.
     """
     readings = _needed(readings, settings.features, label, *carry, *settings.outlier_quantiles)
-    first_half = fit_sensors(readings, settings.features, settings.fill_strategy, path)
+    first_half = fit_sensors(readings, settings.features, settings.fill_strategy, path, census)
     state, n_input = first_half.state, first_half.n_input
     rows = first_half.engineered(reused=label is not None)
 
@@ -140,7 +153,7 @@ def fit_state(
     bounds = learn_bounds_in_order(rows, settings.outlier_quantiles, sensors, state.n_sensors)
     kept = keep_finite(drop_outliers(rows, bounds), sorted(shadowed))
 
-    census = take_census(kept, [*state.features, label] if label else state.features)
+    census, class_sizes = _census_and_classes(kept, state.features, label)
     fills = learn_fills(kept, state.features, settings.fill_strategy, census)
     state = replace(state, fills={**state.fills, **fills}, bounds=bounds)
     save_state(readings.sparkSession, state, path)
@@ -150,16 +163,35 @@ def fit_state(
         n_input,
         n_outliers=n_input - census.n_rows,
         n_unlabelled=census.n_missing.get(label, 0),
+        class_sizes=class_sizes,
     )
 
 
+def _census_and_classes(
+    rows: DataFrame, features: Sequence[str], label: str | None
+) -> tuple[Census, DataFrame | None]:
+    """One scan gives both, as the census is added up from that of each class."""
+    if label is None:
+        return take_census(rows, features), None
+    columns = [*features, label]
+    classes = checkpoint(rows.groupBy(label).agg(*census_figures(rows, columns)))
+    figures = classes.selectExpr(*[f"sum({name}) AS {name}" for name in classes.columns[1:]])
+    sizes = classes.select(label, F.col("census_rows").alias("count")).where(F.isnotnull(label))
+    return read_census(figures.first(), columns), sizes
+
+
 def fit_training_table(
-    readings: DataFrame, settings: Preprocessing, path: str, label: str, carry: Sequence[str] = ()
+    readings: DataFrame,
+    settings: Preprocessing,
+    path: str,
+    label: str,
+    carry: Sequence[str] = (),
+    census: Census | None = None,
 ) -> Fit:
     """``fit_state``, with only the labelled rows left in the result; fails if there are none."""
     if label not in readings.columns:
         raise ValueError(f"The label column {label!r} is absent")
-    fit = fit_state(readings, settings, path, label, carry)
+    fit = fit_state(readings, settings, path, label, carry, census)
     log.info(
         "Of %d readings, %d are removed as outliers and %d as unlabelled",
         fit.n_input,

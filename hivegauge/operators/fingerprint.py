@@ -19,14 +19,19 @@ def _digest(heading: str, row_hashes: list[Column]) -> Column:
     return F.sha2(F.concat_ws("|", F.lit(heading), F.count("*").cast("string"), *sums), 256)
 
 
-def table_fingerprint(df: DataFrame) -> DataFrame:
-    """One row with ``n_rows`` and a ``fingerprint`` of all columns of all rows."""
+def content_hash(df: DataFrame) -> Column:
+    """An aggregate that hashes all the columns of ``df``, as 64 hexadecimal digits."""
     columns = sorted(df.dtypes)
     # Spark's hashes skip nulls, so each value is preceded by whether it is null.
     content = [part for name, _ in columns for part in (F.isnull(name), F.col(name))]
     hashes = [F.xxhash64(F.lit(lane), *content) for lane in _LANES]
     heading = ",".join(f"{name} {kind}" for name, kind in columns)
-    return df.agg(F.count("*").alias("n_rows"), _digest(heading, hashes).alias("fingerprint"))
+    return _digest(heading, hashes)
+
+
+def table_fingerprint(df: DataFrame) -> DataFrame:
+    """One row with ``n_rows`` and a ``fingerprint`` of all columns of all rows."""
+    return df.agg(F.count("*").alias("n_rows"), content_hash(df).alias("fingerprint"))
 
 
 def file_fingerprints(lines: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ import logging
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
@@ -43,13 +43,31 @@ def keep_finite(df: DataFrame, measures: Sequence[str]) -> DataFrame:
     return df.withColumns({name: finite(name) for name in measures})
 
 
+def census_figures(df: DataFrame, columns: Sequence[str]) -> list[Column]:
+    """The aggregates behind a census, for a scan that has other work too. They are additive."""
+    numeric, figures = numeric_columns(df), [F.count("*").alias("census_rows")]
+    for place, name in enumerate(columns):
+        value = finite(name) if name in numeric else F.col(name)
+        figures.append(F.count(value).alias(f"census_count_{place}"))
+        if name in numeric:
+            figures.append(F.sum(value).alias(f"census_sum_{place}"))
+    return figures
+
+
+def read_census(figures: Row, columns: Sequence[str]) -> Census:
+    """The census in a row that holds the ``census_figures`` of the same columns."""
+    census = Census(figures.census_rows or 0, {}, {})
+    for place, name in enumerate(columns):
+        n_values = figures[f"census_count_{place}"] or 0
+        census.n_missing[name] = census.n_rows - n_values
+        if f"census_sum_{place}" in figures:
+            census.means[name] = figures[f"census_sum_{place}"] / n_values if n_values else None
+    return census
+
+
 def take_census(df: DataFrame, columns: Sequence[str]) -> Census:
     """Count and average all the columns in one scan. NaN and infinities count as missing."""
-    numeric = [name for name in columns if name in numeric_columns(df)]
-    figures = [F.count("*"), *map(F.count, columns), *map(F.avg, numeric)]
-    n_rows, *rest = keep_finite(df, numeric).agg(*figures).first()
-    n_missing = {name: n_rows - n_values for name, n_values in zip(columns, rest)}
-    return Census(n_rows, n_missing, dict(zip(numeric, rest[len(columns) :])))
+    return read_census(df.agg(*census_figures(df, columns)).first(), columns)
 
 
 def learn_fills(

@@ -46,6 +46,17 @@ def applicable_ranges(df: DataFrame, ranges: Intervals) -> Intervals:
     return {name: limits for name, limits in ranges.items() if name in numeric}
 
 
+def fault_counts(df: DataFrame, check_nulls: bool, ranges: Intervals) -> Column:
+    """An aggregate that lists ``column_name``, ``check_name`` and ``n_rows`` for every check."""
+    faults = {(name, "null"): is_missing(df, name) for name in df.columns if check_nulls}
+    faults |= {(name, "range"): out_of_range(name, *limits) for name, limits in ranges.items()}
+    counted = [
+        struct_of(column_name=F.lit(name), check_name=F.lit(check), n_rows=F.count_if(fault))
+        for (name, check), fault in faults.items()
+    ]
+    return F.array(*counted).cast("array<struct<column_name:string,check_name:string,n_rows:long>>")
+
+
 def findings(df: DataFrame, rules: Validation, order: Sequence[str]) -> DataFrame:
     """One row per column and check (``null`` or ``range``) that found something.
 
@@ -53,19 +64,14 @@ def findings(df: DataFrame, rules: Validation, order: Sequence[str]) -> DataFram
     """
     require_columns(df, rules.required_columns)
     ranges = applicable_ranges(df, rules.ranges)
-    faults = {(name, "null"): is_missing(df, name) for name in df.columns if rules.check_nulls}
-    faults |= {(name, "range"): out_of_range(name, *limits) for name, limits in ranges.items()}
-    counted = [
-        struct_of(column_name=F.lit(name), check_name=F.lit(check), n_rows=F.count_if(fault))
-        for (name, check), fault in faults.items()
-    ]
-    as_rows = "array<struct<column_name:string,check_name:string,n_rows:bigint>>"
+    counted = fault_counts(df, rules.check_nulls, ranges).alias("counts")
     counts = (
-        df.agg(F.array(*counted).cast(as_rows).alias("counts"), F.count("*").alias("n_all"))
+        df.agg(counted, F.count("*").alias("n_all"))
         .select(F.inline("counts"), "n_all")
         .where(F.col("n_rows") > 0)
     )
-    return counts.join(_examples(df, ranges, order), ["column_name", "check_name"], "left").select(
+    examples = range_examples(df, ranges, order)
+    return counts.join(examples, ["column_name", "check_name"], "left").select(
         "column_name",
         "check_name",
         "n_rows",
@@ -74,8 +80,11 @@ def findings(df: DataFrame, rules: Validation, order: Sequence[str]) -> DataFram
     )
 
 
-def _examples(df: DataFrame, ranges: Intervals, order: Sequence[str]) -> DataFrame:
-    """Spark applies the rank limit inside each scan task, so only a few rows per task are sent."""
+def range_examples(df: DataFrame, ranges: Intervals, order: Sequence[str]) -> DataFrame:
+    """The first ``examples`` of values out of range, per ``column_name`` that has any.
+
+    Spark applies the rank limit inside each scan task, so only a few rows per task are sent.
+    """
     offending = [
         F.struct(F.lit(name), F.when(out_of_range(name, *limits), F.col(name).cast("double")))
         for name, limits in ranges.items()

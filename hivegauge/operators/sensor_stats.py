@@ -96,15 +96,15 @@ def sensor_statistics(readings: DataFrame, spec: FeatureSpec) -> DataFrame:
 
 
 def merge_summaries(stored: DataFrame, new: DataFrame, spec: FeatureSpec) -> DataFrame:
-    """Fold new summaries into stored ones; ``change_kind`` says what happened to each sensor."""
+    """The new summaries with the stored ones folded in; ``change_kind`` says if there was one."""
     stored_rows, new_rows = F.col(f"stored.{N_ROWS}"), F.col(f"new.{N_ROWS}")
-    kind = F.when(stored_rows.isNull(), "inserted").when(new_rows.isNull(), "unchanged")
+    kind = F.when(stored_rows.isNull(), "inserted")
     return (
         stored.alias("stored")
-        .join(new.alias("new"), spec.key, "full")
+        .join(new.alias("new"), spec.key, "right")
         .select(
             spec.key,
-            (F.zeroifnull(stored_rows) + F.zeroifnull(new_rows)).alias(N_ROWS),
+            (F.zeroifnull(stored_rows) + new_rows).alias(N_ROWS),
             *[
                 moments.merge(F.col(f"stored.{name}"), F.col(f"new.{name}")).alias(name)
                 for name in map(summary_name, spec.measures)

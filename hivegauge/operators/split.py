@@ -6,15 +6,15 @@ every retried task, however the rows are stored.
 
 import logging
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from fractions import Fraction
-from typing import Any
 
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hivegauge.operators.labels import majority
 from hivegauge.operators.ordered import total, with_preceding
+from hivegauge.operators.skew import lookup_join, with_group_aggregates
 from hivegauge.persistence.workspace import checkpoint
 
 log = logging.getLogger(__name__)
@@ -23,30 +23,24 @@ SPLIT = "split"
 TRAIN = "train"
 VALIDATION = "val"
 
-# A column with more values than this is not a class label.
-MAX_CLASSES = 1000
+# The log gives the shares of this many of the largest classes.
+_CLASSES_IN_LOG = 20
 
 
-def class_counts(rows: DataFrame, label: str | Column, weight: str | None = None) -> dict[Any, int]:
-    """Rows per class, with the classes in ascending order."""
-    size = F.sum(weight) if weight else F.count("*")
-    counts = rows.groupBy(label).agg(size).take(MAX_CLASSES + 1)
-    if len(counts) > MAX_CLASSES:
-        raise ValueError(f"The label has more than {MAX_CLASSES} distinct values")
-    return dict(sorted(counts))
+def hold_out_quotas(sizes: DataFrame, places: int, n_rows: int, n_classes: int) -> DataFrame:
+    """Share ``places`` among the classes, ``_stratum`` and ``n``, as a ``quota`` for each.
 
-
-def hold_out_quotas(counts: Mapping[Any, int], fraction: float) -> dict[Any, int]:
-    """Share ``fraction`` of all rows, rounded up, among the classes by largest remainder."""
-    if not 0 < fraction < 1:
-        raise ValueError(f"The held-out fraction must lie between 0 and 1, not {fraction}")
-    n_rows = sum(counts.values())
-    places = math.ceil(n_rows * Fraction(str(fraction)))
-    quotas = {value: places * n // n_rows for value, n in counts.items()}
-    by_remainder = sorted(counts, key=lambda value: (-(places * counts[value] % n_rows), value))
-    for value in by_remainder[: places - sum(quotas.values())]:
-        quotas[value] += 1
-    return quotas
+    Places that are left over go to the largest remainders, and on a tie to the first class.
+    """
+    owed = f"CAST(n AS DECIMAL(19, 0)) * {places}"
+    parts = sizes.selectExpr(
+        "*", f"{owed} DIV {n_rows} AS whole", f"-({owed} % {n_rows}) AS lack", "0 AS everything"
+    )
+    turn = {"turn": total(F.lit(1))}
+    parts = with_preceding(parts, ["everything"], ["lack", "_stratum"], turn, n_classes)
+    parts = with_group_aggregates(parts, ["everything"], {"given": F.sum("whole")}, n_classes)
+    extra = (F.col("turn") < places - F.col("given")).cast("int")
+    return parts.select("_stratum", "n", (F.col("whole") + extra).alias("quota"))
 
 
 def hold_out(
@@ -56,73 +50,72 @@ def hold_out(
     seed: int = 42,
     stratify_by: str | None = None,
     name: str = VALIDATION,
+    sizes: DataFrame | None = None,
 ) -> DataFrame:
     """Add ``split``, which is ``name`` for exactly ``fraction`` of the rows and else ``train``.
 
-    ``ids`` must identify the rows, and the ``stratify_by`` label must not be null. The rows of a
-    class with the smallest hashes are held out. Finding the cut takes two scans of the ids; the
-    rows are neither shuffled nor sorted.
+    ``ids`` must identify the rows, and the ``stratify_by`` label must not be null; it may have any
+    number of classes. The rows of a class with the smallest hashes are held out. Finding the cut
+    takes two scans of the ids, or one if ``sizes``, a stored ``count`` per label, is given. The
+    rows are not sorted, and not shuffled either unless the classes are too many to broadcast.
     """
-    stratum = F.col(stratify_by) if stratify_by else F.lit("all")
-    counts = class_counts(rows, stratum)
-    quotas = hold_out_quotas(counts, fraction)
+    if not 0 < fraction < 1:
+        raise ValueError(f"The held-out fraction must lie between 0 and 1, not {fraction}")
+    stratum = (F.col(stratify_by) if stratify_by else F.lit(0)).alias("_stratum")
+    counted = rows.withColumn("count", F.lit(1)) if sizes is None else sizes
+    sizes = checkpoint(counted.select(stratum, "count").groupBy("_stratum").sum("count"))
+    sizes = sizes.toDF("_stratum", "n")
+    n_rows, n_classes = sizes.agg(F.sum("n"), F.count("*")).first()
+    if not n_classes:
+        return rows.withColumn(SPLIT, F.lit(TRAIN))
+    places = math.ceil(n_rows * Fraction(str(fraction)))
+    quotas = checkpoint(hold_out_quotas(sizes, places, n_rows, n_classes))
     if stratify_by:
-        if len(counts) == 1:
-            log.warning("There is only one class, so the split is not stratified")
-        remaining = {value: counts[value] - quotas[value] for value in counts}
-        log.info("Class shares: %s %s, %s %s", TRAIN, _shares(remaining), name, _shares(quotas))
+        _report_shares(quotas, name, places, n_rows)
 
     # Evenly spread from 0 to 1; the ids settle the rare equal draws.
     draw = F.xxhash64(F.lit(seed), *ids) / float(1 << 64) + 0.5
-    ticket = F.struct(draw.alias("draw"), *ids)
-    tickets = rows.select(stratum.alias("stratum"), ticket.alias("ticket"))
-    ticket_type = tickets.schema["ticket"].dataType.simpleString()
-    cuts = {
-        value: F.struct(*map(F.lit, cut)).cast(ticket_type)
-        for value, cut in _last_tickets(tickets, counts, quotas).items()
-    }
-    is_held = ticket <= _per_class(stratum, cuts) if cuts else F.lit(False)
-    return rows.withColumn(SPLIT, F.when(is_held, name).otherwise(TRAIN))
-
+    ticketed = rows.select("*", stratum, F.struct(draw.alias("draw"), *ids).alias("_ticket"))
+    cuts = _last_tickets(ticketed.select("_stratum", "_ticket"), quotas, places, n_classes)
+    split = F.when(F.col("_ticket") <= F.col("_cut"), name).otherwise(TRAIN).alias(SPLIT)
+    with_cuts = lookup_join(ticketed, cuts, ["_stratum"], ["_ticket"], lookup_rows=n_classes)
+    return with_cuts.select(*rows.columns, split)
 
-def _shares(counts: Mapping[Any, int]) -> dict[Any, float]:
-    n_rows = sum(counts.values()) or 1
-    return {value: round(n / n_rows, 4) for value, n in counts.items()}
 
+def _report_shares(quotas: DataFrame, name: str, places: int, n_rows: int) -> None:
+    largest = sorted(quotas.orderBy(F.desc("n"), "_stratum").take(_CLASSES_IN_LOG))
+    if len(largest) == 1:
+        log.warning("There is only one class, so the split is not stratified")
+    train = {label: round((n - quota) / (n_rows - places or 1), 4) for label, n, quota in largest}
+    held = {label: round(quota / places, 4) for label, _, quota in largest}
+    log.info("Class shares: %s %s, %s %s", TRAIN, train, name, held)
 
-def _per_class(stratum: Column, values: Mapping[Any, Any]) -> Column:
-    return F.create_map(*[F.lit(part) for entry in values.items() for part in entry])[stratum]
 
-
-def _last_tickets(
-    tickets: DataFrame, counts: Mapping[Any, int], quotas: Mapping[Any, int], reach: float = 4
-) -> dict[Any, Row]:
-    """The ticket at each class's quota, in ascending order of tickets.
+def _last_tickets(tickets: DataFrame, quotas: DataFrame, places: int, n_classes: int) -> DataFrame:
+    """As ``_cut``, the ticket at each class's quota, in ascending order of tickets.
 
     The k-th smallest of n uniform draws lies very near k/n (Meng, "Scalable Simple Random Sampling
     and Stratified Sampling", 2013). Draws below that band are only counted, and just the band, some
     8 * sqrt(n) rows, is ranked. In the rare case of a miss the band is widened.
     """
-    quotas = {value: quota for value, quota in quotas.items() if quota}
-    if not quotas:
-        return {}
-    stratum = F.col("stratum")
-    quota, n = _per_class(stratum, quotas), _per_class(stratum, counts)
-    distance = (F.col("ticket.draw") - quota / n) * F.sqrt(n)
-    rank = F.sum("count").over(Window.partitionBy("stratum").orderBy("ticket"))
-    found = dict(
-        tickets.where(distance <= reach)
-        .groupBy("stratum", F.when(distance >= -reach, F.col("ticket")).alias("ticket"))
-        .count()
-        .withColumn("rank", rank)
-        .where((F.col("rank") == quota) & F.col("ticket").isNotNull())
-        .select("stratum", "ticket")
-        .collect()
-    )
-    missed = {value: quota for value, quota in quotas.items() if value not in found}
-    if any(reach**2 >= counts[value] for value in missed):
-        raise ValueError("The split needs columns that identify each row")
-    return found | _last_tickets(tickets, counts, missed, 4 * reach)
+    ticket, quota, n = F.col("_ticket"), F.col("quota"), F.col("n")
+    tickets = lookup_join(tickets, quotas, ["_stratum"], ["_ticket"], "inner", n_classes)
+    distance = (ticket.draw - quota / n) * F.sqrt(n)
+    rank = F.sum("count").over(Window.partitionBy("_stratum").orderBy("_cut"))
+    reach = 4
+    while True:
+        cuts = checkpoint(
+            tickets.where(distance <= reach)
+            .groupBy("_stratum", "quota", F.when(distance >= -reach, ticket).alias("_cut"))
+            .count()
+            .withColumn("rank", rank)
+            .where((F.col("rank") == quota) & F.col("_cut").isNotNull())
+        )
+        if cuts.agg(F.sum(quota)).first()[0] == places:
+            return cuts.select("_stratum", "_cut")
+        if reach**2 >= quotas.agg(F.max(n)).first()[0]:
+            raise ValueError("The split needs columns that identify each row")
+        reach *= 4
 
 
 def assign_folds(

@@ -6,13 +6,13 @@ half way leaves the earlier content readable.
 
 import hashlib
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
-from functools import reduce
-from typing import NamedTuple
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from hivegauge.persistence import files
 
@@ -59,9 +59,23 @@ def _attempts(spark: SparkSession, path: str, delivery: str) -> list[str]:
     return files.matching(spark, path, f"{APPEND_ID}={_digest(delivery)}_*")
 
 
-class _Write(NamedTuple):
-    number: int
-    path: str
+def by_day(time: str) -> str:
+    """A ``KeyedTable.part`` for keys with a timestamp: deliveries touch only a few UTC days."""
+    return f"coalesce(floor(unix_seconds(`{time}`) / 86400), 0)"
+
+
+def by_bucket(key: str, n_buckets: int = 16) -> str:
+    """A ``KeyedTable.part`` for keys without a useful order."""
+    return f"pmod(xxhash64(string(`{key}`)), {n_buckets})"
+
+
+class _Version(NamedTuple):
+    """A table after a write: for each partition its full copy, then its upserts, oldest first."""
+
+    number: int = 0
+    delivery: str | None = None
+    schema: Mapping[str, Any] | None = None
+    writes: Mapping[str, list[str]] = {}
 
 
 @dataclass(frozen=True)
@@ -69,8 +83,10 @@ class KeyedTable:
     """A table with one row per key, maintained by one writer at a time.
 
     An upsert writes only the changed rows, and reading takes the newest row of each key; counts in
-    ``summed`` add up instead. Once ``max_pending`` upserts have gathered, they are folded into a
-    full copy. A write counts when Spark has left its success marker, and once per ``delivery``.
+    ``summed`` add up instead. ``part`` is SQL that computes a partition's number from the keys. A
+    partition that has gathered more than ``max_pending`` upserts is folded into a full copy, and
+    the others are left alone. A write counts once its small file in ``_versions`` is complete, and
+    once per ``delivery``. Finding the newest version lists nothing, however many there have been.
     """
 
     spark: SparkSession
@@ -78,69 +94,114 @@ class KeyedTable:
     keys: Sequence[str]
     summed: Sequence[str] = ()
     max_pending: int = 16
+    part: str = "0"
 
     def exists(self) -> bool:
         """Whether anything has been written completely."""
-        return bool(self._current_writes())
+        return self._newest().number > 0
+
+    def last_delivery(self) -> str | None:
+        return self._newest().delivery
 
     def has(self, delivery: str) -> bool:
         """Whether this delivery has been written completely."""
-        return bool(files.matching(self.spark, self.path, f"*-{_digest(delivery)}-*/_SUCCESS"))
+        return delivery == self.last_delivery() or files.exists(self.spark, self._marker(delivery))
 
-    def replace(self, rows: DataFrame, delivery: str | None = None) -> None:
+    def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the table's whole content."""
-        if delivery is None or not self.has(delivery):
-            self._write(rows, "full", delivery or "")
+        self._write(rows, None, kept={})
 
-    def upsert(self, changes: DataFrame, delivery: str) -> None:
+    def upsert(self, changes: DataFrame, delivery: str | None = None) -> None:
         """Insert or replace rows; ``changes`` holds at most one row per key."""
-        if self.has(delivery):
+        if delivery is not None and self.has(delivery):
             return
-        self._write(changes, "changes", delivery)
-        if len(self._current_writes()) > self.max_pending:
-            self.replace(self.read())
+        version = self._write(changes, delivery, kept=self._newest().writes)
+        crowded = {part for part, names in version.writes.items() if len(names) > self.max_pending}
+        if crowded:
+            others = {part: names for part, names in version.writes.items() if part not in crowded}
+            self._write(self._rows(version, crowded), delivery, kept=others)
 
-    def read(self) -> DataFrame:
-        """The table as it is now; later writes do not change the returned frame.
+    def read(self, near: DataFrame | None = None) -> DataFrame:
+        """The table as it is now, or just the partitions that the keys in ``near`` belong to.
 
-        The oldest write is only joined to the changed keys, so it is not shuffled if they are few.
+        Later writes do not change the returned frame.
         """
-        writes = self._current_writes()
-        if not writes:
+        version = self._newest()
+        if not version.number:
             raise FileNotFoundError(f"No table at {self.path}")
-        base = self.spark.read.parquet(writes[0].path)
-        if len(writes) == 1:
-            return base
-        reader = self.spark.read.schema(base.schema)
-        later = [reader.parquet(w.path).withColumn("_write", F.lit(w.number)) for w in writes[1:]]
-        changes = reduce(DataFrame.unionByName, later)
+        parts = version.writes.keys()
+        if near is not None:
+            parts &= {str(part) for (part,) in near.selectExpr(self.part).distinct().collect()}
+        return self._rows(version, parts)
+
+    def replaced_folders(self) -> list[str]:
+        """The data folders that are no longer used. They may go while no job reads or writes."""
+        used = {f"{n}/_part={part}" for part, names in self._newest().writes.items() for n in names}
+        found = files.matching(self.spark, self.path, "[0-9]*/_part=*")
+        return [folder for folder in found if "/".join(folder.split("/")[-2:]) not in used]
+
+    def _rows(self, version: _Version, parts: Iterable[str]) -> DataFrame:
+        """Full copies are only joined to the changed keys, so they do not move if those are few."""
+        schema = StructType.fromJson(version.schema)
+        reader = self.spark.read.schema(StructType([*schema]).add("_write", "long"))
+        folders = [
+            [f"{self.path}/{name}/_part={part}" for name in version.writes[part]] for part in parts
+        ]
+        base = reader.parquet(*[oldest for oldest, *_ in folders])
+        later = [folder for _, *upserts in folders for folder in upserts]
+        if not later:
+            return base.select(*schema.names)
+        changes = reader.parquet(*later)
         changed_keys = changes.select(*[F.col(key).alias(f"_{key}") for key in self.keys])
         is_changed = [F.col(key).eqNullSafe(F.col(f"_{key}")) for key in self.keys]
         if self.summed:
             counts = base.select(*self.keys, *self.summed).join(changed_keys, is_changed, "semi")
             changes = changes.unionByName(counts, allowMissingColumns=True)
 
-        replaced = [name for name in base.columns if name not in (*self.keys, *self.summed)]
+        replaced = [name for name in schema.names if name not in (*self.keys, *self.summed)]
         merged = changes.groupBy(*self.keys).agg(
             F.max_by(F.struct(*replaced), "_write").alias("_newest"),
             *[F.sum(name).alias(name) for name in self.summed],
         )
-        unchanged = base.join(changed_keys, is_changed, "anti")
+        unchanged = base.select(*schema.names).join(changed_keys, is_changed, "anti")
         return unchanged.unionByName(merged.select(*self.keys, *self.summed, "_newest.*"))
 
-    def _current_writes(self) -> list[_Write]:
-        """The last full copy and the upserts after it, oldest first."""
-        writes: list[_Write] = []
-        for folder in files.matching_backwards(self.spark, self.path, "[0-9]*"):
-            if files.exists(self.spark, f"{folder}/_SUCCESS"):
-                number, kind, *_ = folder.rpartition("/")[2].split("-")
-                writes.insert(0, _Write(int(number), folder))
-                if kind == "full":
-                    break
-        return writes
-
-    def _write(self, rows: DataFrame, kind: str, delivery: str) -> None:
-        number = max((write.number for write in self._current_writes()), default=0) + 1
-        name = f"{number:010d}-{kind}-{_digest(delivery)}-{uuid.uuid4().hex[:12]}"
-        counts = {column: F.col(column).cast("bigint") for column in self.summed}
-        rows.withColumns(counts).write.parquet(f"{self.path}/{name}")
+    def _write(
+        self, rows: DataFrame, delivery: str | None, kept: Mapping[str, list[str]]
+    ) -> _Version:
+        """Commit a version that has the ``kept`` writes and then these rows."""
+        previous = self._newest()
+        number = previous.number + 1
+        name = f"{number:010d}-{uuid.uuid4().hex[:12]}"
+        rows = rows.withColumns({column: F.col(column).cast("bigint") for column in self.summed})
+        placed = rows.selectExpr("*", f"{number}L AS _write", f"{self.part} AS _part")
+        # Rebalancing gives a small partition one file, and still spreads a large one over tasks.
+        placed.hint("rebalance", "_part").write.partitionBy("_part").parquet(f"{self.path}/{name}")
+
+        writes = dict(kept)
+        for folder in files.matching(self.spark, f"{self.path}/{name}", "_part=*"):
+            part = folder.rpartition("=")[2]
+            writes[part] = [*writes.get(part, []), name]
+        if previous.delivery is not None:
+            files.create_marker(self.spark, self._marker(previous.delivery))
+        version = _Version(number, delivery, rows.schema.jsonValue(), writes)
+        files.write_json(self.spark, f"{self.path}/_versions/{number}.json", version._asdict())
+        files.write_json(self.spark, f"{self.path}/_versions/recent.json", version._asdict())
+        return version
+
+    def _newest(self) -> _Version:
+        """Start from the copy of a recent version, which a crash may have left behind or torn."""
+        newest = self._version("recent") or _Version()
+        while later := self._version(newest.number + 1):
+            newest = later
+        return newest
+
+    def _version(self, name: int | str) -> _Version | None:
+        path = f"{self.path}/_versions/{name}.json"
+        try:
+            return _Version(**files.read_json(self.spark, path))
+        except (FileNotFoundError, ValueError):
+            return None
+
+    def _marker(self, delivery: str) -> str:
+        return f"{self.path}/_deliveries/{_digest(delivery)}"

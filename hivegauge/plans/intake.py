@@ -3,16 +3,31 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hivegauge.jobs.ingest import merge_export, merged_readings, run_export_load, run_request_check
+from hivegauge.config import Validation
+from hivegauge.jobs.ingest import (
+    merge_export,
+    merged_readings,
+    run_export_check,
+    run_export_load,
+    run_request_check,
+)
 from hivegauge.operators.fingerprint import file_fingerprints, table_fingerprint
 from hivegauge.persistence.tables import read_table
 from hivegauge.persistence.workspace import fresh_path
+from hivegauge.schema import EXTRA_FIELDS
 from hivegauge.sources.csv_exports import infer_types, load_exports, resolve_sources
 
 
 def load_csv_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed readings of all usable CSV exports, as stored by the load job."""
-    return run_export_load(read_table(spark, data_dir, "csv_lines"), fresh_path(spark, "exports"))
+    lines = read_table(spark, data_dir, "csv_lines")
+    return run_export_load(lines, fresh_path(spark, "exports")).drop(EXTRA_FIELDS)
+
+
+def validate_csv_exports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each loaded file's shape, hash, nulls and out-of-range values, in unknown columns too."""
+    lines = read_table(spark, data_dir, "csv_lines")
+    return run_export_check(lines, fresh_path(spark, "exports"), Validation())
 
 
 def quarantined_export_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -104,6 +104,32 @@ SELECT file_path, position, column_name, count(value) AS n_values,
 FROM cells GROUP BY file_path, position, column_name
 """
 
+_TAKEN = ", ".join(f"'{export_name(name)}'" for name in READING_VALUES.names)
+
+# All but the content hash, whose digits no other engine reproduces.
+EXPORT_PROFILES = f"""
+WITH {_FILES},
+cells AS (
+    SELECT file_path, position, name, line_no,
+        name IN ({_TAKEN}) AND list_position(names, name) = position AS is_taken,
+        {each(_READ_AS["string"], ["fields[position]"])} AS value,
+        {each(_READ_AS["double"], ["value"])} AS number
+    FROM (SELECT file_path, header AS names, generate_subscripts(header, 1) AS position,
+              unnest(header) AS name FROM files WHERE {_IS_LOADED})
+    LEFT JOIN (SELECT * FROM records WHERE reason IS NULL) USING (file_path)),
+counted AS (
+    SELECT file_path, position, name, is_taken, count(line_no) AS n, n - count(value) AS n_null,
+        CASE WHEN NOT is_taken OR count(number) < count(value) THEN NULL
+        WHEN name LIKE 'temperature%' THEN count(*) FILTER (number NOT BETWEEN 0 AND 60)
+        WHEN name = '{SIGNAL}' THEN count(*) FILTER (number NOT BETWEEN -150 AND 50)
+        END AS n_outside
+    FROM cells GROUP BY file_path, position, name, is_taken)
+SELECT file_path, max(n) AS n_rows, list(name ORDER BY position) AS column_names,
+    coalesce(list(name ORDER BY position) FILTER (NOT is_taken), []) AS extra_columns,
+    list(n_null ORDER BY position) AS null_counts, list(n_outside ORDER BY position) AS range_counts
+FROM counted GROUP BY file_path
+"""
+
 _OPTIONAL_TEXT = [
     "firmware_version_sensor",
     "gateway_id",

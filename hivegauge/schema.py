@@ -35,6 +35,9 @@ SIZES = ("L", "M", "S")
 # What identifies a reading that was loaded from CSV text.
 LINE_ID = ("file_path", "line_no")
 
+# The CSV fields of a reading that are outside its schema, as a list of ``name`` and ``value``.
+EXTRA_FIELDS = "extra_fields"
+
 # Columns that differ between the readings of one sensor, whichever way they came in.
 ROW_NUMBERS = (ROW_ID, "line_no", "request_id")
 

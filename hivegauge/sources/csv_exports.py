@@ -5,6 +5,7 @@ cannot load them. Headers are reduced to one row per file and joined back to the
 is therefore parsed by as many tasks as it has blocks.
 """
 
+import re
 from collections.abc import Sequence
 from typing import NamedTuple
 
@@ -12,16 +13,21 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from hivegauge.config import REQUIRED_COLUMNS
+from hivegauge.config import REQUIRED_COLUMNS, Intervals
 from hivegauge.functions import text
-from hivegauge.functions.values import once
+from hivegauge.functions.values import once, struct_of
+from hivegauge.operators.fingerprint import content_hash
 from hivegauge.operators.skew import lookup_join
 from hivegauge.persistence import files
-from hivegauge.persistence.workspace import checkpoint, materialize
-from hivegauge.schema import LINE_ID, READING_VALUES, SIGNAL, export_name
+from hivegauge.persistence.workspace import checkpoint, materialize, small_frame
+from hivegauge.schema import EXTRA_FIELDS, LINE_ID, READING_VALUES, SIGNAL, export_name
 
 BACKUP_PREFIX = "backup_"
-FOLDER_OPTIONS = {"recursiveFileLookup": "true", "pathGlobFilter": "*.{csv,csv.gz,csv.bz2}"}
+
+# A file that is not read has one row without a line, and the reason in this column.
+SKIPPED = "skipped"
+
+_EXPORT_NAME = r"(?i)\.csv(?-i:\.gz|\.bz2)?$"
 
 
 class Exports(NamedTuple):
@@ -33,9 +39,34 @@ class Exports(NamedTuple):
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The lines of one file, or of all ``.csv`` files below a folder."""
-    options = {} if files.is_file(spark, path) else FOLDER_OPTIONS
-    return number_lines(with_origin(spark.read.options(**options).text(path)))
+    """The lines of one file, or of all CSV files below a folder, and the ``skipped_files``."""
+    text_rows = spark.read.option("recursiveFileLookup", "true").text(path)
+    lines = with_origin(text_rows if files.is_file(spark, path) else only_exports(text_rows))
+    return number_lines(lines).unionByName(skipped_files(spark, path), allowMissingColumns=True)
+
+
+def only_exports(text_rows: DataFrame) -> DataFrame:
+    """Open only files that end in ``.csv``, in any case, or in that and ``.gz`` or ``.bz2``."""
+    return text_rows.where(F.col("_metadata.file_name").rlike(_EXPORT_NAME))
+
+
+def skipped_files(spark: SparkSession, path: str) -> DataFrame:
+    """The files that give no lines, as ``hidden``, ``not_csv`` or ``empty``.
+
+    Spark reads nothing whose name, or whose folder's name, marks it as hidden or as still being
+    copied, and does not list it either. So the folder is walked here, as Spark itself walks it.
+    """
+
+    def reason(names: list[str], size: int) -> str | None:
+        if any(re.search(r"^\.|^_[^=]*$|\._COPYING_$", name) for name in names):
+            return "hidden"
+        if names and not re.search(_EXPORT_NAME, names[-1]):
+            return "not_csv"
+        return None if size else "empty"
+
+    found = ({"file_path": uri, SKIPPED: reason(*rest)} for uri, *rest in files.walk(spark, path))
+    skipped = (file for file in found if file[SKIPPED])
+    return small_frame(spark, skipped, f"file_path string, {SKIPPED} string")
 
 
 def with_origin(text_rows: DataFrame) -> DataFrame:
@@ -72,16 +103,19 @@ def _source_path(path: Column) -> Column:
 
 
 def _headers(lines: DataFrame, required: Sequence[str] = ()) -> DataFrame:
-    """One row per file: its header, the required columns it lacks and its count of data lines."""
-    first_lines = lines.groupBy("file_path").agg(
-        F.min("line_no").alias("header_no"),
-        F.min_by("line", "line_no").alias("line"),
-        F.count_if(F.col("line") != "").alias("n_lines"),
+    """One row per file: its header, the required columns it lacks and its count of data lines.
+
+    Spark sorts whatever it aggregates text from, so only numbers are aggregated, and the header
+    lines are fetched by a join.
+    """
+    sizes = lines.groupBy("file_path").agg(
+        F.min("line_no").alias("line_no"), F.count_if(F.col("line") != "").alias("n_lines")
     )
+    first_lines = lookup_join(lines, checkpoint(sizes), LINE_ID, ["line_no"], "inner")
     expected = F.array(*[F.lit(export_name(name)) for name in required]).cast("array<string>")
     return first_lines.select(
         "file_path",
-        "header_no",
+        F.col("line_no").alias("header_no"),
         text.header_names(F.col("line")).alias("header"),
         (F.col("n_lines") - (F.col("line") != "").cast("int")).alias("n_lines"),
     ).withColumn("missing_columns", F.array_except(expected, "header"))
@@ -111,19 +145,48 @@ def resolve_sources(lines: DataFrame, required: Sequence[str] = REQUIRED_COLUMNS
     )
 
 
-def _records(lines: DataFrame, layouts: DataFrame) -> DataFrame:
-    """The data lines of the files in ``layouts``, with ``fields`` and, if broken, a ``reason``."""
+def _data_lines(lines: DataFrame, layouts: DataFrame) -> DataFrame:
+    """The non-empty lines after the header, of the files in ``layouts`` and with their layout."""
+    filled = lines.select(*LINE_ID, "line").where(F.col("line") != "")
+    with_layout = lookup_join(filled, layouts, ["file_path"], ["line_no"], "inner")
+    return with_layout.where(F.col("line_no") > F.col("header_no"))
+
+
+def _records(data_lines: DataFrame) -> DataFrame:
+    """Add the ``fields`` of each line and, if it is broken, a ``reason``."""
     reason = F.when(F.col("fields").isNull(), "broken_quoting").when(
         F.array_size("fields") > F.col("width"), "too_many_fields"
     )
+    return data_lines.withColumn("fields", once(text.csv_fields(F.col("line")))).withColumn(
+        "reason", reason
+    )
+
+
+def _cells(lines: DataFrame, headers: DataFrame) -> DataFrame:
+    """A row for each ``position``, from 1, of each intact line, with its ``value`` or null."""
+    layouts = headers.select("file_path", "header_no", F.array_size("header").alias("width"))
+    position = F.explode(F.sequence(F.lit(1), "width")).alias("position")
     return (
-        lookup_join(lines.where(F.col("line") != ""), layouts, ["file_path"], ["line_no"], "inner")
-        .where(F.col("line_no") > F.col("header_no"))
-        .withColumn("fields", once(text.csv_fields(F.col("line"))))
-        .withColumn("reason", reason)
+        _records(_data_lines(lines, layouts))
+        .where(F.col("reason").isNull())
+        .select("file_path", "fields", F.xxhash64("line").alias("line_hash"), position)
+        .withColumn("value", text.unquote(F.try_element_at("fields", "position")))
+        .withColumn("value", text.unless_null_token(F.col("value")))
     )
 
 
+def _columns(headers: DataFrame) -> DataFrame:
+    columns = headers.select("file_path", F.posexplode("header").alias("position", "column_name"))
+    return columns.withColumn("position", F.col("position") + 1)
+
+
+def _extra_columns(schema: StructType) -> Column:
+    """The ``name`` and index, ``at``, of each header field that no column of the schema takes."""
+    taken = F.array(*[F.array_position("header", export_name(name)) - 1 for name in schema.names])
+    fields = F.transform("header", lambda name, at: struct_of(name=name, at=at))
+    return F.filter(fields, lambda field: ~F.array_contains(taken, field["at"]))
+
+
 def load_exports(
     lines: DataFrame,
     required: Sequence[str] = REQUIRED_COLUMNS,
@@ -133,7 +196,8 @@ def load_exports(
 
     A backup is ``superseded`` if its original is there, a file is ``rejected`` if its header lacks
     a required column, and the others are ``loaded``. Lines with broken quoting or too many fields
-    are quarantined. Absent fields, null tokens and unreadable values become null.
+    are quarantined. Absent fields, null tokens and unreadable values become null. Fields outside
+    the schema are kept as text in ``extra_fields``. A skipped file has its reason as its status.
     """
     headers = checkpoint(_headers(lines, required))
     originals = headers.select(F.col("file_path").alias("original"))
@@ -155,19 +219,79 @@ def load_exports(
         "file_path",
         "header_no",
         F.array_size("header").alias("width"),
+        _extra_columns(schema).alias("extras"),
         *[index.cast("int").alias(f"{name}_at") for name, index in indexes.items()],
     )
-    records = _records(lines, layouts)
+    data_lines, line = _data_lines(lines, layouts), F.col("line")
+
+    def extra_field(extra: Column) -> Column:
+        value = text.unless_null_token(text.unquote(F.get("fields", extra["at"])))
+        return struct_of(name=extra["name"], value=value)
+
     readings = (
-        records.where(F.col("reason").isNull())
-        .select(*LINE_ID, *[F.get("fields", f"{name}_at").alias(name) for name in schema.names])
+        _records(data_lines)
+        .where(F.col("reason").isNull())
+        .select(
+            *LINE_ID,
+            *[F.get("fields", f"{name}_at").alias(name) for name in schema.names],
+            F.transform("extras", extra_field).alias(EXTRA_FIELDS),
+        )
         .withColumns({name: text.unquote(F.col(name)) for name in schema.names})
         .withColumns({f.name: text.parse_as(F.col(f.name), f.dataType) for f in schema})
     )
-    return Exports(
-        judged.select("file_path", "status", "is_backup", "header", "missing_columns", "n_lines"),
-        readings,
-        records.where(F.col("reason").isNotNull()).select(*LINE_ID, "reason", "line"),
+    # Only a line with a quote or with too many commas can be broken, so no other is split again.
+    has_surplus = F.expr("substring_index(line, ',', width)") != line
+    suspects = _records(data_lines.where(line.contains('"') | has_surplus))
+    listed = judged
+    if SKIPPED in lines.columns:
+        unread = lines.select("file_path", F.col(SKIPPED).alias("status")).dropna()
+        listed = listed.unionByName(unread, allowMissingColumns=True)
+    broken = suspects.where(F.col("reason").isNotNull())
+    return Exports(listed, readings, broken.select(*LINE_ID, "reason", "line"))
+
+
+def profile_exports(
+    lines: DataFrame, listed: DataFrame, ranges: Intervals, schema: StructType = READING_VALUES
+) -> DataFrame:
+    """The shape, content hash, nulls and out-of-range values of each file that is listed as loaded.
+
+    The counts are lists with an entry per header field. A range count is null where no range
+    applies, and where unreadable text shows that the column is not numeric.
+    """
+    headers, value = listed.where(F.col("status") == "loaded"), F.col("value")
+    cells = _cells(lines, headers).withColumn("number", text.parse_decimal(value))
+    outside = [F.count_if(~F.col("number").between(*limits)) for limits in ranges.values()]
+    counts = cells.groupBy("file_path", "position").agg(
+        F.count("*").alias("n_rows"),
+        F.count_if(value.isNull()).alias("n_null"),
+        (F.count(value) - F.count("number")).alias("n_unreadable"),
+        F.array(*outside).alias("outside"),
+        content_hash(cells.select("line_hash", "value")).alias("hash"),
+    )
+    ranged = F.lit([export_name(name) for name in ranges]).cast("array<string>")
+
+    def n_outside(column: Column) -> Column:
+        name = column["column_name"]
+        rule = F.array_position(ranged, name).cast("int") - 1
+        is_taken = F.array_position("column_names", name) == column["position"]
+        applies = (rule >= 0) & is_taken & (column["n_unreadable"] == 0)
+        return F.when(applies, F.zeroifnull(F.get(column["outside"], rule)))
+
+    columns = _columns(headers).join(counts, ["file_path", "position"], "left").fillna(0)
+    in_order = F.sort_array(F.collect_list(F.struct(*columns.columns[1:]))).alias("columns")
+    return (
+        columns.groupBy("file_path")
+        .agg(F.max("n_rows").alias("n_rows"), in_order)
+        .withColumns(dict.fromkeys(["header", "column_names"], F.col("columns.column_name")))
+        .select(
+            "file_path",
+            "n_rows",
+            "column_names",
+            _extra_columns(schema)["name"].alias("extra_columns"),
+            F.col("columns.n_null").alias("null_counts"),
+            F.transform("columns", n_outside).alias("range_counts"),
+            F.sha2(F.to_json(F.array("header", "columns.hash")), 256).alias("content_hash"),
+        )
     )
 
 
@@ -177,14 +301,9 @@ def infer_types(lines: DataFrame) -> DataFrame:
     One unreadable value makes a column text, and one null makes whole numbers floats.
     """
     headers = checkpoint(_headers(lines))
-    layouts = headers.select("file_path", "header_no", F.array_size("header").alias("width"))
     value = F.col("value")
     counts = (
-        _records(lines, layouts)
-        .where(F.col("reason").isNull())
-        .select("file_path", "fields", F.explode(F.sequence(F.lit(1), "width")).alias("position"))
-        .withColumn("value", text.unquote(F.try_element_at("fields", "position")))
-        .withColumn("value", text.unless_null_token(value))
+        _cells(lines, headers)
         .groupBy("file_path", "position")
         .agg(
             F.count(value).alias("n_values"),
@@ -200,8 +319,7 @@ def infer_types(lines: DataFrame) -> DataFrame:
         .otherwise("float")
     )
     return (
-        headers.select("file_path", F.posexplode("header").alias("position", "column_name"))
-        .withColumn("position", F.col("position") + 1)
+        _columns(headers)
         .join(counts, ["file_path", "position"], "left")
         .fillna(0)
         .withColumn("inferred_type", inferred)

@@ -13,7 +13,7 @@ from hivegauge.operators.quality import MissingColumnsError, require_columns
 from hivegauge.operators.sensor_stats import feature_names
 from hivegauge.persistence import files
 from hivegauge.persistence.tables import APPEND_ID
-from hivegauge.schema import LINE_ID, READING_VALUES, ROW_ID, export_name, record
+from hivegauge.schema import EXTRA_FIELDS, LINE_ID, READING_VALUES, ROW_ID, export_name, record
 from hivegauge.sources.csv_exports import BACKUP_PREFIX, Exports, load_exports, read_lines
 
 log = logging.getLogger(__name__)
@@ -82,14 +82,17 @@ def from_lines(lines: DataFrame, path: str, config: Config, labelled: bool = Tru
     exports = load_exports(lines, required, schema)
     loaded = F.col("status") == "loaded"
     missing = F.when(F.col("status") == "rejected", F.col("missing_columns"))
+    known = F.array_intersect("header", F.lit([export_name(name) for name in schema.names]))
     n_loaded, fewest_missing, *offered = exports.files.agg(
         F.count_if(loaded),
         F.min_by(missing, F.array_size(missing)),
         *[F.bool_or(loaded & F.array_contains("header", export_name(c))) for c in schema.names],
+        F.bool_or(loaded & (F.array_size("header") > F.array_size(known))),
     ).first()
     if not n_loaded:
         raise MissingColumnsError(fewest_missing or [export_name(name) for name in required])
-    absent = [name for name, is_offered in zip(schema.names, offered) if not is_offered]
+    columns = [*schema.names, EXTRA_FIELDS]
+    absent = [name for name, is_offered in zip(columns, offered) if not is_offered]
     return Dataset(exports.readings.drop(*absent), LINE_ID, path, exports)
 
 

@@ -8,22 +8,29 @@ from pyspark.sql.streaming import StreamingQuery
 
 from hivegauge.config import REQUIRED_COLUMNS
 from hivegauge.jobs.ingest import store_exports
+from hivegauge.persistence import files
 from hivegauge.persistence.tables import read_appended
 from hivegauge.schema import SENSOR, SENSOR_TIME
 from hivegauge.sources.csv_exports import (
-    FOLDER_OPTIONS,
+    SKIPPED,
     is_backup,
     load_exports,
     number_lines,
+    only_exports,
+    skipped_files,
     with_origin,
 )
-from hivegauge.streaming.runtime import for_each_batch
+from hivegauge.streaming.runtime import ARRIVAL_OPTIONS, for_each_batch
+
+# The metadata of ``file_path`` tells under this name which folder a stream of lines watches.
+_WATCHED = "watched_folder"
 
 
 def watch_folder(spark: SparkSession, folder: str, files_per_batch: int = 10_000) -> DataFrame:
     """The lines of the CSV files that appear below ``folder``. Files must appear complete."""
-    reader = spark.readStream.options(**FOLDER_OPTIONS, maxFilesPerTrigger=files_per_batch)
-    return with_origin(reader.text(folder))
+    reader = spark.readStream.options(**ARRIVAL_OPTIONS, maxFilesPerTrigger=files_per_batch)
+    lines = with_origin(only_exports(reader.text(folder)))
+    return lines.withMetadata("file_path", {_WATCHED: folder})
 
 
 def stream_exports(
@@ -35,16 +42,29 @@ def stream_exports(
     """Load each arriving file once into the tables ``readings``, ``quarantine`` and ``files``.
 
     ``lines`` comes from ``watch_folder``, or is a stream of numbered lines in which each file
-    arrives within one batch. Backups are ignored, because their original may still come.
+    arrives within one batch. Backups are ignored, because their original may still come. The
+    files of a watched folder that give no lines are listed with their reason in the next batch.
     """
+    folder = lines.schema["file_path"].metadata.get(_WATCHED)
 
     def load(batch: DataFrame, batch_id: int) -> None:
         numbered = batch if "line_no" in batch.columns else number_lines(batch)
+        if folder:
+            unlisted = _not_listed_yet(skipped_files(batch.sparkSession, folder), f"{output}/files")
+            numbered = numbered.unionByName(unlisted, allowMissingColumns=True)
         store_exports(load_exports(numbered, required), output, f"batch {batch_id}")
 
     return for_each_batch(lines.where(~is_backup(F.col("file_path"))), load, output, every)
 
 
+def _not_listed_yet(skipped: DataFrame, table: str) -> DataFrame:
+    spark = skipped.sparkSession
+    if skipped.isEmpty() or not files.exists(spark, table):
+        return skipped
+    listed = spark.read.schema("file_path string, status string").parquet(table)
+    return skipped.subtract(listed.select("file_path", F.col("status").alias(SKIPPED)))
+
+
 def account_for_files(spark: SparkSession, output: str) -> DataFrame:
     """Per file, what the tables under ``output`` really hold of it."""
     loaded = (

@@ -18,6 +18,7 @@ from hivegauge.operators.impute import keep_finite
 from hivegauge.operators.monitoring import ANSWER_ID, is_right
 from hivegauge.operators.outliers import temperature_alert
 from hivegauge.operators.sensor_stats import summarise, to_statistics
+from hivegauge.persistence.tables import by_bucket, by_day
 from hivegauge.schema import (
     GATEWAY_TIME,
     HIVE_TEMPERATURE,
@@ -36,16 +37,17 @@ from hivegauge.streaming.runtime import drop_redeliveries, keyed_rows, read_stre
 
 @dataclass(frozen=True)
 class Monitor:
-    """An aggregation of a stream, its keys, and which of its stored rows readers are shown."""
+    """An aggregation of a stream, its keys and partitions, and the rows that readers are shown."""
 
     input_schema: StructType
     aggregate: Callable[[DataFrame], DataFrame]
     keys: tuple[str, ...]
+    part: str
     shown_where: str = "true"
 
     def start(self, stream: DataFrame, output: str, every: str | None = None) -> StreamingQuery:
         """Start or resume on any streaming source with the input schema."""
-        return upsert_rows(self.aggregate(stream), self.keys, output, every)
+        return upsert_rows(self.aggregate(stream), self.keys, self.part, output, every)
 
     def follow(
         self, spark: SparkSession, table: str, output: str, every: str | None = None
@@ -54,7 +56,7 @@ class Monitor:
         return self.start(read_stream(spark, table, self.input_schema), output, every)
 
     def read(self, spark: SparkSession, output: str) -> DataFrame:
-        return keyed_rows(spark, output, self.keys).read().where(self.shown_where)
+        return keyed_rows(spark, output, self.keys, self.part).read().where(self.shown_where)
 
 
 def running_statistics(readings: DataFrame, spec: FeatureSpec = FeatureSpec()) -> DataFrame:
@@ -136,8 +138,12 @@ def latest_answers(answers: DataFrame) -> DataFrame:
     return answers.groupBy(SENSOR).agg(newest.alias("newest")).select(SENSOR, "newest.*")
 
 
-SENSOR_STATS = Monitor(READING, running_statistics, (SENSOR,))
-QUALITY_WINDOWS = Monitor(READING, hourly_quality, ("hour_start", "measure"))
-COLONY_ALERTS = Monitor(READING, colony_alerts, (SENSOR, "reading_day"), "alert IS NOT NULL")
-MODEL_ACCURACY = Monitor(SERVED_ANSWER, sliding_accuracy, (MODEL_VERSION, "window_start"))
-LATEST_PREDICTIONS = Monitor(SERVED_ANSWER, latest_answers, (SENSOR,))
+SENSOR_STATS = Monitor(READING, running_statistics, (SENSOR,), by_bucket(SENSOR))
+QUALITY_WINDOWS = Monitor(READING, hourly_quality, ("hour_start", "measure"), by_day("hour_start"))
+COLONY_ALERTS = Monitor(
+    READING, colony_alerts, (SENSOR, "reading_day"), "unix_date(reading_day)", "alert IS NOT NULL"
+)
+MODEL_ACCURACY = Monitor(
+    SERVED_ANSWER, sliding_accuracy, (MODEL_VERSION, "window_start"), by_day("window_start")
+)
+LATEST_PREDICTIONS = Monitor(SERVED_ANSWER, latest_answers, (SENSOR,), by_bucket(SENSOR))

@@ -29,12 +29,16 @@ _STATE_DEFAULTS = {
 }
 _STARTING = threading.Lock()
 
+# Spark ignores files that are a week older than the newest it has seen. A file that is moved or
+# synced into place keeps its old time, so that would lose exactly the late deliveries.
+ARRIVAL_OPTIONS = {"recursiveFileLookup": "true", "maxFileAge": "365000d"}
+
 
 def read_stream(
     spark: SparkSession, path: str, schema: StructType, files_per_batch: int | None = 10_000
 ) -> DataFrame:
     """Follow a Parquet table as files are added. A backlog is taken in several batches."""
-    reader = spark.readStream.schema(schema).option("recursiveFileLookup", "true")
+    reader = spark.readStream.schema(schema).options(**ARRIVAL_OPTIONS)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # The file source takes a folder or a pattern, so a single file is given as a pattern.
@@ -105,18 +109,18 @@ def catch_up(query: StreamingQuery) -> None:
     query.processAllAvailable()
 
 
-def keyed_rows(spark: SparkSession, output: str, keys: Sequence[str]) -> KeyedTable:
+def keyed_rows(spark: SparkSession, output: str, keys: Sequence[str], part: str) -> KeyedTable:
     """The table that ``upsert_rows`` maintains."""
-    return KeyedTable(spark, f"{output}/rows", keys)
+    return KeyedTable(spark, f"{output}/rows", keys, part=part)
 
 
 def upsert_rows(
-    aggregates: DataFrame, keys: Sequence[str], output: str, every: str | None = None
+    aggregates: DataFrame, keys: Sequence[str], part: str, output: str, every: str | None = None
 ) -> StreamingQuery:
     """Upsert the groups that each batch changes. A batch that is replayed is written only once."""
 
     def upsert(changed: DataFrame, batch_id: int) -> None:
-        table, delivery = keyed_rows(changed.sparkSession, output, keys), f"batch {batch_id}"
+        table, delivery = keyed_rows(changed.sparkSession, output, keys, part), f"batch {batch_id}"
         if table.has(delivery):
             # The rows are there already, but Spark commits its state only if the batch is computed.
             changed.write.format("noop").mode("append").save()

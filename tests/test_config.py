@@ -1,6 +1,8 @@
 from dataclasses import replace
 from pathlib import Path
 
+import pytest
+
 from hivegauge.config import Config, Source, load_config, parse_config
 
 
@@ -30,3 +32,13 @@ def test_unsupported_choices_only_warn(caplog):
     assert parse_config({"model": model}).forest.max_depth == 3
     for choice in ("Boosting", "counter", "n_jobs"):
         assert choice in caplog.text
+
+
+@pytest.mark.parametrize(
+    "given",
+    [{"criterion": "mse"}, {"min_samples_leaf": 1.5}, {"class_weight": "even"}, {"max_depth": -1}],
+    ids=str,
+)
+def test_invalid_forest_settings_are_refused_on_loading(given):
+    with pytest.raises(ValueError, match=next(iter(given))):
+        parse_config({"model": {"hyperparameters": given}})

@@ -1,3 +1,5 @@
+from dataclasses import replace
+
 import numpy as np
 import pytest
 from pyspark.ml.classification import RandomForestClassificationModel
@@ -81,6 +83,60 @@ def test_a_leaf_needs_two_rows_even_if_they_are_one_example(spark, n_rare, answe
     assert forest.predict(rows.where("x = 1")).first().predicted_strength == answer
 
 
+def rows_per_tree(spark, forest):
+    roots = spark.read.parquet(f"{forest.path}/data").where("nodeData.id = 0")
+    return np.array([row[0] for row in roots.select("nodeData.impurityStats").collect()])
+
+
+@pytest.mark.parametrize("n_distinct", [4, 12_000])
+def test_the_bootstrap_draws_single_rows_however_many_are_equal(spark, n_distinct):
+    rows = spark.range(24_000).selectExpr(
+        f"double(if(id < 12000, 0, id % {n_distinct})) AS x", "0D AS noise", "0D AS constant"
+    )
+    forest = fitted(rows.withColumn("label", F.lit("L")), replace(SMALL, max_depth=1))
+    assert rows_per_tree(spark, forest)[:, 0] == pytest.approx([24_000] * 7, rel=0.03)
+
+
+def test_the_fit_takes_a_bounded_share_of_each_class(spark, rows):
+    examples = weighted_examples(rows, FEATURES, "label")
+    many = examples.withColumn("weight", F.col("weight") * 10**9)
+    forest = fit_forest(many, FEATURES, "label", replace(SMALL, max_fit_rows=6000, bootstrap=False))
+    sizes = [10 * n for _, n in sorted(rows.groupBy("label").count().collect())]
+    assert rows_per_tree(spark, forest)[0] == pytest.approx(sizes, rel=0.01)
+
+
+def test_class_weights_raise_the_probability_of_a_rare_class(rows, forest):
+    def own_probability(model):
+        rare = model.predict(rows.where("label = 'm'"))
+        return rare.agg(F.avg(F.col("prediction_probabilities")["m"])).first()[0]
+
+    for weights in ("balanced", {"m": 10}):
+        weighted = fitted(rows, replace(SMALL, class_weight=weights))
+        assert own_probability(weighted) > 2 * own_probability(forest)
+
+
+@pytest.mark.parametrize(
+    "limit",
+    [{"min_samples_leaf": 0.3}, {"min_samples_split": 0.8}, {"min_impurity_decrease": 0.05}],
+    ids=str,
+)
+def test_limits_given_as_shares_leave_one_split(rows, limit):
+    assert fitted(rows, replace(SMALL, max_features=None, **limit)).trees.mean_leaves() == 2
+
+
+def test_settings_that_spark_spells_differently_are_converted(spark, rows, caplog):
+    settings = replace(SMALL, max_depth=40, criterion="log_loss", max_samples=100, max_features=0.5)
+    drawn = rows_per_tree(spark, fitted(rows, settings)).sum(axis=1)
+    assert drawn.mean() == pytest.approx(100, rel=0.2)
+    assert "max_depth is 40, but Spark grows trees only 30 deep" in caplog.text
+
+
+def test_an_oversized_forest_is_refused_before_it_is_collected(spark, forest, monkeypatch):
+    monkeypatch.setattr("hivegauge.models.trees.MAX_BROADCAST_BYTES", 100)
+    with pytest.raises(ValueError, match="too large"):
+        Forest.load(spark, forest.path).trees.levels()
+
+
 def test_a_single_class_is_always_the_answer(rows):
     forest = fitted(rows.where("label = 'S'"))
     assert forest.predict(rows).first().prediction_probabilities == {"S": pytest.approx(1)}

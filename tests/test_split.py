@@ -1,3 +1,4 @@
+import logging
 import math
 from collections import Counter
 
@@ -5,10 +6,10 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from hivegauge.operators.split import _last_tickets, hold_out, hold_out_quotas
+from hivegauge.operators.split import _last_tickets, hold_out
 from hivegauge.persistence.tables import read_table
 from hivegauge.plans import splits
-from tests.support import data_dir
+from tests.support import data_dir, frame_of
 
 
 def assert_even_in_tenths(hits):
@@ -16,18 +17,44 @@ def assert_even_in_tenths(hits):
         assert abs(tenth.mean() - 0.2) <= 5 * math.sqrt(0.16 / len(tenth))
 
 
-def test_left_over_places_go_to_the_largest_remainders_then_the_first_label():
-    assert hold_out_quotas({"S": 4, "M": 4, "L": 3}, 0.2) == {"S": 1, "M": 1, "L": 1}
-    assert hold_out_quotas({"m": 2, "S": 2, "L": 1}, 0.2) == {"m": 0, "S": 1, "L": 0}
+def by_largest_remainder(counts):
+    n_rows = sum(counts.values())
+    places = math.ceil(n_rows / 5)
+    quotas = Counter({label: places * n // n_rows for label, n in counts.items()})
+    waiting = sorted(counts, key=lambda label: (-(places * counts[label] % n_rows), label))
+    return quotas + Counter(waiting[: places - quotas.total()])
+
+
+def held_per_class(spark, counts, fraction=0.2):
+    rows = frame_of(spark, enumerate(Counter(counts).elements()), "id long, label string")
+    split = hold_out(rows, ["id"], fraction, stratify_by="label").collect()
+    assert len(split) == sum(counts.values())
+    return Counter(row.label for row in split if row.split == "val")
+
+
+def test_left_over_places_go_to_the_largest_remainders_then_the_first_label(spark):
+    assert held_per_class(spark, {"S": 4, "M": 4, "L": 3}) == {"S": 1, "M": 1, "L": 1}
+    assert held_per_class(spark, {"m": 2, "S": 2, "L": 1}) == {"S": 1}
     # As floats, 0.07 * 100 is a little above 7.
-    assert hold_out_quotas({"L": 100}, 0.07) == {"L": 7}
-    assert hold_out_quotas({}, 0.2) == {}
+    assert held_per_class(spark, {"L": 100}, 0.07) == {"L": 7}
+    assert held_per_class(spark, {}) == {}
+
+
+def test_the_split_is_exact_with_thousands_of_labels(spark, any_scale):
+    counts = {f"label {number}": 1 + number % 7 for number in range(2000)} | {"L": 4000}
+    assert held_per_class(spark, counts) == by_largest_remainder(counts)
+
+
+def test_the_class_shares_of_both_splits_are_reported(spark, caplog):
+    caplog.set_level(logging.INFO, "hivegauge")
+    held_per_class(spark, {"L": 7, "S": 3})
+    assert "train {'L': 0.75, 'S': 0.25}, val {'L': 0.5, 'S': 0.5}" in caplog.text
 
 
 def test_the_stratified_split_is_exact_and_even(spark, odd_dir):
     rows = sorted(splits.stratified_split(spark, odd_dir).collect())
     held = Counter(row.colony_size for row in rows if row.split == "val")
-    assert held == Counter(hold_out_quotas(Counter(row.colony_size for row in rows), 0.2))
+    assert held == by_largest_remainder(Counter(row.colony_size for row in rows))
     assert held.total() == math.ceil(len(rows) / 5)
     assert_even_in_tenths([row.split == "val" for row in rows])
 
@@ -49,9 +76,10 @@ def test_the_split_depends_on_the_seed_but_not_on_the_layout(spark, caplog):
 
 
 def test_the_cut_is_found_even_if_it_lies_far_from_where_it_is_expected(spark):
-    lopsided = F.struct((F.col("id") / 1e6).alias("draw"), "id").alias("ticket")
-    tickets = spark.range(10_000).select(F.lit("L").alias("stratum"), lopsided)
-    assert _last_tickets(tickets, {"L": 10_000}, {"L": 2000})["L"].id == 1999
+    lopsided = F.struct((F.col("id") / 1e6).alias("draw"), "id").alias("_ticket")
+    tickets = spark.range(10_000).select(F.lit("L").alias("_stratum"), lopsided)
+    quotas = frame_of(spark, [("L", 10_000, 2000)], "_stratum string, n long, quota long")
+    assert _last_tickets(tickets, quotas, 2000, 1).first()["_cut"].id == 1999
 
 
 def test_rows_that_cannot_be_told_apart_are_refused(spark):

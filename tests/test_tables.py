@@ -1,3 +1,4 @@
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -10,6 +11,7 @@ from hivegauge.models import run_log
 from hivegauge.persistence import files
 from hivegauge.persistence.tables import KeyedTable, append_missing, read_appended, read_table
 from hivegauge.persistence.workspace import (
+    checkpoint,
     fresh_path,
     materialize,
     shared_folder,
@@ -19,7 +21,7 @@ from hivegauge.persistence.workspace import (
 from hivegauge.schema import READING, SIGNAL
 from hivegauge.session import concurrently
 from hivegauge.sources.model_folders import saved_models
-from tests.support import assert_same_rows, data_dir, hive_readings
+from tests.support import assert_same_rows, data_dir, hive_readings, scratch_files
 
 
 def dying(spark):
@@ -42,6 +44,15 @@ def test_temporary_scratch_removes_its_own_tables_and_no_others(spark, tmp_path)
     assert earlier.count() == named.count() == 3
 
 
+def test_temporary_scratch_removes_its_own_checkpoints_and_no_others(spark):
+    earlier = checkpoint(spark.range(3))
+    before = scratch_files(spark)
+    with temporary_scratch(spark):
+        checkpoint(spark.range(3))
+        assert scratch_files(spark) > before
+    assert scratch_files(spark) == before and earlier.count() == 3
+
+
 def test_a_cluster_never_falls_back_to_a_local_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
@@ -67,6 +78,29 @@ def test_upserts_replace_add_up_and_survive_compaction(spark, tmp_path):
     assert sorted(table.read().collect()) == [(0, 4, 4), (1, 3, 3), (2, 2, 2), (3, 1, 1)]
 
 
+def test_only_partitions_that_gather_upserts_are_written_again(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ["id"], max_pending=2, part="id % 4")
+    table.upsert(spark.range(8).withColumn("turn", F.lit(0)))
+    untouched = set(table.read(near=spark.range(1, 4)).inputFiles())
+    for turn in range(1, 5):
+        table.upsert(spark.range(1).withColumn("turn", F.lit(turn)))
+    assert sorted(table.read().collect()) == [(0, 4), *((key, 0) for key in range(1, 8))]
+    assert len(set(table.read().inputFiles()) - untouched) == 1
+    assert {Path(folder).name for folder in table.replaced_folders()} == {"_part=0"}
+
+
+def test_a_crash_while_committing_loses_nothing_and_doubles_nothing(spark, tmp_path):
+    table, rows = KeyedTable(spark, str(tmp_path), ["id"], ["n"]), spark.range(1)
+    table.upsert(rows.selectExpr("id", "1 AS n").limit(0), "empty")
+    assert table.read().collect() == []
+    table.upsert(rows.selectExpr("id", "1 AS n"), "first")
+    for torn in ("recent", "3"):
+        files.write_text(spark, f"{tmp_path}/_versions/{torn}.json", '{"number": ')
+    for delivery in ("first", "second", "first"):
+        table.upsert(rows.selectExpr("id", "1 AS n"), delivery)
+    assert table.read().collect() == [(0, 2)]
+
+
 def test_a_failed_write_leaves_a_keyed_table_as_it_was(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), ["id"])
     with pytest.raises(FileNotFoundError):
@@ -105,6 +139,15 @@ def test_an_export_is_folded_into_the_statistics_once(spark, tmp_path):
         assert row[f"{SIGNAL}_mean_by_sensor"] == pytest.approx(signal_means[row.sensor_id])
 
 
+def test_an_export_of_one_sensor_writes_one_row(spark, tmp_path):
+    for name, rows in [("april", hive_readings()), ("may", hive_readings(1, 2))]:
+        export = small_frame(spark, rows, READING)
+        refresh.fold_in_export(export, name, str(tmp_path), Preprocessing())
+    assert spark.read.parquet(*map(str, tmp_path.glob("summaries/*/*/*.parquet"))).count() == 31
+    kinds = refresh.read_statistics(spark, str(tmp_path)).groupBy("change_kind", "n_rows").count()
+    assert sorted(kinds.collect()) == [("unchanged", 12, 29), ("updated", 14, 1)]
+
+
 def test_restoring_starts_a_log_and_then_adds_nothing(spark, tmp_path):
     path = str(tmp_path / "runs")
     models = saved_models(read_table(spark, data_dir("sf0.001"), "model_files"))
