@@ -1,10 +1,13 @@
 """Strict, type-aware access to JSON text through Spark's variant type."""
 
+import json
+
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def parse_object(text: Column, allow_nan: bool = False) -> Column:
+def parse_object(text: Column) -> Column:
     """``text`` as a variant; null unless it is exactly one JSON object.
 
     Spark's parser stops after the first value and ignores what follows. The text is therefore put
@@ -13,10 +16,7 @@ def parse_object(text: Column, allow_nan: bool = False) -> Column:
     seal = F.xxhash64(text).cast("string")
     sealed = F.concat(F.lit("["), text, F.lit(',"'), seal, F.lit('"]'))
     opens_object = text.rlike(r"\A\s*+\{")
-    if allow_nan:
-        parsed = F.from_json(sealed, "variant", {"allowSingleQuotes": "false"})
-    else:
-        parsed = F.try_parse_json(sealed)
+    parsed = F.try_parse_json(sealed)
 
     def unsealed(values: Column) -> Column:
         intact = F.try_variant_get(values, "$[1]", "string") == seal
@@ -26,6 +26,25 @@ def parse_object(text: Column, allow_nan: bool = False) -> Column:
     return F.transform(F.array(parsed), unsealed)[0]
 
 
+def without_repeated_names(text: Column) -> Column:
+    """JSON text in which the last of equal names wins; null if it is not JSON.
+
+    JSON allows an object to repeat a name, but a variant does not.
+    """
+
+    def rewritten(content: bytes | None) -> str | None:
+        try:
+            return json.dumps(json.loads(content.decode())) if content else None
+        except (ValueError, RecursionError):
+            return None
+
+    @F.arrow_udf("string")
+    def rewrite(contents: pa.Array) -> pa.Array:
+        return pa.array(map(rewritten, contents.to_pylist()), pa.string())
+
+    return rewrite(text.cast("binary"))
+
+
 def member(value: Column, path: str) -> Column:
     """The member of a JSON object at a dotted path, or null if there is none."""
     return F.try_variant_get(value, f"$.{path}", "variant")

@@ -6,30 +6,29 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hivegauge.config import FeatureSpec
-from hivegauge.functions import json_values as json
 from hivegauge.operators.impute import Fill
 from hivegauge.operators.outliers import Bounds
 from hivegauge.operators.sensor_stats import statistic_names
 from hivegauge.operators.state import FeatureState, NotFittedError, save_state, sensors_path
-from hivegauge.persistence.workspace import checkpoint, materialize
+from hivegauge.persistence.workspace import materialize
 from hivegauge.schema import SENSOR, SIGNAL
-from hivegauge.sources.model_folders import state_files, state_values
+from hivegauge.sources.saved_states import SavedStates
 
 log = logging.getLogger(__name__)
 
 
 def read_states(listing: DataFrame, report: str) -> DataFrame:
     """The values of all readable state files; the others are listed in a new table ``report``."""
-    states = state_files(listing)
-    unreadable = materialize(states.where(F.isnull("document")).select("file_path"), report)
+    states = SavedStates(listing)
+    unreadable = materialize(states.files().where("NOT readable").select("file_path"), report)
     if first := unreadable.first():
         log.warning("Cannot read %s; all such files are listed in %s", first.file_path, report)
-    return state_values(states)
+    return states.values()
 
 
-def latest_usable_state(listing: DataFrame, runs: DataFrame) -> DataFrame:
-    """The listing of the state file of the latest logged run whose state can still be read."""
-    readable = state_files(listing).where(F.isnotnull("document")).select("file_path")
+def latest_usable_state(states: SavedStates, runs: DataFrame) -> str:
+    """The path of the state file of the latest logged run whose state can still be read."""
+    readable = states.files().where("readable").select("file_path")
     (latest,) = (
         runs.groupBy(F.col("preprocessor_state_path").alias("file_path"))
         .agg(F.max("run_timestamp").alias("last_run"))
@@ -37,23 +36,24 @@ def latest_usable_state(listing: DataFrame, runs: DataFrame) -> DataFrame:
         .agg(F.max_by("file_path", F.struct("last_run", "file_path")))
         .first()
     )
-    return listing.where(F.col("file_path") == F.lit(latest))
+    if latest is None:
+        raise NotFittedError("No logged run has a readable state file")
+    log.info("The latest readable state of a logged run is %s", latest)
+    return latest
 
 
-def import_state(listing: DataFrame, folder: str) -> FeatureState:
-    """Turn the listing of a single state file into a state that is saved in a new ``folder``.
+def import_state(states: SavedStates, folder: str, path: str | None = None) -> FeatureState:
+    """Turn the state file at ``path``, or the only one, into a state saved in a new ``folder``.
 
     Those runs stored a fill only for a column that had nulls.
     """
-    state_file = state_files(listing)
-    names = json.member(F.col("document"), "base_features").try_cast("array<string>")
-    found = [row[0] for row in state_file.select(names).take(2)]
-    if len(found) != 1 or not found[0]:
+    is_chosen = F.col("file_path") == path if path else F.lit(True)
+    found = states.files().where(is_chosen).take(2)
+    if len(found) != 1 or not (features := found[0].features):
         raise NotFittedError("Expected exactly one readable state file that names its features")
-    (features,) = found
     spec = FeatureSpec(signal=SIGNAL if any(f.startswith(SIGNAL) for f in features) else None)
 
-    values = checkpoint(state_values(state_file))
+    values = states.values().where(is_chosen)
     scalars = dict(values.where(F.isnull(SENSOR)).select("name", "value").collect())
     sensors = (
         values.where(F.isnotnull(SENSOR))
@@ -73,5 +73,5 @@ def import_state(listing: DataFrame, folder: str) -> FeatureState:
         if f"{name}_lower_bound" in scalars
     }
     state = FeatureState(spec, tuple(features), fills, bounds, sensors, sensors.count())
-    save_state(listing.sparkSession, state, folder)
+    save_state(values.sparkSession, state, folder)
     return state

@@ -10,6 +10,7 @@ from hivegauge.persistence.tables import append, read_table
 from hivegauge.persistence.workspace import fresh_path
 from hivegauge.schema import ROW_ID, SENSOR
 from hivegauge.sources import model_folders
+from hivegauge.sources.saved_states import SavedStates
 
 
 def latest_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,7 +48,7 @@ def read_saved_state(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def transform_with_imported_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """The later export's features from the latest run's JSON state, without refitting."""
-    listing = read_table(spark, data_dir, "model_files")
-    state_file = latest_usable_state(listing, read_table(spark, data_dir, "training_runs"))
-    state = import_state(state_file, fresh_path(spark, "state"))
+    states = SavedStates(read_table(spark, data_dir, "model_files"))
+    latest = latest_usable_state(states, read_table(spark, data_dir, "training_runs"))
+    state = import_state(states, fresh_path(spark, "state"), latest)
     return transform(read_table(spark, data_dir, "new_readings"), state, [ROW_ID, SENSOR])

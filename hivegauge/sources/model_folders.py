@@ -8,9 +8,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hivegauge.functions import json_values as json
-from hivegauge.functions.text import file_name, folder_of, parse_whole
-from hivegauge.functions.values import once, struct_of, without_nan
-from hivegauge.schema import RUN_SCORES, SENSOR
+from hivegauge.functions.text import file_name, folder_of
+from hivegauge.functions.values import once, struct_of
+from hivegauge.schema import RUN_SCORES
 
 MODEL_ENDING = ".model"
 METADATA_ENDING = "_metadata.json"
@@ -32,6 +32,7 @@ def saved_models(listing: DataFrame) -> DataFrame:
     features = F.transform(json.as_list(json.member(document, "trained_features")), json.as_string)
     metadata = (
         listing.where(path.endswith(METADATA_ENDING))
+        .withColumn("content", json.without_repeated_names(F.col("content")))
         .withColumn("document", once(json.parse_object(F.col("content"))))
         .select(
             F.concat(stem, F.lit(MODEL_ENDING)).alias("model_path"),
@@ -81,39 +82,3 @@ def latest_models(listing: DataFrame) -> DataFrame:
         "model.n_features",
         "has_state",
     )
-
-
-def state_files(listing: DataFrame) -> DataFrame:
-    """The state files with their parsed ``document``, which is null where a file is unreadable."""
-    return listing.where(file_name(F.col("file_path")) == STATE_NAME).select(
-        "file_path", once(json.parse_object(F.col("content"), allow_nan=True)).alias("document")
-    )
-
-
-def state_values(states: DataFrame) -> DataFrame:
-    """Flatten ``state_files`` into ``file_path``, ``name``, ``sensor_id`` and ``value``.
-
-    A fitted parameter is either a number, which gets no sensor, or a frame whose ``data[i][j]``
-    is statistic ``columns[j]`` of sensor ``index[i]``.
-    """
-    entry = F.col("entry")
-    parameters = json.as_map(json.member(F.col("document"), "fit_params"))
-    entries = states.select("file_path", F.explode(parameters).alias("name", "entry"))
-    numbers = entries.select(
-        "file_path", "name", F.lit(None).alias(SENSOR), json.as_number(entry).alias("value")
-    ).where(F.col("value").isNotNull())
-    parts = {p: json.as_list(json.member(entry, p)) for p in ("index", "columns", "data")}
-    cells = (
-        entries.withColumns(parts)
-        .dropna(subset=list(parts))
-        .select("file_path", "columns", F.inline(F.arrays_zip("index", "data")))
-        .withColumns({SENSOR: parse_whole(json.as_text(F.col("index")))})
-        .select("*", F.posexplode(json.as_list(F.col("data"))).alias("position", "cell"))
-        .select(
-            "file_path",
-            json.as_text(F.get("columns", "position")).alias("name"),
-            SENSOR,
-            json.as_number(F.col("cell")).alias("value"),
-        )
-    )
-    return cells.unionByName(numbers).withColumn("value", without_nan("value"))

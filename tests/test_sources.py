@@ -10,15 +10,27 @@ from pyspark.sql import functions as F
 from hivegauge.config import Config, FeatureSpec, Preprocessing, Source
 from hivegauge.functions import text
 from hivegauge.functions.json_values import parse_object
-from hivegauge.jobs.ingest import inspect, run_export_load
+from hivegauge.jobs.ingest import inspect, run_export_check, run_export_load
 from hivegauge.persistence.tables import read_appended
 from hivegauge.persistence.workspace import small_frame
+from hivegauge.plans import intake, intake_sql
 from hivegauge.schema import READING_VALUES, SIGNAL
-from hivegauge.sources.csv_exports import read_lines
+from hivegauge.sources.csv_exports import _headers, read_lines
+from hivegauge.sources.model_folders import STATE_NAME, list_files, saved_models
 from hivegauge.sources.readings import open_source
 from hivegauge.sources.requests import parse_requests
+from hivegauge.sources.saved_states import SavedStates
 from tests.odd_tables import HEADER
-from tests.support import hive_readings, session_settings, write_rows
+from tests.support import (
+    assert_same_rows,
+    frame_of,
+    hive_readings,
+    run_sql,
+    session_settings,
+    write_rows,
+)
+
+LISTING = "file_path string, content string"
 
 # Made up for the tests, as are the corrupted lines and bodies below.
 EXPORT = f"{HEADER}\n1,2024-04-01T00:00:00Z,30.5,NA,L\n\n2,,31,12,M\n"
@@ -73,7 +85,30 @@ def test_json_objects_are_recognised_as_by_a_strict_parser(spark):
 
     expected = [is_object(candidate) for candidate in bodies]
     assert applied(spark, lambda c: parse_object(c).isNotNull(), bodies) == expected
-    assert applied(spark, lambda c: parse_object(c, allow_nan=True).isNotNull(), bodies) == expected
+    listing = [(f"{number:04}/{STATE_NAME}", body) for number, body in enumerate(bodies)]
+    states = SavedStates(frame_of(spark, listing, LISTING))
+    assert [file.readable for file in sorted(states.files().collect())] == expected
+
+
+def test_repeated_names_are_accepted_and_ragged_frames_are_ignored(spark):
+    # Corrupted frames, made up for the test.
+    frame = '{{"index": {}, "columns": ["c"], "data": {}}}'.format
+    state = f"""{{"fit_params": {{"n": 1, "n": 2, "good": {frame('[7.0, "x"]', "[[NaN], [1]]")},
+        "long": {frame("[1]", "[[1], [2]]")}, "wide": {frame("[1]", "[[1, 2]]")}}}}}"""
+    metadata = '{"model_version": "1", "metrics": {"val_accuracy": 0, "val_accuracy": 0.5}}'
+    rows = [(STATE_NAME, state), ("a.model", None), ("a_metadata.json", metadata)]
+    listing = frame_of(spark, rows, LISTING)
+    values = sorted(row[1:] for row in SavedStates(listing).values().collect())
+    assert values == [("c", 7, None), ("n", None, 2)]
+    (model,) = saved_models(listing).collect()
+    assert (model.metadata_status, model.metrics.val_accuracy) == ("ok", 0.5)
+
+
+def test_a_state_file_is_never_too_large(spark, tmp_path):
+    frame = {"index": list(range(30_000)), "columns": ["c"], "data": [[0.5]] * 30_000}
+    document = {"note": ["x" * 2**20] * 130, "fit_params": {"statistics": frame}}
+    (tmp_path / STATE_NAME).write_text(json.dumps(document))
+    assert SavedStates(list_files(spark, str(tmp_path))).values().count() == 30_000
 
 
 def test_a_request_names_all_its_faulty_fields(spark):
@@ -91,7 +126,48 @@ def test_lines_are_numbered_across_the_blocks_of_a_file(spark, any_scale, tmp_pa
     (tmp_path / "notes.txt").write_text("not an export")
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
         rows = sorted(read_lines(spark, str(tmp_path)).collect())
-    assert [row[1:] for row in rows] == [(1, "first"), (2, "second"), *enumerate(lines, start=1)]
+    numbered = [row[1:3] for row in rows if not row.skipped]
+    assert numbered == [(1, "first"), (2, "second"), *enumerate(lines, start=1)]
+    assert [row.skipped for row in rows if row.skipped] == ["not_csv"]
+
+
+def test_every_file_of_a_folder_is_loaded_or_listed_with_a_reason(spark, tmp_path, caplog):
+    statuses = {"UP.CSV": "loaded", "_site.csv": "hidden", "_old/a.csv": "hidden"}
+    statuses |= {"notes.txt": "not_csv", "empty.csv": "empty"}
+    (tmp_path / "in" / "_old").mkdir(parents=True)
+    for name, status in statuses.items():
+        (tmp_path / "in" / name).write_text("" if status == "empty" else EXPORT)
+    assert run_export_load(read_lines(spark, f"{tmp_path}/in"), f"{tmp_path}/out").count() == 2
+    listed = read_appended(spark, f"{tmp_path}/out/files").collect()
+    assert {row.file_path.partition("/in/")[2]: row.status for row in listed} == statuses
+    assert "_site.csv: it is hidden" in caplog.text
+
+
+def test_headers_are_found_without_sorting_any_text(spark, odd_dir, capsys, monkeypatch):
+    monkeypatch.setattr("hivegauge.sources.csv_exports.checkpoint", lambda df: df)
+    _headers(spark.read.parquet(f"{odd_dir}/csv_lines.parquet")).explain()
+    plan = capsys.readouterr().out
+    assert "HashAggregate" in plan and "Sort" not in plan
+
+
+def test_columns_outside_the_schema_are_kept_hashed_and_checked(spark, tmp_path, caplog):
+    hashes, path, output = set(), tmp_path / "hives.csv", f"{tmp_path}/out"
+    for humidity in ("55", "56", "NA"):
+        path.write_text(f"{HEADER},humidity\n1,,warm,70,L,{humidity}\n")
+        record = inspect(open_source(spark, Source(str(path)), Config()), Config().validation)
+        lines = read_lines(spark, str(path))
+        profile = run_export_check(lines, output, Config().validation).first()
+        hashes |= {record["fingerprint"], profile.content_hash}
+    assert len(hashes) == 6 and read_appended(spark, f"{output}/profiles").count() == 3
+    assert "humidity" in [finding["column_name"] for finding in record["findings"]]
+    assert read_appended(spark, f"{output}/readings").first().extra_fields == [("humidity", "55")]
+    assert caplog.text.count("humidity has 1 null values") == 2
+    assert "Skipped the range check of temperature_sensor" in caplog.text
+
+
+def test_export_profiles_against_sql(spark, odd_dir):
+    profiles = intake.validate_csv_exports(spark, odd_dir).drop("content_hash").toArrow()
+    assert_same_rows(profiles, run_sql(intake_sql.EXPORT_PROFILES, odd_dir))
 
 
 def test_a_csv_source_has_the_columns_of_its_header(spark, tmp_path):
