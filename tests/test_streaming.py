@@ -1,6 +1,8 @@
 """Streams must end in the same tables whatever the arrival order, batching or crashes."""
 
 import json
+import os
+import time
 from pathlib import Path
 
 import numpy as np
@@ -17,7 +19,7 @@ from hivegauge.streaming import monitors, retraining, scoring
 from hivegauge.streaming.exports import account_for_files
 from hivegauge.streaming.runtime import catch_up, read_rows, read_stream
 from tests.odd_tables import HEADER
-from tests.support import START, assert_same_rows, hive_readings, run_sql, write_rows
+from tests.support import START, assert_same_rows, hive_readings, run_sql, scratch_files, write_rows
 
 
 def crash_before_commit(output):
@@ -28,13 +30,19 @@ def crash_before_commit(output):
         (commits / name).unlink(missing_ok=True)
 
 
+def backdate(path, days):
+    """Give a file the old time that it keeps when it is moved or synced into place."""
+    os.utime(path, (time.time() - days * 86_400,) * 2)
+
+
 def feed_in_shuffled_parts(table_path, inbox, output, start):
-    """Deliver a table in three shuffled parts, with a restart for each and one crash."""
+    """Deliver a table in three ever older shuffled parts, with a restart for each and one crash."""
     table = pq.read_table(table_path)
     inbox.mkdir()
     order = np.random.default_rng(0).permutation(table.num_rows)
     for number, part in enumerate(np.array_split(order, 3)):
         pq.write_table(table.take(part), inbox / f"{number}.parquet")
+        backdate(inbox / f"{number}.parquet", days=30 * number)
         start().awaitTermination()
         if number == 1:
             crash_before_commit(output)
@@ -96,7 +104,9 @@ def test_each_request_is_answered_once_as_in_a_batch(spark, trained, odd_dir, tm
     def start(models=config.outputs.models):
         return scoring.stream_responses(read_stream(spark, str(inbox), REQUEST), models, output)
 
+    scratch = scratch_files(spark)
     feed_in_shuffled_parts(table, inbox, output, start)
+    assert scratch_files(spark) == scratch
     in_batch = scoring.respond(spark.read.parquet(table).distinct(), run.scorer)
     expected = in_batch.select(*scoring.RESPONSE_COLUMNS).collect()
     assert sorted(scoring.read_responses(spark, output).collect()) == sorted(expected)
@@ -112,33 +122,48 @@ def test_csv_files_are_loaded_once_as_they_land(spark, tmp_path):
     arrivals = [
         {"a.csv": f'{HEADER}\n1,,30,9,L\n\nx,,30,9,L\n2,"open\n', "backup_b.csv": f"{HEADER}\n1\n"},
         {"b.csv": f"{HEADER}\n1\n1\n", "c.csv": "sensor_id\n1\n"},
+        {"_d.csv": HEADER, "e.txt": HEADER, "f.csv": ""},
+        {"G.CSV": f"{HEADER}\n1\n"},
     ]
-    for arrival in arrivals:
+    for number, arrival in enumerate(arrivals):
         for name, content in arrival.items():
             (inbox / name).write_text(content)
+            backdate(inbox / name, days=30 * number)
         assert main(["stream-exports", "--input", str(inbox), "--output", output]) == 0
         crash_before_commit(output)
-    accounts = {Path(row[0]).name: row[1:5] for row in account_for_files(spark, output).collect()}
+    listed = account_for_files(spark, output).collect()
+    accounts = {Path(row[0]).name: row[1:5] for row in listed}
+    assert len(accounts) == len(listed)
     assert accounts == {
         "a.csv": ("loaded", 2, 1, 1),
         "b.csv": ("loaded", 2, 0, 0),
         "c.csv": ("rejected", 0, 0, 0),
+        "_d.csv": ("hidden", 0, 0, 0),
+        "e.txt": ("not_csv", 0, 0, 0),
+        "f.csv": ("empty", 0, 0, 0),
+        "G.CSV": ("loaded", 1, 0, 0),
     }
 
 
 def test_the_running_scorer_switches_to_each_retrained_model(spark, config, tmp_path):
     store, output = ModelStore(spark, config.outputs.models), f"{tmp_path}/scorer"
 
-    def retrain_with(name, rows):
+    def retrain_with(name, rows, **options):
         write_rows(tmp_path / "labelled" / name, rows, READING)
         arrivals = read_stream(spark, f"{tmp_path}/labelled", READING)
-        retraining.stream_retraining(arrivals, config, f"{tmp_path}/trainer").awaitTermination()
+        trainer = retraining.stream_retraining(arrivals, config, f"{tmp_path}/trainer", **options)
+        trainer.awaitTermination()
         return store.current_version()
 
     def send(name, requests):
         staged = Path(write_rows(tmp_path / "requests" / f"_{name}", requests, REQUEST))
         staged.rename(staged.with_name(name))
 
+    def ask_meanwhile(run):
+        send("meanwhile.parquet", requests_of([100], first_id=-1))
+        catch_up(query)
+        return scoring.read_responses(spark, output).count() == 3
+
     first = retrain_with("april.parquet", hive_readings())
     send("early.parquet", requests_of([0, 100]))
     requests = read_stream(spark, f"{tmp_path}/requests", REQUEST)
@@ -147,12 +172,33 @@ def test_the_running_scorer_switches_to_each_retrained_model(spark, config, tmp_
         catch_up(query)
         assert retrain_with("unlabelled.parquet", [hive_readings()[0] | {LABEL: None}]) == first
         new_hive = {"sensor_id": 100, "temperature_sensor": 39.0, LABEL: "XL"}
-        second = retrain_with("may.parquet", [row | new_hive for row in hive_readings(1, 40)])
+        assert retrain_with("april again.parquet", hive_readings()) == first
+        assert retrain_with("few.parquet", hive_readings(3, 1, seed=2)) == first
+        may = [row | new_hive for row in hive_readings(1, 40)]
+        second = retrain_with("may.parquet", may, approve=ask_meanwhile)
         send("late.parquet", requests_of([100, 100], first_id=1))
         catch_up(query)
     finally:
         query.stop()
 
     responses = sorted(scoring.read_responses(spark, output).collect())
-    assert [row.model_version for row in responses] == [first, first, second] and first < second
-    assert [row.predicted_strength == "XL" for row in responses] == [False, False, True]
+    assert [row.model_version for row in responses] == [first] * 3 + [second] and first < second
+    assert [row.predicted_strength == "XL" for row in responses] == [False] * 3 + [True]
+
+
+def test_retraining_gives_the_same_model_in_any_folder(spark, config, tmp_path):
+    forests = []
+    for place in ("here", "there"):
+        folder, settings = tmp_path / place, config.publishing_under(f"{tmp_path}/{place}")
+        write_rows(folder / "in" / f"{place}.parquet", hive_readings(), READING)
+        arrivals = read_stream(spark, f"{folder}/in", READING)
+        retraining.stream_retraining(arrivals, settings, f"{folder}/trainer").awaitTermination()
+        forests.append(ModelStore(spark, settings.outputs.models).load().forest.trees)
+    assert all(map(np.array_equal, *forests))
+
+
+def test_a_few_new_labels_wait_for_more_but_not_for_ever():
+    schedule, now = retraining.Schedule(), time.time()
+    assert schedule.is_due(1) and schedule.is_due(120, 100, now)
+    assert not schedule.is_due(101, 100, now) and not schedule.is_due(100, 100, 0)
+    assert schedule.is_due(101, 100, now - 8 * 86_400)
