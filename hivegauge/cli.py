@@ -13,7 +13,14 @@ from hivegauge.config import Config, Source, load_config
 from hivegauge.jobs import experiments
 from hivegauge.jobs.clean import run_outlier_rules
 from hivegauge.jobs.evaluate import run_evaluation
-from hivegauge.jobs.ingest import merge_export, run_export_load, run_request_check, staged
+from hivegauge.jobs.ingest import (
+    merge_export,
+    run_export_check,
+    run_export_load,
+    run_request_check,
+    staged,
+)
+from hivegauge.jobs.label import answer_requests, as_served_log, labelled_answers, run_labelling
 from hivegauge.jobs.legacy import run_legacy_scoring, run_legacy_training
 from hivegauge.jobs.migrate import import_state
 from hivegauge.jobs.refresh import fold_in_export
@@ -40,6 +47,7 @@ from hivegauge.session import start_session
 from hivegauge.sources.csv_exports import read_lines
 from hivegauge.sources.model_folders import list_files
 from hivegauge.sources.readings import Dataset, open_source
+from hivegauge.sources.saved_states import SavedStates
 from hivegauge.streaming import exports, monitors, retraining, scoring
 from hivegauge.streaming.runtime import read_stream
 
@@ -62,6 +70,8 @@ _OPTION_HELP = {
     "depths": "tree depths to try, separated by commas",
     "trees": "numbers of trees to try, separated by commas",
     "weeks": "first days of the weeks, YYYY-MM-DD, separated by commas",
+    "readings": "Parquet table of labelled readings",
+    "growth": "retrain once the labelled rows have grown by this share; 0.1 by default",
     "data": "folder of Parquet tables",
 }
 
@@ -165,6 +175,11 @@ def load_exports(spark: SparkSession, options: Options) -> None:
     run_export_load(read_lines(spark, options.input), options.output, required)
 
 
+def check_exports(spark: SparkSession, options: Options) -> None:
+    """Load CSV exports, and record each file's shape, hash, nulls and out-of-range values."""
+    run_export_check(read_lines(spark, options.input), options.output, _config(options).validation)
+
+
 def merge(spark: SparkSession, options: Options) -> None:
     """Upsert a Parquet export into the merged readings; an export's name counts once."""
     merge_export(spark.read.parquet(options.input), options.name, options.output)
@@ -187,15 +202,23 @@ def clean(spark: SparkSession, options: Options) -> None:
     run_outlier_rules(dataset.rows, config.preprocessing, options.output).show(truncate=False)
 
 
+def label_answers(spark: SparkSession, options: Options) -> None:
+    """Answer stored requests, and keep each answer with the size found at the next inspection."""
+    scorer = ModelStore(spark, options.models).load()
+    answers = answer_requests(spark.read.parquet(options.input), scorer)
+    run_labelling(answers, spark.read.parquet(options.readings), options.output)
+
+
 def served_metrics(spark: SparkSession, options: Options) -> None:
     """Give the configured metrics of every version in a table of served answers."""
-    answers = spark.read.parquet(options.input)
+    table = labelled_answers(spark, options.input)
+    answers = as_served_log(table.read()) if table.exists() else spark.read.parquet(options.input)
     _deliver(version_scores(answers, _config(options).training.metrics), options)
 
 
 def migrate_state(spark: SparkSession, options: Options) -> None:
     """Convert the preprocessor_state.json of an earlier run into a state folder."""
-    import_state(list_files(spark, options.input), options.output)
+    import_state(SavedStates(list_files(spark, options.input)), options.output)
 
 
 def legacy_train(spark: SparkSession, options: Options) -> None:
@@ -234,7 +257,10 @@ def stream_responses(spark: SparkSession, options: Options) -> StreamingQuery:
 def stream_retrain(spark: SparkSession, options: Options) -> StreamingQuery:
     """Retrain and release as labelled readings are added to a table."""
     readings = read_stream(spark, options.input, READING, files_per_batch=None)
-    return retraining.stream_retraining(readings, _config(options), options.output, options.every)
+    config, schedule = _config(options), retraining.Schedule()
+    if options.growth:
+        schedule = retraining.Schedule(growth=float(options.growth))
+    return retraining.stream_retraining(readings, config, options.output, options.every, schedule)
 
 
 def monitor(spark: SparkSession, options: Options) -> StreamingQuery:
@@ -279,10 +305,12 @@ _COMMANDS: list[tuple[Callable, list[str], list[str]]] = [
     (release, ["models", "version"], []),
     (status, ["models"], []),
     (load_exports, ["input", "output"], ["config"]),
+    (check_exports, ["input", "output"], ["config"]),
     (merge, ["name", "input", "output"], []),
     (refresh_stats, ["name", "input", "output"], ["type", "config"]),
     (check_requests, ["input", "output"], []),
     (clean, ["config", "output"], []),
+    (label_answers, ["input", "readings", "models", "output"], []),
     (served_metrics, ["input"], ["config", "output"]),
     (migrate_state, ["input", "output"], []),
     (legacy_train, ["input", "models"], ["type"]),
@@ -290,7 +318,7 @@ _COMMANDS: list[tuple[Callable, list[str], list[str]]] = [
     (stream_exports, ["input", "output"], ["config", "every"]),
     (stream_features, ["input", "models", "output"], ["every"]),
     (stream_responses, ["input", "models", "output"], ["every"]),
-    (stream_retrain, ["config", "input", "output"], ["every"]),
+    (stream_retrain, ["config", "input", "output"], ["every", "growth"]),
     (monitor, ["name", "input", "output"], ["every"]),
     (query, ["name", "data"], ["output"]),
 ]

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from hivegauge.config import Config, Source
 from hivegauge.jobs.ingest import staged
 from hivegauge.models.store import ModelStore
+from hivegauge.operators.fingerprint import table_fingerprint
 from hivegauge.persistence.tables import append_missing, read_appended
 from hivegauge.schema import SENSOR, SENSOR_TIME
 from hivegauge.sources.readings import open_source
@@ -16,22 +17,23 @@ def run_scoring(
 ) -> DataFrame:
     """Answer every reading of ``source`` with the model released in ``models``.
 
-    The answers are appended to the table ``output``, once per reading, source and model version
-    however often the job runs. Returns this source's answers by this version. CSV lines and files
+    The answers are appended to the table ``output``, once per reading, ``source``, ``source_hash``
+    and model version however often the job runs. An export that is corrected or shortened has a new
+    hash and is answered anew. Returns the answers to the source as it is now. CSV lines and files
     that could not be loaded are listed under ``_input``, which readers of the table do not see.
     """
     scorer = ModelStore(spark, models).load()
     opened = open_source(spark, source, config or Config(), labelled=False)
     dataset = staged(opened, reports=f"{output}/_input")
-    context = [name for name in (*dataset.ids, SENSOR, SENSOR_TIME) if name in dataset.rows.columns]
-    measures = [name for name in scorer.state.spec.measures if name in dataset.rows.columns]
-    # A new export under an old name reuses the old row ids, so the content is part of the key.
-    readings = dataset.rows.withColumn("reading_hash", F.xxhash64(*context, *measures))
+    readings, state = dataset.rows, scorer.state
+    context = [name for name in (*dataset.ids, SENSOR, SENSOR_TIME) if name in readings.columns]
+    inputs = [name for name in (*state.spec.measures, *state.features) if name in readings.columns]
+    content = table_fingerprint(readings.select(*context, *inputs)).first().fingerprint
     answers = (
-        scorer.score(readings, [*context, "reading_hash"])
-        .drop(*scorer.state.features)
-        .withColumn("source", F.lit(dataset.path))
+        scorer.score(readings, context)
+        .drop(*state.features)
+        .withColumns({"source": F.lit(dataset.path), "source_hash": F.lit(content)})
     )
-    delivery = f"{scorer.version} {dataset.path}"
-    append_missing(answers, output, [*dataset.ids, "reading_hash"], delivery)
+    delivery = f"{scorer.version} {dataset.path} {content}"
+    append_missing(answers, output, dataset.ids, delivery)
     return read_appended(spark, output, delivery)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from hivegauge.config import Config, Source
 from hivegauge.jobs import experiments
 from hivegauge.jobs.evaluate import run_evaluation
+from hivegauge.jobs.label import answer_requests, run_labelling
 from hivegauge.jobs.legacy import run_legacy_scoring, run_legacy_training
 from hivegauge.jobs.retrain import run_retraining
 from hivegauge.jobs.score import run_scoring
@@ -66,7 +67,15 @@ def score_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     run_training(spark, config)
     source, output = _source(data_dir, "new_readings"), fresh_path(spark, "predictions")
     answers = run_scoring(spark, source, config.outputs.models, output, config)
-    return answers.drop("source", "reading_hash")
+    return answers.drop("source", "source_hash")
+
+
+def label_served_answers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every answered request with the size found next for its hive, for the accuracy reports."""
+    scorer = run_training(spark, standard_config(spark, data_dir)).scorer
+    answers = answer_requests(read_table(spark, data_dir, "score_requests"), scorer)
+    inspections = read_table(spark, data_dir, "new_readings")
+    return run_labelling(answers, inspections, fresh_path(spark, "labelled"))
 
 
 def explain_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,6 +106,17 @@ def hyperparameter_search(spark: SparkSession, data_dir: str) -> DataFrame:
     return experiments.search_settings(*_study(spark, data_dir), [5, 10, 15], [50, 100])
 
 
+def train_configured_forests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What balancing the classes, or pruning weak splits, gains and costs for each colony size."""
+    dataset, config = _study(spark, data_dir)
+    variants = {
+        "default": config.forest,
+        "balanced": replace(config.forest, class_weight="balanced"),
+        "pruned": replace(config.forest, min_impurity_decrease=0.01),
+    }
+    return experiments.compare_settings(dataset, config, variants)
+
+
 def feature_elimination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validation accuracy as the two least important features are dropped, from 14 down to 4."""
     return experiments.eliminate_features(*_study(spark, data_dir))

@@ -73,8 +73,9 @@ def run(spark, config, trained, odd_dir, tmp_path):
         ("cross-validate --config {settings}", "", 360),
         ("backtest --config {settings} --weeks 2024-04-08", "", 90),
         ("load-exports --input {csv}", "readings", 60),
-        ("merge --name april --input {table}", "readings/*", 360),
-        ("refresh-stats --name may --input {csv}", "summaries/*", 30),
+        ("check-exports --input {csv}", "profiles", 1),
+        ("merge --name april --input {table}", "readings/0*/*/*.parquet", 360),
+        ("refresh-stats --name may --input {csv}", "summaries/0*/*/*.parquet", 30),
         ("check-requests --input {requests}", "valid=false", 12),
         ("clean --config {settings}", "remaining", 360),
         ("served-metrics --input {answers}", "", 3),
@@ -99,3 +100,10 @@ def test_it_runs_the_legacy_jobs(spark, run, tmp_path):
     assert run("legacy-train --input {csv} --models {tmp}/legacy") == 0
     assert run("legacy-score --input {csv} --models {tmp}/legacy --output {tmp}/out") == 0
     assert spark.read.parquet(f"{tmp_path}/out").dropna().count() == 60
+
+
+def test_it_reports_on_the_answers_that_it_has_labelled(spark, run, tmp_path):
+    inputs = "--input {requests} --readings {table} --models {models}"
+    assert run(f"label-answers {inputs} --output {{tmp}}/labelled") == 0
+    assert run("served-metrics --input {tmp}/labelled --output {tmp}/out") == 0
+    assert spark.read.parquet(f"{tmp_path}/out").first().n_calls == 5

@@ -1,6 +1,7 @@
 """The batch jobs end to end, on made-up readings and small forests."""
 
 import json
+import logging
 import re
 from collections import Counter
 from dataclasses import replace
@@ -16,19 +17,21 @@ from hivegauge.config import Preprocessing, Source
 from hivegauge.jobs import experiments
 from hivegauge.jobs.clean import run_outlier_rules
 from hivegauge.jobs.evaluate import run_evaluation
-from hivegauge.jobs.legacy import run_legacy_scoring, run_legacy_training
+from hivegauge.jobs.label import as_served_log, run_labelling
+from hivegauge.jobs.legacy import preview, run_legacy_scoring, run_legacy_training
 from hivegauge.jobs.retrain import run_retraining
 from hivegauge.jobs.score import run_scoring
 from hivegauge.jobs.train import prepare, train
 from hivegauge.models.run_log import read_log
 from hivegauge.models.store import ModelStore, load_scorer, model_path, state_path
 from hivegauge.operators.features import NoTrainingRowsError, transform
+from hivegauge.operators.monitoring import version_scores
 from hivegauge.operators.state import NotFittedError, load_state, save_state
 from hivegauge.persistence import files
 from hivegauge.persistence.workspace import small_frame
 from hivegauge.schema import LABEL, READING
 from hivegauge.sources.readings import Dataset
-from tests.support import START, hive_readings, write_csv, write_rows
+from tests.support import START, frame_of, hive_readings, write_csv, write_rows
 
 
 def dataset(spark, rows):
@@ -59,6 +62,23 @@ def test_training_publishes_metrics_that_agree_with_its_answers(spark, trained):
     assert len(record.features_used) == 14
 
 
+def test_training_warns_of_faults_and_reads_its_input_at_most_seven_times(spark, config, caplog):
+    rows = hive_readings()
+    rows[0]["temperature_gateway"], rows[1]["temperature_sensor"] = None, 85.0
+    n_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            n_read.add(batch.num_rows)
+            yield batch
+
+    run = train(Dataset(dataset(spark, rows).rows.mapInArrow(counted, READING)), config)
+    run.answers().collect()
+    assert len(rows) <= n_read.value <= 7 * len(rows)
+    assert "temperature_gateway has 1 null values" in caplog.text
+    assert "temperature_sensor has 1 values out of range, such as [85.0]" in caplog.text
+
+
 def test_held_out_labels_do_not_reach_the_forest(spark, config, tmp_path):
     data = prepare(dataset(spark, hive_readings()), config, str(tmp_path / "state"))
     spoiled = data.examples.withColumn(LABEL, F.expr(f"if(split = 'val', 'XL', {LABEL})"))
@@ -90,6 +110,43 @@ def test_a_new_export_under_an_old_name_is_scored_too(spark, trained, tmp_path):
     assert spark.read.parquet(str(tmp_path / "out")).count() == 6
 
 
+def test_a_corrected_or_shortened_export_gets_one_current_answer_per_row(spark, trained, tmp_path):
+    def sensors_answered(rows):
+        source = Source(write_csv(tmp_path / "today.csv", rows))
+        answers = run_scoring(spark, source, trained[0].outputs.models, str(tmp_path / "out"))
+        return sorted(answers.select("line_no", "sensor_id").collect())
+
+    first, second = hive_readings(2, 1)
+    assert sensors_answered([first, second]) == [(2, 0), (3, 1)]
+    assert sensors_answered([first | {"sensor_id": 5}, second]) == [(2, 5), (3, 1)]
+    assert sensors_answered([first]) == [(2, 0)]
+    assert sensors_answered([first, second]) == [(2, 0), (3, 1)]
+    assert spark.read.parquet(str(tmp_path / "out")).count() == 5
+
+
+def test_further_inspections_update_the_labels_of_stored_answers(spark, any_scale, tmp_path):
+    def at(hour):
+        return START + timedelta(hours=hour)
+
+    answers = frame_of(
+        spark,
+        [(hour, 1 + hour // 40, at(hour), "v", "L", [("L", 1.0)]) for hour in range(41)],
+        """request_id long, sensor_id long, served_at timestamp, model_version string,
+        predicted_strength string, prediction_probabilities map<string, double>""",
+    )
+
+    def labels_after(*inspections):
+        rows = [(row_id, 1, at(hour), size) for row_id, (hour, size) in enumerate(inspections)]
+        schema = "row_id long, sensor_id long, timestamp_sensor timestamp, colony_size string"
+        table = run_labelling(answers, frame_of(spark, rows, schema), str(tmp_path))
+        return "".join(row.colony_size or "-" for row in sorted(table.collect())), table
+
+    assert labels_after((9, "M"), (9, "L"), (20, None))[0] == "L" * 10 + "-" * 31
+    labels, table = labels_after((2, "S"), (29, "M"))
+    assert labels == "S" * 3 + "L" * 7 + "M" * 20 + "-" * 11
+    assert version_scores(as_served_log(table)).first().accuracy == 7 / 30
+
+
 def test_a_model_needs_its_state_but_not_its_metadata(spark, trained, tmp_path, caplog):
     scorer, folder = trained[1].scorer, str(tmp_path / "20240101_000000")
     files.copy_folder(spark, model_path(scorer.folder), model_path(folder))
@@ -189,6 +246,16 @@ def test_the_legacy_model_is_replaced_by_the_next(spark, config, tmp_path):
     assert "test accuracy 1.0" in Path(folder, "model_info.txt").read_text()
 
 
+def test_legacy_training_shows_five_sample_rows(spark, config, tmp_path, caplog):
+    caplog.set_level(logging.INFO, "hivegauge")
+    run_legacy_training(spark, config.source, str(tmp_path / "legacy"), config.forest)
+    assert len(re.findall("Sample row: predicted [LMS], actual [LMS]", caplog.text)) == 5
+
+    drawn = preview(spark.range(1000), ["id"]).collect()
+    assert drawn == preview(spark.range(1000).repartition(7), ["id"]).collect()
+    assert len(set(drawn)) == 5 and max(drawn).id > 200
+
+
 def test_cleaning_keeps_the_rows_and_bounds_that_it_reports(spark, tmp_path):
     settings = Preprocessing(outlier_quantiles={"temperature_gateway": (0.1, 0.9)})
     readings = dataset(spark, hive_readings()).rows

@@ -109,6 +109,32 @@ def test_score_request_stream(result):
     assert accuracy(rows.merge(steady)) >= 0.75
 
 
+def test_label_served_answers(result):
+    rows, served = result(training.label_served_answers), result(streams.score_request_stream)
+    expected = sql(
+        f"""SELECT request_id, received_at AS served_at, colony_size,
+            timestamp_sensor AS labelled_at
+        FROM (SELECT DISTINCT request_id, received_at FROM score_requests)
+        JOIN (FROM ({intake_sql.VALIDATE_REQUESTS}) WHERE valid) v USING (request_id)
+        LEFT JOIN new_readings r ON r.sensor_id = v.sensor_id AND timestamp_sensor >= received_at
+            AND colony_size IS NOT NULL
+        QUALIFY row_number() OVER (PARTITION BY request_id ORDER BY labelled_at, row_id DESC) = 1"""
+    ).merge(served[["request_id", "predicted_strength"]])
+    assert len(rows) == len(expected) == len(rows.merge(expected, validate="1:1"))
+    assert rows.correct.dropna().mean() == pytest.approx(accuracy(rows)) and accuracy(rows) >= 0.75
+
+
+def test_train_configured_forests(result):
+    rows = result(training.train_configured_forests).set_index(["setting", "label"])
+    totals, standard = rows.groupby("setting").sum(), result(training.train_model)
+    assert (totals.n_hit / totals.n_val).min() >= 0.75 and totals.n_val.equals(totals.n_predicted)
+    assert totals.n_hit["default"] / totals.n_val["default"] == accuracy(held_out(standard, "val"))
+    weighted = (rows.class_weight * rows.n_train)["balanced"]
+    assert list(weighted) == pytest.approx([(standard.split == "train").sum() / 3] * 3)
+    assert rows.own_probability["balanced", "S"] > rows.own_probability["default", "S"]
+    assert rows.mean_leaves["pruned"].max() <= 20 < rows.mean_leaves.drop("pruned").min()
+
+
 def test_feature_importances(result):
     rows = result(training.feature_importances).sort_values("importance_rank")
     assert sorted(rows.position) == list(rows.importance_rank) == list(range(1, 15))
