@@ -125,7 +125,7 @@ def test_label_served_answers(result):
 
 
 def test_train_configured_forests(result):
-    rows = result(training.train_configured_forests).set_index(["setting", "label"])
+    rows = result(training.train_configured_forests).set_index(["setting", "label"]).sort_index()
     totals, standard = rows.groupby("setting").sum(), result(training.train_model)
     assert (totals.n_hit / totals.n_val).min() >= 0.75 and totals.n_val.equals(totals.n_predicted)
     assert totals.n_hit["default"] / totals.n_val["default"] == accuracy(held_out(standard, "val"))
