@@ -7,6 +7,7 @@ from collections import Counter
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from hivegauge.llm import queries
 from hivegauge.llm.dom import parse_page
@@ -118,11 +119,21 @@ def test_an_empty_table(spark):
     assert extract_main_text(table(spark, [], PAGE)).count() == 0
 
 
-def test_the_supplied_pages_give_their_article_elements(spark):
+def supplied_articles():
     def article(page):
         parts = re.split("<[^>]*>", re.search("<article>(.*)</article>", page, re.DOTALL)[1])
         return "\n".join(" ".join(html.unescape(part).split()) for part in parts if part.strip())
 
+    return {row["page_id"]: article(row["html"]) for row in supplied("pages", "sf0.1")}
+
+
+def test_the_supplied_pages_give_their_article_elements(spark):
     found = queries.page_texts(spark, data_dir("sf0.1")).collect()
-    expected = {row["page_id"]: article(row["html"]) for row in supplied("pages", "sf0.1")}
-    assert {row.page_id: row.text for row in found} == expected
+    assert {row.page_id: row.text for row in found} == supplied_articles()
+
+
+def test_the_wrappers_alone_find_the_articles_when_nothing_is_marked(spark):
+    pages = queries.corpus_table(spark, data_dir("sf0.1"), "pages")
+    bare = F.regexp_replace("html", "<(/?)(article|nav|footer|div)[^>]*>", "<$1div>")
+    found = extract_main_text(pages.withColumn("html", bare)).collect()
+    assert {row.page_id: row.text for row in found} == supplied_articles()
