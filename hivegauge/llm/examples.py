@@ -1,18 +1,17 @@
 """A bounded, repeatable sample of labelled texts to fit a classifier on."""
 
-import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hivegauge.llm.arrays import strings_of
 from hivegauge.llm.rows import whole_text
 from hivegauge.persistence.workspace import materialize, small_frame
 
 
 def labelled_examples(
     docs: DataFrame, labels: DataFrame, label: str, max_rows: int, max_bytes: int
-) -> tuple[list[str], np.ndarray]:
-    """Whole texts and their labels, 0 or 1: at most ``max_rows`` and ``max_bytes`` for each label.
+) -> DataFrame:
+    """``hash``, ``label`` and whole ``text``: at most ``max_rows`` and ``max_bytes`` per label.
 
     Texts are taken in the order of their hashes, so the sample does not depend on partitioning.
     Copies of a text count once. Null labels and empty texts are left out, and so is a text that
@@ -30,9 +29,12 @@ def labelled_examples(
                 remaining -= row.size
                 chosen.append(row.asDict())
     wanted = F.broadcast(small_frame(docs.sparkSession, chosen, "hash long, size int, label int"))
-    sample = texts.join(wanted, "hash").select("hash", "label", "text").distinct().toArrow()
-    sample = sample.sort_by([("hash", "ascending"), ("label", "ascending")])
-    return strings_of(sample["text"]), sample["label"].to_numpy()
+    return texts.join(wanted, "hash").select("hash", "label", "text").distinct()
+
+
+def collected(examples: DataFrame) -> pa.Table:
+    """The sample, or what was derived from its rows, always in the same order."""
+    return examples.toArrow().sort_by([("hash", "ascending"), ("label", "ascending")])
 
 
 def known_labels(labels: DataFrame, label: str) -> DataFrame:

@@ -15,8 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hivegauge.llm.arrays import strings_of
-from hivegauge.llm.examples import known_labels, labelled_examples
-from hivegauge.llm.quality_model import QualityModel, fit_quality_model
+from hivegauge.llm.examples import collected, known_labels, labelled_examples
+from hivegauge.llm.quality_model import QualityModel, fit_quality_model, text_statistics
 from hivegauge.llm.rows import KEY, annotate, content_key, whole_row, whole_text
 from hivegauge.llm.sites import host_of, section_of
 from hivegauge.llm.tasks import map_texts
@@ -35,7 +35,7 @@ def score_quality(
     max_rows: int = 4000,
     max_bytes: int = 16 << 20,
 ) -> DataFrame:
-    """Every row with ``evidence``, ``site_prior``, ``quality_score`` and the verdict ``kept``.
+    """Every row with ``evidence``, ``site_prior``, ``quality_score`` and the decision ``kept``.
 
     ``labels`` has ``doc_id`` and ``quality``, 0 or 1. The classifier is fitted on at most
     ``max_rows`` texts and ``max_bytes`` of each class. Site statistics cover all documents: each
@@ -50,7 +50,7 @@ def score_quality(
     """
     known = materialize(known_labels(labels, "quality"))
     n_labels, n_good = known.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
-    model = fit_quality_model(*labelled_examples(docs, known, "label", max_rows, max_bytes))
+    model = _fitted(labelled_examples(docs, known, "label", max_rows, max_bytes))
     key = content_key("doc_id", address, "text")
     site = host_of(address).alias("host"), section_of(address).alias("section")
     pages = docs.select(*key, F.col("doc_id").cast("long"), *site, whole_text())
@@ -146,12 +146,23 @@ def _variance_ratios(sections: DataFrame) -> tuple[float, float]:
     return of_hosts / of_pages, of_sections / of_pages
 
 
+def _fitted(examples: DataFrame) -> QualityModel | None:
+    """Only the examples' statistics are collected, not their texts."""
+
+    def measure(batch: pa.RecordBatch) -> pa.RecordBatch:
+        statistics = text_statistics(strings_of(batch["text"]))
+        return batch.drop_columns("text").append_column("statistics", pa.array(list(statistics)))
+
+    rows = collected(map_texts(examples, measure, "hash long, label int, statistics array<double>"))
+    return fit_quality_model(np.array(rows["statistics"].to_pylist()), rows["label"].to_numpy())
+
+
 def _with_evidence(pages: DataFrame, model: QualityModel | None) -> DataFrame:
-    def judge(batch: pa.RecordBatch) -> pa.RecordBatch:
+    def weigh(batch: pa.RecordBatch) -> pa.RecordBatch:
         found = model.evidence(strings_of(batch["text"])) if model else np.zeros(batch.num_rows)
         return batch.drop_columns("text").append_column("evidence", pa.array(found))
 
-    return map_texts(pages, judge, f"{pages.drop('text').schema.toDDL()}, evidence double")
+    return map_texts(pages, weigh, f"{pages.drop('text').schema.toDDL()}, evidence double")
 
 
 def _probability(log_odds: Column) -> Column:

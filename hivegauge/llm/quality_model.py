@@ -7,7 +7,6 @@ import numpy as np
 
 from hivegauge.llm import characters
 from hivegauge.llm.arrays import (
-    bounded_slices,
     code_points,
     equal_runs,
     hash_spans,
@@ -17,7 +16,6 @@ from hivegauge.llm.arrays import (
 )
 from hivegauge.llm.subword_model import second_of_two
 
-_CHARACTERS_AT_ONCE = 1 << 17
 _KNOT_QUANTILES = (0.1, 0.5, 0.9)
 _NEWTON_STEPS = 25
 _RIDGE = 1.0
@@ -76,12 +74,10 @@ class QualityModel(NamedTuple):
         return self.design(text_statistics(texts)) @ self.weights
 
 
-def fit_quality_model(texts: Sequence[str], labels: np.ndarray) -> QualityModel | None:
+def fit_quality_model(statistics: np.ndarray, labels: np.ndarray) -> QualityModel | None:
     """Weigh both classes the same, which leaves the prior out. None if one class is absent."""
     if len(np.unique(labels)) < 2:
         return None
-    parts = bounded_slices([len(text) + 1 for text in texts], _CHARACTERS_AT_ONCE)
-    statistics = np.concatenate([text_statistics(texts[part]) for part in parts])
     knots, spread = np.quantile(statistics, _KNOT_QUANTILES, axis=0), statistics.std(axis=0) + 1e-3
     design = QualityModel(knots, spread, np.empty(0)).design(statistics)
     importance = len(labels) / 2 / np.bincount(labels)[labels]

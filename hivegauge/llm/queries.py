@@ -78,7 +78,7 @@ def texts_without_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's probability of being good, from its text and its site, and the verdict."""
+    """Every document's probability of being good, from its text and its site, and the decision."""
     docs, labels = (corpus_table(spark, data_dir, name) for name in ("documents", "labels"))
     scored = score_quality(docs, labels, document_address())
     return scored.select("doc_id", "evidence", "site_prior", "quality_score", "kept")

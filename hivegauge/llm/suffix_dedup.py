@@ -35,7 +35,7 @@ from hivegauge.llm.arrays import (
 )
 from hivegauge.llm.bwt import LONGEST_STRING, Storage, sorted_suffixes
 from hivegauge.llm.rows import whole_text
-from hivegauge.llm.tasks import ship_package
+from hivegauge.llm.tasks import prepare_workers
 from hivegauge.persistence import files
 from hivegauge.persistence.workspace import fresh_path
 
@@ -78,7 +78,7 @@ def remove_repeated_passages(
     if not 3 <= min_bytes <= LONGEST_STRING:
         raise ValueError(f"min_bytes must be between 3 and {LONGEST_STRING}")
     spark = docs.sparkSession
-    ship_package(spark)
+    prepare_workers(spark)
     texts = docs.select(F.col("doc_id").cast("long"), whole_text().cast("binary").alias("text"))
     n_bytes = texts.agg(F.sum(F.length("text") + 8)).first()[0] or 1
     n_blocks = math.ceil(n_bytes / block_bytes)

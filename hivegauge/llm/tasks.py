@@ -20,11 +20,19 @@ from hivegauge.persistence.workspace import shared_folder, unused_name
 # Array code needs some tens of bytes per byte of text, and is fastest while those stay in cache.
 SLICE_BYTES = 1 << 17
 
+# Spark's default of 64 MB is held several times over, in the executor and in its Python workers.
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4_000_000
+
 _supplied: WeakSet = WeakSet()
 
 
-def ship_package(spark: SparkSession) -> None:
-    """Make the library importable on present and future executors, once per application."""
+def prepare_workers(spark: SparkSession) -> None:
+    """Make the library importable on present and future executors, once per application.
+
+    Also limits the bytes in an Arrow batch, unless the session has a limit of its own.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
     context = spark.sparkContext
     if context in _supplied:
         return
@@ -63,7 +71,7 @@ def map_texts(
     limit: int = SLICE_BYTES,
 ) -> DataFrame:
     """Apply ``work`` to every slice of a frame that has a ``text`` column."""
-    ship_package(df.sparkSession)
+    prepare_workers(df.sparkSession)
     return df.mapInArrow(lambda batches: map(work, text_slices(batches, limit)), schema)
 
 

@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from hivegauge.llm import pfor
 from hivegauge.llm.arrays import binary_column, borders_of
 from hivegauge.llm.rows import whole_text
-from hivegauge.llm.tasks import open_folder, ship_package, text_slices
+from hivegauge.llm.tasks import open_folder, prepare_workers, text_slices
 from hivegauge.llm.tokens import ENCODE_BYTES, document_encoder
 from hivegauge.operators.ordered import total, with_preceding
 from hivegauge.operators.skew import shuffle_partitions
@@ -94,13 +94,13 @@ def write_token_files(
     tokenizer_path: str,
     end_id: int,
     percentile: float = 95,
-    shard_text_bytes: int = ENCODE_BYTES,
+    shard_tokens: int = 1 << 22,
 ) -> None:
     """Tokenise whole texts, append ``end_id`` to each, and write the ids by ascending ``doc_id``.
 
     ``folder`` must be shared by all executors and hold no manifest yet. Blocks are packed wide
-    enough for ``percentile`` per cent of their ids. A shard takes ``shard_text_bytes`` of text, or
-    one longer document.
+    enough for ``percentile`` per cent of their ids. A shard holds whole documents, and is closed
+    once it has ``shard_tokens`` ids.
 
     A null or empty text is just ``end_id``. Rows without ``doc_id`` come first, rows that share one
     are ordered by text, and repeated rows are all written. Other columns are ignored. An empty
@@ -111,7 +111,7 @@ def write_token_files(
     spark = docs.sparkSession
     if files.exists(spark, f"{folder}/manifest"):
         raise FileExistsError(f"{folder} already holds token files")
-    ship_package(spark)
+    prepare_workers(spark)
     encode = document_encoder(spark, tokenizer_path, end_id)
     shards = files.absolute(spark, f"{folder}/shards")
 
@@ -119,11 +119,12 @@ def write_token_files(
         system, path = open_folder(shards)
         system.create_dir(path)
         part = TaskContext.get().partitionId()
-        for number, batch in enumerate(text_slices(batches, shard_text_bytes)):
-            ids, n_ids = encode(batch["text"])
+        slices = text_slices(batches, min(ENCODE_BYTES, shard_tokens))
+        encoded = ((batch["doc_id"], *encode(batch["text"])) for batch in slices)
+        for number, (doc_ids, ids, n_ids) in enumerate(_in_shards(encoded, shard_tokens)):
             name = unused_name(f"{part:08d}-{number:06d}") + ".tok"
             with system.open_output_stream(f"{path}/{name}") as file:
-                file.write(shard_bytes(batch["doc_id"], ids, n_ids, percentile))
+                file.write(shard_bytes(doc_ids, ids, n_ids, percentile))
             row = {"file": name, "n_documents": len(n_ids), "n_tokens": len(ids)}
             yield pa.RecordBatch.from_pylist([row])
 
@@ -140,12 +141,23 @@ def write_token_files(
     manifest.drop("corpus").write.parquet(f"{folder}/manifest")
 
 
+def _in_shards(encoded: Iterator[tuple], shard_tokens: int) -> Iterator[tuple]:
+    """Join consecutive triples of document ids, flat ids and counts until they fill a shard."""
+    for first in encoded:
+        parts, n_tokens = [first], len(first[1])
+        while n_tokens < shard_tokens and (part := next(encoded, None)):
+            parts.append(part)
+            n_tokens += len(part[1])
+        doc_ids, ids, n_ids = zip(*parts)
+        yield pa.concat_arrays(doc_ids), np.concatenate(ids), np.concatenate(n_ids)
+
+
 def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     """Decode a folder: ``doc_id``, ``start`` (all ids before the document), ``n_tokens``, ``ids``.
 
     ``ids`` is binary, little-endian unsigned 32-bit.
     """
-    ship_package(spark)
+    prepare_workers(spark)
     shards = files.absolute(spark, f"{folder}/shards")
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

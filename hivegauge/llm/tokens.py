@@ -21,9 +21,9 @@ from tokenizers import Tokenizer
 from hivegauge.llm.arrays import binary_column, borders_of, flat_bytes, ranges, strings_of
 
 # Large slices share the cost of looking through the remembered pieces.
-ENCODE_BYTES = 4 << 20
+ENCODE_BYTES = 2 << 20
 
-_REMEMBERED_BYTES = 48 << 20
+_REMEMBERED_BYTES = 24 << 20
 _PIECES_PER_CALL = 64
 _PROBE = "It's  the 12 3rd,\n of (the)  year.Is so,, . \tÉtÉ e ́ 'll 漢 字 \n\n end  "
 
@@ -64,9 +64,6 @@ class PieceEncoder:
         self._tokenizer.no_padding()
         self._remembered_bytes = remembered_bytes
         self._cuts_words = _splits_at_cuts(self._tokenizer)
-        self._forget()
-
-    def _forget(self) -> None:
         self._pieces = pa.chunked_array([], pa.binary())
         self._ids = np.empty(0, "<u4")
         self._borders = np.zeros(1, np.int64)
@@ -74,7 +71,7 @@ class PieceEncoder:
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The flat ids of the texts and their borders."""
         if self._pieces.nbytes + self._ids.nbytes > self._remembered_bytes:
-            self._forget()
+            self._forget_rare_pieces()
         pieces, text_borders = _cut(texts, self._cuts_words)
         coded = pieces.dictionary_encode()
         entries = self._entries(coded.dictionary)
@@ -83,6 +80,12 @@ class PieceEncoder:
         counts = (ends - starts)[occurrences]
         return self._ids[ranges(starts[occurrences], counts)], borders_of(counts)[text_borders]
 
+    def _forget_rare_pieces(self) -> None:
+        """Keep the half that came first, which is where the frequent pieces are."""
+        n_kept = len(self._pieces) // 2
+        self._pieces, self._borders = self._pieces[:n_kept], self._borders[: n_kept + 1]
+        self._ids = self._ids[: self._borders[-1]]
+
     def _entries(self, pieces: pa.Array) -> np.ndarray:
         """Where distinct pieces are remembered, once the new ones have been added."""
         wanted_as = pc.index_in(self._pieces, value_set=pieces).fill_null(-1).to_numpy()

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from hivegauge.llm.arrays import owners_of, ranges
 from hivegauge.llm.bit_slices import SlicedIndex, build_index, top_rows
-from hivegauge.llm.tasks import ship_package
+from hivegauge.llm.tasks import prepare_workers
 from hivegauge.operators.skew import shuffle_partitions
 
 _INDEX = pa.schema(
@@ -54,7 +54,7 @@ def top_inner_products(
     if k < 1:
         raise ValueError("k must be at least 1")
     spark = vectors.sparkSession
-    ship_package(spark)
+    prepare_workers(spark)
     rows, n_row_blocks = _in_blocks(vectors, scale, block_rows, "row_block")
     asked, n_query_blocks = _in_blocks(queries, scale, block_queries, "query_block")
 

@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hivegauge.llm.arrays import strings_of
-from hivegauge.llm.examples import labelled_examples
+from hivegauge.llm.examples import collected, labelled_examples
 from hivegauge.llm.rows import unpack_rows, whole_row, whole_text
 from hivegauge.llm.subword_model import SubwordModel, SubwordSettings, fit_subword_model
-from hivegauge.llm.tasks import ship_package, text_slices
+from hivegauge.llm.tasks import prepare_workers, text_slices
 
 
 def fit_toxicity(
@@ -27,8 +27,8 @@ def fit_toxicity(
     size of the corpus. Null and contradicted labels are ignored. Without any example, every text
     scores 0.5.
     """
-    examples = labelled_examples(docs, labels, "toxic", max_rows, max_bytes)
-    return fit_subword_model(*examples, settings)
+    examples = collected(labelled_examples(docs, labels, "toxic", max_rows, max_bytes))
+    return fit_subword_model(strings_of(examples["text"]), examples["label"].to_numpy(), settings)
 
 
 def score_toxicity(docs: DataFrame, model: SubwordModel) -> DataFrame:
@@ -38,7 +38,7 @@ def score_toxicity(docs: DataFrame, model: SubwordModel) -> DataFrame:
     texts get the score of the model's bias, and equal texts get equal scores. Other columns pass
     through, except one named ``toxicity``. An empty table gives no rows.
     """
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     @F.arrow_udf("double")

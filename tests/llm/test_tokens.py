@@ -149,7 +149,7 @@ def expected_documents(rows):
 @pytest.mark.parametrize("rows", [ROWS, []], ids=["odd_rows", "empty"])
 def test_token_files_round_trip(spark, any_scale, tmp_path, rows):
     folder, path = tmp_path / "token files", tokenizer_file(EXPORT_TOKENIZER)
-    write_token_files(table(spark, rows), str(folder), path, 2, shard_text_bytes=300)
+    write_token_files(table(spark, rows), str(folder), path, 2, shard_tokens=150)
     # Made up for the test: what a lost executor might leave behind.
     (folder / "shards").mkdir(exist_ok=True)
     (folder / "shards" / "00000000-000000-lost.tok").write_bytes(b"HGTOKEN1")

@@ -51,10 +51,11 @@ def test_the_sample_is_bounded_and_leaves_doubtful_labels_out(spark):
     docs = [*enumerate(TEXTS), (300, "both"), (301, "unknown"), (302, None), (303, "x" * 9000)]
     labels = [*enumerate(TOXIC), (300, 0), (300, 1), (301, None), (302, 1), (303, 1), (None, 1)]
     docs, labels = table(spark, docs * 2), table(spark, labels, LABEL)
-    texts, toxic = labelled_examples(docs, labels, "toxic", 1000, 5000)
-    assert [TOXIC[TEXTS.index(text)] for text in texts] == toxic.tolist()
+    _, toxic, texts = zip(*labelled_examples(docs, labels, "toxic", 1000, 5000).collect())
+    assert tuple(TOXIC[TEXTS.index(text)] for text in texts) == toxic
     assert all(4500 < size <= 5000 for size in np.bincount(toxic, [len(text) for text in texts]))
-    assert np.bincount(labelled_examples(docs, labels, "toxic", 9, 99_000)[1]).tolist() == [9, 9]
+    few = labelled_examples(docs, labels, "toxic", 9, 99_000).groupBy("label").count()
+    assert dict(few.collect()) == {0: 9, 1: 9}
 
 
 def test_held_out_accuracy_on_the_supplied_documents(spark):
