@@ -7,7 +7,8 @@ on its own, so the result depends on the documents only and not on how they are
 
 import math
 from collections import defaultdict
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -48,23 +49,25 @@ class OpenBins:
         return numbers.pop(), space
 
 
-def best_fit(lengths: Iterable[int], capacity: int, open_bins: int) -> Iterator[tuple[int, int]]:
-    """The bin and offset of each item as it arrives, with at most ``open_bins`` bins open.
+class BestFit:
+    """Places items as they arrive, with at most ``open_bins`` bins open.
 
     An item goes into the fullest open bin that has room. If none has, it opens a new one, for which
     the fullest open bin is closed for good.
     """
-    bins, opened = OpenBins(), 0
-    for length in lengths:
-        found = bins.take_fullest(length)
-        if found is None:
-            found, opened = (opened, capacity), opened + 1
-        number, space = found
-        yield number, capacity - space
+
+    def __init__(self, capacity: int, open_bins: int):
+        self._capacity, self._open_bins = capacity, open_bins
+        self._bins, self._numbers = OpenBins(), count()
+
+    def place(self, length: int) -> tuple[int, int]:
+        """The item's bin and its offset there."""
+        number, space = self._bins.take_fullest(length) or (next(self._numbers), self._capacity)
         if space > length:
-            if bins.count == open_bins:
-                bins.take_fullest(1)
-            bins.add(number, space - length)
+            if self._bins.count == self._open_bins:
+                self._bins.take_fullest(1)
+            self._bins.add(number, space - length)
+        return number, self._capacity - space
 
 
 def cut_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: int) -> DataFrame:
@@ -115,18 +118,24 @@ def pack_documents(
     n_docs, n_bytes = docs.agg(F.count("*"), F.sum(F.octet_length("text"))).first()
     n_streams = math.ceil(max(1, n_docs / stream_documents, (n_bytes or 0) / stream_bytes))
 
-    def pack(stream: tuple[pa.Scalar], pieces: pa.Table) -> pa.Table:
-        ties = [(name, "ascending") for name in ("doc_id", "piece", "ids")]
-        pieces = pieces.drop_columns("stream").sort_by([("length", "descending"), *ties])
-        places = np.array(list(best_fit(pieces["length"].to_numpy().tolist(), capacity, open_bins)))
-        sequence_id = places[:, 0] * n_streams + stream[0].as_py()
-        return pieces.append_column("sequence_id", [sequence_id]).append_column(
-            "offset", [places[:, 1]]
-        )
-
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        current = None
+        for batch in batches:
+            places = np.empty((2, batch.num_rows), np.int64)
+            arrivals = zip(batch["stream"].to_pylist(), batch["length"].to_pylist())
+            for row, (stream, length) in enumerate(arrivals):
+                if stream != current:
+                    current, packer = stream, BestFit(capacity, open_bins)
+                number, offset = packer.place(length)
+                places[:, row] = number * n_streams + stream, offset
+            placed = batch.drop_columns("stream").append_column("sequence_id", pa.array(places[0]))
+            yield placed.append_column("offset", pa.array(places[1]))
+
+    # Spark does the sorting, so a worker holds one batch and the open bins, never a whole stream.
     return (
         cut_pieces(docs, tokenizer_path, capacity, end_id)
         .withColumn("stream", F.pmod(F.xxhash64("doc_id", "piece", "ids"), F.lit(n_streams)))
-        .groupBy("stream")
-        .applyInArrow(pack, f"{_PIECE}, sequence_id long, offset long")
+        .repartition("stream")
+        .sortWithinPartitions("stream", F.desc("length"), "doc_id", "piece", "ids")
+        .mapInArrow(pack, f"{_PIECE}, sequence_id long, offset long")
     )

@@ -14,7 +14,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer, pre_tokenizers
 
 from hivegauge.llm import pfor, queries
-from hivegauge.llm.packing import best_fit, pack_documents
+from hivegauge.llm.packing import BestFit, pack_documents
 from hivegauge.llm.queries import EXPORT_TOKENIZER, PACKING_TOKENIZER
 from hivegauge.llm.token_files import ShardReader, read_token_files, shard_bytes, write_token_files
 from hivegauge.llm.tokens import PieceEncoder, tokenizer_file
@@ -72,11 +72,11 @@ def test_the_bitset_finds_the_bins_that_a_search_finds(lengths, open_bins):
             levels.remove(level)
         if level + length < 20:
             levels = [*sorted(levels)[: open_bins - 1], level + length]
-    assert [offset for _, offset in best_fit(lengths, 20, open_bins)] == offsets
+    assert [offset for _, offset in map(BestFit(20, open_bins).place, lengths)] == offsets
 
 
 def test_the_fullest_bin_closes_first():
-    assert list(best_fit([9, 6, 7, 1], 10, 2)) == [(0, 0), (1, 0), (2, 0), (2, 7)]
+    assert list(map(BestFit(10, 2).place, [9, 6, 7, 1])) == [(0, 0), (1, 0), (2, 0), (2, 7)]
 
 
 def count_sequences(pieces, capacity):
