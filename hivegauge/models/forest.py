@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hivegauge.config import ForestSettings
-from hivegauge.models.trees import Pruning, Trees, leaf_sums, read_trees
+from hivegauge.models.trees import Trees, leaf_sums, pruned, read_trees, saved_nodes
 from hivegauge.operators.features import NoTrainingRowsError
 from hivegauge.operators.state import NotFittedError
 from hivegauge.persistence import files
@@ -50,7 +50,6 @@ class Forest:
     path: str
     features: tuple[str, ...]
     classes: tuple[str, ...]
-    pruning: Pruning
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "Forest":
@@ -58,13 +57,11 @@ class Forest:
             signature = files.read_json(spark, f"{path}/{_SIGNATURE}")
         except FileNotFoundError:
             raise NotFittedError(f"No trained model at {path}") from None
-        features, classes = tuple(signature["features"]), tuple(signature["classes"])
-        pruning = Pruning(signature["min_samples_split"], signature.get("min_impurity_decrease", 0))
-        return cls(spark, path, features, classes, pruning)
+        return cls(spark, path, tuple(signature["features"]), tuple(signature["classes"]))
 
     @cached_property
     def trees(self) -> Trees:
-        return read_trees(self.spark, self.path, len(self.classes), self.pruning)
+        return read_trees(self.spark, self.path, len(self.classes))
 
     @cached_property
     def importances(self) -> dict[str, float]:
@@ -164,14 +161,14 @@ def fit_forest(
     model = _estimator(settings, n_fitted).fit(table)
 
     spark = examples.sparkSession
-    path = path or fresh_path(spark, "model")
-    model.write().session(spark).save(path)
-    signature = {
-        "features": list(features),
-        "classes": list(counts),
-        "min_samples_split": _in_rows(settings.min_samples_split, n_fitted),
-        "min_impurity_decrease": settings.min_impurity_decrease,
-    }
+    grown, path = fresh_path(spark, "grown"), path or fresh_path(spark, "model")
+    model.write().session(spark).save(grown)
+    min_rows = _in_rows(settings.min_samples_split, n_fitted)
+    nodes = pruned(saved_nodes(spark, grown), min_rows, settings.min_impurity_decrease)
+    nodes.write.parquet(f"{path}/data")
+    for part in ("metadata", "treesMetadata"):
+        files.copy_folder(spark, f"{grown}/{part}", f"{path}/{part}")
+    signature = {"features": list(features), "classes": list(counts)}
     # Written last, the signature also marks the model as complete.
     files.write_json(spark, f"{path}/{_SIGNATURE}", signature)
     return Forest.load(spark, path)
@@ -224,7 +221,7 @@ def _estimator(settings: ForestSettings, n_rows: int) -> RandomForestClassifier:
         numTrees=settings.n_estimators,
         maxDepth=depth,
         minInstancesPerNode=_in_rows(settings.min_samples_leaf, n_rows),
-        # Spark does not weigh the gain by the node's size, so ``Pruning`` completes this rule.
+        # Spark does not weigh the gain by the node's size, so ``pruned`` completes this rule.
         minInfoGain=settings.min_impurity_decrease,
         impurity="gini" if settings.criterion == "gini" else "entropy",
         featureSubsetStrategy=str(settings.max_features or "all"),

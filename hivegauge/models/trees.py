@@ -10,18 +10,23 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 # What is broadcast depends on the number and depth of the trees, not on the rows to be scored.
 MAX_BROADCAST_BYTES = 2 << 30
 
-
-class Pruning(NamedTuple):
-    """A node is split only if it has ``min_rows``, and its gain times its share is large enough."""
-
-    min_rows: int
-    min_decrease: float
+# The node table in a model folder of Spark ML.
+_NODES = """
+    treeID int,
+    nodeData struct<
+        id: int, prediction: double, impurity: double, impurityStats: array<double>,
+        rawCount: long, gain: double, leftChild: int, rightChild: int,
+        split: struct<
+            featureIndex: int, leftCategoriesOrThreshold: array<double>, numCategories: int
+        >
+    >
+"""
 
 
 class Trees(NamedTuple):
@@ -55,13 +60,31 @@ class Trees(NamedTuple):
         return levels
 
 
-def read_trees(spark: SparkSession, model_folder: str, n_classes: int, pruning: Pruning) -> Trees:
-    """Read the node table of a saved model. The ``votes`` of one leaf per tree add up to 1.
+def saved_nodes(spark: SparkSession, model_folder: str) -> DataFrame:
+    return spark.read.schema(_NODES).parquet(f"{model_folder}/data")
 
-    Spark has neither rule of ``pruning``, so nodes that break one are made leaves here. Trees grow
-    from the top down, so that is the same as not having split them.
+
+def pruned(nodes: DataFrame, min_rows: int, min_decrease: float) -> DataFrame:
+    """Make leaves of nodes with under ``min_rows``, or whose gain times their share is too small.
+
+    Spark has neither rule. Trees grow from the top down, so this is the same as not having split
+    them. What lay below stays in the table, out of reach, because Spark ML wants gapless ids.
     """
-    saved = spark.read.parquet(f"{model_folder}/data")
+    node = F.col("nodeData")
+    is_weak = node.rawCount < min_rows
+    if min_decrease:
+        weight = F.aggregate(node.impurityStats, F.lit(0.0), lambda total, part: total + part)
+        of_root = F.max(weight).over(Window.partitionBy("treeID"))
+        is_weak |= node.gain * weight < min_decrease * of_root
+    leaf = node
+    for name, none in {"gain": -1.0, "leftChild": -1, "rightChild": -1}.items():
+        leaf = leaf.withField(name, F.lit(none))
+    return nodes.withColumn("nodeData", F.when(is_weak, leaf).otherwise(node))
+
+
+def read_trees(spark: SparkSession, model_folder: str, n_classes: int) -> Trees:
+    """Read the node table of a saved model. The ``votes`` of one leaf per tree add up to 1."""
+    saved = saved_nodes(spark, model_folder)
     if (n_nodes := saved.count()) * 8 * (n_classes + 4) > MAX_BROADCAST_BYTES:
         raise ValueError(f"A forest of {n_nodes} nodes is too large; limit its depth")
     nodes = (
@@ -88,11 +111,7 @@ def read_trees(spark: SparkSession, model_folder: str, n_classes: int, pruning:
     roots = np.flatnonzero(node_id == 0)
     totals = counts.sum(axis=1, keepdims=True)
     decrease = totals * nodes["gain"].to_numpy()[:, None]
-    is_leaf = (
-        (children[:, :1] < 0)
-        | (nodes["rawCount"].to_numpy()[:, None] < pruning.min_rows)
-        | (decrease < pruning.min_decrease * totals[position - node_id, 0])
-    )
+    is_leaf = children[:, :1] < 0
     return Trees(
         roots,
         np.where(is_leaf, position, position - node_id + children),

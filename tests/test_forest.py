@@ -38,7 +38,13 @@ def forest(rows):
     return fitted(rows)
 
 
-def test_batch_scoring_gives_the_probabilities_of_spark_ml(spark, rows, forest):
+@pytest.mark.parametrize(
+    "limit", [{}, {"min_samples_split": 100}, {"min_impurity_decrease": 0.002}], ids=str
+)
+def test_batch_scoring_gives_the_probabilities_of_spark_ml(spark, rows, forest, limit):
+    if limit:
+        whole, forest = forest, fitted(rows, replace(SMALL, **limit))
+        assert forest.trees.mean_leaves() < whole.trees.mean_leaves()
     with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "32"}):
         ours = forest.predict(rows).withColumn("features", array_to_vector(feature_array(FEATURES)))
         both = RandomForestClassificationModel.load(forest.path).transform(ours).collect()
