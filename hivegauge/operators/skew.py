@@ -130,15 +130,25 @@ def lookup_join(
 
 
 def salted_join(
-    rows: DataFrame, lookup: DataFrame, hot: HotGroups, spread_by: Sequence[str], how: str = "left"
+    rows: DataFrame,
+    lookup: DataFrame,
+    hot: HotGroups,
+    spread_by: Sequence[str],
+    how: str = "left",
+    partitions: int | None = None,
 ) -> DataFrame:
     """Shuffle join that cuts each hot key into pieces and repeats its lookup row for each.
 
     The salt is a function of the row, so a retried task sends every row to the same place.
+    ``partitions`` fixes the number of tasks, for narrow rows that the lookup makes much wider.
     """
+
+    def joined(left: DataFrame, right: DataFrame, on: list[str]) -> DataFrame:
+        return (left.repartition(partitions, *on) if partitions else left).join(right, on, how)
+
     keys = list(hot.keys)
     if not hot:
-        return rows.join(lookup, keys, how)
+        return joined(rows, lookup, keys)
     # Equal numbers of different widths hash differently.
     lookup = lookup.withColumns({k: F.col(k).try_cast(rows.schema[k].dataType) for k in keys})
     pieces = F.coalesce("_pieces", F.lit(1))
@@ -146,7 +156,7 @@ def salted_join(
     copies = hot.with_pieces(lookup).withColumn(
         "_salt", F.explode(F.sequence(F.lit(0), pieces - 1))
     )
-    return salted.drop("_pieces").join(copies.drop("_pieces"), [*keys, "_salt"], how).drop("_salt")
+    return joined(salted.drop("_pieces"), copies.drop("_pieces"), [*keys, "_salt"]).drop("_salt")
 
 
 def join_hot_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str]) -> DataFrame:
