@@ -236,9 +236,11 @@ def _prefix_pairs(texts: DataFrame, rule: NearDuplicates) -> DataFrame:
     summary = {"main": F.mode("component", deterministic=True), "smallest": F.min("size")}
     hopeful = _in_groups(prefixes, "shingle", F.col("count") > 1, **summary)
     hopeful = materialize(hopeful.where(suffices("left", "size", "smallest")))
-    outsiders = hopeful.where(F.col("component") != F.col("main")).alias("a")
+    outsiders = hopeful.where("component != main").select("shingle", F.struct("*").alias("a"))
+    everyone = hopeful.select("shingle", F.struct("*").alias("b"))
+    hot = find_hot_groups(hopeful, ["shingle"])
     return (
-        outsiders.join(hopeful.alias("b"), "shingle")
+        salted_join(everyone, outsiders, hot, ["b.member"], "inner")
         .where("b.component = b.main OR b.component < a.component")
         .where(suffices("a.left", "a.size", "b.size") & suffices("b.left", "a.size", "b.size"))
         .select("a.member", F.col("b.member").alias("partner"))
@@ -246,6 +248,19 @@ def _prefix_pairs(texts: DataFrame, rule: NearDuplicates) -> DataFrame:
     )
 
 
+def with_both_texts(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """Give stored pairs of ``member`` and ``partner`` the ids and texts of both.
+
+    Either end can be hot: the centre of a large group is the partner of all its texts, and a text
+    just outside the group is paired with each of them.
+    """
+    n_pairs, n_tasks = pairs.count(), shuffle_partitions(pairs.sparkSession)
+    partners, members = (find_hot_groups(pairs, [end], n_pairs) for end in ("partner", "member"))
+    others = texts.toDF("partner", "other_id", "other_text")
+    paired = salted_join(pairs, others, partners, ["member"], "inner", n_tasks)
+    return salted_join(paired, texts, members, ["partner"], "inner", n_tasks)
+
+
 def _verified(pairs: DataFrame, texts: DataFrame, rule: NearDuplicates) -> DataFrame:
     """The pairs that are links, as a larger ``doc_id`` ``node`` and a smaller one ``root``."""
     least, whole = rule.ratio
@@ -259,12 +274,7 @@ def _verified(pairs: DataFrame, texts: DataFrame, rule: NearDuplicates) -> DataF
             is_link.append(common * whole >= (len(own) + len(other) - common) * least)
         return batch.select(["node", "root"]).filter(pa.array(is_link))
 
-    others = texts.toDF("partner", "other_id", "other_text")
-    # Joined by its partner first, a large group's rows are then spread by their own member.
-    paired = pairs.join(others, "partner").repartition(
-        shuffle_partitions(pairs.sparkSession), "member"
-    )
-    paired = paired.join(texts, "member").where(F.col("doc_id") != F.col("other_id"))
+    paired = with_both_texts(materialize(pairs), texts).where(F.col("doc_id") != F.col("other_id"))
     ids = "doc_id", "other_id"
     ends = F.greatest(*ids).alias("node"), F.least(*ids).alias("root")
     contents = [F.col(name).cast("binary") for name in ("text", "other_text")]

@@ -7,10 +7,17 @@ import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from hivegauge.llm import queries, queries_sql
-from hivegauge.llm.near_dedup import NearDuplicates, drop_near_duplicates, group_near_duplicates
+from hivegauge.llm.near_dedup import (
+    NearDuplicates,
+    drop_near_duplicates,
+    group_near_duplicates,
+    with_both_texts,
+)
 from hivegauge.llm.shingles import exact_shingles, half_keys, shingle_hashes
+from hivegauge.persistence.workspace import materialize
 from tests.llm.corpus import ODD_TEXTS, bag, passed_through, prose, table
 from tests.support import assert_same_rows, data_dir, run_sql
 
@@ -72,6 +79,16 @@ def test_groups_around_the_threshold_and_odd_rows(spark, any_scale):
     assert bag(group_near_duplicates(table(spark, rows))) == by_all_pairs(rows, 5)
 
 
+@pytest.mark.parametrize("ends", [("member", "partner"), ("partner", "member")], ids="-".join)
+def test_the_pairs_of_one_text_are_spread_over_tasks(spark, as_if_huge, ends):
+    texts = spark.range(4000).selectExpr("id AS member", "id AS doc_id", "string(id) AS text")
+    pairs = materialize(spark.range(4000).selectExpr("0L", "id").toDF(*ends))
+    rows = with_both_texts(pairs, texts).withColumn("task", F.spark_partition_id()).collect()
+    assert sorted(row[ends[1]] for row in rows) == list(range(4000))
+    assert all((int(r.text), int(r.other_text)) == (r.member, r.partner) for r in rows)
+    assert max(Counter(row.task for row in rows).values()) < 1400
+
+
 def test_one_row_of_each_group_stays(spark):
     text, other = prose(1, 200), prose(2, 200)
     rows = [(2, text), (1, text + " more"), (3, other), (3, other), (4, None), (None, text)]
