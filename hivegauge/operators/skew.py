@@ -85,17 +85,22 @@ class HotGroups:
 
 
 def find_hot_groups(
-    df: DataFrame, keys: Sequence[str], n_rows: int | None = None, sizes: DataFrame | None = None
+    df: DataFrame,
+    keys: Sequence[str],
+    n_rows: int | None = None,
+    sizes: DataFrame | None = None,
+    row_cost: int = 1,
 ) -> HotGroups:
     """Find the groups that would fill more than half of an average shuffle partition.
 
     There are fewer than twice as many of them as partitions, which bounds what is collected here
     and broadcast later. ``n_rows``, the row count or an upper bound of it, saves a count, and
-    ``sizes``, a stored ``df.groupBy(keys).count()``, saves a shuffle.
+    ``sizes``, a stored ``df.groupBy(keys).count()``, saves a shuffle. Rows that each cost a task as
+    much as ``row_cost`` ordinary ones make a group hot that much sooner.
     """
     spark = df.sparkSession
     n_rows = df.count() if n_rows is None else n_rows
-    limit = max(task_rows(spark), n_rows / (2 * shuffle_partitions(spark)))
+    limit = max(math.ceil(task_rows(spark) / row_cost), n_rows / (2 * shuffle_partitions(spark)))
     if n_rows <= limit:
         return HotGroups(spark, tuple(keys), {})
     group = F.xxhash64(*keys)
