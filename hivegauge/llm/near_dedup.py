@@ -33,6 +33,9 @@ from hivegauge.operators.components import component_roots
 from hivegauge.operators.skew import find_hot_groups, lookup_join, salted_join, shuffle_partitions
 from hivegauge.persistence.workspace import materialize
 
+# With its two texts, a pair is about as large as this many rows of ids.
+_PAIR_COST = 256
+
 
 @dataclass(frozen=True)
 class NearDuplicates:
@@ -255,7 +258,9 @@ def with_both_texts(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     just outside the group is paired with each of them.
     """
     n_pairs, n_tasks = pairs.count(), shuffle_partitions(pairs.sparkSession)
-    partners, members = (find_hot_groups(pairs, [end], n_pairs) for end in ("partner", "member"))
+    partners, members = (
+        find_hot_groups(pairs, [end], n_pairs, row_cost=_PAIR_COST) for end in ("partner", "member")
+    )
     others = texts.toDF("partner", "other_id", "other_text")
     paired = salted_join(pairs, others, partners, ["member"], "inner", n_tasks)
     return salted_join(paired, texts, members, ["partner"], "inner", n_tasks)

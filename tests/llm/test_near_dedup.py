@@ -80,7 +80,7 @@ def test_groups_around_the_threshold_and_odd_rows(spark, any_scale):
 
 
 @pytest.mark.parametrize("ends", [("member", "partner"), ("partner", "member")], ids="-".join)
-def test_the_pairs_of_one_text_are_spread_over_tasks(spark, as_if_huge, ends):
+def test_the_pairs_of_one_text_are_spread_over_tasks(spark, any_scale, ends):
     texts = spark.range(4000).selectExpr("id AS member", "id AS doc_id", "string(id) AS text")
     pairs = materialize(spark.range(4000).selectExpr("0L", "id").toDF(*ends))
     rows = with_both_texts(pairs, texts).withColumn("task", F.spark_partition_id()).collect()
