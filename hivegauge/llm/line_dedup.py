@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hivegauge.llm.near_dedup import group_near_duplicates
 from hivegauge.llm.rows import KEY, annotate, content_key
 from hivegauge.llm.sites import host_of
 from hivegauge.operators.skew import lookup_join
@@ -17,17 +18,29 @@ def boilerplate_lines(
     """A stored table of each ``host``'s boilerplate: ``line`` (a hash), ``n_pages`` and ``share``.
 
     A line is boilerplate on a host if more than ``max_share`` of its pages have it, and at least
-    ``min_pages`` do, which protects small sites. So a host has at most ``1 / max_share`` times as
-    many such lines as its average page has lines.
+    ``min_pages`` do, which protects small sites. Copies are one page in both counts, so a document
+    does not turn into boilerplate by being published often. Equal texts are copies, and so are the
+    ``NearDuplicates`` among the texts that could lose a line: those with one that some host has in
+    ``min_pages`` different texts.
     """
-    host = host_of(address).alias("host")
+    host, page = host_of(address).alias("host"), F.xxhash64("text").alias("page")
+    texts = docs.select("doc_id", host, page, "text")
+    hashed = texts.select("host", "page", F.array_distinct(_line_hashes()).alias("lines"))
+    pages = materialize(hashed.distinct())
+    lines = pages.select("host", "page", F.explode("lines").alias("line")).dropna()
     # Counts are added up within each task first, so neither a hot host nor a hot line is a burden.
-    lines = docs.select(host, "text").select(
-        "host", F.explode(F.array_distinct(_line_hashes())).alias("line")
-    )
-    counts = lines.dropna().groupBy("host", "line").agg(F.count("*").alias("n_pages"))
+    recurring = lines.groupBy("host", "line").count().where(F.col("count") >= min_pages)
+    recurring = materialize(recurring.select("line").distinct())
+    lines = materialize(lookup_join(lines, recurring, ["line"], ["host", "page"], "inner"))
+    originals = _originals(texts, materialize(lines.select("page").distinct()))
+
+    def counted(rows: DataFrame, keys: list[str], name: str) -> DataFrame:
+        n_documents = F.count_distinct(F.coalesce("original", "page")).alias(name)
+        return lookup_join(rows, originals, ["page"], keys).groupBy(*keys).agg(n_documents)
+
+    counts = counted(lines, ["host", "line"], "n_pages")
     repeated = materialize(counts.where(F.col("n_pages") >= min_pages))
-    totals = materialize(docs.groupBy(host).agg(F.count("*").alias("host_pages")))
+    totals = materialize(counted(pages.drop("lines"), ["host"], "host_pages"))
     share = (F.col("n_pages") / F.col("host_pages")).alias("share")
     shares = lookup_join(repeated, totals, ["host"], ["line"]).select(*repeated.columns, share)
     return materialize(shares.where(F.col("share") > max_share))
@@ -41,10 +54,10 @@ def drop_boilerplate_lines(
     ``address`` names a column of URLs or host names. Lines end at a line feed and are compared
     without the blanks around them. A page counts once for a line, however often it has it.
 
-    Blank lines always stay. Null and empty texts stay as they are but count as pages, and so does
-    each repeated row. A text of nothing but boilerplate becomes empty. Rows without an address form
-    one host, and a line exactly at ``max_share`` stays. The work is linear in a text's length.
-    Other columns pass through, and an empty table gives no rows.
+    Blank lines always stay. Null and empty texts stay as they are but count as pages. Copies and
+    near copies count once, and each loses only the host's boilerplate. A text of nothing but that
+    becomes empty. Rows without an address form one host, and a line exactly at ``max_share`` stays.
+    Long texts are used whole. Other columns pass through, and an empty table gives no rows.
     """
     boilerplate = boilerplate_lines(docs, address, max_share, min_pages).select("host", "line")
     key = content_key("doc_id", address, "text")
@@ -62,6 +75,14 @@ def drop_boilerplate_lines(
     return annotate(docs, key, findings, results, lines=F.split("row.text", "\n"))
 
 
+def _originals(texts: DataFrame, pages: DataFrame) -> DataFrame:
+    """A stored table of the near copies among ``pages``, with the ``original`` of their group."""
+    chosen = lookup_join(texts, pages, ["page"], ["host", "doc_id"], "inner")
+    distinct = materialize(chosen.select(F.col("page").alias("doc_id"), "text").distinct())
+    copies = group_near_duplicates(distinct).where(~F.col("kept"))
+    return materialize(copies.select("doc_id", "component_id").toDF("page", "original"))
+
+
 def _line_hashes() -> Column:
     """The hash of each line of ``text``, or null for a blank one."""
     trimmed = F.transform(F.split("text", "\n"), lambda line: F.btrim(line, F.lit(_BLANKS)))

@@ -16,18 +16,66 @@ WINDOW best_first AS (PARTITION BY query_id ORDER BY score DESC, vec_id)
 QUALIFY rank <= 10
 """
 
-TEXTS_WITHOUT_BOILERPLATE = """
-WITH pages AS (
+TEXTS_WITHOUT_BOILERPLATE = r"""
+WITH RECURSIVE pages AS (
     SELECT *, lower(trim(coalesce(source, ''))) AS host, string_split(text, chr(10)) AS lines,
         ' ' || chr(9) || chr(11) || chr(12) || chr(13) || chr(160) AS blanks,
-        count(*) OVER (PARTITION BY host) AS host_pages
+        dense_rank() OVER (ORDER BY text) AS page
     FROM documents
+), page_lines AS MATERIALIZED (
+    SELECT DISTINCT host, page, line
+    FROM (SELECT host, page, unnest([trim(x, blanks) FOR x IN lines]) AS line FROM pages)
+    WHERE line <> ''
+), recurring AS (
+    SELECT line FROM page_lines GROUP BY host, line HAVING count(*) >= 4
+), worded AS (
+    SELECT DISTINCT page, regexp_extract_all(
+        translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[^\x20\x09-\x0D]+'
+    ) AS words
+    FROM pages
+    WHERE page IN (SELECT page FROM page_lines SEMI JOIN recurring USING (line))
+), placed AS (
+    SELECT page, len(words) AS n_words, unnest(words) AS word, unnest(range(len(words))) AS place
+    FROM worded
+), members AS MATERIALIZED (
+    SELECT DISTINCT page, concat_ws(
+        ' ', word, lead(word, 1) OVER in_text, lead(word, 2) OVER in_text,
+        lead(word, 3) OVER in_text, lead(word, 4) OVER in_text
+    ) AS shingle
+    FROM placed
+    WINDOW in_text AS (PARTITION BY page ORDER BY place)
+    QUALIFY place < greatest(n_words - 4, 1)
+), sets AS MATERIALIZED (
+    SELECT page, list(shingle) AS shingles, count(*) AS size FROM members GROUP BY page
+), rarest AS MATERIALIZED (
+    -- Texts that are 80 % alike share one of the rarest fifth of their shingles.
+    SELECT page, shingle
+    FROM members JOIN (SELECT shingle, count(*) AS n FROM members GROUP BY shingle) USING (shingle)
+    QUALIFY 5 * (row_number() OVER (PARTITION BY page ORDER BY n, shingle) - 1)
+        <= count(*) OVER (PARTITION BY page)
+), pairs AS MATERIALIZED (
+    SELECT DISTINCT a.page, b.page AS other FROM rarest a JOIN rarest b USING (shingle)
+), links AS MATERIALIZED (
+    SELECT pairs.* FROM pairs JOIN sets a USING (page) JOIN sets b ON pairs.other = b.page
+    WHERE 180 * len(list_intersect(a.shingles, b.shingles)) >= 80 * (a.size + b.size)
+), reached AS (
+    SELECT page, page AS root FROM links GROUP BY page HAVING page = min(other)
+    UNION
+    SELECT links.other, reached.root FROM reached JOIN links USING (page)
+), originals AS (
+    SELECT page, coalesce(min(root), page) AS original
+    FROM pages LEFT JOIN reached USING (page)
+    GROUP BY page
+), totals AS (
+    SELECT host, count(DISTINCT original) AS host_pages
+    FROM pages JOIN originals USING (page)
+    GROUP BY host
 ), frequent AS (
     SELECT host, line
-    FROM (SELECT *, unnest(list_distinct([trim(x, blanks) FOR x IN lines])) AS line FROM pages)
-    WHERE line <> ''
+    FROM page_lines JOIN originals USING (page) JOIN totals USING (host)
     GROUP BY host, line, host_pages
-    HAVING count(*) >= 4 AND count(*) / host_pages > 0.01
+    HAVING count(DISTINCT original) >= 4 AND count(DISTINCT original) / host_pages > 0.01
 ), cleaned AS (
     SELECT *, [x FOR x IN lines IF list_contains(boilerplate, trim(x, blanks)) IS NOT TRUE] AS kept
     FROM pages LEFT JOIN (SELECT host, list(line) AS boilerplate FROM frequent GROUP BY host)

@@ -3,7 +3,7 @@ from collections import Counter
 from hivegauge.llm import queries, queries_sql
 from hivegauge.llm.line_dedup import drop_boilerplate_lines
 from hivegauge.llm.sites import host_of, section_of
-from tests.llm.corpus import SOURCED, passed_through, table
+from tests.llm.corpus import SOURCED, passed_through, prose, table
 from tests.support import assert_same_rows, data_dir, frame_of, run_sql
 
 
@@ -26,6 +26,19 @@ def test_lines_are_judged_against_their_own_host(spark, any_scale):
     assert passed_through(found)
 
 
+def test_copies_count_as_one_page(spark):
+    first, second = prose(100, 90), prose(101, 50)
+    bodies = [prose(i, 40) for i in range(20)] + [f"{prose(102, 30)}\n{prose(103, 30)}"] * 500
+    bodies += [f"{first} Edit{i}\n{second}" for i in range(250)]
+    bodies += [f"{first}\n{second} Edit{i}" for i in range(250)]
+    # The footer is on five of 22 documents, but on under one in a hundred rows or distinct texts.
+    with_footer = {0, 1, 2, 20, 520}
+    rows = [(i, body + "\nFollow us" * (i in with_footer), "a") for i, body in enumerate(bodies)]
+    found = drop_boilerplate_lines(table(spark, rows, SOURCED)).collect()
+    assert len(found) == len(rows)
+    assert [row.doc_id for row in found if row.text != bodies[row.doc_id]] == []
+
+
 def test_an_empty_table(spark):
     assert drop_boilerplate_lines(table(spark, [], SOURCED)).count() == 0
 

@@ -57,6 +57,18 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
         assert bag(corpus_pipeline.run(spark, folder)) == pieces
 
 
+def test_a_group_of_a_third_of_the_rows_leaves_one_whole_document(spark, tmp_path):
+    first, second = prose(100, 90), prose(101, 50)
+    whole = f"{first}\n{second}"
+    group = [whole] * 15 + [f"{first} {prose(i, 2)}\n{second}" for i in range(10)]
+    group += [f"{whole} {prose(i, 2)}" for i in range(10)]
+    copies = [(i, f"{text}\nFollow us", "en", "a", None) for i, text in enumerate(group, 100)]
+    folder = write_tables(tmp_path, ROWS + copies)
+    packed = corpus_pipeline.run(spark, folder).where("doc_id >= 100")
+    alone = corpus_pipeline.pack(spark, table(spark, [(100, whole)]), folder)
+    assert packed.select("doc_id", "ids").collect() == alone.select("doc_id", "ids").collect()
+
+
 def test_an_empty_corpus(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_tables(tmp_path, [])).count() == 0
 
