@@ -3,9 +3,10 @@
 1. Each host gets a sample page of its commonest layout, and every page is aligned with that by
    simple tree matching, which names the *slot* of each block of text.
 2. Counting over all of a host's pages shows which nodes are constant. They are its template, and so
-   are slots that only rotate through a few texts, as adverts do. The region whose slots hold the
+   are the recurring texts of slots that rotate, as adverts do. The region whose slots hold the
    most varying text is where the host puts its articles.
-3. A page's text is that region without the template.
+3. A page's text is that region without the template. Values recur by nature in tables and quotes,
+   so those within the region stay whole unless all of their text is constant.
 
 Reader comments and some menus vary just as articles do, so elements that are marked as such or
 consist of links are set aside beforehand. Pages are never grouped by host; only counts are.
@@ -22,6 +23,7 @@ from pyspark.sql.types import StructType
 from hivegauge.llm.arrays import strings_of
 from hivegauge.llm.dom import parse_page
 from hivegauge.llm.page_layout import lay_out
+from hivegauge.llm.rows import KEY, content_key
 from hivegauge.llm.sites import host_of
 from hivegauge.llm.tasks import map_texts
 from hivegauge.llm.tree_matching import as_sample, shapes_of
@@ -30,9 +32,12 @@ from hivegauge.persistence.workspace import materialize
 
 _LAYOUT = """
     blocks array<struct<
-        text: string, slot: long, is_prose: boolean, is_repeat: boolean, region: long, weight: long
+        text: string, slot: long, is_prose: boolean, is_repeat: boolean, region: long, weight: long,
+        opens_slot: boolean, inset: int
     >>,
-    regions array<struct<slot: long, weight: long, first: int, end: int, headline: int>>
+    regions array<struct<
+        slot: long, weight: long, first: int, end: int, headline: int, number: int
+    >>
 """
 _CONTAINER_TAG = r"(?i)<(article|aside|div|footer|form|header|main|nav|section|table)\b"
 _SLICE_BYTES = 1 << 20
@@ -52,7 +57,7 @@ def extract_main_text(
     Other columns are ignored, and an empty table gives no rows.
     """
     aligned = materialize(align_pages(pages), compression="zstd")
-    wrappers = materialize(induce_wrappers(aligned, constant_share, min_pages, rotation))
+    wrappers, rotating = induce_wrappers(aligned, constant_share, min_pages, rotation)
 
     def ranked(region: Column) -> Column:
         is_hosts = region.slot.eqNullSafe(F.col("content"))
@@ -62,16 +67,26 @@ def extract_main_text(
         region = F.col("region")
         return place.between(region.first, region.end - 1) | (place == region.headline)
 
+    def is_among(nodes: str, block: Column) -> Column:
+        return F.coalesce(F.array_contains(nodes, _node_key(block)), F.lit(False))
+
+    def is_inset(block: Column) -> Column:
+        return block.inset >= F.col("region.number")
+
     def varies(block: Column) -> Column:
-        in_template = F.arrays_overlap("template", F.array(block.slot, _node_key(block)))
-        return ~F.coalesce(in_template, F.lit(False))
+        in_template = is_among("template", block) | is_among("rotating", block)
+        with_its_inset = F.array_contains("varying_insets", block.inset)
+        return F.when(is_inset(block), with_its_inset).otherwise(~in_template)
 
+    insets = F.filter("inside", lambda block: is_inset(block) & ~is_among("template", block)).inset
     # An article that is constant through and through is one that the host has published repeatedly.
     text = F.coalesce(F.nullif(F.array_join("varying.text", "\n"), F.lit("")), "whole")
     return (
-        lookup_join(aligned, wrappers, ["host"], ["page_id", "url"])
+        lookup_join(_with_rotating(aligned, rotating), wrappers, ["host"], ["page_id", "url"])
         .withColumn("region", F.array_max(F.transform("regions", ranked)).region)
         .withColumn("inside", F.filter("blocks", is_inside))
+        # The explode keeps Spark from inlining the list and computing it again for every block.
+        .withColumn("varying_insets", F.explode(F.array(F.array_distinct(insets))))
         .withColumn("varying", F.filter("inside", varies))
         .withColumn("whole", F.array_join(F.filter("inside", lambda b: b.is_prose).text, "\n"))
         .select("page_id", "url", text.alias("text"))
@@ -79,6 +94,16 @@ def extract_main_text(
     )
 
 
+def _with_rotating(aligned: DataFrame, rotating: DataFrame) -> DataFrame:
+    """Give each page its own ``rotating`` nodes, as a host may have too many for one row."""
+    keyed = aligned.select("*", *content_key("host", "blocks.slot", "blocks.text"))
+    loose = F.transform(F.filter("blocks", lambda block: ~block.is_prose), _node_key)
+    nodes = keyed.select(*KEY, "host", F.explode(loose).alias("node"))
+    matched = lookup_join(nodes, rotating, ["host", "node"], KEY, "inner")
+    found = materialize(matched.groupBy(*KEY).agg(F.collect_set("node").alias("rotating")))
+    return lookup_join(keyed, found, KEY, ["page_id", "url"])
+
+
 def align_pages(pages: DataFrame) -> DataFrame:
     """Each page's ``host``, and its ``blocks`` and ``regions`` with their slots on that host."""
     html = F.coalesce("html", F.lit("")).alias("text")
@@ -115,13 +140,14 @@ def _sample_shapes(pages: DataFrame) -> DataFrame:
 
 def induce_wrappers(
     aligned: DataFrame, constant_share: float = 0.7, min_pages: int = 2, rotation: int = 5
-) -> DataFrame:
-    """Per ``host``: the slot of its ``content`` region, and its ``template`` of nodes and slots.
+) -> tuple[DataFrame, DataFrame]:
+    """Two stored tables: each host's ``content`` slot and ``template``, and its rotating nodes.
 
     A node is constant if more than ``constant_share`` of the host's distinct pages have its text in
-    its slot, and at least ``min_pages`` do; twice as many for prose, which may agree by chance. A
-    slot other than prose rotates if it is filled that often, each text ``rotation`` times on
-    average. A template is thus at most a few times as large as the host's average page.
+    its slot, and at least ``min_pages`` do; twice as many for prose, which may agree by chance. The
+    template lists these, so it is at most a few times as large as the host's average page. A slot
+    other than prose rotates if that share of the pages fill it, with each text ``rotation`` times
+    on average. Its rotating nodes are the texts that at least ``min_pages`` have there.
     """
 
     def hashed(block: Column) -> Column:
@@ -134,17 +160,18 @@ def induce_wrappers(
         lookup_join(distinct, totals, ["host"], ["blocks"])
         .select("host", "n_pages", F.inline("blocks"))
         .groupBy("host", "n_pages", "region", "slot", "is_prose", "text")
-        .agg(F.count("*").alias("n"), F.max("weight").alias("weight"))
+        .agg(
+            F.count("*").alias("n"),
+            F.count_if("opens_slot").alias("n_opened"),
+            F.max("weight").alias("weight"),
+        )
     )
 
     n, is_prose = F.col("n"), F.col("is_prose")
     usual = constant_share * F.col("n_pages")
     is_constant = (n > usual) & (n >= F.when(is_prose, 2 * min_pages).otherwise(min_pages))
-    rotates = ~is_prose & (F.sum(n) > usual) & (F.avg(n) >= rotation)
     slots = counted.groupBy("host", "n_pages", "region", "slot", "is_prose").agg(
-        F.when(rotates, F.array("slot"))
-        .otherwise(F.collect_list(F.when(is_constant, F.col("text"))))
-        .alias("template"),
+        F.collect_list(F.when(is_constant, F.col("text"))).alias("template"),
         F.sum(F.when(~is_constant, F.col("weight") / n).otherwise(0).cast("long")).alias("varying"),
     )
     template = F.flatten(F.collect_list(F.when(F.size("template") > 0, F.col("template"))))
@@ -152,7 +179,14 @@ def induce_wrappers(
         template.alias("template"), F.sum("varying").alias("varying")
     )
     content = F.max(F.struct("varying", "region")).region
-    return regions.groupBy("host").agg(content.alias("content"), template.alias("template"))
+    wrappers = regions.groupBy("host").agg(content.alias("content"), template.alias("template"))
+
+    loose, place = materialize(counted.where(~is_prose)), ["host", "region", "slot"]
+    rotates = ((F.sum("n_opened") > usual) & (F.avg(n) >= rotation)).alias("rotates")
+    rotating = materialize(loose.groupBy(*place, "n_pages").agg(rotates).where("rotates")[place])
+    recurring = lookup_join(loose.where(n >= min_pages), rotating, place, ["text"], "inner")
+    recurring = recurring.select("host", F.col("text").alias("node")).distinct()
+    return materialize(wrappers), materialize(recurring)
 
 
 def _node_key(block: Column) -> Column:

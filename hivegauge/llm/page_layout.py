@@ -1,7 +1,7 @@
 """What one aligned page offers: its text blocks, and the regions that could be its article."""
 
 from bisect import bisect_left
-from collections import Counter
+from collections import Counter, defaultdict
 from itertools import accumulate
 from typing import NamedTuple
 
@@ -19,7 +19,9 @@ _FLOWING = PROSE | PROSE_GROUPS
 class SlottedBlock(NamedTuple):
     """A block with its slot, its region's slot, and how much it speaks for that region.
 
-    It is a repeat if the page has had the same text in the same slot before.
+    It is a repeat if the page has had the same text in the same slot before, and it opens its
+    slot if the page has had no text there. ``inset`` is the number of the nearest table or quote
+    around it, or -1; elements are numbered in page order.
     """
 
     text: str
@@ -28,16 +30,19 @@ class SlottedBlock(NamedTuple):
     is_repeat: bool
     region: int
     weight: int
+    opens_slot: bool
+    inset: int
 
 
 class Region(NamedTuple):
-    """The blocks from ``first`` up to ``end``, and the headline before them or -1."""
+    """Element ``number``'s blocks from ``first`` up to ``end``, and their headline or -1."""
 
     slot: int
     weight: int
     first: int
     end: int
     headline: int
+    number: int
 
 
 def lay_out(html: str, sample: Shape) -> tuple[list[SlottedBlock], list[Region]]:
@@ -50,26 +55,33 @@ def lay_out(html: str, sample: Shape) -> tuple[list[SlottedBlock], list[Region]]
     after_headline = (block for first in headlines[-1:] for block in blocks[first:])
     leading = next((region_of[b.node] for b in after_headline if b.node.tag == "p"), None)
 
-    slotted, weights, own_ends, seen = [], Counter(), {}, set()
+    insets = {root: -1}
+    for number, node in enumerate(region_of):
+        if node.tag in ("table", "blockquote"):
+            insets[node] = number
+        insets.update(dict.fromkeys(node.children, insets[node]))
+
+    slotted, weights, own_ends, seen = [], Counter(), {}, defaultdict(set)
     for place, (text, node, link_chars, _) in enumerate(blocks):
         region = leading if leading and node.tag == "h1" else region_of[node]
         marks = (region.tag in ("article", "main")) + (region is leading)
         weight = (len(text) - link_chars) * _MARKED_WEIGHT**marks
-        key = text, slots[node]
-        slotted.append(SlottedBlock(*key, node.tag in PROSE, key in seen, slots[region], weight))
-        seen.add(key)
+        earlier = seen[slots[node]]
+        own = text, slots[node], node.tag in PROSE, text in earlier
+        slotted.append(SlottedBlock(*own, slots[region], weight, not earlier, insets[node]))
+        earlier.add(text)
         weights[region] += weight
         own_ends[region] = place + 1
 
     regions = []
-    for node in region_of:
+    for number, node in enumerate(region_of):
         # Containers after a region's own text hold what follows an article, such as comments.
         first, end = bisect_left(places, node.first), own_ends.get(node)
         end = min(end or len(blocks), bisect_left(places, node.end))
         if node.tag not in PROSE and first < end:
             n_headlines = bisect_left(headlines, end)
             headline = headlines[n_headlines - 1] if n_headlines else -1
-            regions.append(Region(slots[node], weights[node], first, end, headline))
+            regions.append(Region(slots[node], weights[node], first, end, headline, number))
     return slotted, regions
 
 

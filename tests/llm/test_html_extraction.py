@@ -115,6 +115,32 @@ def test_templates_are_learnt_for_each_host(spark, any_scale):
     assert bag(found) == Counter((*row, len(row[2])) for row in texts)
 
 
+def assert_articles(spark, cases):
+    """Each case is a host, a page and the blocks of its article."""
+    rows = [(i, f"http://{host}.test/", page) for i, (host, page, _) in enumerate(cases)]
+    found = extract_main_text(table(spark, rows, PAGE)).collect()
+    assert [row.text.split("\n") for row in sorted(found)] == [case[2] for case in cases]
+
+
+def test_only_the_recurring_texts_of_a_rotating_slot_are_dropped(spark, any_scale):
+    def case(host, i, markup, kept):
+        title, *paragraphs = story(i)
+        page = f"<article><h1>{title}</h1><p>{'<p>'.join(paragraphs)}</p>{markup}</article>"
+        return host, page, story(i) + kept
+
+    cases = []
+    for i in range(40):
+        cells = ["Year", str(2000 + i % 3), "yes", "no"]
+        tables = f"<table><tr><td>{'<td>'.join(cells)}</table><table><tr><td>Print me</table>"
+        cases.append(case("cells", i, tables, cells))
+        cases.append(case("quotes", i, f"<blockquote>Saw {i % 2}</blockquote>", [f"Saw {i % 2}"]))
+        note = f"Offer {i % 2}" if i else "A correction"
+        cases.append(case("once", i, f"<div>{note}</div>", [] if i else [note]))
+        steps = [f"Step {n}" for n in range(4) if i < 10]
+        cases.append(case("minority", i, "".join(f"<div>{step}</div>" for step in steps), steps))
+    assert_articles(spark, cases)
+
+
 def test_an_empty_table(spark):
     assert extract_main_text(table(spark, [], PAGE)).count() == 0
 
