@@ -2,6 +2,7 @@
 
 from bisect import bisect_left
 from collections import Counter, defaultdict
+from functools import cache
 from itertools import accumulate
 from typing import NamedTuple
 
@@ -12,8 +13,11 @@ from hivegauge.llm.tree_matching import Shape, slots_of
 _MENU_LINK_SHARE = 0.7
 # How much more text counts in an article or main element, and again right after the headline.
 _MARKED_WEIGHT = 4
+# A block up to this long that ends no sentence is a label, such as a name or a date.
+_LABEL_CHARS = 60
 
 _FLOWING = PROSE | PROSE_GROUPS
+_RUNNING = PROSE | {"blockquote", "td", "th"}
 
 
 class SlottedBlock(NamedTuple):
@@ -75,7 +79,7 @@ def lay_out(html: str, sample: Shape) -> tuple[list[SlottedBlock], list[Region]]
 
     regions = []
     for number, node in enumerate(region_of):
-        # Containers after a region's own text hold what follows an article, such as comments.
+        # Trailing containers that did not join hold what follows an article, such as comments.
         first, end = bisect_left(places, node.first), own_ends.get(node)
         end = min(end or len(blocks), bisect_left(places, node.end))
         if node.tag not in PROSE and first < end:
@@ -89,7 +93,8 @@ def _regions(root: Node, blocks: list[Block]) -> dict[Node, Node]:
     """For each node that is not furniture, the element that would be its article.
 
     That is the enclosing article element, or else the nearest container. Lists, tables amid prose,
-    bare runs of text and parts that repeat under one label are no containers.
+    bare runs of text and parts that repeat under one label are no containers. Nor is one that
+    continues a region after its lead, with running text other than comments.
     """
     chars, link_chars, n_links, n_headlines = (
         list(accumulate(values, initial=0))
@@ -112,7 +117,33 @@ def _regions(root: Node, blocks: list[Block]) -> dict[Node, Node]:
         is_menu = within(n_links) > 1 and within(link_chars) > _MENU_LINK_SHARE * within(chars)
         return is_menu and node.tag not in PROSE and not within(n_headlines)
 
-    region_of = {root: root}
+    @cache
+    def comments(node: Node) -> set[Node]:
+        """The children that are signed records of one kind, or a lone name with its remark."""
+        records = [child for child in node.children if _is_record(child, blocks)]
+        n_alike = Counter(record.label for record in records)
+        is_lone = node.end - node.first <= 3 and not any(c.tag == "p" for c in node.children)
+        return {record for record in records if n_alike[record.label] > 1 or is_lone}
+
+    @cache
+    def contents(node: Node) -> tuple[bool, bool]:
+        """Whether an element holds running text outside comments, and whether it holds comments."""
+        parts = [
+            contents(child)
+            for child in node.children
+            if child not in comments(node) and not is_furniture(child, False)
+        ]
+        has_text = node in with_running_text or any(text for text, _ in parts)
+        return has_text, bool(comments(node)) or any(remarks for _, remarks in parts)
+
+    def is_lead(node: Node, region: Node) -> bool:
+        if node not in with_running_text or n_headlines[region.end] > n_headlines[node.first]:
+            return False
+        follows_headline = n_headlines[node.first] > n_headlines[region.first]
+        return follows_headline or node.tag == "p" and region is not root
+
+    with_running_text = {block.node for block in blocks if _is_running_text(block)}
+    region_of, after_lead = {root: root}, set()
 
     def visit(node: Node, region: Node, in_table: bool = False) -> None:
         in_article = region.tag == "article"
@@ -125,8 +156,33 @@ def _regions(root: Node, blocks: list[Block]) -> dict[Node, Node]:
             is_bare = child.tag == "div" and not child.children and child.end - child.first == 1
             is_table = in_table or child.tag == "table" and "p" in n_alike
             joins = child.tag in _FLOWING or is_part or is_bare or is_table
+            if region in after_lead and not joins:
+                joins, has_comments = (False, True) if child in comments(node) else contents(child)
+                if has_comments and not joins:
+                    after_lead.remove(region)
+            elif joins and not in_article and is_lead(child, region):
+                after_lead.add(region)
             region_of[child] = region if in_article or joins and child.tag != "article" else child
             visit(child, region_of[child], is_table)
 
     visit(root, root)
     return region_of
+
+
+def _is_label(block: Block) -> bool:
+    return len(block.text) <= _LABEL_CHARS and block.text[-1] not in ".!?…。！？\"”"
+
+
+def _is_running_text(block: Block) -> bool:
+    return block.node.tag not in HEADINGS and (block.node.tag in _RUNNING or not _is_label(block))
+
+
+def _is_record(node: Node, blocks: list[Block]) -> bool:
+    """Whether an element is signed text: at one end it has a label, which is no heading."""
+    if node.tag not in ("article", "div", "li") or node.end - node.first < 2:
+        return False
+    first, last = blocks[node.first], blocks[node.end - 1]
+    return any(
+        _is_label(end) and end.node.tag in (node.tag, "div", "p") and _is_running_text(other)
+        for end, other in ((first, last), (last, first))
+    )

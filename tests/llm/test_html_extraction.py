@@ -141,6 +141,25 @@ def test_only_the_recurring_texts_of_a_rotating_slot_are_dropped(spark, any_scal
     assert_articles(spark, cases)
 
 
+def test_a_lead_and_its_nested_body_are_one_article(spark):
+    cases = []
+    for i in range(12):
+        remarks = (f"<div><b>Reader {n}</b><p>{prose(-9 * i - n, 30)}</div>" for n in range(i % 4))
+        comments = f"<div><h3>{i} opinions</h3>{''.join(remarks)}</div>"
+        for host, n_words, part in [
+            ("short", 10, "<h2>{}</h2><p>{}</p>"),
+            ("long", 200, "<h2>{}</h2><p>{}</p>"),
+            ("parts", 40, "<div><h2>{}</h2><p>{}</p></div>"),
+        ]:
+            title, lead = f"Title {i}", prose(i, 25)
+            body = [(f"Part {i}.{n}", prose(100 * n + i, n_words)) for n in (1, 2)]
+            page = f"""<div><h1>{title}</h1><p>{lead}</p>
+                <div class=body>{"".join(part.format(*texts) for texts in body)}</div>{comments}
+                </div><div><p>{prose(900 + i, 20)}</div>"""
+            cases.append((host, page, [title, lead, *body[0], *body[1]]))
+    assert_articles(spark, cases)
+
+
 def test_an_empty_table(spark):
     assert extract_main_text(table(spark, [], PAGE)).count() == 0
 
