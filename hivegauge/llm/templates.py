@@ -5,12 +5,16 @@ inner separators, or a number word. A *unit* is one of a list. A *name* is any c
 is not a function word. That needs no language model, and the first word of a sentence does no harm,
 as it is a name in a benchmark item and in its copy alike. Texts have a second view that leaves
 names as they are, in which copies in upper or lower case are found.
+
+A value may be replaced by one of more or fewer words, such as "twenty five" or "Mary Ann". So both
+views are compared once word by word, and once with each run of one type merged into a single slot.
 """
 
 from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import cache
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -21,6 +25,7 @@ from hivegauge.llm.arrays import (
     equal_runs,
     hash_spans,
     hash_windows,
+    mix,
     owners_of,
     ranges,
 )
@@ -54,6 +59,10 @@ _SIGNS = [ord(sign) for sign in "$€£¥%°"]
 _INSIDE_NUMBERS = [ord(sign) for sign in ".,/:"]
 _MAX_FILTER_BITS = 26
 
+# A view is given by the kinds of token that it replaces by placeholders.
+View = tuple[int, ...]
+_VIEWS = (NUMBER, UNIT, NAME), (NUMBER, UNIT)
+
 
 class HashTable:
     """A set of 64-bit hashes, with repeats, that a whole array is looked up in at once."""
@@ -74,16 +83,37 @@ class HashTable:
 
 
 class Tokens(NamedTuple):
-    """The tokens of several texts, end to end."""
+    """The tokens of several texts, end to end. ``length`` is the number of words in each."""
 
     value: np.ndarray
     kind: np.ndarray
+    length: np.ndarray
     borders: np.ndarray
 
-    def views(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """The tokens with placeholders, and where those are: first with names, then without."""
-        for is_slot in (self.kind != WORD, (self.kind != WORD) & (self.kind != NAME)):
-            yield np.where(is_slot, self.kind, self.value), is_slot
+    def slots(self, view: View) -> np.ndarray:
+        return np.isin(np.arange(FUNCTION_WORD), view).take(self.kind)
+
+    def template(self, view: View) -> np.ndarray:
+        return np.where(self.slots(view), self.kind, self.value)
+
+    def merged(self, view: View) -> "Tokens":
+        """One token for each run of slots of one kind, "a hundred and five" included."""
+        opens = np.zeros(len(self.kind) + 1, bool)
+        opens[self.borders] = True
+        kind = self.kind.copy()
+        conjunction, *scales = _tokens_by_shape(["and hundred thousand million billion"]).value
+        at = np.flatnonzero(self.value[1:-1] == conjunction) + 1
+        is_inner = np.isin(self.value[at - 1], scales) & (kind[at + 1] == NUMBER)
+        kind[at[is_inner & ~opens[at] & ~opens[at + 1]]] = NUMBER
+        opens[1:-1] |= (kind[1:] != kind[:-1]) | ~self._replace(kind=kind).slots(view)[1:]
+
+        edges = np.flatnonzero(opens)
+        starts, length = edges[:-1], np.diff(edges)
+        value, runs = self.value[starts], np.flatnonzero(length > 1)
+        places = ranges(1, length[runs] - 1)
+        run = np.repeat(runs, length[runs] - 1)
+        np.add.at(value, run, mix(self.value[starts[run] + places] + places.view(np.uint64)))
+        return Tokens(value, kind[starts], length, np.searchsorted(starts, self.borders))
 
 
 def tokenize(texts: Sequence[str]) -> Tokens:
@@ -119,7 +149,7 @@ def _tokens_by_shape(texts: Sequence[str]) -> Tokens:
     kind[is_digit[starts]] = NUMBER
     kind[(classes[starts] == characters.UPPER) & (classes[ends - 1] == characters.LOWER)] = NAME
     value = hash_spans(characters.folded(points), starts, ends)
-    return Tokens(value, kind, np.searchsorted(starts, borders))
+    return Tokens(value, kind, np.ones(len(kind), np.uint8), np.searchsorted(starts, borders))
 
 
 @dataclass(frozen=True)
@@ -153,13 +183,33 @@ class TemplateIndex:
     """The template windows of benchmark items: the build side of a hash join with texts."""
 
     def __init__(self, items: Sequence[str], rule: LeakRule):
-        self._rule, self._tokens = rule, tokenize(items)
+        tokens = tokenize(items)
+        self._by_word = _Windows(tokens, _VIEWS, rule)
+        self._by_run = {view: _Windows(tokens.merged(view), [view], rule) for view in _VIEWS}
+
+    def leaks(self, texts: Sequence[str]) -> list[Leak]:
+        """One leak for each text and each item that it copies."""
+        tokens, best = tokenize(texts), {}
+        by_run = (windows.leaks(tokens.merged(view)) for view, windows in self._by_run.items())
+        for leak in chain(self._by_word.leaks(tokens), chain.from_iterable(by_run)):
+            earlier = best.get(leak[:2], leak)
+            best[leak[:2]] = max(earlier, leak, key=lambda x: (x.share, -x.slots_changed))
+        return list(best.values())
+
+
+class _Windows:
+    """The windows of items in some views, for texts that are cut into tokens in the same way."""
+
+    def __init__(self, tokens: Tokens, views: Sequence[View], rule: LeakRule):
+        self._rule, self._tokens, self._views = rule, tokens, views
         self._sizes = np.diff(self._tokens.borders)
         self._item_at = owners_of(self._sizes)
+        self._lengths = np.bincount(self._item_at, tokens.length)
         widths = np.minimum(self._sizes, rule.window)
         self._windows = []
-        for view, (template, is_slot) in enumerate(self._tokens.views()):
-            n_words_before = np.concatenate([[0], np.cumsum(~is_slot)])
+        for view in views:
+            template = tokens.template(view)
+            n_words_before = np.concatenate([[0], np.cumsum(~tokens.slots(view))])
             for width in np.unique(widths[widths > 0]).tolist():
                 chosen = widths == width
                 starts = ranges(self._tokens.borders[:-1][chosen], self._sizes[chosen] - width + 1)
@@ -168,25 +218,25 @@ class TemplateIndex:
                 table = HashTable(hash_windows(template, width)[starts])
                 self._windows.append((view, width, table, starts))
 
-    def leaks(self, texts: Sequence[str]) -> list[Leak]:
-        """One leak for each text and each item that it copies."""
-        tokens, best = tokenize(texts), {}
+    def leaks(self, tokens: Tokens) -> Iterator[Leak]:
+        """A leak for each passage that meets the rule."""
+        rule, items = self._rule, self._tokens
         for text, item, in_text, in_item in self._passages(tokens):
-            n_covered = len(np.unique(in_item))
-            share = n_covered / self._sizes[item]
-            if n_covered < self._rule.min_tokens and share < self._rule.min_share:
+            covered = np.unique(in_item)
+            if len(covered) < rule.min_tokens and len(covered) / self._sizes[item] < rule.min_share:
                 continue
-            slots = self._tokens.kind[in_item] != WORD
-            old, new = self._tokens.value[in_item[slots]], tokens.value[in_text[slots]]
-            if slot_consistency(old.tolist(), new.tolist()) >= self._rule.min_consistency:
-                leak = Leak(text, item, float(share), int(np.count_nonzero(old != new)))
-                earlier = best.get((text, item), leak)
-                best[text, item] = max(earlier, leak, key=lambda x: (x.share, -x.slots_changed))
-        return list(best.values())
+            slots = items.kind[in_item] != WORD
+            old, new = items.value[in_item], tokens.value[in_text]
+            # A run at either end may have taken in words from around the passage.
+            sure = slots.copy()
+            sure[[0, -1]] &= tokens.length[in_text[[0, -1]]] == 1
+            if slot_consistency(old[sure].tolist(), new[sure].tolist()) >= rule.min_consistency:
+                share = items.length[covered].sum() / self._lengths[item]
+                yield Leak(text, item, float(share), int(np.count_nonzero(slots & (old != new))))
 
     def _passages(self, tokens: Tokens) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
         """Text, item and aligned token places of each group of windows at about one offset."""
-        templates = [template for template, _ in tokens.views()]
+        templates = {view: tokens.template(view) for view in self._views}
         hits = [np.empty((4, 0), np.int64)]
         for view, width, table, starts in self._windows:
             at, entry = table.join(hash_windows(templates[view], width))

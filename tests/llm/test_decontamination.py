@@ -40,6 +40,29 @@ def test_other_values_are_found_only_if_they_are_substituted_consistently():
     }
 
 
+@pytest.mark.parametrize(
+    "values",
+    [
+        ("Tom", 12, "twenty five", "Ann"),
+        ("Tom", "one hundred and six", "twenty-five", "Ann"),
+        ("Jean Paul", 12, 5, "Mary Ann"),
+    ],
+)
+def test_values_may_have_another_number_of_words(values):
+    # Made up for the test.
+    form = "{} has {} apples and gives {} to {}. How many are left?"
+    item, copy = form.format("Tom", 12, 5, "Ann"), form.format(*values)
+    n_changed = sum(old != new for old, new in zip(("Tom", 12, 5, "Ann"), values))
+    assert list(leaks("Ask Bob", copy, items=[item]).values()) == [(1, 0, 1.0, n_changed)]
+    assert list(leaks(item, items=[copy]).values()) == [(0, 0, 1.0, n_changed)]
+
+
+def test_longer_values_in_lower_case_and_substituted_inconsistently():
+    lower = QUESTION.replace("3.5", "twenty five").lower()
+    mixed = FORM.format("Bob", "forty two", "miles", "Sue Lee", 2, "hours", "Joe Lee", "kg", "Kim")
+    assert list(leaks(lower, mixed).values()) == [(0, 0, 1.0, 1)]
+
+
 def test_partial_and_edited_copies():
     words = QUESTION.split()
     with_insertion = " ".join([*words[:11], "very", "quickly", *words[11:22]])
