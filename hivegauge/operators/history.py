@@ -1,6 +1,6 @@
 """Sensor statistics as they stood at a point in time."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hivegauge.config import FeatureSpec
@@ -15,10 +15,13 @@ from hivegauge.operators.sensor_stats import (
     summary_name,
     to_statistics,
 )
-from hivegauge.operators.skew import find_hot_groups, salted_join
+from hivegauge.operators.skew import find_hot_groups, key_bucket, salted_join, shuffle_partitions
 
 N_EARLIER = "n_earlier"
 
+# A summary has five figures per measure, so this many readings take less room to shuffle and sort.
+_READINGS_PER_SUMMARY = 3
+
 
 def features_from_history(
     readings: DataFrame, spec: FeatureSpec, time: str, row_id: str
@@ -64,19 +67,55 @@ def trailing_statistics(
     """Per sensor and UTC day with a reading, the statistics of the ``n_days`` up to that day.
 
     Readings are summarised per day first, so the window sees one row per calendar day of a sensor.
+    Busy sensors are summarised where their readings lie. For quiet ones that would enlarge the
+    data, so their readings are shuffled instead, once.
     """
     timed = keep_finite(readings.dropna(subset=[time]), spec.measures)
-    days = summarise(timed.withColumn("reading_day", utc_day(time)), spec, ["reading_day"])
-    span = (
-        Window.partitionBy(spec.key)
-        .orderBy(F.unix_date("reading_day"))
-        .rangeBetween(1 - n_days, Window.currentRow)
+    dated = timed.where(F.col(spec.key).isNotNull()).withColumn("_day", F.unix_date(utc_day(time)))
+    is_busy = _is_busy(dated, spec.key)
+    busy = _pool_days(summarise(dated.where(is_busy), spec, ["_day"]), spec, n_days)
+    quiet = _pool_days(_days_by_window(dated.where(~is_busy), spec), spec, n_days)
+    return to_statistics(busy.unionByName(quiet), spec)
+
+
+def _is_busy(dated: DataFrame, key: str) -> Column:
+    """Whether a sensor is in a bucket that daily summaries shrink, as they do a hot sensor's.
+
+    The estimate only chooses a route; both give the same statistics.
+    """
+    bucket = key_bucket(dated.sparkSession, [key])
+    n_summaries = F.approx_count_distinct(F.xxhash64(key, "_day"), rsd=0.1)
+    shrinks = F.count("*") > _READINGS_PER_SUMMARY * n_summaries
+    buckets = dated.groupBy(bucket).agg(shrinks).collect()
+    busy = [number for number, is_busy in buckets if is_busy]
+    # A constant lets Spark drop the scan for the other kind of sensor.
+    return bucket.isin(busy) if 0 < len(busy) < len(buckets) else F.lit(bool(busy))
+
+
+def _days_by_window(dated: DataFrame, spec: FeatureSpec) -> DataFrame:
+    """Daily summaries, left partitioned and sorted as ``_pool_days`` needs them."""
+    in_order = Window.partitionBy(spec.key).orderBy("_day")
+    day = in_order.rangeBetween(Window.currentRow, Window.currentRow)
+    summaries = {summary_name(m): moments.of_values(F.col(m), day) for m in spec.measures}
+    opens_day = F.row_number().over(in_order) == F.rank().over(in_order)
+    # The rows grow much wider after the shuffle, so Spark must not merge partitions by their size.
+    return (
+        dated.select(spec.key, "_day", *spec.measures)
+        .repartition(shuffle_partitions(dated.sparkSession), spec.key)
+        .withColumns({N_ROWS: F.count("*").over(day), **summaries, "_opens_day": opens_day})
+        .where("_opens_day")
+        .select(spec.key, "_day", N_ROWS, *summaries)
     )
+
+
+def _pool_days(days: DataFrame, spec: FeatureSpec, n_days: int) -> DataFrame:
+    """Combine each daily summary with those of its sensor's ``n_days - 1`` days before."""
+    span = Window.partitionBy(spec.key).orderBy("_day").rangeBetween(1 - n_days, Window.currentRow)
     names = [summary_name(measure) for measure in spec.measures]
     origins = [F.array_min(f"days.{name}.mean").alias(f"{name}_origin") for name in names]
-    merged = (
+    return (
         days.withColumn("days", F.collect_list(F.struct(N_ROWS, *names)).over(span))
-        .select(spec.key, "reading_day", "days", *origins)
+        .select(spec.key, F.date_from_unix_date("_day").alias("reading_day"), "days", *origins)
         .select("*", F.inline("days"))
         .groupBy(spec.key, "reading_day")
         .agg(
@@ -84,4 +123,3 @@ def trailing_statistics(
             *[moments.pool(F.col(name), F.col(f"{name}_origin")).alias(name) for name in names],
         )
     )
-    return to_statistics(merged, spec)

@@ -28,6 +28,7 @@ BROADCAST_BYTES = "spark.hivegauge.broadcastBytes"
 TASK_ROWS = "spark.hivegauge.taskRows"
 
 _FIELD_BYTES = 8
+_BUCKETS_PER_PARTITION = 8
 
 _n_sharing: ContextVar[int] = ContextVar("joins that share the broadcast limit", default=1)
 
@@ -40,6 +41,14 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def key_bucket(spark: SparkSession, keys: Sequence[str]) -> Column:
+    """Deal whole groups by hash into a few buckets per shuffle partition.
+
+    Counting per bucket shuffles little, where counting many small groups moves nearly every row.
+    """
+    return F.pmod(F.xxhash64(*keys), F.lit(_BUCKETS_PER_PARTITION * shuffle_partitions(spark)))
+
+
 @contextmanager
 def sharing_broadcasts(n_joins: int) -> Iterator[None]:
     """Divide the broadcast limit among the ``n_joins`` runs of the lookup joins planned inside.

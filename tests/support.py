@@ -51,6 +51,21 @@ def scratch_files(spark: SparkSession) -> set[Path]:
     return {path for path in folder.rglob("*") if path.is_file()}
 
 
+def shuffled_rows(df: DataFrame) -> list[int]:
+    """The rows that each shuffle in the plan of a collected frame has written."""
+    counts, nodes = [], [df._jdf.queryExecution().executedPlan()]
+    while nodes:
+        node = nodes.pop()
+        if node.nodeName() == "Exchange":
+            counts.append(node.metrics().apply("shuffleRecordsWritten").value())
+        elif node.nodeName() == "AdaptiveSparkPlan":
+            nodes.append(node.executedPlan())
+        elif node.nodeName().endswith("QueryStage"):
+            nodes.append(node.plan())
+        nodes += [node.children().apply(place) for place in range(node.children().size())]
+    return counts
+
+
 def run_sql(sql: str, folder: str) -> pa.Table:
     """Run DuckDB SQL over the Parquet tables of a data folder."""
     with duckdb.connect() as connection:
