sensor_size_verdicts: shuffle the answer log once

Symptom: The query shuffled 30 MB to read 10 MB of answers.
Evidence: The log moved once to drop copies (12 MB) and again to order each hive's answers (13 MB), and the rest went to counting every small group in search of hot ones.
Fix: Hot groups are found first, from counts per hash bucket, and are still spread over many tasks; all other groups drop their copies in the same shuffle and sort that orders their answers.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 250 -> 258 s, shuffle 0.54 -> 0.14 GB, spill 0.00 -> 0.00 GB, read 0.09 -> 0.18 GB, longest task 3 -> 6 s, peak JVM execution memory of a task 134 -> 134 MB; at 6 GB of input CPU 738 -> 524 s, shuffle 3.26 -> 0.86 GB, spill 0.00 -> 0.00 GB, read 0.51 -> 1.10 GB, longest task 11 -> 18 s, peak JVM execution memory of a task 570 -> 570 MB; with hot keys, at 1 GB of input CPU 322 -> 303 s, shuffle 0.51 -> 0.17 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.19 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -5,7 +5,7 @@ The log may hold exact copies of an answer; each call and model version counts o
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from hivegauge.config import DEFAULT_METRICS
@@ -13,15 +13,26 @@ from hivegauge.functions.values import clip, struct_of, utc_day, without_nan
 from hivegauge.operators.labels import label_histories
 from hivegauge.operators.metrics import outcome_counts, scores
 from hivegauge.operators.ordered import total, with_preceding
+from hivegauge.operators.skew import split_hot_buckets
 from hivegauge.persistence.workspace import checkpoint
 from hivegauge.schema import LABEL, MODEL_VERSION, PREDICTION, PROBABILITIES, SENSOR, SIZES
 
 ANSWER_ID = ("call_id", MODEL_VERSION)
 
 
-def distinct_answers(log: DataFrame, *columns: str | Column) -> DataFrame:
-    """Each answer once, reduced to the given columns before it is shuffled."""
-    return log.select(*ANSWER_ID, *columns).distinct()
+def distinct_answers(
+    log: DataFrame, *columns: str | Column, window: WindowSpec | None = None
+) -> DataFrame:
+    """Each answer once, reduced to the given columns before it is shuffled.
+
+    With a ``window`` that partitions or orders by each of these columns and the answer's id, copies
+    are dropped in its shuffle and sort, which later steps can then share.
+    """
+    answers = log.select(*ANSWER_ID, *columns)
+    if window is None:
+        return answers.distinct()
+    is_first = F.row_number().over(window) == F.rank().over(window)
+    return answers.withColumn("_is_first", is_first).where("_is_first").drop("_is_first")
 
 
 def version_outcomes(log: DataFrame) -> DataFrame:
@@ -164,10 +175,22 @@ def calibration(log: DataFrame, n_bins: int = 10) -> DataFrame:
 
 
 def hive_verdicts(log: DataFrame) -> DataFrame:
-    """The commonest answer per sensor and version, and how often the answers flipped."""
-    keys = [SENSOR, MODEL_VERSION]
-    answers = checkpoint(distinct_answers(log, SENSOR, "served_at", PREDICTION))
-    return label_histories(answers, keys, ["served_at", "call_id"], PREDICTION).select(
+    """The commonest answer per sensor and version, and how often the answers flipped.
+
+    Ordinary groups lose their copies and are summarised in one shuffle. Hot groups are set aside
+    before it, and spread over many tasks.
+    """
+    keys, order = [SENSOR, MODEL_VERSION], ["served_at", "call_id"]
+    columns = [SENSOR, "served_at", PREDICTION]
+    ordinary, crowded = split_hot_buckets(log, keys)
+    in_order = Window.partitionBy(*keys).orderBy(*order, PREDICTION)
+    answers = distinct_answers(ordinary, *columns, window=in_order)
+    # None of these rows is in a hot group, so a count of 0 saves looking for one again.
+    histories = label_histories(answers, keys, order, PREDICTION, n_rows=0)
+    if crowded is not None:
+        answers = checkpoint(distinct_answers(crowded, *columns))
+        histories = histories.unionByName(label_histories(answers, keys, order, PREDICTION))
+    return histories.select(
         *keys,
         F.col("n_rows").alias("n_calls"),
         F.col("majority_label").alias("verdict"),

@@ -137,6 +137,21 @@ def find_hot_groups(
     return HotGroups(spark, tuple(keys), {hashed: math.ceil(4 * n / limit) for hashed, n in hot})
 
 
+def split_hot_buckets(df: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of ordinary buckets, and those of hot ones if there are any.
+
+    Every hot group is in a hot bucket, along with the few groups that share it.
+    """
+    bucketed = df.withColumn("_bucket", key_bucket(df.sparkSession, keys))
+    sizes = checkpoint(bucketed.groupBy("_bucket").count())
+    n_rows = sizes.agg(F.sum("count")).first()[0] or 0
+    hot = find_hot_groups(bucketed, ["_bucket"], n_rows, sizes)
+    if not hot:
+        return df, None
+    ordinary, crowded = hot.split(bucketed)
+    return ordinary.drop("_bucket"), crowded.drop("_bucket")
+
+
 def lookup_join(
     rows: DataFrame,
     lookup: DataFrame,
