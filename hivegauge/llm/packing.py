@@ -15,10 +15,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hivegauge.llm.arrays import binary_column, owners_of, ranges
+from hivegauge.llm.arrays import binary_column, list_column, owners_of, ranges
 from hivegauge.llm.rows import whole_text
 from hivegauge.llm.tasks import map_texts
-from hivegauge.llm.tokens import ENCODE_BYTES, document_encoder
+from hivegauge.llm.tokens import ENCODE_BYTES, document_encoder, largest_id
 
 _PIECE = "doc_id long, piece int, start long, length long, ids binary"
 
@@ -70,8 +70,22 @@ class BestFit:
         return number, self._capacity - space
 
 
-def cut_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: int) -> DataFrame:
-    """Tokenise, append ``end_id``, and cut only what is longer than ``capacity``."""
+def _to_smallints(ids: np.ndarray) -> np.ndarray:
+    """A smallint for each 16-bit id. They sort as the binary ``ids`` do: by the low byte first."""
+    return (ids.astype(np.uint16).byteswap() - 2**15).astype(np.int16)
+
+
+def _from_smallints(smallints: np.ndarray) -> np.ndarray:
+    return (smallints.astype(np.uint16) + 2**15).byteswap().astype("<u4")
+
+
+def cut_pieces(
+    docs: DataFrame, tokenizer_path: str, capacity: int, end_id: int, small_ids: bool = False
+) -> DataFrame:
+    """Tokenise, append ``end_id``, and cut only what is longer than ``capacity``.
+
+    ``small_ids`` adds a column of that name, which holds 16-bit ids as an array of smallints.
+    """
     encode = document_encoder(docs.sparkSession, tokenizer_path, end_id)
 
     def cut(batch: pa.RecordBatch) -> pa.RecordBatch:
@@ -79,18 +93,20 @@ def cut_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: int)
         n_pieces = -(-n_ids // capacity)
         row, piece = owners_of(n_pieces), ranges(0, n_pieces)
         length = np.minimum(n_ids[row] - piece * capacity, capacity)
-        return pa.record_batch(
-            {
-                "doc_id": batch["doc_id"].take(row),
-                "piece": piece.astype(np.int32),
-                "start": piece * capacity,
-                "length": length,
-                "ids": binary_column(ids, length),
-            }
-        )
+        columns = {
+            "doc_id": batch["doc_id"].take(row),
+            "piece": piece.astype(np.int32),
+            "start": piece * capacity,
+            "length": length,
+            "ids": binary_column(ids, length),
+        }
+        if small_ids:
+            columns["small_ids"] = list_column(_to_smallints(ids), length)
+        return pa.record_batch(columns)
 
     texts = docs.select(F.col("doc_id").cast("long"), whole_text())
-    return map_texts(texts, cut, _PIECE, ENCODE_BYTES)
+    schema = f"{_PIECE}, small_ids array<smallint>" if small_ids else _PIECE
+    return map_texts(texts, cut, schema, ENCODE_BYTES)
 
 
 def pack_documents(
@@ -117,6 +133,8 @@ def pack_documents(
         raise ValueError("capacity and open_bins must be at least 1")
     n_docs, n_bytes = docs.agg(F.count("*"), F.sum(F.octet_length("text"))).first()
     n_streams = math.ceil(max(1, n_docs / stream_documents, (n_bytes or 0) / stream_bytes))
+    # The ids are nearly all that is shuffled and sorted, so they travel at half width if they fit.
+    small_ids = max(largest_id(tokenizer_path), end_id) < 2**16
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         current = None
@@ -128,14 +146,21 @@ def pack_documents(
                     current, packer = stream, BestFit(capacity, open_bins)
                 number, offset = packer.place(length)
                 places[:, row] = number * n_streams + stream, offset
+            if small_ids:
+                ids = _from_smallints(batch["ids"].flatten().to_numpy())
+                restored = binary_column(ids, batch["length"].to_numpy())
+                batch = batch.set_column(batch.schema.get_field_index("ids"), "ids", restored)
             placed = batch.drop_columns("stream").append_column("sequence_id", pa.array(places[0]))
             yield placed.append_column("offset", pa.array(places[1]))
 
+    pieces = cut_pieces(docs, tokenizer_path, capacity, end_id, small_ids).withColumn(
+        "stream", F.pmod(F.xxhash64("doc_id", "piece", "ids"), F.lit(n_streams))
+    )
+    if small_ids:
+        pieces = pieces.drop("ids").withColumnRenamed("small_ids", "ids")
     # Spark does the sorting, so a worker holds one batch and the open bins, never a whole stream.
     return (
-        cut_pieces(docs, tokenizer_path, capacity, end_id)
-        .withColumn("stream", F.pmod(F.xxhash64("doc_id", "piece", "ids"), F.lit(n_streams)))
-        .repartition("stream")
+        pieces.repartition("stream")
         .sortWithinPartitions("stream", F.desc("length"), "doc_id", "piece", "ids")
         .mapInArrow(pack, f"{_PIECE}, sequence_id long, offset long")
     )

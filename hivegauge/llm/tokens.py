@@ -40,6 +40,11 @@ def tokenizer_file(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def largest_id(path: str) -> int:
+    """The largest id that a tokenizer file can give, its added tokens included."""
+    return max(Tokenizer.from_file(str(path)).get_vocab().values(), default=0)
+
+
 def document_encoder(spark: SparkSession, path: str, end_id: int) -> Encode:
     """A function for tasks: from texts to their flat 32-bit ids and the number of ids of each.
 

@@ -11,7 +11,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from tokenizers import Tokenizer, pre_tokenizers
+from tokenizers import Tokenizer, models, pre_tokenizers
 
 from hivegauge.llm import pfor, queries
 from hivegauge.llm.packing import BestFit, pack_documents
@@ -19,7 +19,7 @@ from hivegauge.llm.queries import EXPORT_TOKENIZER, PACKING_TOKENIZER
 from hivegauge.llm.token_files import ShardReader, read_token_files, shard_bytes, write_token_files
 from hivegauge.llm.tokens import PieceEncoder, tokenizer_file
 from tests.llm.corpus import ODD_TEXTS, bag, prose, supplied, table
-from tests.support import data_dir
+from tests.support import data_dir, shuffled_bytes
 
 ROWS = [(50 - i, prose(i, 3 * i)) for i in range(40)] + [*enumerate(ODD_TEXTS, 100)]
 ROWS += [(7, prose(99, 5000)), (None, "no id"), ROWS[5], (ROWS[6][0], "same id, other text")]
@@ -107,6 +107,30 @@ def test_odd_rows_are_packed_whole_in_any_layout(spark):
     assert pack(table(spark, [])).count() == 0
 
 
+def test_16_bit_ids_are_shuffled_at_that_width(spark):
+    docs = table(spark, [(i, prose(i, 500)) for i in range(20)])
+    pieces = pack_documents(docs, tokenizer_file(PACKING_TOKENIZER))
+    n_ids = sum(piece.length for piece in pieces.collect())
+    assert 2 * n_ids < sum(shuffled_bytes(pieces)) < 2.5 * n_ids
+
+
+@pytest.mark.parametrize(("largest", "end_id"), [(2**16 - 1, 0), (2**16, 0), (2**16 - 1, 2**16)])
+def test_pieces_that_tie_arrive_in_the_byte_order_of_their_ids(spark, tmp_path, largest, end_id):
+    # Made up for the test: a tokenizer whose words are their own ids.
+    ids = [1, 127, 128, 255, 256, 2**15 - 1, 2**15, largest]
+    tokenizer = Tokenizer(models.WordLevel({str(i): i for i in ids}, unk_token="1"))
+    tokenizer.pre_tokenizer = pre_tokenizers.Whitespace()
+    tokenizer.save(path := str(tmp_path / "tokenizer.json"))
+    pairs = sorted(((a, b) for a in ids for b in ids), key=as_bytes)
+    arrivals = [(doc_id, a, b) for doc_id in (None, 7) for a, b in pairs for _ in range(2)]
+
+    docs = table(spark, [(doc_id, f"{a} {b}") for doc_id, a, b in reversed(arrivals)])
+    assert bag(pack_documents(docs, path, 9, end_id)) == Counter(
+        (doc_id, 0, 0, 3, as_bytes([a, b, end_id]), turn // 3, 3 * (turn % 3))
+        for turn, (doc_id, a, b) in enumerate(arrivals)
+    )
+
+
 def test_the_supplied_documents_pack_almost_without_waste(spark):
     pieces = queries.packed_sequences(spark, data_dir("sf0.01")).collect()
     rows = [(row["doc_id"], row["text"]) for row in supplied("documents")]

@@ -53,11 +53,20 @@ def scratch_files(spark: SparkSession) -> set[Path]:
 
 def shuffled_rows(df: DataFrame) -> list[int]:
     """The rows that each shuffle in the plan of a collected frame has written."""
+    return _shuffle_counts(df, "shuffleRecordsWritten")
+
+
+def shuffled_bytes(df: DataFrame) -> list[int]:
+    """The size of those rows before compression."""
+    return _shuffle_counts(df, "dataSize")
+
+
+def _shuffle_counts(df: DataFrame, metric: str) -> list[int]:
     counts, nodes = [], [df._jdf.queryExecution().executedPlan()]
     while nodes:
         node = nodes.pop()
         if node.nodeName() == "Exchange":
-            counts.append(node.metrics().apply("shuffleRecordsWritten").value())
+            counts.append(node.metrics().apply(metric).value())
         elif node.nodeName() == "AdaptiveSparkPlan":
             nodes.append(node.executedPlan())
         elif node.nodeName().endswith("QueryStage"):
